@@ -51,5 +51,5 @@ def expected_light(time: Column) -> Column:
 
 def expected_air_humidity(time: Column, air_temp: Column) -> Column:
     """The season's humidity, lower in warm air and higher in cool air."""
-    warming = air_temp - MILD_AIR_TEMP
-    return HUMIDITY_LIMITS.clamp(_in_season(MILD_AIR_HUMIDITY, time) + warming * HUMIDITY_PER_DEGREE)
+    shift = (air_temp - MILD_AIR_TEMP) * HUMIDITY_PER_DEGREE
+    return HUMIDITY_LIMITS.clamp(_in_season(MILD_AIR_HUMIDITY, time) + shift)

@@ -30,7 +30,8 @@ class Range(NamedTuple):
 
     def clamp(self, value: Column) -> Column:
         """The nearest value within the bounds; null stays null."""
-        return F.when(value < self.low, self.low).when(value > self.high, self.high).otherwise(value)
+        low, high = self
+        return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,7 @@ def change(current: Column, before: Column) -> Column:
 
 
 def direction(difference: Column, tolerance: float = 0.01) -> Column:
-    """``up`` or ``down`` for a difference beyond the tolerance, else ``flat``."""
-    step = settled(difference)
-    return F.when(step > tolerance, "up").when(step < -tolerance, "down").otherwise("flat")
+    """``up`` or ``down`` for a :func:`settled` difference beyond the tolerance, else ``flat``."""
+    # The least value that rounds to beyond the tolerance. Rounding every row would be far slower.
+    limit = round(tolerance + 0.5 * 10**-COMPARISON_DECIMALS, COMPARISON_DECIMALS + 1)
+    return F.when(difference >= limit, "up").when(difference <= -limit, "down").otherwise("flat")

@@ -5,7 +5,7 @@ here, so streams convert their event time on the way in and back on the way out.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds" if rest else f"{whole_seconds} seconds"
 
 
+def time_literal(time: date | None) -> Column:
+    """A Python date or datetime as a stored time. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(None if time is None else time.isoformat()).cast("timestamp_ntz")
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 

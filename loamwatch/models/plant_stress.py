@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import flag
-from loamwatch.functions.times import CLOCK_5_MINUTES
 from loamwatch.models.additive import AdditiveModel
 from loamwatch.models.scoring import (
     FEATURES,
@@ -97,8 +96,7 @@ def detector_agreement(scored_events: DataFrame, inspections: DataFrame) -> Data
     verdicts = inspections.groupBy("reading_id").agg(
         F.count("is_anomaly").alias("verdicts"), F.count_if("is_anomaly").alias("confirmed")
     )
-    judged = with_z_scores(scored_events.withColumn("window_start", CLOCK_5_MINUTES.start_of()))
-    flags = judged.select(
+    flags = with_z_scores(scored_events).select(
         "reading_id",
         "is_sensor_error",
         F.greatest("is_anomaly_temp", "is_anomaly_humidity").alias("rule_flag"),

@@ -1,31 +1,59 @@
-"""Connected components of a graph given as a table of edges.
+"""Connected components of graphs given as a table of edges.
 
-This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). Each pass at least halves a chain, and no pass adds edges.
+Small graphs are each solved inside a task. Large ones take the alternating algorithm of Kiveris et
+al., "Connected Components in MapReduce and Beyond" (2014), in which each distributed pass at least
+halves a chain and no pass adds edges.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamwatch.operators.skew import join_on_keys
+from loamwatch.operators.skew import MAX_GROUP_ROWS, join_on_keys, split_crowded
 from loamwatch.workspace import materialize
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Map each ``node`` to ``component``, the least node that it is connected with.
 
     ``edges`` has the columns ``node`` and ``other``, and a separate graph for each value of
-    ``keys``. The least node of a component gets no row, just like a node without edges.
+    ``keys``. The least node of a component gets no row, just like a node without edges. A graph
+    is small if it has at most ``max_rows`` distinct edges.
     """
     downward = edges.where(F.col("node") != F.col("other")).select(
         *keys, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    links = materialize(downward.distinct(), "links")
+    small, large = split_crowded(materialize(downward.distinct(), "links"), keys, max_rows)
+    stars = _stars_in_tasks(small, keys)
+    if large is not None:
+        stars = stars.unionByName(_stars_in_passes(large, keys))
+    return stars.withColumnRenamed("other", "component")
+
+
+def _stars_in_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def to_stars(graph: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.append(graph["node"], graph["other"]), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        group = {key: pa.repeat(graph[key][0], len(leaves)) for key in keys}
+        return pa.table(group | {"node": nodes[leaves], "other": nodes[roots[leaves]]})
+
+    return links.groupBy(*keys).applyInArrow(to_stars, links.schema)
+
+
+def _stars_in_passes(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     while not _are_stars(links, keys):
         links = materialize(_small_star(_large_star(links, keys), keys), "links")
-    return links.withColumnRenamed("other", "component")
+    return links
 
 
 def _reversed(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,5 +89,5 @@ def _are_stars(links: DataFrame, keys: Sequence[str]) -> bool:
     ends = links.withColumn("down", F.lit(True)).unionByName(
         _reversed(links, keys).withColumn("down", F.lit(False))
     )
-    unsettled = F.bool_or("down") & (F.count("*") > 1)
-    return ends.groupBy(*keys, "node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    unsettled = (F.bool_or("down") & (F.count("*") > 1)).alias("unsettled")
+    return ends.groupBy(*keys, "node").agg(unsettled).where("unsettled").isEmpty()

@@ -6,7 +6,7 @@ joined to those few rows, so that a busy location weighs no more in the join tha
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamwatch.functions import calendar
@@ -14,8 +14,6 @@ from loamwatch.functions.rules import health_grade, settled
 from loamwatch.functions.statistics import Statistic, flagged, in_two_steps, mean, records
 from loamwatch.functions.times import midnight
 from loamwatch.operators.locations import locate
-from loamwatch.operators.quantiles import exact_quantiles
-from loamwatch.operators.skew import join_on_keys
 from loamwatch.schemas import (
     AIR_HUMIDITY,
     AIR_TEMP,
@@ -27,7 +25,6 @@ from loamwatch.schemas import (
     SOIL_TEMP,
     WATER_LEVEL,
 )
-from loamwatch.workspace import materialize
 
 
 def _per_crop(
@@ -109,18 +106,25 @@ def usual_ranges(readings: DataFrame, register: DataFrame, accuracy: int = 2000)
 
 
 def spells_per_crop(spells: DataFrame, register: DataFrame) -> DataFrame:
-    """How many spells each crop went through, at how many sites, and how long they lasted."""
-    minutes = "session_duration_minutes"
-    located = materialize(
-        locate(spells, register).select("crop_type", "location_id", minutes), "spells"
+    """How many spells each crop went through, at how many sites, and how long they lasted.
+
+    Spells are counted per duration first. Durations are whole seconds, so what the exact median
+    looks at is bounded by the longest spell, however many spells a crop has.
+    """
+    minutes = F.col("session_duration_minutes")
+    is_first = F.row_number().over(Window.partitionBy("location").orderBy("session_start")) == 1
+    durations = (
+        locate(spells.withColumn("is_first", is_first), register)
+        .groupBy("crop_type", minutes)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("is_first") & F.col("location_id").isNotNull()).alias("new_sites"),
+        )
     )
-    totals = located.groupBy("crop_type").agg(
-        F.count("*").alias("spells"),
-        F.count_distinct("location_id").alias("locations"),
-        F.sum(minutes).alias("total_minutes"),
+    return durations.groupBy("crop_type").agg(
+        F.sum("copies").alias("spells"),
+        F.sum("new_sites").alias("locations"),
+        F.sum(minutes * F.col("copies")).alias("total_minutes"),
+        F.percentile(minutes, 0.5, F.col("copies")).alias("median_minutes"),
         F.max(minutes).alias("longest_minutes"),
     )
-    medians = exact_quantiles(located, ["crop_type"], minutes, {"median_minutes": 0.5})
-    return join_on_keys(totals, medians, ["crop_type"]).select(
-        "crop_type", "spells", "locations", "total_minutes", "median_minutes", "longest_minutes"
-    )

@@ -39,7 +39,9 @@ def distinct_readings(sources: Mapping[str, DataFrame]) -> DataFrame:
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], version: Column | str, *more: Column
 ) -> DataFrame:
-    """Each key's whole row with the greatest ``version``, followed by ``more`` aggregates."""
-    others = rows.drop(*keys).columns
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_row"), *more)
-    return newest.select(*keys, "_row.*", *newest.drop(*keys, "_row").columns)
+    """Each key's row with the greatest ``version``, followed by ``more`` aggregates.
+
+    Rows of one key and version must be copies of each other.
+    """
+    newest = [F.max_by(column, version).alias(column) for column in rows.drop(*keys).columns]
+    return rows.groupBy(*keys).agg(*newest, *more)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loamwatch.functions.alerts import LOW_WATER_BELOW
 from loamwatch.functions.rules import DEFAULT_RULES, Rules, change, direction, flag, is_dry
 from loamwatch.functions.times import MINUTE, Windows, midnight, seconds_between
-from loamwatch.operators.sequences import SLICE, location_histories
+from loamwatch.operators.sequences import SLICE, Slices, location_histories
 from loamwatch.operators.skew import MAX_GROUP_ROWS
 from loamwatch.schemas import AIR_TEMP, SOIL_HUMIDITY, SOIL_TEMP, WATER_LEVEL
 
@@ -119,7 +119,9 @@ def stuck_runs(
     Nulls and pauses do not end a run. Runs are found per slice of a location's history, and the
     pieces that touch a cut are then joined up.
     """
-    pieces = _run_pieces(readings, measures, max_rows)
+    if min_readings < 2:
+        raise ValueError("a run has at least two readings")
+    pieces = _run_pieces(location_histories(readings, measures, max_rows), measures)
     at_cut = F.col("opens_slice") | F.col("closes_slice")
     # A piece inside its slice is a whole run, and stays in a group of its own.
     candidates = pieces.where(at_cut | (F.col("readings") >= min_readings)).withColumn(
@@ -151,30 +153,39 @@ def stuck_runs(
     )
 
 
-def _run_pieces(readings: DataFrame, measures: Sequence[str], max_rows: int) -> DataFrame:
-    """The runs of equal values within each slice, named by their first reading."""
-    slices = location_histories(readings, measures, max_rows)
-    values = slices.rows.unpivot(
-        ["location", *SLICE, *slices.order], list(measures), "measure", "value"
-    ).where(F.col("value").isNotNull())
-    along = slices.window("measure")
-    value, before = F.col("value"), F.lag("value").over(along)
-    return (
-        values.withColumns(
-            {
-                "starts_run": F.when(~value.eqNullSafe(before), F.col("reading_id")),
-                "opens_slice": before.isNull(),
-                "closes_slice": F.lead("value").over(along).isNull(),
-            }
+def _run_pieces(slices: Slices, measures: Sequence[str]) -> DataFrame:
+    """The runs of equal values within each slice, named by their first reading.
+
+    One sort serves all measures. Only the first and last reading of a run go on from there, and
+    a value that occurs just once only if it lies at a cut.
+    """
+    marks = []
+    for measure in measures:
+        value = F.col(measure)
+        marks.append(
+            F.struct(
+                F.lit(measure).alias("measure"),
+                value.alias("value"),
+                slices.nearest_in_slice(measure).alias("before"),
+                slices.nearest_in_slice(measure, later=True).alias("after"),
+                F.count(value).over(slices.so_far()).alias("position"),
+            )
         )
-        .withColumn("first_reading_id", F.last("starts_run", ignorenulls=True).over(along))
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    starts, ends = ~value.eqNullSafe(before), ~value.eqNullSafe(after)
+    first_id = F.last(F.when(starts, F.col("reading_id")), ignorenulls=True)
+    return (
+        slices.rows.withColumn("marks", F.array(*marks))
+        .select("location", *SLICE, *slices.order, F.inline("marks"))
+        .where(value.isNotNull() & ((starts != ends) | before.isNull() | after.isNull()))
+        .withColumn("first_reading_id", first_id.over(slices.so_far("measure")))
         .groupBy("location", *SLICE, "measure", "first_reading_id")
         .agg(
             F.min("event_ts").alias("run_start"),
             F.max("event_ts").alias("run_end"),
             F.min(value).alias("stuck_value"),
-            F.count("*").alias("readings"),
-            F.bool_or("opens_slice").alias("opens_slice"),
-            F.bool_or("closes_slice").alias("closes_slice"),
+            (F.max("position") - F.min("position") + 1).alias("readings"),
+            F.bool_or(before.isNull()).alias("opens_slice"),
+            F.bool_or(after.isNull()).alias("closes_slice"),
         )
     )

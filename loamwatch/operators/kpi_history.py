@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import LOWEST_GRADE, health_grade
-from loamwatch.functions.times import midnight
+from loamwatch.functions.times import DAY, midnight, time_literal
 from loamwatch.operators.duplicates import latest_per_key
 from loamwatch.operators.skew import join_on_keys
 from loamwatch.operators.summaries import daily_kpis
+from loamwatch.workspace import materialize
 
 DAY_KEY = ("window_start", "location")
 
@@ -45,11 +46,16 @@ def poor_streaks(
 
 
 def recompute_days(events: DataFrame, late_events: DataFrame) -> DataFrame:
-    """The daily figures, over all ``events``, of only those days that ``late_events`` touch."""
-    day = midnight(F.col("event_ts"))
-    touched = late_events.select(day.alias("window_start"), "location").distinct()
-    dated = events.withColumn("window_start", day)
-    return daily_kpis(join_on_keys(dated, touched, DAY_KEY, "left_semi"))
+    """The daily figures, over all ``events``, of only those days that ``late_events`` touch.
+
+    The time span of those days is handed to the scan, which skips the files outside it.
+    """
+    time = F.col("event_ts")
+    days = late_events.select(midnight(time).alias("window_start"), "location").distinct()
+    touched = materialize(days, "touched-days")
+    first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
+    in_span = (time >= time_literal(first)) & (time < time_literal(last) + F.lit(DAY))
+    return join_on_keys(daily_kpis(events.where(in_span)), touched, DAY_KEY, "left_semi")
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loamwatch.functions.alerts import ALERTS, Alert
 from loamwatch.functions.statistics import quartile_fences
 from loamwatch.functions.times import DAYS, HOUR, HOURS, QUARTER_HOURS, SLIDING_HOURS, Windows
-from loamwatch.operators.sequences import cut_into_slices
+from loamwatch.operators.sequences import SLICE, Slices, cut_into_slices
 from loamwatch.operators.skew import MAX_GROUP_ROWS
 from loamwatch.operators.windows import window_bounds
 from loamwatch.schemas import MEASURES, SOIL_TEMP
@@ -51,29 +51,38 @@ def alert_changes(
     A message without the alert's measure changes nothing. Alerts start off, except those in
     ``raised_before``: rows of an earlier result, all older than ``messages``.
     """
-    verdicts = [
+    order = ["event_ts", "message_id"]
+    named = messages.where(F.col("location").isNotNull())
+    slices = cut_into_slices(named, ["location"], order, HOURS.start_of(), max_rows)
+    states = _new_states_in_slices(slices, alerts).withColumn("is_new", F.lit(True))
+    if raised_before is not None:
+        states = states.unionByName(raised_before, allowMissingColumns=True)
+    state_before = F.coalesce("previous_transition", F.lit("cleared"))
+    return (
+        Slices(states, ALERT_KEY, order)
+        .with_previous("transition")
+        .where(F.col("is_new") & (F.col("transition") != state_before))
+        .select("message_id", "alert_code", "location", "event_ts", "transition", "measured_value")
+    )
+
+
+def _new_states_in_slices(slices: Slices, alerts: Sequence[Alert]) -> DataFrame:
+    """One row per message and alert whose state is not known to repeat that of the one before."""
+    judged = slices.rows.withColumns({alert.code: alert.is_on() for alert in alerts})
+    states = [
         F.struct(
             F.lit(alert.code).alias("alert_code"),
-            F.when(alert.is_on(), "raised").otherwise("cleared").alias("transition"),
+            F.when(F.col(alert.code), "raised").otherwise("cleared").alias("transition"),
             F.col(alert.measure).alias("measured_value"),
+            F.col(alert.code).eqNullSafe(slices.nearest_in_slice(alert.code)).alias("repeats"),
         )
         for alert in alerts
     ]
-    states = (
-        messages.where(F.col("location").isNotNull())
-        .select("message_id", "location", "event_ts", F.inline(F.array(*verdicts)))
-        .where(F.col("measured_value").isNotNull())
-        .withColumn("is_new", F.lit(True))
-    )
-    if raised_before is not None:
-        states = states.unionByName(raised_before.withColumn("is_new", F.lit(False)))
-    order = ["event_ts", "message_id"]
-    state_before = F.coalesce("previous_transition", F.lit("cleared"))
     return (
-        cut_into_slices(states, ALERT_KEY, order, HOURS.start_of(), max_rows)
-        .with_previous("transition")
-        .where(F.col("is_new") & (F.col("transition") != state_before))
-        .select("message_id", "alert_code", "location", "event_ts", "transition", "measured_value")
+        judged.withColumn("states", F.array(*states))
+        .select("location", *SLICE, *slices.order, F.inline("states"))
+        .where(F.col("measured_value").isNotNull() & ~F.col("repeats"))
+        .drop("repeats")
     )
 
 

@@ -28,7 +28,16 @@ class Slices:
 
     def window(self, *more_keys: str) -> WindowSpec:
         """The rows of one slice, in order."""
-        return Window.partitionBy(*self.keys, *SLICE, *more_keys).orderBy(*self.order)
+        # The period leads because sorts compare times much faster than names.
+        return Window.partitionBy(*SLICE, *self.keys, *more_keys).orderBy(*self.order)
+
+    def so_far(self, *more_keys: str) -> WindowSpec:
+        """The rows of one slice up to the current one."""
+        return self.window(*more_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def nearest_in_slice(self, column: str, later: bool = False) -> Column:
+        """The column's closest non-null value before a row, or after it, within the row's slice."""
+        return F.expr(f"{'lead' if later else 'lag'}(`{column}`) IGNORE NULLS").over(self.window())
 
     def with_previous(self, *columns: str) -> DataFrame:
         """The rows with ``previous_<column>`` from the key's row before; null on its first."""
@@ -107,7 +116,8 @@ def cut_into_slices(
     )
     sliced = ordinary.withColumn("_part", F.lit(0))
     if crowded is not None:
-        parts = crowded.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id())
+        in_ranges = crowded.repartitionByRange(*keys, *order)
+        parts = in_ranges.withColumn("_part", F.spark_partition_id())
         sliced = sliced.unionByName(materialize(parts, "slices"))
     return Slices(sliced, keys, order)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamwatch.workspace import materialize
+from loamwatch.workspace import cached, materialize
 
 # The most rows of one group that a single task is given to sort or hold.
 MAX_GROUP_ROWS = 200_000
@@ -39,10 +39,19 @@ def split_crowded(
     for ordinary groups and spend further shuffles only on the crowded ones.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded_keys = materialize(sizes.where(F.col("_rows") > max_rows).select(*keys), "crowded")
-    if crowded_keys.isEmpty():
-        return rows, None
+    with cached(sizes.where(F.col("_rows") > max_rows).select(*keys)) as found:
+        if not found.count():
+            return rows, None
+        crowded_keys = materialize(found, "crowded")
     return (
         join_on_keys(rows, crowded_keys, keys, "left_anti"),
         join_on_keys(rows, crowded_keys, keys, "left_semi"),
     )
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to be multiplied, using all of the session's partitions.
+
+    Adaptive execution would size the partitions by what goes in, and leave most cores idle.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

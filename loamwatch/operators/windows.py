@@ -13,6 +13,7 @@ from loamwatch.functions.times import (
     from_instant,
     micros,
 )
+from loamwatch.operators.skew import spread_by
 
 # Panes are merged in blocks that span this many window lengths. Only the panes of a block's first
 # length are also needed by the block before it.
@@ -21,8 +22,8 @@ _LENGTHS_PER_BLOCK = 24
 
 def window_bounds(streaming: bool, window: str = "window") -> list[Column]:
     """A window struct as the stored times ``window_start`` and ``window_end``."""
-    bounds = {f"window_{edge}": F.col(window)[edge] for edge in ("start", "end")}
-    return [(from_instant(time) if streaming else time).alias(name) for name, time in bounds.items()]
+    edges = {f"window_{edge}": F.col(window)[edge] for edge in ("start", "end")}
+    return [(from_instant(time) if streaming else time).alias(name) for name, time in edges.items()]
 
 
 def aggregate_windows(
@@ -33,10 +34,13 @@ def aggregate_windows(
 ) -> DataFrame:
     """One row per key and non-empty window: its bounds, the keys and the named statistics.
 
-    Works on batches and on watermarked streams. Events without ``event_ts`` are left out.
+    Works on batches and on watermarked streams. Events without ``event_ts`` are left out. In a
+    batch each event is aggregated once, into its pane, however many windows hold it.
     """
     if windows.overlap > 1 and not events.isStreaming:
-        return _aggregate_from_panes(events, windows, statistics, keys)
+        partials, merged = in_two_steps(statistics)
+        panes = events.groupBy(windows.panes.start_of().alias("window_start"), *keys).agg(*partials)
+        return merge_panes(panes, windows, merged, keys)
     figures = [statistic.direct.alias(name) for name, statistic in statistics.items()]
     return (
         events.groupBy(windows.of(), *keys)
@@ -45,41 +49,35 @@ def aggregate_windows(
     )
 
 
-def _aggregate_from_panes(
-    events: DataFrame, windows: Windows, statistics: Mapping[str, Statistic], keys: Sequence[str]
+def merge_panes(
+    panes: DataFrame, windows: Windows, aggregates: Sequence[Column], keys: Sequence[str]
 ) -> DataFrame:
-    """Aggregate each event once, into its pane, and merge the panes into overlapping windows.
+    """Aggregate panes, each given by its ``window_start``, into the windows that they make up.
 
     Panes and windows are numbered by slides since 1970. Panes are shuffled by key and block before
     they are copied to their windows, so the copies never cross the network, and a block's size
     does not depend on how busy its key is.
     """
-    partials, merged = in_two_steps(statistics)
-    pane_number = F.floor(epoch_seconds(F.col("_start")) / windows.slide.total_seconds())
-    panes = (
-        events.groupBy(windows.panes.start_of().alias("_start"), *keys)
-        .agg(*partials)
-        .withColumn("_pane", pane_number)
-    )
-
+    pane_number = F.floor(epoch_seconds(F.col("window_start")) / windows.slide.total_seconds())
     block_size = windows.overlap * _LENGTHS_PER_BLOCK
     first_window, last_window = F.col("_pane") - (windows.overlap - 1), F.col("_pane")
     blocks = F.sequence(F.floor(first_window / block_size), F.floor(last_window / block_size))
+    in_blocks = panes.withColumn("_pane", pane_number).withColumn("_block", F.explode(blocks))
+
     block_start = F.col("_block") * block_size
     windows_in_block = F.sequence(
         F.greatest(first_window, block_start), F.least(last_window, block_start + (block_size - 1))
     )
     start = F.col("_window") * micros(windows.slide)
     return (
-        panes.withColumn("_block", F.explode(blocks))
-        .repartition(*keys, "_block")
+        spread_by(in_blocks, *keys, "_block")
         .withColumn("_window", F.explode(windows_in_block))
         .groupBy(*keys, "_block", "_window")
-        .agg(*merged)
+        .agg(*aggregates)
         .select(
             from_epoch_micros(start).alias("window_start"),
             from_epoch_micros(start + micros(windows.length)).alias("window_end"),
-            *keys,
-            *statistics,
+            "*",
         )
+        .drop("_block", "_window")
     )

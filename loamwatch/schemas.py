@@ -45,6 +45,9 @@ WIRE_SCHEMA = StructType(
     + fields(DOUBLE, *MEASURES)
     + fields(TEXT, "location")
 )
+# How devices write times, and how many decimals they give a measure.
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+SENT_DECIMALS = 2
 
 
 def column_name(wire_name: str) -> str:

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loamwatch.schemas import BIGINT, BOOLEAN, DOUBLE, MEASURES, TEXT, TIME, fields
+from loamwatch.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    ISO_TIME_FORMAT,
+    MEASURES,
+    SENT_DECIMALS,
+    TEXT,
+    TIME,
+    fields,
+)
 
 EXPORT_SCHEMA = StructType(
     fields(BIGINT, "reading_id")
@@ -19,7 +29,7 @@ EXPORT_SCHEMA = StructType(
     + fields(TEXT, "location")
 )
 
-_ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_ISO_TIMES = {"timestampNTZFormat": ISO_TIME_FORMAT}
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,7 +46,7 @@ class CsvExport:
 
     spark: SparkSession
     folder: str
-    decimals: int = 2
+    decimals: int = SENT_DECIMALS
     readings_per_file: int = 1_000_000
 
     @property
@@ -89,8 +99,8 @@ class JsonExport:
             if len(waiting):
                 yield to_array(waiting)
 
-        objects = readings.select(F.to_json(F.struct(*EXPORT_SCHEMA.names), _ISO_TIMES).alias("json"))
-        files = objects.mapInArrow(pack, "value string")
+        as_object = F.to_json(F.struct(*EXPORT_SCHEMA.names), _ISO_TIMES).alias("json")
+        files = readings.select(as_object).mapInArrow(pack, "value string")
         files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(self.path)
 
     def read(self) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Decoding the JSON messages that devices send."""
+"""Decoding the JSON messages that devices send, and writing such messages."""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from loamwatch.functions.calendar import calendar_columns
 from loamwatch.functions.parsing import (
     finite,
     json_content,
@@ -12,23 +15,82 @@ from loamwatch.functions.parsing import (
     parse_time,
     variant_text,
 )
-from loamwatch.schemas import DOUBLE, READING_COLUMNS, TEXT, WIRE_SCHEMA, column_name
-
-# Read as strings, a number or an object in a text field would be turned into text.
-_PARSED_AS = StructType(
-    [
-        StructField(field.name, VariantType()) if field.dataType == TEXT else field
-        for field in WIRE_SCHEMA
-    ]
+from loamwatch.functions.reuse import built_once
+from loamwatch.schemas import (
+    DOUBLE,
+    ISO_TIME_FORMAT,
+    MEASURES,
+    READING_COLUMNS,
+    SENT_DECIMALS,
+    TEXT,
+    WIRE_SCHEMA,
+    column_name,
 )
 
+# What a reading says beyond its time. The calendar fields only repeat that.
+OBSERVED_COLUMNS = ("is_error", *MEASURES, "location")
+
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the 16 reading fields, ``event_ts`` and ``reason`` to every message.
+def decode(messages: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+    """Add ``event_ts``, the reading's ``columns`` and ``reason`` to every message.
 
     Missing and mistyped fields are null and do not affect the others. ``reason`` says why a message
     has no event time: ``not_an_object``, ``no_timestamp`` or ``bad_timestamp``; else it is null.
+    Fields of the 16-field schema that are not among ``columns`` are skipped without conversion.
     """
+    steps = _decoding(columns)
+    return (
+        messages.withColumn("_envelope", steps.envelope)
+        .withColumn("_reading", steps.reading)
+        .withColumn("event_ts", steps.event_time)
+        .select(*messages.columns, "event_ts", *steps.results)
+    )
+
+
+def accepted(decoded: DataFrame) -> DataFrame:
+    """The readings of those :func:`decode` results that can be placed in time."""
+    return decoded.where(F.col("event_ts").isNotNull()).drop("payload", "reason")
+
+
+def rejected(decoded: DataFrame) -> DataFrame:
+    """All other :func:`decode` results, with their reason and their payload as it came."""
+    unusable = decoded.where(F.col("event_ts").isNull())
+    return unusable.select("message_id", "received_at", "reason", "payload")
+
+
+def as_messages(readings: DataFrame) -> DataFrame:
+    """Archived readings as the messages that a current device would have sent for them.
+
+    Calendar fields are derived from the event time, and measures are rounded, halves to the even
+    digit. Null fields are left out, so a reading without a time is rejected again when decoded.
+    """
+    time = F.col("event_ts")
+    values = {"timestamp_text": time, **calendar_columns(time)}
+    values |= {measure: F.bround(measure, SENT_DECIMALS) for measure in MEASURES}
+    record = F.struct(*[F.col(column_name(name)).alias(name) for name in WIRE_SCHEMA.names])
+    return readings.withColumns(values).select(
+        F.col("reading_id").alias("message_id"),
+        "received_at",
+        F.to_json(record, {"timestampNTZFormat": ISO_TIME_FORMAT}).alias("payload"),
+    )
+
+
+class _Decoding(NamedTuple):
+    envelope: Column
+    reading: Column
+    event_time: Column
+    results: list[Column]
+
+
+@built_once
+def _decoding(columns: tuple[str, ...]) -> _Decoding:
+    wanted = [field for field in WIRE_SCHEMA if column_name(field.name) in columns]
+    # Read as strings, a number or an object in a text field would be turned into text.
+    parsed_as = [
+        StructField(field.name, VariantType()) if field.dataType == TEXT else field
+        for field in WIRE_SCHEMA
+        if field in wanted or field.name == "timestamp"
+    ]
     reading = F.col("_reading")
     sent_time = reading["timestamp"]
     reason = (
@@ -37,33 +99,19 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(sent_time.isNull() | F.is_variant_null(sent_time), "no_timestamp")
         .otherwise("bad_timestamp")
     )
-    return (
-        messages.withColumn("_envelope", once(json_envelope(F.col("payload"), _PARSED_AS)))
-        .withColumn("_reading", json_content(F.col("_envelope")))
-        .withColumn("event_ts", once(parse_time(variant_text(sent_time))))
-        .select(
-            *messages.columns,
-            "event_ts",
-            *[_typed(reading, field).alias(column_name(field.name)) for field in WIRE_SCHEMA],
-            reason.alias("reason"),
-        )
+    return _Decoding(
+        envelope=once(json_envelope(F.col("payload"), StructType(parsed_as))),
+        reading=json_content(F.col("_envelope")),
+        # No JSON value but a string can spell a time, so its type needs no check.
+        event_time=once(parse_time(sent_time.cast("string"))),
+        results=[*[_typed(reading, field) for field in wanted], reason.alias("reason")],
     )
 
 
 def _typed(reading: Column, field: StructField) -> Column:
     value = reading[field.name]
     if field.dataType == TEXT:
-        return variant_text(value)
-    return finite(value) if field.dataType == DOUBLE else value
-
-
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The readings of those :func:`decode` results that can be placed in time."""
-    usable = decoded.where(F.col("event_ts").isNotNull())
-    return usable.select("message_id", "received_at", "event_ts", *READING_COLUMNS)
-
-
-def rejected(decoded: DataFrame) -> DataFrame:
-    """All other :func:`decode` results, with their reason and their payload as it came."""
-    unusable = decoded.where(F.col("event_ts").isNull())
-    return unusable.select("message_id", "received_at", "reason", "payload")
+        value = variant_text(value)
+    elif field.dataType == DOUBLE:
+        value = finite(value)
+    return value.alias(column_name(field.name))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from loamwatch.functions.times import from_instant
 from loamwatch.schemas import MESSAGE_SCHEMA
-from loamwatch.sources.tables import leaves_cores_idle
+from loamwatch.sources.tables import MOSTLY_IDLE_BELOW, deal_out, splits_per_core
 from loamwatch.workspace import make_folder
 
 # A message id holds the Kafka offset in this many low bits and the partition above them.
@@ -23,6 +23,9 @@ class StreamSource(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The stream from its oldest row on."""
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Add rows to the stream, for example to replay a part of an archive."""
+
 
 @dataclass(frozen=True)
 class KafkaSource:
@@ -42,6 +45,11 @@ class KafkaSource:
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Send the payloads to the topic, at least once. Kafka gives them new ids."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
+        rows.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's records as messages, with an id that stays the same when they are read again."""
@@ -67,14 +75,18 @@ class ParquetSource:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         pattern = f"{parent}{slash}{{{name}}}"
         stream = spark.readStream.schema(self.schema).options(**self.options).parquet(pattern)
-        if leaves_cores_idle(spark.read.schema(self.schema).parquet(self.path)):
-            return stream.repartition(spark.sparkContext.defaultParallelism)
-        return stream
+        return deal_out(stream) if self._parses_on_few_cores(spark) else stream
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the folder, for example to replay a part of an archive."""
+        """Add the rows to the folder as new files."""
         rows.select(*self.schema.names).write.mode("append").parquet(self.path)
 
+    def _parses_on_few_cores(self, spark: SparkSession) -> bool:
+        if "payload" not in self.schema.names:
+            return False
+        waiting = spark.read.schema(self.schema).parquet(self.path)
+        return splits_per_core(waiting) < MOSTLY_IDLE_BELOW
+
 
 def new_inbox(spark: SparkSession, path: str, schema: StructType = MESSAGE_SCHEMA) -> ParquetSource:
     """A source folder that can be watched before anything has been delivered to it."""

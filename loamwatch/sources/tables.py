@@ -14,6 +14,10 @@ SCHEMAS = {
     "inspections": schemas.INSPECTION_SCHEMA,
 }
 
+# In splits per core: a scan that leaves most cores idle, and one that evens out uneven splits.
+MOSTLY_IDLE_BELOW = 0.5
+_BALANCED_FROM = 2.0
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of them."""
@@ -25,13 +29,27 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has splits for less than half of the cluster's cores."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def splits_per_core(scan: DataFrame) -> float:
+    """How many tasks a file scan has for each of the cluster's cores."""
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """The rows in one partition per core, by their first column, which must be an id."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+
+
+def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages. They are shuffled only if parsing them would leave most cores idle."""
+    messages = load(spark, data_dir, "sensor_messages")
+    return deal_out(messages) if splits_per_core(messages) < MOSTLY_IDLE_BELOW else messages
+
 
+def load_logger_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``run_id`` and ``content`` of stored logger files, spread out for parsing.
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly parsing. A large one is not shuffled."""
-    if leaves_cores_idle(scan):
-        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
-    return scan
+    Whole files make for few and very uneven rows, so a scan balances itself only once every core
+    has several tasks. A smaller one is shuffled.
+    """
+    files = load(spark, data_dir, name).select("run_id", "content")
+    return deal_out(files) if splits_per_core(files) < _BALANCED_FROM else files

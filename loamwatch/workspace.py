@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made inside the innermost `working_files` block.
+_materialized: ContextVar[list[str] | None] = ContextVar("materialized", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in a single process."""
@@ -44,14 +50,52 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
+    if (made := _materialized.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_files(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that :func:`materialize` made in it, and no others.
+
+    Results that are built on them must have been written by then.
+    """
+    made: list[str] = []
+    outer = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for path in made:
+            file_system, folder = _locate(spark, path)
+            file_system.delete(folder, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from the joins and unions that it is in."""
     return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk or a network mount, as opposed to HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = _locate(spark, path)
@@ -91,5 +135,6 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, which reach whatever storage Spark can."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
