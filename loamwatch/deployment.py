@@ -10,10 +10,11 @@ from loamwatch.functions.rules import DEFAULT_RULES, Rules
 from loamwatch.functions.times import HOUR, interval_text, to_instant
 from loamwatch.models.scoring import AnomalyModel, hot_dry_rule
 from loamwatch.operators.enrichment import clean, enrich
+from loamwatch.schemas import READING_COLUMNS
 from loamwatch.sinks.base import Store
 from loamwatch.sinks.parquet import ParquetStore
 from loamwatch.sinks.topics import Broker, FolderBroker
-from loamwatch.sources.messages import accepted, decode
+from loamwatch.sources.messages import OBSERVED_COLUMNS, accepted, decode
 from loamwatch.sources.streams import StreamSource
 from loamwatch.streaming.runner import Runner
 
@@ -50,18 +51,18 @@ class Deployment:
             runner=Runner(f"{folder}/checkpoints"),
         )
 
-    def messages(self) -> DataFrame:
-        """The stream of all messages, decoded as far as they can be."""
-        return decode(self.source.read(self.spark))
+    def messages(self, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+        """The stream of all messages, with ``columns`` decoded as far as they can be."""
+        return decode(self.source.read(self.spark), columns)
 
     def watermarked(self, readings: DataFrame) -> DataFrame:
         """A stream with ``event_ts`` as the instant that its one watermark follows."""
         timed = readings.withColumn("event_ts", to_instant(F.col("event_ts")))
         return timed.withWatermark("event_ts", interval_text(self.lateness))
 
-    def readings(self) -> DataFrame:
+    def readings(self, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
         """The watermarked stream of raw readings."""
-        return self.watermarked(accepted(self.messages()))
+        return self.watermarked(accepted(self.messages(columns)))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         """Raw readings as events, by this deployment's rules."""

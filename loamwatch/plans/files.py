@@ -13,14 +13,10 @@ from loamwatch.sources.logger_files import (
     parse_csv_contents,
     parse_json_contents,
 )
-from loamwatch.sources.tables import load, spread
+from loamwatch.sources.tables import load_logger_files
 from loamwatch.workspace import new_folder
 
 
-def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread(load(spark, data_dir, table).select("run_id", "content"))
-
-
 def _quarantine_broken(parsed: Parsed) -> DataFrame:
     parsed.broken.write.parquet(new_folder(parsed.broken.sparkSession, "quarantine"))
     return parsed.readings
@@ -44,7 +40,7 @@ _CSV_LINES = r"""(
 
 def read_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of all logger CSV files. Lines of a wrong length are quarantined."""
-    return _quarantine_broken(parse_csv_contents(_files(spark, data_dir, "csv_exports")))
+    return _quarantine_broken(parse_csv_contents(load_logger_files(spark, data_dir, "csv_exports")))
 
 
 _CSV_MEASURES = ", ".join(
@@ -64,7 +60,7 @@ FROM {_CSV_LINES} WHERE line_number > 1 AND len(cells) IN (14, 16)
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each logger CSV file, which give away shifted or polluted columns."""
-    return infer_csv_types(_files(spark, data_dir, "csv_exports"))
+    return infer_csv_types(load_logger_files(spark, data_dir, "csv_exports"))
 
 
 INFER_CSV_SCHEMA_SQL = f"""
@@ -87,7 +83,7 @@ FROM cells LEFT JOIN kinds USING (run_id, column_position) WHERE line_number = 1
 
 def read_json_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of all logger JSON files. Files that are no valid array are quarantined."""
-    return _quarantine_broken(parse_json_contents(_files(spark, data_dir, "json_exports")))
+    return _quarantine_broken(parse_json_contents(load_logger_files(spark, data_dir, "json_exports")))
 
 
 _JSON_MEASURES = ", ".join(
@@ -114,8 +110,8 @@ def union_file_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings of the CSV and JSON files, and how often each kind of file has them."""
     return distinct_readings(
         {
-            "csv": parse_csv_contents(_files(spark, data_dir, "csv_exports")).readings,
-            "json": parse_json_contents(_files(spark, data_dir, "json_exports")).readings,
+            "csv": parse_csv_contents(load_logger_files(spark, data_dir, "csv_exports")).readings,
+            "json": parse_json_contents(load_logger_files(spark, data_dir, "json_exports")).readings,
         }
     )
 

@@ -26,7 +26,7 @@ from loamwatch.operators.trends import trend_windows, with_deltas
 from loamwatch.sinks import outputs
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.topics import publish
-from loamwatch.streaming.runner import cached
+from loamwatch.workspace import cached
 
 _WINDOW_KEY = ("window_start", "location")
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from loamwatch.functions.times import interval_text
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.parquet import DATE_FOLDER, DatedFolder, Snapshots
+from loamwatch.workspace import cached, working_files
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
@@ -61,7 +62,7 @@ class Runner:
         load = Load(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         with cached(batch):
             if batch.count():
-                with _settings(session, _ADAPTIVE):
+                with _settings(session, _ADAPTIVE), working_files(session):
                     write(batch, load)
 
     def append_to_files(self, rows: DataFrame, folder: DatedFolder) -> StreamingQuery:
@@ -83,16 +84,6 @@ class Runner:
             return writer.start(queryName=name, checkpointLocation=f"{self.checkpoints}/{name}")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -12,8 +12,8 @@ from loamwatch.operators.monitoring import ALERT_KEY, alert_changes, newest_mess
 from loamwatch.operators.skew import overlay
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.outputs import ALERT_CHANGES, LIVE_STATUS
-from loamwatch.sources.messages import accepted
-from loamwatch.streaming.runner import cached
+from loamwatch.sources.messages import OBSERVED_COLUMNS
+from loamwatch.workspace import cached
 
 
 def start_live_status(deployment: Deployment) -> StreamingQuery:
@@ -27,7 +27,7 @@ def start_live_status(deployment: Deployment) -> StreamingQuery:
         statuses = overlay(table.read().drop("is_silent"), changed, LIVE_STATUS.key)
         table.replace(with_silence(statuses))
 
-    newest = newest_messages(deployment.messages())
+    newest = newest_messages(deployment.messages(OBSERVED_COLUMNS))
     return deployment.runner.for_each_batch(LIVE_STATUS.name, newest, "update", write)
 
 

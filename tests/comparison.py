@@ -1,10 +1,11 @@
-"""Comparing a DataFrame with SQL that DuckDB runs over the same data folder."""
+"""Comparing results with each other, and with SQL that DuckDB runs over the same data folder."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loamwatch.sources.tables import SCHEMAS, table_path
@@ -35,8 +36,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows, in any order and up to floating-point noise."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        for row in np.flatnonzero(~_agree(actual[name], expected[name]))[:1]:
+            got, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs: {got} != {wanted}")
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -46,15 +50,17 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     """The rows, ordered by the exact columns before the floating-point ones."""
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     sortable.sort(key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in sortable])
-    return list(zip(*[column.to_pylist() for column in ordered.columns]))
+    return table.sort_by([(field.name, "ascending") for field in sortable])
 
 
-def _close(a: object, b: object) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-8)
-    return a == b
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_list(got.type):
+        return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], dtype=bool)
+    both_null = pc.and_(got.is_null(), wanted.is_null()).to_numpy()
+    if pa.types.is_floating(got.type):
+        return both_null | np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-8)
+    return both_null | pc.equal(got, wanted).fill_null(False).to_numpy()
