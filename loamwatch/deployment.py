@@ -1,6 +1,6 @@
 """One installation: its source, its targets, its checkpoints and its rules."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,10 @@ class Deployment:
 
     Messages may lag the newest event by ``lateness`` and still be counted. Without ``cleaning``
     even impossible values are taken as they were sent.
+
+    With ``decode_once`` an application decodes the source into Parquet files that all its queries
+    read, instead of each parsing every message. That suits backlogs and scheduled runs; a query
+    that runs for months would list ever more files. Changing it takes new checkpoints.
     """
 
     spark: SparkSession
@@ -38,6 +42,8 @@ class Deployment:
     model: AnomalyModel = hot_dry_rule
     cleaning: bool = True
     console_rows: int = 20
+    decode_once: bool = False
+    decoded: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, source: StreamSource, folder: str) -> "Deployment":
@@ -49,6 +55,7 @@ class Deployment:
             lake=ParquetStore(spark, f"{folder}/lake"),
             warehouse=ParquetStore(spark, f"{folder}/warehouse"),
             runner=Runner(f"{folder}/checkpoints"),
+            decode_once=True,
         )
 
     def messages(self, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
@@ -62,7 +69,8 @@ class Deployment:
 
     def readings(self, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
         """The watermarked stream of raw readings."""
-        return self.watermarked(accepted(self.messages(columns)))
+        usable = accepted(self.messages(columns)) if self.decoded is None else self.decoded
+        return self.watermarked(usable.select("message_id", "received_at", "event_ts", *columns))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         """Raw readings as events, by this deployment's rules."""

@@ -14,6 +14,9 @@ DATE_PATTERN = rf"\A(?!0000){_DATE}\z"
 TIME_PATTERN = rf"\A(?!0000){_DATE}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?\z"
 NUMBER_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
+# What a JSON array, object, boolean or number looks like once it has been turned into text.
+_OTHER_JSON_PATTERN = r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)\z)'
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,6 +25,14 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def rounded(number: Column, decimals: int) -> Column:
+    """A number's shortest decimal form, rounded with halves to the even digit."""
+    # Most numbers are short enough already, and can skip the slow decimal arithmetic.
+    scale = 10.0**decimals
+    is_short = F.rint(number * scale) / scale == number
+    return F.when(is_short, number).otherwise(F.bround(number, decimals))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number."""
     return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
@@ -60,6 +71,17 @@ def json_content(envelope: Column) -> Column:
     return F.when(envelope["closed"] & (F.size(values) == 1), F.get(values, 0))
 
 
+def sent_as_string(text: Column, document: Column, field: str) -> Column:
+    """The ``text`` that ``from_json`` gave for a field, or null if it was another JSON value.
+
+    ``from_json`` turns any value into text. The document is parsed again, keeping the types, only
+    for the rare text that could have come about that way.
+    """
+    sent = F.try_variant_get(F.try_parse_json(document), f"$.{field}", "variant")
+    is_string = F.schema_of_variant(sent) == "STRING"
+    return F.when(~text.rlike(_OTHER_JSON_PATTERN), text).when(is_string, text)
+
+
 def variant_text(value: Column) -> Column:
     """The content of a JSON string; null for any other JSON value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -1,13 +1,13 @@
 """Grouping locations with similar growing conditions by k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamwatch.concurrency import concurrently
 from loamwatch.functions.linear_algebra import dot
 from loamwatch.operators.skew import join_on_keys
 from loamwatch.schemas import PH, SALINITY, SOIL_HUMIDITY, SOIL_TEMP
@@ -60,11 +60,9 @@ def _assign(points: DataFrame, groups: int, attempts: int) -> DataFrame:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
-    @inheritable_thread_target(points.sparkSession)
     def attempt(seed: int) -> KMeansModel:
         search = KMeans(k=groups, seed=seed, maxIter=300, tol=1e-4, predictionCol="cluster_id")
         return search.fit(vectors)
 
-    with ThreadPoolExecutor(attempts) as pool:
-        best = min(pool.map(attempt, range(attempts)), key=lambda fit: fit.summary.trainingCost)
-    return best.transform(vectors)
+    fits = concurrently(points.sparkSession, *[partial(attempt, seed) for seed in range(attempts)])
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)

@@ -5,21 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loamwatch.operators.duplicates import distinct_readings
 from loamwatch.operators.file_statistics import daily_statistics
 from loamwatch.plans import shared_sql as sql
-from loamwatch.plans.inputs import archive
 from loamwatch.sinks.exports import CsvExport, JsonExport
-from loamwatch.sources.logger_files import (
-    Parsed,
-    infer_csv_types,
-    parse_csv_contents,
-    parse_json_contents,
-)
-from loamwatch.sources.tables import load_logger_files
+from loamwatch.sources.logger_files import infer_csv_types, parse_csv_contents, parse_json_contents
+from loamwatch.sources.tables import load_for_text_work
 from loamwatch.workspace import new_folder
 
 
-def _quarantine_broken(parsed: Parsed) -> DataFrame:
-    parsed.broken.write.parquet(new_folder(parsed.broken.sparkSession, "quarantine"))
-    return parsed.readings
+def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return load_for_text_work(spark, data_dir, table).select("run_id", "content")
 
 
 def _number_sql(text: str) -> str:
@@ -40,7 +33,8 @@ _CSV_LINES = r"""(
 
 def read_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of all logger CSV files. Lines of a wrong length are quarantined."""
-    return _quarantine_broken(parse_csv_contents(load_logger_files(spark, data_dir, "csv_exports")))
+    parsed = parse_csv_contents(_files(spark, data_dir, "csv_exports"))
+    return parsed.quarantine(new_folder(spark, "quarantine"))
 
 
 _CSV_MEASURES = ", ".join(
@@ -60,7 +54,7 @@ FROM {_CSV_LINES} WHERE line_number > 1 AND len(cells) IN (14, 16)
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each logger CSV file, which give away shifted or polluted columns."""
-    return infer_csv_types(load_logger_files(spark, data_dir, "csv_exports"))
+    return infer_csv_types(_files(spark, data_dir, "csv_exports"))
 
 
 INFER_CSV_SCHEMA_SQL = f"""
@@ -83,7 +77,8 @@ FROM cells LEFT JOIN kinds USING (run_id, column_position) WHERE line_number = 1
 
 def read_json_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of all logger JSON files. Files that are no valid array are quarantined."""
-    return _quarantine_broken(parse_json_contents(load_logger_files(spark, data_dir, "json_exports")))
+    parsed = parse_json_contents(_files(spark, data_dir, "json_exports"))
+    return parsed.quarantine(new_folder(spark, "quarantine"))
 
 
 _JSON_MEASURES = ", ".join(
@@ -110,8 +105,8 @@ def union_file_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings of the CSV and JSON files, and how often each kind of file has them."""
     return distinct_readings(
         {
-            "csv": parse_csv_contents(load_logger_files(spark, data_dir, "csv_exports")).readings,
-            "json": parse_json_contents(load_logger_files(spark, data_dir, "json_exports")).readings,
+            "csv": parse_csv_contents(_files(spark, data_dir, "csv_exports")).readings,
+            "json": parse_json_contents(_files(spark, data_dir, "json_exports")).readings,
         }
     )
 
@@ -150,7 +145,7 @@ FROM ({UNION_FILE_SOURCES_SQL}) GROUP BY ALL
 def export_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as CSV with two decimals, and return what the files then hold."""
     export = CsvExport(spark, new_folder(spark, "export"))
-    export.write(archive(spark, data_dir))
+    export.write(load_for_text_work(spark, data_dir, "sensor_readings"))
     return export.read()
 
 
@@ -170,7 +165,7 @@ FROM sensor_readings
 def export_json_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as JSON arrays, as loggers write them, and return what the files hold."""
     export = JsonExport(spark, new_folder(spark, "export"))
-    export.write(archive(spark, data_dir))
+    export.write(load_for_text_work(spark, data_dir, "sensor_readings"))
     return export.read()
 
 

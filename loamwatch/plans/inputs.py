@@ -32,10 +32,11 @@ def register(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog(spark: SparkSession, data_dir: str) -> Deployment:
     """A fresh deployment in the shared folder that streams the stored messages as one backlog."""
     source = ParquetSource(table_path(data_dir, "sensor_messages"))
-    return replace(Deployment.in_folder(spark, source, new_folder(spark, "backlog")), console_rows=5)
+    deployment = Deployment.in_folder(spark, source, new_folder(spark, "backlog"))
+    return replace(deployment, console_rows=5)
 
 
-def work_off(deployment: Deployment, start: Callable[..., StreamingQuery], *arguments) -> Deployment:
+def work_off(deployment: Deployment, start: Callable[..., StreamingQuery], **options) -> Deployment:
     """Run a query until it has processed all that is waiting; returns the deployment."""
-    run_together([lambda: start(deployment, *arguments)])
+    run_together([lambda: start(deployment, **options)])
     return deployment

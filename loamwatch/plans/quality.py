@@ -8,7 +8,7 @@ from loamwatch.operators.quality import delivery_delays, message_quality
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archive, register
 from loamwatch.sources.messages import OBSERVED_COLUMNS, decode
-from loamwatch.sources.tables import load_messages
+from loamwatch.sources.tables import load_for_text_work
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ FROM sensor_readings ANTI JOIN farm_locations ON location = location_name GROUP
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival: unusable, resent, incomplete, impossible and unmatched messages."""
-    decoded = decode(load_messages(spark, data_dir), OBSERVED_COLUMNS)
+    decoded = decode(load_for_text_work(spark, data_dir, "sensor_messages"), OBSERVED_COLUMNS)
     return message_quality(decoded, register(spark, data_dir))
 
 

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamwatch.functions.times import CLOCK_5_MINUTES, SLIDING_5_MINUTES
 from loamwatch.models import plant_stress
 from loamwatch.operators.locations import SITE_COLUMNS
 from loamwatch.plans import shared_sql as sql
@@ -51,7 +50,7 @@ FROM {sql.DECODED_MESSAGES} WHERE event_ts IS NULL
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each reading of the stream once, although devices send some again."""
     lake = work_off(backlog(spark, data_dir), ingest.start_distinct_readings).lake
-    return lake.folder(outputs.DISTINCT_READINGS).read().select("event_ts", *READING_COLUMNS)
+    return lake.table(outputs.DISTINCT_READINGS).read().select("event_ts", *READING_COLUMNS)
 
 
 STREAM_DEDUP_MESSAGES_SQL = f"""
@@ -69,7 +68,7 @@ def stream_events_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = backlog(spark, data_dir)
     load_dimension(deployment.warehouse, register(spark, data_dir))
     table = deployment.lake.table(outputs.ALL_EVENTS)
-    work_off(deployment, start_scored_events, SLIDING_5_MINUTES, [table.merge])
+    work_off(deployment, start_scored_events, per_window=[table.merge])
     return table.read().select(
         "message_id",
         "window_start",
@@ -100,7 +99,7 @@ def stream_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = backlog(spark, data_dir)
     load_dimension(deployment.warehouse, register(spark, data_dir))
     send = partial(publish, deployment.broker, outputs.INSIGHT_MESSAGE)
-    work_off(deployment, start_scored_events, CLOCK_5_MINUTES, [send])
+    work_off(deployment, start_scored_events, per_event=[send])
     return latest_messages(deployment.broker, outputs.INSIGHT_MESSAGE).select(
         "message_id",
         "event_ts",
@@ -131,7 +130,7 @@ def stream_fact_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = backlog(spark, data_dir)
     load_dimension(deployment.warehouse, register(spark, data_dir))
     table = deployment.warehouse.table(outputs.FACT_SENSOR_EVENTS)
-    work_off(deployment, start_scored_events, CLOCK_5_MINUTES, [table.merge])
+    work_off(deployment, start_scored_events, per_event=[table.merge])
     return table.read()
 
 
@@ -150,5 +149,6 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     model_path = f"{new_folder(spark, 'anomaly-model')}/model.json"
     plant_stress.train(materialize(examples, "examples")).save(spark, model_path)
-    lake = work_off(backlog(spark, data_dir), ingest.start_model_scoring, model_path).lake
-    return lake.folder(outputs.MODEL_SCORES).read()
+    deployment = backlog(spark, data_dir)
+    work_off(deployment, ingest.start_model_scoring, model_path=model_path)
+    return deployment.lake.folder(outputs.MODEL_SCORES).read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loamwatch.functions.parsing import rounded
 from loamwatch.schemas import (
     BIGINT,
     BOOLEAN,
@@ -56,8 +57,8 @@ class CsvExport:
 
     def write(self, readings: DataFrame) -> None:
         """Replace the export. Measures are rounded as decimals, halves to the even digit."""
-        rounded = {measure: F.bround(measure, self.decimals) for measure in MEASURES}
-        rows = readings.select(*EXPORT_SCHEMA.names).withColumns(rounded)
+        measures = {measure: rounded(F.col(measure), self.decimals) for measure in MEASURES}
+        rows = readings.select(*EXPORT_SCHEMA.names).withColumns(measures)
         writer = rows.write.mode("overwrite").option("maxRecordsPerFile", self.readings_per_file)
         writer.options(**_CSV_DIALECT, **_ISO_TIMES).csv(self.path)
 

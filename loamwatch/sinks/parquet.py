@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from loamwatch.operators.skew import overlay
 from loamwatch.schemas import DATE, fields
 from loamwatch.sinks.base import Load, Output, Table
-from loamwatch.workspace import exists, find, no_rows, read_text, write_text
+from loamwatch.workspace import cached, exists, find, no_rows, read_text, write_text
 
 DATE_FOLDER = "event_date"
 
@@ -105,11 +105,12 @@ class RevisedTable(DatedFolder):
         if not exists(self.spark, self.path):
             self.replace(rows)
             return
-        changes = self.output.conform(rows)
-        dates = changes.agg(F.collect_set(self._date())).first()[0]
-        stored = self.read_dated().where(F.col(DATE_FOLDER).isin(dates)).drop(DATE_FOLDER)
-        merged = self.arrange(overlay(stored, changes, self.output.key))
-        _write(merged, self._stage.path, [DATE_FOLDER], keep_others=False)
+        with cached(rows):
+            changes = self.output.conform(rows)
+            dates = changes.agg(F.collect_set(self._date())).first()[0]
+            stored = self.read_dated().where(F.col(DATE_FOLDER).isin(dates)).drop(DATE_FOLDER)
+            merged = self.arrange(overlay(stored, changes, self.output.key))
+            _write(merged, self._stage.path, [DATE_FOLDER], keep_others=False)
         write_text(self.spark, self._note, "staged")
         self._finish_merge()
 

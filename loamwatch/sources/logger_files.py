@@ -4,7 +4,7 @@ Loggers write the same 14-name CSV header whether 14 or 16 values follow it, so
 told by its number of values and never by the header.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,18 @@ from loamwatch.functions.parsing import (
     variant_boolean,
     variant_text,
 )
-from loamwatch.schemas import BOOLEAN, DOUBLE, TEXT, WIRE_SCHEMA, column_name, fields
+from loamwatch.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    READING_COLUMNS,
+    TEXT,
+    WIRE_SCHEMA,
+    column_name,
+    fields,
+)
+from loamwatch.workspace import materialize
+
+_BROKEN = "broken_text"
 
 # Where the CSV parser puts a line that has more or fewer values than the schema has fields.
 _MISFIT = "misfit_line"
@@ -35,11 +46,30 @@ _LINE_END = r"\r?\n"
 _CSV_VALUE = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
 
-class Parsed(NamedTuple):
-    """Typed readings, and the lines or files that were set aside as broken."""
+@dataclass(frozen=True)
+class Parsed:
+    """Rows that each hold a typed reading, or in ``broken_text`` a line or file that gave none."""
+
+    rows: DataFrame
+
+    @property
+    def readings(self) -> DataFrame:
+        """The readings, with the columns that say where they come from."""
+        return self.rows.where(F.col(_BROKEN).isNull()).drop(_BROKEN)
+
+    @property
+    def broken(self) -> DataFrame:
+        """The broken lines or files as they came, with the columns that say from where."""
+        return self.rows.where(F.col(_BROKEN).isNotNull()).drop(*READING_COLUMNS)
 
-    readings: DataFrame
-    broken: DataFrame
+    def quarantine(self, path: str) -> DataFrame:
+        """Add what is broken to the Parquet folder ``path``, and return the readings.
+
+        The files are parsed once for both.
+        """
+        stored = Parsed(materialize(self.rows, "parsed"))
+        stored.broken.write.mode("append").parquet(path)
+        return stored.readings
 
 
 def parse_csv_contents(files: DataFrame) -> Parsed:
@@ -87,11 +117,7 @@ def _csv_readings(records: DataFrame, origin: list[str]) -> Parsed:
         convert = {TEXT: _non_empty, BOOLEAN: parse_boolean, DOUBLE: parse_number}[field.dataType]
         return convert(text).alias(column_name(field.name))
 
-    fits = short[_MISFIT].isNull()
-    return Parsed(
-        readings=both.where(fits).select(*origin, *map(value, WIRE_SCHEMA)),
-        broken=both.where(~fits).select(*origin, short[_MISFIT].alias("line")),
-    )
+    return Parsed(both.select(*origin, *map(value, WIRE_SCHEMA), short[_MISFIT].alias(_BROKEN)))
 
 
 def _non_empty(text: Column) -> Column:
@@ -155,13 +181,14 @@ def parse_json_contents(files: DataFrame) -> Parsed:
         typed = _non_empty(variant_text(sent)) if field.dataType == TEXT else variant_boolean(sent)
         return typed.alias(column_name(field.name))
 
-    readings = (
-        parsed.select(*origin, F.explode(elements).alias("element"))
-        .select(*origin, once(as_object).alias("reading"))
-        .where(F.col("reading").isNotNull())
-        .select(*origin, *map(value, WIRE_SCHEMA))
+    broken = F.when(elements.isNull(), F.col("content"))
+    return Parsed(
+        parsed.select(*origin, elements.alias("elements"), broken.alias(_BROKEN))
+        .select(*origin, _BROKEN, F.explode_outer("elements").alias("element"))
+        .select(*origin, _BROKEN, once(as_object).alias("reading"))
+        .where(F.col("reading").isNotNull() | F.col(_BROKEN).isNotNull())
+        .select(*origin, *map(value, WIRE_SCHEMA), _BROKEN)
     )
-    return Parsed(readings, broken=parsed.where(elements.isNull()).select(*files.columns))
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> Parsed:

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
 from loamwatch.functions.calendar import calendar_columns
 from loamwatch.functions.parsing import (
@@ -13,7 +13,8 @@ from loamwatch.functions.parsing import (
     json_envelope,
     once,
     parse_time,
-    variant_text,
+    rounded,
+    sent_as_string,
 )
 from loamwatch.functions.reuse import built_once
 from loamwatch.schemas import (
@@ -66,7 +67,7 @@ def as_messages(readings: DataFrame) -> DataFrame:
     """
     time = F.col("event_ts")
     values = {"timestamp_text": time, **calendar_columns(time)}
-    values |= {measure: F.bround(measure, SENT_DECIMALS) for measure in MEASURES}
+    values |= {measure: rounded(F.col(measure), SENT_DECIMALS) for measure in MEASURES}
     record = F.struct(*[F.col(column_name(name)).alias(name) for name in WIRE_SCHEMA.names])
     return readings.withColumns(values).select(
         F.col("reading_id").alias("message_id"),
@@ -85,25 +86,19 @@ class _Decoding(NamedTuple):
 @built_once
 def _decoding(columns: tuple[str, ...]) -> _Decoding:
     wanted = [field for field in WIRE_SCHEMA if column_name(field.name) in columns]
-    # Read as strings, a number or an object in a text field would be turned into text.
-    parsed_as = [
-        StructField(field.name, VariantType()) if field.dataType == TEXT else field
-        for field in WIRE_SCHEMA
-        if field in wanted or field.name == "timestamp"
-    ]
+    parsed = [field for field in WIRE_SCHEMA if field in wanted or field.name == "timestamp"]
     reading = F.col("_reading")
-    sent_time = reading["timestamp"]
     reason = (
         F.when(F.col("event_ts").isNotNull(), None)
         .when(reading.isNull(), "not_an_object")
-        .when(sent_time.isNull() | F.is_variant_null(sent_time), "no_timestamp")
+        .when(reading["timestamp"].isNull(), "no_timestamp")
         .otherwise("bad_timestamp")
     )
     return _Decoding(
-        envelope=once(json_envelope(F.col("payload"), StructType(parsed_as))),
+        envelope=once(json_envelope(F.col("payload"), StructType(parsed))),
         reading=json_content(F.col("_envelope")),
         # No JSON value but a string can spell a time, so its type needs no check.
-        event_time=once(parse_time(sent_time.cast("string"))),
+        event_time=once(parse_time(reading["timestamp"])),
         results=[*[_typed(reading, field) for field in wanted], reason.alias("reason")],
     )
 
@@ -111,7 +106,7 @@ def _decoding(columns: tuple[str, ...]) -> _Decoding:
 def _typed(reading: Column, field: StructField) -> Column:
     value = reading[field.name]
     if field.dataType == TEXT:
-        value = variant_text(value)
+        value = sent_as_string(value, F.col("payload"), field.name)
     elif field.dataType == DOUBLE:
         value = finite(value)
     return value.alias(column_name(field.name))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from loamwatch.functions.times import from_instant
 from loamwatch.schemas import MESSAGE_SCHEMA
-from loamwatch.sources.tables import MOSTLY_IDLE_BELOW, deal_out, splits_per_core
+from loamwatch.sources.tables import deal_out, leaves_cores_idle
 from loamwatch.workspace import make_folder
 
 # A message id holds the Kafka offset in this many low bits and the partition above them.
@@ -84,8 +84,7 @@ class ParquetSource:
     def _parses_on_few_cores(self, spark: SparkSession) -> bool:
         if "payload" not in self.schema.names:
             return False
-        waiting = spark.read.schema(self.schema).parquet(self.path)
-        return splits_per_core(waiting) < MOSTLY_IDLE_BELOW
+        return leaves_cores_idle(spark.read.schema(self.schema).parquet(self.path))
 
 
 def new_inbox(spark: SparkSession, path: str, schema: StructType = MESSAGE_SCHEMA) -> ParquetSource:

@@ -1,8 +1,11 @@
 """The input tables of a data folder, each stored as Parquet under ``<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loamwatch import schemas
+from loamwatch.workspace import file_size
 
 SCHEMAS = {
     "sensor_messages": schemas.MESSAGE_SCHEMA,
@@ -14,9 +17,8 @@ SCHEMAS = {
     "inspections": schemas.INSPECTION_SCHEMA,
 }
 
-# In splits per core: a scan that leaves most cores idle, and one that evens out uneven splits.
-MOSTLY_IDLE_BELOW = 0.5
-_BALANCED_FROM = 2.0
+# The usual size of a Parquet row group, which cannot be divided between tasks.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,27 +31,25 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def splits_per_core(scan: DataFrame) -> float:
-    """How many tasks a file scan has for each of the cluster's cores."""
-    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
-
-
-def deal_out(rows: DataFrame) -> DataFrame:
-    """The rows in one partition per core, by their first column, which must be an id."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+def load_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are about to be parsed or printed, which costs more than a shuffle.
 
+    Only a table that is too small to occupy the cluster by itself is shuffled.
+    """
+    scan = load(spark, data_dir, name)
+    return deal_out(scan) if leaves_cores_idle(scan) else scan
 
-def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored messages. They are shuffled only if parsing them would leave most cores idle."""
-    messages = load(spark, data_dir, "sensor_messages")
-    return deal_out(messages) if splits_per_core(messages) < MOSTLY_IDLE_BELOW else messages
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a Parquet scan may have row groups for fewer than half of the cores."""
+    spark = scan.sparkSession
+    files, enough = scan.inputFiles(), spark.sparkContext.defaultParallelism / 2
+    if len(files) >= enough:
+        return False
+    sizes = [file_size(spark, unquote(file)) for file in files]
+    return sum(1 + size // _ROW_GROUP_BYTES for size in sizes) < enough
 
-def load_logger_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``run_id`` and ``content`` of stored logger files, spread out for parsing.
 
-    Whole files make for few and very uneven rows, so a scan balances itself only once every core
-    has several tasks. A smaller one is shuffled.
-    """
-    files = load(spark, data_dir, name).select("run_id", "content")
-    return deal_out(files) if splits_per_core(files) < _BALANCED_FROM else files
+def deal_out(rows: DataFrame) -> DataFrame:
+    """The rows in one partition per core, by their first column, which must be an id."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

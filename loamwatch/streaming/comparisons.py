@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loamwatch.concurrency import concurrently
 from loamwatch.deployment import Deployment
 from loamwatch.functions.times import SLIDING_HOURS
 from loamwatch.operators.ranking import (
@@ -26,6 +27,7 @@ from loamwatch.operators.trends import trend_windows, with_deltas
 from loamwatch.sinks import outputs
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.topics import publish
+from loamwatch.streaming.runner import from_cache
 from loamwatch.workspace import cached
 
 _WINDOW_KEY = ("window_start", "location")
@@ -66,17 +68,19 @@ def start_trends(deployment: Deployment) -> StreamingQuery:
         )
         is_due = F.col("is_changed") | F.lag("is_changed", default=False).over(in_time)
         due = with_deltas(known).withColumn("is_due", is_due).where("is_due")
-        publish(deployment.broker, outputs.TREND_MESSAGE, due, load)
-
         # Of a location's final windows only the last is needed, as the base of the next delta.
         needed = (
             known.withColumn("may_change", _may_change(earlier, deployment.lateness))
             .withColumn("is_needed", F.lead("may_change", default=True).over(in_time))
             .where("is_needed")
         )
-        carried.write(needed.select(*changed.columns), load.number)
+        concurrently(
+            deployment.spark,
+            lambda: publish(deployment.broker, outputs.TREND_MESSAGE, due, load),
+            lambda: carried.write(needed.select(*changed.columns), load.number),
+        )
 
-    return deployment.runner.for_each_batch("trends", windows, "update", write)
+    return deployment.runner.for_each_batch("trends", windows, "update", from_cache(write))
 
 
 def start_top_anomalies(deployment: Deployment, size: int = RANKING_SIZE) -> StreamingQuery:
@@ -91,13 +95,16 @@ def start_top_anomalies(deployment: Deployment, size: int = RANKING_SIZE) -> Str
     def write(changed: DataFrame, load: Load) -> None:
         earlier = carried.read(before=load.number)
         known = overlay(earlier, changed, _WINDOW_KEY)
-        ranked = rank_anomaly_rates(known, "1h", size)
-        touched = ranked.join(changed.select("window_start").distinct(), "window_start", "left_semi")
-        with cached(touched):
-            deployment.lake.table(output).merge(touched, load)
-        carried.write(known.where(_may_change(earlier, deployment.lateness)), load.number)
+        hours = changed.select("window_start").distinct()
+        rankings = rank_anomaly_rates(known, "1h", size).join(hours, "window_start", "left_semi")
+        still_open = known.where(_may_change(earlier, deployment.lateness))
+        concurrently(
+            deployment.spark,
+            lambda: deployment.lake.table(output).merge(rankings, load),
+            lambda: carried.write(still_open, load.number),
+        )
 
-    return deployment.runner.for_each_batch(output.name, rates, "update", write)
+    return deployment.runner.for_each_batch(output.name, rates, "update", from_cache(write))
 
 
 def start_provisional_top_anomalies(

@@ -1,15 +1,18 @@
 """Starting streaming queries with their checkpoints, and waiting for them."""
 
 import time
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from loamwatch.concurrency import concurrently
 from loamwatch.functions.times import interval_text
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.parquet import DATE_FOLDER, DatedFolder, Snapshots
@@ -17,19 +20,25 @@ from loamwatch.workspace import cached, working_files
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
-# Used unless the session says otherwise. A backlog's state can be far larger than the heap.
+# Used unless the session says otherwise.
 _STATE_DEFAULTS = {
+    # A backlog's state can be far larger than the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sessions are shuffled by location alone, so a busy location's events are merged before that.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A batch without input updates nothing, and the next one with input clears old state just as well.
+_UPDATE_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # Spark turns this off for stateful queries. The joins and writes of a batch need it for hot keys.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -46,42 +55,65 @@ class Runner:
     def for_each_batch(
         self, name: str, rows: DataFrame, mode: str, write: BatchWriter
     ) -> StreamingQuery:
-        """Hand every non-empty batch to ``write``, which may read it many times.
+        """Hand every batch to ``write``, which must read all of it once; see :func:`from_cache`.
 
         An error in ``write`` ends the query with the batch uncommitted. The batch is given again,
         as the same load, after a restart.
         """
-        writer = rows.writeStream.outputMode(mode).foreachBatch(
-            lambda batch, number: self.run_batch(batch, number, write)
-        )
-        return self._start(name, writer, rows.sparkSession)
-
-    def run_batch(self, batch: DataFrame, number: int, write: BatchWriter) -> None:
-        """Compute a batch once, which also commits its state, and write it."""
-        session = batch.sparkSession
-        load = Load(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        with cached(batch):
-            if batch.count():
-                with _settings(session, _ADAPTIVE), working_files(session):
-                    write(batch, load)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(partial(_run_batch, write))
+        defaults = _STATE_DEFAULTS | (_UPDATE_DEFAULTS if mode == "update" else {})
+        spark = rows.sparkSession
+        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        with _settings(spark, unset):
+            return self._start(name, writer)
 
     def append_to_files(self, rows: DataFrame, folder: DatedFolder) -> StreamingQuery:
-        """Append final rows through Spark's file sink, whose log makes each count exactly once."""
+        """Append a stateless stream through Spark's file sink, whose log counts each row once."""
         writer = folder.arrange(rows).writeStream.format("parquet").partitionBy(DATE_FOLDER)
-        return self._start(folder.output.name, writer.option("path", folder.path), rows.sparkSession)
+        return self._start(folder.output.name, writer.option("path", folder.path))
+
+    def relay(self, name: str, rows: DataFrame) -> tuple[StreamingQuery, DataFrame]:
+        """Compute a stream once for several queries: the query that stores it, and its copy.
+
+        Without an ``interval`` this waits, since the other queries take only what is there.
+        """
+        path = f"{self.checkpoints}/{name}/relayed"
+        query = self._start(name, rows.writeStream.format("parquet").option("path", path))
+        if self.interval is None:
+            query.awaitTermination()
+        return query, rows.sparkSession.readStream.schema(rows.schema).parquet(path)
 
     def carried_rows(self, spark: SparkSession, name: str, schema: StructType) -> Snapshots:
         """Rows that a query's batches pass on to each other, kept inside its checkpoint."""
         return Snapshots(spark, f"{self.checkpoints}/{name}/carried", schema)
 
-    def _start(self, name: str, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        unset = {key: on for key, on in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-        with _settings(spark, unset):
-            return writer.start(queryName=name, checkpointLocation=f"{self.checkpoints}/{name}")
+        # Several deployments may run the same query in one session.
+        label = f"{name}_{zlib.crc32(self.checkpoints.encode()):08x}"
+        return writer.start(queryName=label, checkpointLocation=f"{self.checkpoints}/{name}")
+
+
+def _run_batch(write: BatchWriter, batch: DataFrame, number: int) -> None:
+    session = batch.sparkSession
+    load = Load(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+    with _settings(session, _ADAPTIVE), working_files(session):
+        write(batch, load)
+
+
+def from_cache(*writers: BatchWriter) -> BatchWriter:
+    """Compute a batch once and, unless it is empty, let all ``writers`` read it at will."""
+
+    def write(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            if batch.count():
+                writes = [partial(writer, batch, load) for writer in writers]
+                concurrently(batch.sparkSession, *writes)
+
+    return write
 
 
 @contextmanager

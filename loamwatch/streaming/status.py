@@ -13,7 +13,7 @@ from loamwatch.operators.skew import overlay
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.outputs import ALERT_CHANGES, LIVE_STATUS
 from loamwatch.sources.messages import OBSERVED_COLUMNS
-from loamwatch.workspace import cached
+from loamwatch.streaming.runner import from_cache
 
 
 def start_live_status(deployment: Deployment) -> StreamingQuery:
@@ -28,7 +28,7 @@ def start_live_status(deployment: Deployment) -> StreamingQuery:
         table.replace(with_silence(statuses))
 
     newest = newest_messages(deployment.messages(OBSERVED_COLUMNS))
-    return deployment.runner.for_each_batch(LIVE_STATUS.name, newest, "update", write)
+    return deployment.runner.for_each_batch(LIVE_STATUS.name, newest, "update", from_cache(write))
 
 
 def start_alert_changes(deployment: Deployment) -> StreamingQuery:
@@ -39,7 +39,7 @@ def start_alert_changes(deployment: Deployment) -> StreamingQuery:
     """
     measures = sorted({alert.measure for alert in ALERTS})
     settled = (
-        deployment.readings()
+        deployment.readings(("location", *measures))
         .groupBy("event_ts", "message_id", "location", *measures)
         .count()
         .withColumn("event_ts", from_instant(F.col("event_ts")))
@@ -49,10 +49,13 @@ def start_alert_changes(deployment: Deployment) -> StreamingQuery:
 
     def write(messages: DataFrame, load: Load) -> None:
         raised = carried.read(before=load.number)
-        with cached(alert_changes(messages, raised)) as changes:
-            deployment.lake.table(ALERT_CHANGES).merge(changes, load)
+
+        def hand_on(changes: DataFrame, load: Load) -> None:
             history = raised.unionByName(changes)
             newest = latest_per_key(history, ALERT_KEY, F.struct("event_ts", "message_id"))
             carried.write(newest.where(F.col("transition") == "raised"), load.number)
 
-    return deployment.runner.for_each_batch(name, settled, "append", write)
+        store = deployment.lake.table(ALERT_CHANGES).merge
+        from_cache(store, hand_on)(alert_changes(messages, raised), load)
+
+    return deployment.runner.for_each_batch(name, settled, "append", from_cache(write))

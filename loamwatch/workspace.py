@@ -90,18 +90,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether a path lies on a disk or a network mount, as opposed to HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = _locate(spark, path)
     return file_system.exists(target)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, target = _locate(spark, path)
+    return file_system.getFileStatus(target).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, target = _locate(spark, path)
