@@ -1,12 +1,13 @@
 """Working with stored daily figures: their final versions, streaks and corrections."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import LOWEST_GRADE, health_grade
-from loamwatch.functions.times import DAY, midnight, time_literal
+from loamwatch.functions.times import DAY, HOUR, midnight, time_literal
 from loamwatch.operators.duplicates import latest_per_key
 from loamwatch.operators.skew import join_on_keys
 from loamwatch.operators.summaries import daily_kpis
@@ -45,6 +46,11 @@ def poor_streaks(
     )
 
 
+def arrived_late(allowance: timedelta = HOUR) -> Column:
+    """Whether a reading was received more than ``allowance`` after its event time."""
+    return F.col("received_at") > F.col("event_ts") + F.lit(allowance)
+
+
 def recompute_days(events: DataFrame, late_events: DataFrame) -> DataFrame:
     """The daily figures, over all ``events``, of only those days that ``late_events`` touch.
 

@@ -7,7 +7,8 @@ from loamwatch.plans import stream_events, stream_windows
 from loamwatch.plans.inputs import backlog, register
 from loamwatch.sinks.outputs import PLAIN_TREND_MESSAGE
 from loamwatch.sinks.topics import latest_messages
-from loamwatch.streaming.apps import output_sizes, run_basic_insights, run_insights
+from loamwatch.streaming.apps import run_basic_insights, run_insights
+from loamwatch.streaming.audit import output_sizes
 
 
 def insights_app(spark: SparkSession, data_dir: str) -> DataFrame:

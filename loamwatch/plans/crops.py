@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loamwatch.functions.rules import is_dry
 from loamwatch.models.scoring import with_model_score
 from loamwatch.operators import crops
 from loamwatch.operators.sessions import dry_sessions
@@ -48,7 +49,7 @@ def crop_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_spells_per_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, at how many sites and for how long each crop stood in dry soil."""
-    spells = dry_sessions(archived_events(spark, data_dir))
+    spells = dry_sessions(archived_events(spark, data_dir, where=is_dry()))
     return crops.spells_per_crop(spells, register(spark, data_dir))
 
 

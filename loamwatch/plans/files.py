@@ -149,15 +149,8 @@ def export_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read()
 
 
-def _half_even_sql(measure: str) -> str:
-    cents = f"({measure}::VARCHAR::DECIMAL(36, 20) * 100::DECIMAL(3))"
-    is_odd_half = f"abs({cents} - trunc({cents})) = 0.5 AND round({cents}) % 2 <> 0"
-    return f"if({is_odd_half}, trunc({cents}), round({cents})) / 100 AS {measure}"
-
-
 EXPORT_CSV_READINGS_SQL = f"""
-SELECT reading_id, event_ts, is_error, {", ".join(map(_half_even_sql, sql.MEASURE_NAMES))},
-    nullif(location, '') AS location
+SELECT reading_id, event_ts, is_error, {sql.ROUNDED_MEASURES}, nullif(location, '') AS location
 FROM sensor_readings
 """
 

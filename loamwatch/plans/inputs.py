@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loamwatch.deployment import Deployment
@@ -19,9 +19,13 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "sensor_readings")
 
 
-def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived readings, cleaned and enriched."""
-    return to_events(archive(spark, data_dir))
+def archived_events(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The archived readings, cleaned and enriched.
+
+    ``where`` is applied to the raw values. Unlike a filter on an event's flag, it reaches the scan.
+    """
+    readings = archive(spark, data_dir)
+    return to_events(readings if where is None else readings.where(where))
 
 
 def register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loamwatch.functions.rules import is_dry, is_hot
 from loamwatch.operators import histories, sessions
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archive, archived_events
@@ -9,7 +10,7 @@ from loamwatch.plans.inputs import archive, archived_events
 
 def dry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's spells of dry soil, including those that the stream has not closed yet."""
-    return sessions.dry_sessions(archived_events(spark, data_dir))
+    return sessions.dry_sessions(archived_events(spark, data_dir, where=is_dry()))
 
 
 DRY_SESSIONS_SQL = sql.dry_sessions(sql.ARCHIVED_EVENTS)
@@ -17,7 +18,7 @@ DRY_SESSIONS_SQL = sql.dry_sessions(sql.ARCHIVED_EVENTS)
 
 def overheating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which soil or air stayed above 40 °C, with their peaks."""
-    return sessions.overheating_sessions(archived_events(spark, data_dir))
+    return sessions.overheating_sessions(archived_events(spark, data_dir, where=is_hot()))
 
 
 OVERHEATING_SESSIONS_SQL = f"""

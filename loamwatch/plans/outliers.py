@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamwatch.functions.times import DAYS
+from loamwatch.functions.times import DAYS, SLIDING_5_MINUTES
 from loamwatch.operators.clipping import sigma_clip
-from loamwatch.operators.outliers import quartile_outliers, z_outliers
+from loamwatch.operators.outliers import SOIL_MEASURES, quartile_outliers, with_z_scores, z_outliers
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archived_events
 from loamwatch.schemas import SOIL_TEMP
@@ -15,6 +15,25 @@ _SOIL_VALUES = f"""(
     ON soil_temperature_c, soil_humidity_percent INTO NAME measure VALUE measured_value)"""
 
 
+def event_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived reading beside the statistics and z-scores of its five sliding windows."""
+    columns = ["reading_id", "event_ts", "location", *SOIL_MEASURES]
+    return with_z_scores(archived_events(spark, data_dir).select(*columns), SLIDING_5_MINUTES)
+
+
+EVENT_WINDOW_STATS_SQL = f"""
+SELECT reading_id, event_ts, location, soil_temperature_c, soil_humidity_percent, window_start,
+    window_end, if(location NOT NULL, avg(soil_temperature_c) OVER w, NULL) AS avg_soil_temp_5m,
+    if(location NOT NULL, stddev_samp(soil_temperature_c) OVER w, NULL) AS std_soil_temp_5m,
+    z_temp, is_outlier_temp_z,
+    if(location NOT NULL, avg(soil_humidity_percent) OVER w, NULL) AS avg_soil_humidity_5m,
+    if(location NOT NULL, stddev_samp(soil_humidity_percent) OVER w, NULL) AS std_soil_humidity_5m,
+    z_hum, is_outlier_hum_z
+FROM {sql.z_scored(sql.windowed(sql.ARCHIVED_EVENTS, 5, 1))}
+WINDOW w AS (PARTITION BY window_start, location)
+"""
+
+
 def outliers_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soil temperatures and humidities over three deviations from a sliding 5-minute window."""
     return z_outliers(archived_events(spark, data_dir))

@@ -51,6 +51,15 @@ def direction(change: str) -> str:
         WHEN round({change}, 6) < -0.01 THEN 'down' ELSE 'flat' END"""
 
 
+def _half_even(measure: str) -> str:
+    cents = f"({measure}::VARCHAR::DECIMAL(36, 20) * 100::DECIMAL(3))"
+    is_odd_half = f"abs({cents} - trunc({cents})) = 0.5 AND round({cents}) % 2 <> 0"
+    return f"if({is_odd_half}, trunc({cents}), round({cents})) / 100 AS {measure}"
+
+
+ROUNDED_MEASURES = ", ".join(map(_half_even, MEASURE_NAMES))
+
+
 def valid_time(text: str) -> str:
     """The time that a text spells out in full, else null."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"

@@ -3,11 +3,11 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loamwatch import warehouse
 from loamwatch.functions.times import HOUR
-from loamwatch.operators.kpi_history import compare_days, final_days, poor_streaks
+from loamwatch.operators.kpi_history import arrived_late, compare_days, final_days, poor_streaks
+from loamwatch.operators.locations import locate
 from loamwatch.operators.summaries import daily_kpis
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archive, archived_events, register
@@ -31,6 +31,18 @@ SELECT location_id, location_name, crop_type, latitude, longitude FROM farm_loca
 """
 
 
+def enrich_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site, crop and position of every archived reading; nulls where its name is unknown."""
+    names = archive(spark, data_dir).select("reading_id", "location")
+    return locate(names, register(spark, data_dir))
+
+
+ENRICH_LOCATION_SQL = f"""
+SELECT reading_id, location, location_id, crop_type, latitude, longitude
+FROM sensor_readings LEFT JOIN {sql.SITES} USING (location)
+"""
+
+
 def fact_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as fact rows: site, cleaned measures, health, outlier flags and model score."""
     facts = warehouse.archived_facts(archived_events(spark, data_dir), register(spark, data_dir))
@@ -99,7 +111,7 @@ def late_readings_kpi_backfill(
 ) -> DataFrame:
     """Store the daily figures of punctual readings, merge in the late ones, and show the effect."""
     events = archived_events(spark, data_dir)
-    is_late = F.col("received_at") > F.col("event_ts") + F.lit(allowance)
+    is_late = arrived_late(allowance)
     store = _new_warehouse(spark)
     days = store.table(DAILY_FARM_KPIS)
     before = materialize(daily_kpis(events.where(~is_late)), "punctual-days")

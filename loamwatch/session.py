@@ -1,5 +1,7 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from loamwatch.workspace import is_local
@@ -11,18 +13,36 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let all queries of an application keep their compiled code, and share it with each other.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On a local disk, Spark's default checkpoint writer starts several processes for every rename.
+_LOCAL_CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
-def build_session(name: str = "loamwatch", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` override the defaults.
+def build_session(
+    name: str = "loamwatch", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The active session, or a new one in which ``settings`` override the defaults.
 
-    A local session gets one shuffle partition per core unless it is told otherwise.
+    A new local session gets one shuffle partition per core unless it is told otherwise.
     """
-    chosen = DEFAULT_SETTINGS | (settings or {})
+    if active := SparkSession.getActiveSession():
+        return active
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        local_defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_WRITER,
+        }
+        for key, value in local_defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
     return spark

@@ -129,10 +129,21 @@ class JdbcTable:
         writer.options(**self.store.options(self._staging)).save()
         if not self.store.has_table(self.output.name):
             self.store.transact(*self._definition())
-        # A task that is retried after its commit stages its rows twice.
-        staged = ", ".join(map(self._staged, self.output.columns))
-        insert = f"INSERT INTO {self.output.name} SELECT DISTINCT {staged} FROM {self._staging}"
-        self.store.transact(make_room, insert)
+        self.store.transact(make_room, self._insertion())
+
+    def _insertion(self) -> str:
+        """Copy each staged row once: a task that is retried after its commit stages it twice."""
+        columns = self.output.columns
+        names = ", ".join(f'"{column.name}"' for column in columns)
+        staged = [f'{self._staged(column)} AS "{column.name}"' for column in columns]
+        # Some databases ignore trailing spaces when they compare text.
+        staged += [
+            f'LENGTH({self._staged(column)}) AS "{column.name}_length"'
+            for column in columns
+            if column.dataType == TEXT and column.name in self.output.key
+        ]
+        distinct = f"SELECT DISTINCT {', '.join(staged)} FROM {self._staging}"
+        return f"INSERT INTO {self.output.name} ({names}) SELECT {names} FROM ({distinct}) staged"
 
     def _definition(self) -> list[str]:
         """The table, with a primary key where the key is never null and an index otherwise."""
@@ -153,11 +164,10 @@ class JdbcTable:
         return f'CAST({self._staging}."{column.name}" AS {self._type(column)})'
 
     def _matches(self, column: StructField) -> str:
-        """Equality of a key column. Only text, the location, can be null in a key."""
+        """Equality of a key column, trailing spaces included. Only text can be null in a key."""
         stored, staged = f'{self.output.name}."{column.name}"', self._staged(column)
         if column.dataType != TEXT:
             return f"{stored} = {staged}"
-        # Some databases ignore trailing spaces when they compare text.
         same_text = f"{stored} = {staged} AND LENGTH({stored}) = LENGTH({staged})"
         return f"({same_text} OR {stored} IS NULL AND {staged} IS NULL)"
 

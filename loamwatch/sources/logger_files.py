@@ -91,10 +91,12 @@ def read_csv_folder(spark: SparkSession, folder: str, watch: bool = False) -> Pa
     reader = spark.readStream if watch else spark.read
     records = (
         reader.schema(_FULL_LAYOUT)
-        .options(header=True, recursiveFileLookup=True, columnPruning=False, **_CSV_DIALECT)
+        .options(header=True, recursiveFileLookup=True, **_CSV_DIALECT)
         .csv(folder)
     )
-    return _csv_readings(records.select("*", "_metadata.file_path"), ["file_path"])
+    # The reader can judge a line's length only if it is asked for every column, whatever follows.
+    unpruned = F.inline(F.array(F.struct(*_FULL_LAYOUT.names)))
+    return _csv_readings(records.select("_metadata.file_path", unpruned), ["file_path"])
 
 
 def _lines(files: DataFrame) -> DataFrame:
