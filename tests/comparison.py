@@ -1,5 +1,7 @@
 """Comparing results with each other, and with SQL that DuckDB runs over the same data folder."""
 
+import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {got} != {wanted}")
 
 
+def assert_estimates_quantile(
+    estimate: float, values: Iterable[float], share: float, rank_error: float
+) -> None:
+    """Check that an estimate's rank among the values is within ``rank_error`` of ``share``."""
+    ordered = sorted(values)
+    lowest = max(math.floor((share - rank_error) * len(ordered)), 1)
+    highest = min(math.ceil((share + rank_error) * len(ordered)) + 1, len(ordered))
+    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "list" if pa.types.is_list(field.type) else str(field.type))
