@@ -15,13 +15,14 @@ from loamwatch.functions.times import time_literal
 from loamwatch.operators.kpi_history import arrived_late
 from loamwatch.plans.catalog import all_jobs
 from loamwatch.plans.learning import train_anomaly_model
-from loamwatch.schemas import ARCHIVE_SCHEMA, LOCATION_SCHEMA
+from loamwatch.schemas import LOCATION_SCHEMA
 from loamwatch.session import build_session
 from loamwatch.settings import SettingsError, build_deployment, read_settings
 from loamwatch.sinks.exports import CsvExport, JsonExport
 from loamwatch.sources.messages import as_messages
+from loamwatch.sources.tables import read_archive
 from loamwatch.streaming import apps, ingest
-from loamwatch.streaming.runner import run_together
+from loamwatch.streaming.progress import logged_progress
 from loamwatch.workspace import working_files
 
 _EXPORTS = {"csv": CsvExport, "json": JsonExport}
@@ -46,57 +47,51 @@ def run_job(options: argparse.Namespace) -> None:
             result.show(truncate=False)
 
 
-def run_insights(options: argparse.Namespace) -> None:
+def run_insights(options: argparse.Namespace, target: Deployment) -> None:
     """Load the location dimension, then feed all topics, tables and files from the stream."""
-    deployment = _deployment(options)
-    apps.run_insights(deployment, _register(deployment.spark, options), _queries(options))
+    apps.run_insights(target, _register(target.spark, options), _queries(options))
 
 
-def run_basic_insights(options: argparse.Namespace) -> None:
+def run_basic_insights(options: argparse.Namespace, target: Deployment) -> None:
     """Run the light application, which takes values as sent and needs no register."""
-    apps.run_basic_insights(_deployment(options), _queries(options))
+    apps.run_basic_insights(target, _queries(options))
 
 
-def run_queries(options: argparse.Namespace) -> None:
+def run_queries(options: argparse.Namespace, target: Deployment) -> None:
     """Run only the named streaming queries."""
-    apps.run_queries(_deployment(options), _queries(options))
+    apps.run_queries(target, _queries(options))
 
 
-def watch_folder(options: argparse.Namespace) -> None:
+def watch_folder(options: argparse.Namespace, target: Deployment) -> None:
     """Load each logger CSV file that appears in a folder into the lake, once."""
-    target = _deployment(options)
-    run_together([lambda: ingest.start_csv_loading(options.folder, target.lake, target.runner)])
+    ingest.load_csv_folder(options.folder, target.lake, target.runner)
 
 
-def rebuild(options: argparse.Namespace) -> None:
+def rebuild(options: argparse.Namespace, target: Deployment) -> None:
     """Replace the warehouse's four tables from the archive. Stop the streams first."""
-    target = _deployment(options)
-    archive, register = _archive(target.spark, options), _register(target.spark, options)
-    with working_files(target.spark):
-        warehouse.rebuild(target.warehouse, archive, register, target.rules, target.model)
+    archive = read_archive(target.spark, options.archive)
+    register = _register(target.spark, options)
+    warehouse.rebuild(target.warehouse, archive, register, target.rules, target.model)
 
 
-def backfill(options: argparse.Namespace) -> None:
+def backfill(options: argparse.Namespace, target: Deployment) -> None:
     """Correct the warehouse's daily figures with the readings that came too late for the stream."""
-    target = _deployment(options)
-    events = target.prepare(_archive(target.spark, options))
+    events = target.prepare(read_archive(target.spark, options.archive))
     late = events.where(arrived_late(target.lateness))
     if options.since:
         late = late.where(F.col("received_at") >= time_literal(options.since))
-    with working_files(target.spark):
-        warehouse.merge_late_events(target.warehouse, events, late)
+    warehouse.merge_late_events(target.warehouse, events, late)
 
 
-def replay(options: argparse.Namespace) -> None:
+def replay(options: argparse.Namespace, target: Deployment) -> None:
     """Send archived readings to the source as device messages, to fill a new deployment."""
-    target = _deployment(options)
-    target.source.deliver(as_messages(_archive(target.spark, options)))
+    target.source.deliver(as_messages(read_archive(target.spark, options.archive)))
 
 
 def export(options: argparse.Namespace) -> None:
     """Export the archive as CSV or JSON files, in place of an earlier export."""
     spark = build_session()
-    _EXPORTS[options.format](spark, options.to).write(_archive(spark, options))
+    _EXPORTS[options.format](spark, options.to).write(read_archive(spark, options.archive))
 
 
 def train(options: argparse.Namespace) -> None:
@@ -106,19 +101,17 @@ def train(options: argparse.Namespace) -> None:
         train_anomaly_model(spark, options.data, options.held_out_from, options.to)
 
 
-def _deployment(options: argparse.Namespace) -> Deployment:
+def _run_on_deployment(options: argparse.Namespace) -> None:
     settings = read_settings(options.settings)
-    return build_deployment(build_session(), settings)
+    spark = build_session()
+    with working_files(spark), logged_progress(spark):
+        options.action(options, build_deployment(spark, settings))
 
 
 def _queries(options: argparse.Namespace) -> list[apps.QueryStarter]:
     return [apps.QUERIES[name] for name in options.queries]
 
 
-def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(options.archive)
-
-
 def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(LOCATION_SCHEMA).parquet(options.register)
 
@@ -126,7 +119,7 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 _PATHS = {
     "settings": "the TOML file that describes the deployment",
     "register": "the location register, as Parquet",
-    "archive": "the archived readings, as Parquet",
+    "archive": "archived readings as Parquet, such as the lake's raw_readings",
     "data": "the folder that holds the input tables",
     "folder": "the folder to watch",
     "to": "the folder to write to",
@@ -175,7 +168,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("loamwatch").setLevel(logging.INFO)
+    run = _run_on_deployment if "settings" in options else options.action
     try:
-        options.action(options)
+        run(options)
     except SettingsError as mistake:
         parser.error(str(mistake))

@@ -60,24 +60,33 @@ def mean(column: str) -> Statistic:
 
 def deviation(column: str) -> Statistic:
     """The sample standard deviation of the non-null values; null below two of them."""
+
+    def merge(total: Column, count: Column, variance: Column) -> Column:
+        return F.sqrt(F.abs(_merge_covariance(total, total, count, variance)))
+
     partials = (F.sum(column), F.count(column), F.var_pop(column))
-    return Statistic(F.stddev_samp(column), partials, _merge_deviation)
+    return Statistic(F.stddev_samp(column), partials, merge)
+
+
+def covariance(column: str, other: str) -> Statistic:
+    """The sample covariance of two columns that are never null."""
+    partials = (F.sum(column), F.sum(other), F.count("*"), F.covar_pop(column, other))
+    return Statistic(F.covar_samp(column, other), partials, _merge_covariance)
 
 
-def _merge_deviation(total: Column, count: Column, variance: Column) -> Column:
-    """Add the squared deviations within the panes to those between their means.
+def _merge_covariance(total: Column, other_total: Column, count: Column, own: Column) -> Column:
+    """Add the products of deviations within the panes to those between their means.
 
     The second part is written with covariances, which Spark accumulates around running means.
     Sums of squares would lose the digits of a nearly constant signal.
     """
     values = F.sum(count)
-    pane_mean = F.try_divide(total, count)
-    overall_mean = F.try_divide(F.sum(total), values)
-    within = F.sum(count * variance)
+    overall_mean, other_mean = F.try_divide(F.sum(total), values), F.try_divide(other_total, count)
+    within = F.sum(count * own)
     between = F.count(total) * (
-        F.covar_pop(total, pane_mean) - overall_mean * F.covar_pop(count, pane_mean)
+        F.covar_pop(total, other_mean) - overall_mean * F.covar_pop(count, other_mean)
     )
-    return F.when(values > 1, F.sqrt((within + F.greatest(between, F.lit(0.0))) / (values - 1)))
+    return F.when(values > 1, (within + between) / (values - 1))
 
 
 def z_score(value: Column, center: Column, spread: Column, varies: Column) -> Column:

@@ -41,7 +41,8 @@ def group_locations(profiles: DataFrame, groups: int = 4, attempts: int = 4) ->
     axes = range(len(PROFILE))
     center = F.array(*[F.avg(F.col("point")[i]) for i in axes]).alias("center")
     offsets = [F.col("point")[i] - F.col("center")[i] for i in axes]
-    return join_on_keys(assigned, assigned.groupBy("cluster_id").agg(center), ["cluster_id"]).select(
+    centers = assigned.groupBy("cluster_id").agg(center)
+    return join_on_keys(assigned, centers, ["cluster_id"]).select(
         *profiles.columns, "cluster_id", dot(offsets, offsets).alias("squared_distance")
     )
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from loamwatch.functions.linear_algebra import dot, solve_lower, triangle, with_cholesky
 from loamwatch.functions.rules import flag
+from loamwatch.functions.statistics import covariance, greatest, least, mean, records
 from loamwatch.models.scoring import FEATURES, has_features
+from loamwatch.operators.crops import per_crop
 from loamwatch.operators.skew import join_on_keys
 from loamwatch.workspace import materialize
 
@@ -17,25 +19,22 @@ _MEASURES = tuple(FEATURES.values())
 _SIZE = len(_MEASURES)
 
 
-def crop_norms(located: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
+def crop_norms(
+    readings: DataFrame, register: DataFrame, min_readings: int = MIN_READINGS
+) -> DataFrame:
     """Each crop's feature means and the Cholesky factor of their sample covariance.
 
     A crop with too few readings or with a constant feature gets no row.
     """
-    moments = (
-        located.where(has_features())
-        .groupBy("crop_type")
-        .agg(
-            F.count("*").alias("readings"),
-            F.least(*[F.min(measure) < F.max(measure) for measure in _MEASURES]).alias("varies"),
-            *[F.avg(measure).alias(f"mean_{i}") for i, measure in enumerate(_MEASURES)],
-            *[
-                F.covar_samp(_MEASURES[i], _MEASURES[j]).alias(f"covariance_{i}_{j}")
-                for i in range(_SIZE)
-                for j in range(i + 1)
-            ],
-        )
-        .where(F.col("varies") & (F.col("readings") >= min_readings))
+    statistics = {"readings": records()}
+    for i, measure in enumerate(_MEASURES):
+        statistics[f"mean_{i}"] = mean(measure)
+        statistics[f"least_{i}"], statistics[f"greatest_{i}"] = least(measure), greatest(measure)
+        for j, other in enumerate(_MEASURES[: i + 1]):
+            statistics[f"covariance_{i}_{j}"] = covariance(measure, other)
+    all_vary = F.least(*[F.col(f"least_{i}") < F.col(f"greatest_{i}") for i in range(_SIZE)])
+    moments = per_crop(readings.where(has_features()), register, {}, statistics).where(
+        all_vary & (F.col("readings") >= min_readings)
     )
     norms = with_cholesky(moments, triangle("covariance", _SIZE), "factor")
     return materialize(norms, "crop-norms")

@@ -1,7 +1,5 @@
 """Learning from growers' verdicts which readings mean that plants are under stress."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +36,6 @@ def labelled_examples(inspections: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def with_holdout(rows: DataFrame, time: str, first_day: date) -> DataFrame:
-    """The rows that have a ``time``, marked ``held_out`` from ``first_day`` on."""
-    timed = rows.where(F.col(time).isNotNull())
-    return timed.withColumn("held_out", F.col(time).cast("date") >= F.lit(first_day))
-
-
 def train(examples: DataFrame) -> AdditiveModel:
     """Fit the stress model to :func:`labelled_examples`."""
     return AdditiveModel.fit(examples, feature_struct(), F.col("is_anomaly"), KNOTS)

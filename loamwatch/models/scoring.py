@@ -1,6 +1,8 @@
 """The four-feature interface of anomaly models, and the rule that stands in for a trained one."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -46,10 +48,11 @@ def feature_struct() -> Column:
 
 def has_features() -> Column:
     """Whether a cleaned reading has all the features."""
-    return F.least(*[F.col(measure).isNotNull() for measure in FEATURES.values()])
+    return reduce(and_, [F.col(measure).isNotNull() for measure in FEATURES.values()])
 
 
 def with_model_score(readings: DataFrame, model: AnomalyModel = hot_dry_rule) -> DataFrame:
     """Add the features and the model's ``ml_anomaly_score`` to cleaned readings."""
     features = {feature: F.col(measure) for feature, measure in FEATURES.items()}
-    return readings.withColumns(features | {"ml_anomaly_score": model(feature_struct()).cast("int")})
+    score = model(feature_struct()).cast("int")
+    return readings.withColumns(features | {"ml_anomaly_score": score})

@@ -27,19 +27,16 @@ from loamwatch.schemas import (
 )
 
 
-def _per_crop(
-    events: DataFrame,
+def per_crop(
+    readings: DataFrame,
     register: DataFrame,
     groups: Mapping[str, Column],
     statistics: Mapping[str, Statistic],
 ) -> DataFrame:
-    """Statistics of the timed events per crop and group, and the number of their ``locations``."""
+    """Statistics of the readings per crop and group, and the number of their ``locations``."""
     partials, merged = in_two_steps(statistics)
-    per_name = (
-        events.where(F.col("event_ts").isNotNull())
-        .groupBy("location", *[group.alias(name) for name, group in groups.items()])
-        .agg(*partials)
-    )
+    named_groups = [group.alias(name) for name, group in groups.items()]
+    per_name = readings.groupBy("location", *named_groups).agg(*partials)
     # Each site has one name, so counting ids counts distinct sites.
     locations = F.count("location_id").alias("locations")
     return locate(per_name, register).groupBy(*groups, "crop_type").agg(locations, *merged)
@@ -47,8 +44,8 @@ def _per_crop(
 
 def daily_crop_health(scored_events: DataFrame, register: DataFrame) -> DataFrame:
     """Health, grade, dry share, model anomalies and sensor errors per day and crop."""
-    days = _per_crop(
-        scored_events,
+    days = per_crop(
+        scored_events.where(F.col("event_ts").isNotNull()),
         register,
         {"window_start": midnight(F.col("event_ts"))},
         {
@@ -77,7 +74,7 @@ def growing_conditions(readings: DataFrame, register: DataFrame) -> DataFrame:
         "avg_light": mean(LIGHT),
         "avg_water_level": mean(WATER_LEVEL),
     }
-    profile = _per_crop(readings, register, groups, statistics)
+    profile = per_crop(readings.where(time.isNotNull()), register, groups, statistics)
     return profile.select("crop_type", *groups, *statistics)
 
 

@@ -13,6 +13,7 @@ from loamwatch.operators.sequences import SLICE, Slices, cut_into_slices
 from loamwatch.operators.skew import MAX_GROUP_ROWS
 from loamwatch.operators.windows import window_bounds
 from loamwatch.schemas import MEASURES, SOIL_TEMP
+from loamwatch.workspace import materialize
 
 ALERT_KEY = ("location", "alert_code")
 
@@ -54,7 +55,8 @@ def alert_changes(
     order = ["event_ts", "message_id"]
     named = messages.where(F.col("location").isNotNull())
     slices = cut_into_slices(named, ["location"], order, HOURS.start_of(), max_rows)
-    states = _new_states_in_slices(slices, alerts).withColumn("is_new", F.lit(True))
+    states = materialize(_new_states_in_slices(slices, alerts), "alert-states")
+    states = states.withColumn("is_new", F.lit(True))
     if raised_before is not None:
         states = states.unionByName(raised_before, allowMissingColumns=True)
     state_before = F.coalesce("previous_transition", F.lit("cleared"))

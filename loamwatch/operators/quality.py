@@ -32,10 +32,11 @@ def message_quality(
     checks = {"messages": F.lit(True), "unusable": ~usable}
     checks |= {name: usable & flaw for name, flaw in flaws.items()}
     lacks_measure = F.greatest(*[F.col(measure).isNull() for measure in MEASURES])
-    cleaned = clean(decoded.withColumn("lacks_measure", lacks_measure), rules)
+    digest = F.when(usable, F.unhex(F.sha2("payload", 256)))
+    cleaned = clean(decoded.withColumns({"lacks_measure": lacks_measure, "digest": digest}), rules)
     checked = locate(cleaned, register).select(
         F.col("received_at").cast("date").alias("day"),
-        F.when(usable, F.unhex(F.sha2("payload", 256))).alias("digest"),
+        "digest",
         *[check.alias(name) for name, check in checks.items()],
     )
     groups = checked.groupingSets([["day"], ["digest"]], "day", "digest").agg(

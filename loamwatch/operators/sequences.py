@@ -5,6 +5,7 @@ are cut into consecutive slices that are sorted independently. Only one or two r
 meet per key, to carry values across the cuts.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamwatch.functions.times import HOURS
-from loamwatch.operators.skew import MAX_GROUP_ROWS, split_crowded
+from loamwatch.operators.skew import MAX_GROUP_ROWS, shuffle_partitions, split_crowded
 from loamwatch.workspace import materialize
 
 SLICE = ("_period", "_part")
+_PARTS_PER_LIMIT = 16
 
 
 @dataclass(frozen=True)
@@ -107,17 +109,19 @@ def cut_into_slices(
 ) -> Slices:
     """Slice each key's rows by ``period``, which must not decrease along ``order``.
 
-    ``order`` must tell a key's rows apart. Periods with more than ``max_rows`` are cut again, into
-    equal ranges of that order, which divides even a flood of rows with one timestamp. Spark picks
-    such ranges by sampling, so they are written down before anything relies on them.
+    ``order`` must tell a key's rows apart. Periods with more than ``max_rows`` are sorted across
+    the cluster and cut again, which divides even a flood of rows with one timestamp. Spark picks
+    the ranges of a sort by sampling, so they are written down before anything relies on them.
     """
     ordinary, crowded = split_crowded(
         rows.withColumn("_period", period), [*keys, "_period"], max_rows
     )
     sliced = ordinary.withColumn("_part", F.lit(0))
     if crowded is not None:
-        in_ranges = crowded.repartitionByRange(*keys, *order)
-        parts = in_ranges.withColumn("_part", F.spark_partition_id())
+        in_ranges = crowded.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+        # Parts well below the limit spread evenly when they are shuffled again.
+        part = F.floor(F.monotonically_increasing_id() / math.ceil(max_rows / _PARTS_PER_LIMIT))
+        parts = in_ranges.sortWithinPartitions(*keys, *order).withColumn("_part", part)
         sliced = sliced.unionByName(materialize(parts, "slices"))
     return Slices(sliced, keys, order)
 

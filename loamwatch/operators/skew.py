@@ -54,4 +54,9 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would size the partitions by what goes in, and leave most cores idle.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Named in a shuffle, they are not merged."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,11 +3,12 @@
 Sites are put into cubic cells so small that all sites of a cell are within the radius of each
 other. Only a fixed number of cells can be near a cell. Two cells whose bounding boxes are wholly
 within the radius are handled through their totals, so a thousand sites on one farm, or on the same
-default coordinates, cost no more than one. Single places are measured against each other only
-where the radius runs through a bounding box.
+default coordinates, cost no more than one. Where the radius around a place runs through a crowded
+cell, that cell is opened into ever smaller parts, so only sites close to the rim are measured.
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _AXES = ("x", "y", "z")
 _CELL = ["window_start", "cell"]
 _PLACE = [*_CELL, "place"]
 
+# Opening a cell cuts each of its sides into this many. A power of two makes the parts nest exactly.
+_CUTS = 4
+
 
 def neighbour_deviation(
     readings: DataFrame, register: DataFrame, radius_km: float = 10.0, windows: Windows = HOURS
@@ -38,19 +42,15 @@ def neighbour_deviation(
     sites = _on_grid(locate(means, register), reach, "avg_air_temp")
 
     totals = [F.count("*").alias("sites"), F.sum("avg_air_temp").alias("total")]
-    near_totals = [F.sum("other_sites").alias("sites"), F.sum("other_total").alias("total")]
+    near = F.struct(F.sum("other.sites").alias("sites"), F.sum("other.total").alias("total"))
     cell_pairs = _near_cells(sites.groupBy(*_CELL).agg(*_bounding_box(), *totals), reach)
-    by_cell = cell_pairs.where("wholly_near").groupBy(*_CELL).agg(F.struct(*near_totals).alias("a"))
-    by_place = (
-        _near_places(cell_pairs, sites.groupBy(*_PLACE).agg(*totals), reach)
-        .groupBy(*_PLACE)
-        .agg(F.struct(*near_totals).alias("b"))
-    )
+    by_cell = cell_pairs.where("wholly_near").groupBy(*_CELL).agg(near.alias("inner"))
+    by_place = _near_parts(cell_pairs, sites, totals, reach).groupBy(*_PLACE).agg(near.alias("rim"))
 
     # A site's own cell is always wholly near, and counts the site itself.
     own = F.col("avg_air_temp")
-    neighbours = F.col("a.sites") + F.coalesce("b.sites", F.lit(0)) - 1
-    around = F.try_divide(F.col("a.total") + F.coalesce("b.total", F.lit(0.0)) - own, neighbours)
+    neighbours = F.col("inner.sites") + F.zeroifnull("rim.sites") - 1
+    around = F.try_divide(F.col("inner.total") + F.zeroifnull("rim.total") - own, neighbours)
     return join_on_keys(join_on_keys(sites, by_cell, _CELL), by_place, _PLACE, "left").select(
         "window_start",
         "location_id",
@@ -75,14 +75,13 @@ def dry_areas(
     reach = chord_km(radius_km)
     dry = aggregate_windows(readings.where(is_dry(rules)), windows, {"readings": records()})
     sites = _on_grid(locate(dry, register), reach)
-    cells = sites.groupBy(*_CELL).agg(
-        *_bounding_box(), F.min("location_id").alias("node"), F.count("*").alias("sites")
-    )
+    totals = [F.count("*").alias("sites"), F.min("location_id").alias("node")]
+    cells = sites.groupBy(*_CELL).agg(*_bounding_box(), *totals)
 
-    cell_pairs = _near_cells(cells.drop("sites"), reach)
+    pairs = _near_cells(cells, reach).withColumn("other_node", F.col("other.node"))
+    one_way = pairs.where(F.col("node") > F.col("other_node"))
     edge = ["window_start", "node", F.col("other_node").alias("other")]
-    one_way = cell_pairs.where(F.col("node") > F.col("other_node"))
-    touching = _near_places(one_way, sites.select(*_PLACE).distinct(), reach)
+    touching = _near_parts(one_way, sites, totals, reach)
     edges = one_way.where("wholly_near").select(*edge).unionByName(touching.select(*edge))
 
     components = connected_components(edges, ["window_start"])
@@ -98,19 +97,22 @@ def dry_areas(
 
 def _on_grid(located: DataFrame, reach: float, *figures: str) -> DataFrame:
     """The sites with a real position, their ``place`` in space and the ``cell`` around it."""
-    # A shade below the cube whose diagonal is the reach, to stay clear of rounding.
-    side = 0.999 * reach / math.sqrt(3)
-    position = cartesian_km()
-    sites = located.where(has_position()).select(
-        "window_start",
-        "location_id",
-        *figures,
-        F.struct(*[position[axis].alias(axis) for axis in _AXES]).alias("place"),
-        F.struct(*[F.floor(position[axis] / side).alias(axis) for axis in _AXES]).alias("cell"),
+    place = F.struct(*[position.alias(axis) for axis, position in cartesian_km().items()])
+    sites = (
+        located.where(has_position())
+        .select("window_start", "location_id", *figures, place.alias("place"))
+        .withColumn("cell", _cube_around_place(reach))
     )
     return materialize(sites, "sites")
 
 
+def _cube_around_place(reach: float, depth: int = 0) -> Column:
+    """The place's cell, or its part of a cell that has been opened ``depth`` times."""
+    # A shade below the cube whose diagonal is the reach, to stay clear of rounding.
+    side = 0.999 * reach / math.sqrt(3) / _CUTS**depth
+    return F.struct(*[F.floor(F.col("place")[axis] / side).alias(axis) for axis in _AXES])
+
+
 def _bounding_box() -> list[Column]:
     return [
         F.struct(*[extreme(F.col("place")[axis]).alias(axis) for axis in _AXES]).alias(corner)
@@ -118,10 +120,6 @@ def _bounding_box() -> list[Column]:
     ]
 
 
-def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
-    return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
-
-
 def _nearness(box: tuple[str, str], other: tuple[str, str], reach: float) -> tuple[Column, Column]:
     """Whether some, and whether all, points of two boxes ``(low, high)`` are within reach."""
     nearest = farthest = F.lit(0.0)
@@ -134,38 +132,53 @@ def _nearness(box: tuple[str, str], other: tuple[str, str], reach: float) -> tup
 
 
 def _near_cells(cells: DataFrame, reach: float) -> DataFrame:
-    """Each cell with every ``other_`` cell that is at least partly in reach, itself included.
+    """Each cell with every ``other`` cell that is at least partly in reach, itself included.
 
     Cells meet in blocks two reaches wide, each of which has room for a few dozen of them. A cell
     lives in the block of its low corner and visits all blocks where a neighbour's can be.
     """
     blocks = [f"block_{axis}" for axis in _AXES]
     width, side = 2 * reach, reach / math.sqrt(3)
-    residents = _as_other(cells, "window_start").withColumns(
-        {block: F.floor(F.col("other_low")[axis] / width) for block, axis in zip(blocks, _AXES)}
+    residents = cells.select(
+        "window_start",
+        F.struct(*cells.drop(*_CELL).columns).alias("other"),
+        F.col("cell").alias("other_cube"),
+        *[F.floor(F.col("low")[axis] / width).alias(block) for block, axis in zip(blocks, _AXES)],
     )
     visitors = cells
     for block, axis in zip(blocks, _AXES):
         first = F.floor((F.col("low")[axis] - reach - side) / width)
         last = F.floor((F.col("high")[axis] + reach) / width)
         visitors = visitors.withColumn(block, F.explode(F.sequence(first, last)))
-    partly, wholly = _nearness(("low", "high"), ("other_low", "other_high"), reach)
+    partly, wholly = _nearness(("low", "high"), ("other.low", "other.high"), reach)
     pairs = visitors.join(residents, ["window_start", *blocks]).where(partly)
     return materialize(pairs.withColumn("wholly_near", wholly).drop(*blocks), "near-cells")
 
 
-def _near_places(cell_pairs: DataFrame, places: DataFrame, reach: float) -> DataFrame:
+def _near_parts(
+    cell_pairs: DataFrame, sites: DataFrame, totals: list[Column], reach: float
+) -> DataFrame:
     """For cells that are only partly near: each ``place`` with what it reaches of the other cell.
 
-    That is the whole other cell if its box lies within reach of the place, else single places of
-    it. Either way the ``other_`` figures of ``places`` describe what was reached.
+    ``other`` then has the ``totals`` of that cell, of a part of it or of a single place. Whatever
+    the rim runs through is replaced by its parts, the more often the more crowded the cells are.
     """
-    others = _as_other(places, "window_start")
-    figures = others.drop("window_start", "other_cell", "other_place").columns
-    partly, wholly = _nearness(("place", "place"), ("other_low", "other_high"), reach)
-    facing = join_on_keys(places.select(*_PLACE), cell_pairs.where(~F.col("wholly_near")), _CELL)
-    within_reach, _ = _nearness(("place", "place"), ("other_place", "other_place"), reach)
-    one_by_one = join_on_keys(
-        facing.where(partly & ~wholly).drop(*figures), others, ["window_start", "other_cell"]
-    )
-    return facing.where(wholly).unionByName(one_by_one.where(within_reach).drop("other_place"))
+    undecided = cell_pairs.where(~F.col("wholly_near")).drop("low", "high", "wholly_near")
+    most_sites = undecided.agg(F.max("other.sites")).first()[0] or 1
+    depths = range(1 + int(math.log(most_sites, _CUTS**2) - 0.5))
+    cubes = [*[_cube_around_place(reach, depth) for depth in depths], F.col("place")]
+
+    partly, wholly = _nearness(("place", "place"), ("other.low", "other.high"), reach)
+    facing = join_on_keys(sites.select(*_PLACE).distinct(), undecided, _CELL)
+    for outer, inner in pairwise(cubes):
+        parts = sites.groupBy("window_start", outer.alias("opened"), inner.alias("inner")).agg(
+            F.struct(*_bounding_box(), *totals).alias("part")
+        )
+        facing = (
+            facing.where(partly)
+            .withColumn("opened", F.when(~wholly, F.col("other_cube")))
+            .join(parts, ["window_start", "opened"], "left")
+            .withColumns({"other": F.coalesce("part", "other"), "other_cube": F.col("inner")})
+            .drop("opened", "inner", "part")
+        )
+    return facing.where(wholly)

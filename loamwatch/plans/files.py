@@ -38,7 +38,8 @@ def read_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CSV_MEASURES = ", ".join(
-    f"{_number_sql(f'cells[{place}]')} AS {name}" for place, name in enumerate(sql.MEASURE_NAMES, -9)
+    f"{_number_sql(f'cells[{place}]')} AS {name}"
+    for place, name in enumerate(sql.MEASURE_NAMES, -9)
 )
 
 READ_CSV_READINGS_SQL = f"""
@@ -76,7 +77,7 @@ FROM cells LEFT JOIN kinds USING (run_id, column_position) WHERE line_number = 1
 
 
 def read_json_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed readings of all logger JSON files. Files that are no valid array are quarantined."""
+    """The typed readings of all logger JSON files. Any that is no valid array is quarantined."""
     parsed = parse_json_contents(_files(spark, data_dir, "json_exports"))
     return parsed.quarantine(new_folder(spark, "quarantine"))
 

@@ -1,5 +1,6 @@
 """Jobs that learn from the archive and from growers' inspections."""
 
+import json
 import logging
 from datetime import date
 
@@ -20,6 +21,13 @@ log = logging.getLogger(__name__)
 HELD_OUT_FROM = date(2025, 9, 8)
 
 
+def _with_holdout(examples: DataFrame, time: str, first_day: date) -> DataFrame:
+    """The examples that have a ``time``, written down and ``held_out`` from ``first_day`` on."""
+    held_out = F.col(time).cast("date") >= F.lit(first_day)
+    timed = examples.where(F.col(time).isNotNull())
+    return materialize(timed.withColumn("held_out", held_out), "examples")
+
+
 def train_anomaly_model(
     spark: SparkSession,
     data_dir: str,
@@ -35,12 +43,13 @@ def train_anomaly_model(
     labelled = plant_stress.labelled_examples(
         load(spark, data_dir, "inspections"), archived_events(spark, data_dir)
     )
-    examples = materialize(plant_stress.with_holdout(labelled, "event_ts", held_out_from), "examples")
+    examples = _with_holdout(labelled, "event_ts", held_out_from)
     model = plant_stress.train(examples.where(~F.col("held_out")))
     model.save(spark, f"{folder}/model.json")
 
     scored = plant_stress.with_probability(examples, model)
-    quality = "\n".join(plant_stress.evaluate(scored.where("held_out")).toJSON().collect())
+    both_detectors = plant_stress.evaluate(scored.where("held_out")).collect()
+    quality = "\n".join(json.dumps(detector.asDict()) for detector in both_detectors)
     write_text(spark, f"{folder}/quality.json", quality)
     log.info("Saved the model in %s. On held-out verdicts:\n%s", folder, quality)
     return scored.select(
@@ -53,7 +62,7 @@ def watering_need_forecast(
 ) -> DataFrame:
     """For each location and hour, the learned probability that the next hour will be dry."""
     hours = watering.hourly_examples(archive(spark, data_dir))
-    examples = materialize(plant_stress.with_holdout(hours, "window_start", held_out_from), "examples")
+    examples = _with_holdout(hours, "window_start", held_out_from)
     model = watering.train(examples.where(~F.col("held_out")))
     return watering.with_forecast(examples, model).select(
         "location", "window_start", "held_out", "dry_next_hour", "probability"
@@ -79,8 +88,8 @@ GROUP BY ALL
 
 def multivariate_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading's combination of the four model features is for its crop."""
-    located = locate(archived_events(spark, data_dir), register(spark, data_dir))
-    return novelty.score_novelty(located, novelty.crop_norms(located))
+    events, sites = archived_events(spark, data_dir), register(spark, data_dir)
+    return novelty.score_novelty(locate(events, sites), novelty.crop_norms(events, sites))
 
 
 def location_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

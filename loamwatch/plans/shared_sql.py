@@ -89,7 +89,8 @@ DECODED_MESSAGES = f"""(
         FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc
               FROM sensor_messages)))"""
 
-USABLE_MESSAGES = f"(SELECT * EXCLUDE (payload, doc) FROM {DECODED_MESSAGES} WHERE event_ts NOT NULL)"
+USABLE_MESSAGES = f"""(
+    SELECT * EXCLUDE (payload, doc) FROM {DECODED_MESSAGES} WHERE event_ts IS NOT NULL)"""
 
 WATERMARK = f"(SELECT max(event_ts) - INTERVAL 1 HOUR FROM {USABLE_MESSAGES})"
 

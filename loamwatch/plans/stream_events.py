@@ -100,7 +100,9 @@ def stream_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     load_dimension(deployment.warehouse, register(spark, data_dir))
     send = partial(publish, deployment.broker, outputs.INSIGHT_MESSAGE)
     work_off(deployment, start_scored_events, per_event=[send])
-    return latest_messages(deployment.broker, outputs.INSIGHT_MESSAGE).select(
+    return latest_messages(
+        deployment.broker,
+        outputs.INSIGHT_MESSAGE,
         "message_id",
         "event_ts",
         "location",

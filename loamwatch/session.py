@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,29 +21,52 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On a local disk, Spark's default checkpoint writer starts several processes for every rename.
-_LOCAL_CHECKPOINT_WRITER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-
 
 def build_session(
     name: str = "loamwatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """The active session, or a new one in which ``settings`` override the defaults.
-
-    A new local session gets one shuffle partition per core unless it is told otherwise.
-    """
+    """The active session, or a new one in which ``settings`` override the defaults."""
     if active := SparkSession.getActiveSession():
         return active
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    if is_local(spark):
-        local_defaults = {
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-            "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_WRITER,
-        }
-        for key, value in local_defaults.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+    for key, value in not_yet_set(spark, single_machine_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a local session better than Spark's defaults; nothing on a cluster."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Tasks cost next to nothing here, so even small results are written by all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        # On a local disk, the default writer starts several processes for every rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those ``defaults`` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -103,7 +103,7 @@ class JdbcTable:
             return no_rows(spark, self.output.schema)
         options = self.store.options(name)
         extremes = f'(SELECT MIN("{first_key}") AS low, MAX("{first_key}") AS high FROM {name}) t'
-        low, high = spark.read.format("jdbc").options(**options | {"dbtable": extremes}).load().first()
+        low, high = spark.read.load(format="jdbc", **self.store.options(extremes)).first()
         ranges = _ranges(f'"{first_key}"', low, high, self.store.connections)
         properties = {key: str(value) for key, value in options.items()}
         rows = spark.read.jdbc(self.store.url, name, predicates=ranges, properties=properties)
@@ -154,7 +154,8 @@ class JdbcTable:
         )
         key = ", ".join(f'"{column}"' for column in self.output.key)
         if any(schema[column].nullable for column in self.output.key):
-            return [f"CREATE TABLE {name} ({columns})", f"CREATE INDEX {name}_key ON {name} ({key})"]
+            index = f"CREATE INDEX {name}_key ON {name} ({key})"
+            return [f"CREATE TABLE {name} ({columns})", index]
         return [f"CREATE TABLE {name} ({columns}, PRIMARY KEY ({key}))"]
 
     def _type(self, column: StructField) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loamwatch.functions.parsing import once
 from loamwatch.schemas import BIGINT, TEXT, fields
 from loamwatch.sinks.base import Load, Output
 from loamwatch.workspace import exists, no_rows
@@ -44,13 +45,18 @@ def publish(broker: Broker, message: Output, rows: DataFrame, load: Load) -> Non
     broker.send(message.name, encode(rows, message), load)
 
 
-def latest_messages(broker: Broker, message: Output) -> DataFrame:
-    """What a consumer knows after reading a whole topic: each key's last message, decoded."""
+def latest_messages(broker: Broker, message: Output, *columns: str) -> DataFrame:
+    """What a consumer knows after reading a whole topic: each key's last message, decoded.
+
+    If ``columns`` are named, only they are decoded and shuffled.
+    """
+    schema = StructType([message.schema[name] for name in columns or message.schema.names])
     return (
         broker.records(message.name)
+        .withColumn("decoded", once(F.from_json("value", schema)))
         .groupBy("key")
-        .agg(F.max_by("value", "offset").alias("value"))
-        .select(F.inline(F.array(F.from_json("value", message.schema))))
+        .agg(F.max_by("decoded", "offset").alias("latest"))
+        .select("latest.*")
     )
 
 

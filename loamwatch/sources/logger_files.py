@@ -126,44 +126,60 @@ def _non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+# A value has the first of these types as which it can be read.
+_INFERRED_TYPES = {
+    "double": parse_number,
+    "boolean": parse_boolean,
+    "timestamp": parse_time,
+    "date": parse_date,
+    "string": _non_empty,
+}
+
+
 def infer_csv_types(files: DataFrame) -> DataFrame:
     """For each file and header position, the type that fits all non-empty values found there.
 
     Shifted lines are deliberately not repaired: a column that turns out ``string`` exposes them.
     """
     origin = files.drop("content").columns
-    values = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_CSV_VALUE))
-    raw, text, is_header = F.col("raw"), F.col("text"), F.col("line_number") == 0
-    unquoted = F.replace(F.regexp_replace(raw, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    cells = (
-        _lines(files)
-        .where(F.col("line") != "")
-        .select(*origin, "line_number", F.posexplode(values).alias("index", "raw"))
-        .withColumn("text", F.when(raw.startswith('"'), unquoted).otherwise(raw))
-        .withColumn("value", F.when(~is_header, _non_empty(text)))
-    )
-    parsers = {
-        "boolean": parse_boolean,
-        "double": parse_number,
-        "timestamp": parse_time,
-        "date": parse_date,
-    }
-    count = F.count("value")
-    fitting = [
-        F.when((count > 0) & (F.count(parse(F.col("value"))) == count), name)
-        for name, parse in parsers.items()
+    header = F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
+    raw = F.get("values", F.col("index"))
+    value = F.when(F.col("line_number") > 0, _non_empty(_unquoted(raw)))
+    fits = [
+        F.when(parse(F.col("value")).isNotNull(), kind)
+        for kind, parse in enumerate(_INFERRED_TYPES.values())
     ]
+    common_type = F.when(
+        F.min("kind") == F.max("kind"), F.get(F.lit(list(_INFERRED_TYPES)), F.min("kind"))
+    )
     return (
-        cells.groupBy(*origin, (F.col("index") + 1).alias("column_position"))
-        .agg(
-            F.max(F.when(is_header, text)).alias("column_name"),
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            count.alias("value_count"),
+        _lines(files.withColumn("names", _raw_values(header)))
+        .where(F.col("line") != "")
+        .withColumn("values", _raw_values(F.col("line")))
+        .select(*origin, "line_number", "values", F.posexplode("names").alias("index", "name"))
+        .withColumn("value", value)
+        .withColumn("kind", F.coalesce(*fits))
+        .groupBy(*origin, "index", "name")
+        .agg(common_type.alias("common_type"), F.count("kind").alias("value_count"))
+        .select(
+            *origin,
+            (F.col("index") + 1).alias("column_position"),
+            _unquoted(F.col("name")).alias("column_name"),
+            F.coalesce("common_type", F.lit("string")).alias("inferred_type"),
+            "value_count",
         )
-        .where(F.col("column_name").isNotNull())
     )
 
 
+def _raw_values(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_VALUE))
+
+
+def _unquoted(raw: Column) -> Column:
+    inside = F.replace(F.regexp_replace(raw, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inside).otherwise(raw)
+
+
 def parse_json_contents(files: DataFrame) -> Parsed:
     """Parse files given as ``content`` that each hold one JSON array of readings.
 

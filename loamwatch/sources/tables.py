@@ -31,6 +31,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Archived readings from any path. In a stream's raw archive, the message id is their id."""
+    stored = spark.read.parquet(path).withColumnRenamed("message_id", "reading_id")
+    return stored.select(*schemas.ARCHIVE_SCHEMA.names)
+
+
 def load_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are about to be parsed or printed, which costs more than a shuffle.
 

@@ -2,8 +2,7 @@
 
 import time
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from loamwatch.concurrency import concurrently
 from loamwatch.functions.times import interval_text
+from loamwatch.session import not_yet_set, single_machine_settings, temporary_settings
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.parquet import DATE_FOLDER, DatedFolder, Snapshots
 from loamwatch.workspace import cached, working_files
@@ -36,7 +36,10 @@ _STATE_DEFAULTS = {
 _UPDATE_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # Spark turns this off for stateful queries. The joins and writes of a batch need it for hot keys.
-_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+_ADAPTIVE = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 _POLL_SECONDS = 0.02
 
@@ -62,45 +65,49 @@ class Runner:
         """
         writer = rows.writeStream.outputMode(mode).foreachBatch(partial(_run_batch, write))
         defaults = _STATE_DEFAULTS | (_UPDATE_DEFAULTS if mode == "update" else {})
-        spark = rows.sparkSession
-        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-        with _settings(spark, unset):
-            return self._start(name, writer)
+        return self._start(name, writer, rows.sparkSession, defaults)
 
     def append_to_files(self, rows: DataFrame, folder: DatedFolder) -> StreamingQuery:
         """Append a stateless stream through Spark's file sink, whose log counts each row once."""
         writer = folder.arrange(rows).writeStream.format("parquet").partitionBy(DATE_FOLDER)
-        return self._start(folder.output.name, writer.option("path", folder.path))
+        writer = writer.option("path", folder.path)
+        return self._start(folder.output.name, writer, rows.sparkSession, {})
 
     def relay(self, name: str, rows: DataFrame) -> tuple[StreamingQuery, DataFrame]:
         """Compute a stream once for several queries: the query that stores it, and its copy.
 
         Without an ``interval`` this waits, since the other queries take only what is there.
         """
-        path = f"{self.checkpoints}/{name}/relayed"
-        query = self._start(name, rows.writeStream.format("parquet").option("path", path))
+        spark, path = rows.sparkSession, f"{self.checkpoints}/{name}/relayed"
+        writer = rows.writeStream.format("parquet").option("path", path)
+        query = self._start(name, writer, spark, {})
         if self.interval is None:
             query.awaitTermination()
-        return query, rows.sparkSession.readStream.schema(rows.schema).parquet(path)
+        return query, spark.readStream.schema(rows.schema).parquet(path)
 
     def carried_rows(self, spark: SparkSession, name: str, schema: StructType) -> Snapshots:
         """Rows that a query's batches pass on to each other, kept inside its checkpoint."""
         return Snapshots(spark, f"{self.checkpoints}/{name}/carried", schema)
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, name: str, writer: DataStreamWriter, spark: SparkSession, defaults: Mapping[str, str]
+    ) -> StreamingQuery:
+        """Start a query, which keeps a copy of the session's settings with ``defaults`` added."""
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         # Several deployments may run the same query in one session.
         label = f"{name}_{zlib.crc32(self.checkpoints.encode()):08x}"
-        return writer.start(queryName=label, checkpointLocation=f"{self.checkpoints}/{name}")
+        wanted = {**single_machine_settings(spark), **defaults}
+        with temporary_settings(spark, not_yet_set(spark, wanted)):
+            return writer.start(queryName=label, checkpointLocation=f"{self.checkpoints}/{name}")
 
 
 def _run_batch(write: BatchWriter, batch: DataFrame, number: int) -> None:
     session = batch.sparkSession
     load = Load(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-    with _settings(session, _ADAPTIVE), working_files(session):
+    with temporary_settings(session, _ADAPTIVE), working_files(session):
         write(batch, load)
 
 
@@ -116,21 +123,6 @@ def from_cache(*writers: BatchWriter) -> BatchWriter:
     return write
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_together(
     starters: Sequence[Callable[[], StreamingQuery]],
     finish: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,

@@ -147,7 +147,8 @@ def _csv(run: list[dict], random: Random) -> str:
     writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]))
     writer.writerow(header)
     for sent in map(as_sent, run):
-        line = [missing if name in MEASURES and sent[name] is None else sent[name] for name in layout]
+        sent |= {name: missing for name in MEASURES if sent[name] is None}
+        line = [sent[name] for name in layout]
         writer.writerows([line, *random.choice([[], [], [], [[]], [line], [line[:9]]])])
     return text.getvalue()
 

@@ -74,7 +74,8 @@ def to_arrow(schema: StructType, rows: Iterable[dict], first_id: int = 1) -> pa.
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict], first_id: int = 1) -> DataFrame:
     """Rows in the shape of the input table ``name``."""
-    return spark.createDataFrame(to_arrow(SCHEMAS[name], rows, first_id), SCHEMAS[name].toNullable())
+    schema = SCHEMAS[name].toNullable()
+    return spark.createDataFrame(to_arrow(schema, rows, first_id), schema)
 
 
 def archive(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:

@@ -71,24 +71,21 @@ def test_a_job_and_an_export_write_where_they_are_told(spark, tmp_path):
 
 
 @pytest.mark.streaming
-def test_replaying_streaming_backfilling_and_rebuilding(spark, tmp_path_factory):
-    punctual, late = [reading(0), reading(1)], reading(2) | {"received_at": at(3000)}
-    before, after = (
-        write_tables(
-            tmp_path_factory.mktemp("data"), sensor_readings=rows, farm_locations=[site("north")]
-        )
-        for rows in (punctual, [*punctual, late])
-    )
+def test_replaying_streaming_backfilling_and_rebuilding(spark, tmp_path, tmp_path_factory, caplog):
     settings = ["--settings", FOLDERS]
     stored = build_deployment(spark, read_settings(FOLDERS)).warehouse
-
-    main(["replay", *settings, "--archive", table_path(before, "sensor_readings")])
-    main(["stream", "daily-kpis", *settings])
-    assert values(stored.table(DAILY_FARM_KPIS).read(), "records_day") == [2]
-
-    whole_archive = [*settings, "--archive", table_path(after, "sensor_readings")]
-    main(["backfill", *whole_archive, "--since", "2025-08-20"])
-    assert values(stored.table(DAILY_FARM_KPIS).read(), "records_day") == [3]
-
-    main(["rebuild", *whole_archive, "--register", table_path(after, "farm_locations")])
-    assert values(stored.table(FACT_SENSOR_EVENTS).read(), "location_id") == [1, 1, 1]
+    late = reading(2) | {"received_at": at(3000)}
+    for rows in ([reading(0), reading(1), reading(2000)], [reading(2001)], [late]):
+        folder = tmp_path_factory.mktemp("data")
+        data = write_tables(folder, sensor_readings=rows, farm_locations=[site("north")])
+        main(["replay", *settings, "--archive", table_path(data, "sensor_readings")])
+        main(["stream", "daily-kpis", "raw-archive", *settings])
+    assert values(stored.table(DAILY_FARM_KPIS).read(), "records_day", by="window_start") == [2, 2]
+    assert "dropped 1 as too late" in caplog.text
+
+    raw_archive = [*settings, "--archive", f"{tmp_path}/farm/lake/raw_readings"]
+    main(["backfill", *raw_archive, "--since", "2025-08-20"])
+    assert values(stored.table(DAILY_FARM_KPIS).read(), "records_day", by="window_start") == [3, 2]
+
+    main(["rebuild", *raw_archive, "--register", table_path(data, "farm_locations")])
+    assert values(stored.table(FACT_SENSOR_EVENTS).read(), "location_id") == [1] * 5

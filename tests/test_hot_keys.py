@@ -17,7 +17,8 @@ from loamwatch.operators.outliers import quartile_outliers, with_z_scores
 from loamwatch.operators.quality import delivery_delays
 from loamwatch.operators.quantiles import exact_quantiles
 from loamwatch.operators.sequences import SLICE, location_histories
-from loamwatch.plans import inputs, irrigation, outliers, quality, sensors, spatial
+from loamwatch.plans import inputs, irrigation, outliers, quality, sensors
+from loamwatch.plans.catalog import all_jobs
 from loamwatch.schemas import SOIL_TEMP
 from tests.builders import archive, reading, site, table, values, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -65,17 +66,25 @@ def fenced_out(readings, max_rows):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_cutting_crowded_groups_changes_no_result(spark, awkward_dir, tiny_partitions, operator, sql):
+def test_cutting_crowded_groups_changes_no_result(
+    spark, awkward_dir, tiny_partitions, operator, sql
+):
     result = operator(inputs.archive(spark, awkward_dir), max_rows=FEW)
     assert_matches_sql(result, sql, awkward_dir)
 
 
+@pytest.mark.parametrize("operator", [histories.temperature_changes, histories.stuck_runs])
+def test_parts_of_several_rows_are_joined_up_again(spark, awkward_dir, operator):
+    readings = inputs.archive(spark, awkward_dir)
+    assert_same_rows(operator(readings, max_rows=50), operator(readings))
+
+
 def test_alert_states_carry_over_the_cuts(spark, awkward_dir, tiny_partitions):
     messages = inputs.archive(spark, awkward_dir).withColumnRenamed("reading_id", "message_id")
     assert_same_rows(alert_changes(messages, max_rows=FEW), alert_changes(messages))
 
 
-def test_a_flood_with_one_location_and_one_time_is_divided(spark, tiny_partitions):
+def test_a_flood_with_one_location_and_one_time_is_divided(spark):
     flood = archive(spark, [reading(0)] * 800)
     slices = location_histories(flood, [SOIL_TEMP], max_rows=200).rows
     assert max(values(slices.groupBy(*SLICE).count(), "count")) <= 200
@@ -118,17 +127,13 @@ def test_components_follow_long_chains(spark, max_rows):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (spatial.neighbour_temperature_deviation, spatial.NEIGHBOUR_TEMPERATURE_DEVIATION_SQL),
-        (spatial.dry_area_clusters, spatial.DRY_AREA_CLUSTERS_SQL),
-    ],
-    ids=["neighbours", "dry areas"],
+    ("name", "dense"), [("neighbour_temperature_deviation", 4000), ("dry_area_clusters", 500)]
 )
-def test_the_grid_finds_what_measuring_all_pairs_finds(spark, tmp_path, job, sql):
+def test_the_grid_finds_what_measuring_all_pairs_finds(spark, tmp_path, name, dense):
     random = Random(3)
     places = [(0.0, 0.0)] * 60
     places += [(random.gauss(0, 0.1), random.gauss(0, 0.1)) for _ in range(120)]
+    places += [(random.gauss(9, 0.03), random.gauss(9, 0.03)) for _ in range(dense)]
     places += [(random.uniform(89.85, 90), random.uniform(-180, 180)) for _ in range(30)]
     places += [(random.gauss(50, 0.05), random.gauss(0, 0.1) % 360 - 180) for _ in range(30)]
     folder = write_tables(
@@ -136,4 +141,5 @@ def test_the_grid_finds_what_measuring_all_pairs_finds(spark, tmp_path, job, sql
         farm_locations=[site(str(n), "Melon", *place) for n, place in enumerate(places)],
         sensor_readings=[reading(0, str(n), air=n % 17, hum=10) for n in range(len(places))],
     )
-    assert_matches_sql(job(spark, folder), sql, folder)
+    job = all_jobs()[name]
+    assert_matches_sql(job.run(spark, folder), job.sql, folder)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from loamwatch.models import climate_groups, novelty, plant_stress, regressions
+from loamwatch.models import climate_groups, plant_stress, regressions
 from loamwatch.models.additive import AdditiveModel
 from loamwatch.models.scoring import FEATURES, pandas_model, with_model_score
 from loamwatch.plans import crops, inputs, learning
@@ -120,14 +120,15 @@ def test_novelty_is_the_mahalanobis_distance(spark, data_dir):
         assert (found.is_unusual == (expected > 18.47)).all()
 
 
-def test_novelty_needs_a_regular_covariance(spark):
+def test_novelty_needs_a_regular_covariance(spark, tmp_path):
     varied = [dict(temp=n, hum=n * n % 31, ph=n % 7, light=n**3 % 101) for n in range(30)]
     rows = [reading(0, "few", **measures) for measures in varied[:19]]
     rows += [reading(0, "constant", **measures | {"ph": 6.1}) for measures in varied]
-    rows += [reading(0, "tied", **measures | {"hum": 0.1 * measures["temp"]}) for measures in varied]
+    rows += [reading(0, "tied", **row | {"hum": 0.1 * row["temp"]}) for row in varied]
     rows += [reading(0, "regular", **measures) for measures in varied]
-    located = archive(spark, rows).withColumnRenamed("location", "crop_type")
-    scores = novelty.score_novelty(located, novelty.crop_norms(located))
+    register = [site(name, crop=name) for name in ("few", "constant", "tied", "regular")]
+    folder = write_tables(tmp_path, sensor_readings=rows, farm_locations=register)
+    scores = learning.multivariate_anomaly_score(spark, folder)
     assert scores.count() == len(rows)
     assert values(scores.dropna(), "crop_type") == ["regular"] * 30
 
@@ -144,7 +145,8 @@ def test_health_weights_are_the_least_squares_fit(spark, data_dir):
         weights, _, rank, _ = np.linalg.lstsq(stresses, lost)
         if rank < 3 or len(crop) < 10:
             weights = np.full(3, np.nan)
-        errors = [np.sqrt(np.mean((stresses @ tried - lost) ** 2)) for tried in (weights, [12, 6, 12])]
+        residuals = np.array([weights, [12, 6, 12]]) @ stresses.T - lost
+        errors = np.sqrt(np.mean(residuals**2, axis=1))
         found = [fit.ph_weight, fit.salinity_weight, fit.dry_penalty, fit.rmse, fit.default_rmse]
         np.testing.assert_allclose(found, [*weights, *errors], rtol=1e-8)
 

@@ -27,7 +27,8 @@ def judged(spark, column: str, **measure: list) -> list:
 def test_cleaning_keeps_the_bounds_and_says_what_it_removed(spark):
     rows = [reading(0, temp=60, ph=0), reading(0, temp=60.01), reading(0, temp=None, ph=25.5)]
     cleaned = clean(archive(spark, rows))
-    assert values(cleaned, SOIL_TEMP, PH, "temp_out_of_range", "ph_out_of_range", by="reading_id") == [
+    flags = ["temp_out_of_range", "ph_out_of_range"]
+    assert values(cleaned, SOIL_TEMP, PH, *flags, by="reading_id") == [
         (60, 0, 0, 0),
         (None, 7, 1, 0),
         (None, None, 0, 1),

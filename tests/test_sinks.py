@@ -90,7 +90,8 @@ def test_the_dimension_is_replaced_as_a_whole_or_not_at_all(spark, store, awkwar
 def test_a_rebuild_leaves_nothing_of_earlier_runs(spark, store, awkward_dir):
     stale = archive(spark, [reading(-99_999 + minute, "old", hum=5) for minute in (0, 5)])
     warehouse.rebuild(store, stale, table(spark, "farm_locations", [site("old")], first_id=99))
-    warehouse.rebuild(store, inputs.archive(spark, awkward_dir), inputs.register(spark, awkward_dir))
+    readings, register = inputs.archive(spark, awkward_dir), inputs.register(spark, awkward_dir)
+    warehouse.rebuild(store, readings, register)
     assert_matches_sql(warehouse.reconcile_by_site(store), WAREHOUSE_REBUILD_SQL, awkward_dir)
 
 

@@ -45,7 +45,8 @@ def test_every_message_is_either_accepted_or_rejected_with_a_reason(spark):
         '{"timestamp": null}': "no_timestamp",
         f'{{"nested": {whole}}}': "no_timestamp",
     }
-    for stamp in ("", 5, [], "2025-02-29T00:00:00", "2025-08-18T24:00:00", f"{STAMP}Z", f" {STAMP}"):
+    unreal = ["2025-02-29T00:00:00", "2025-08-18T24:00:00", "2025-08-18T23:59:60"]
+    for stamp in ("", 5, [], f"{STAMP}Z", f" {STAMP}", *unreal):
         cases[json.dumps({"timestamp": stamp})] = "bad_timestamp"
     messages = decoded(spark, cases)
     assert dict(values(messages, "payload", "reason")) == cases
@@ -111,7 +112,8 @@ def test_inferred_types_expose_shifted_columns(spark):
 
 
 def test_a_json_file_counts_only_as_a_whole(spark):
-    whole = json.dumps([as_sent(reading(0)) | {SOIL_TEMP: "21.5"}, 3, as_sent(reading(1))], indent=2)
+    quoted = as_sent(reading(0)) | {SOIL_TEMP: "21.5"}
+    whole = json.dumps([quoted, 3, as_sent(reading(1))], indent=2)
     parsed = logger_files.parse_json_contents(files(spark, whole, whole[:-1], "[]", "{}", ""))
     assert values(parsed.readings, "run_id", SOIL_TEMP) == [(1, 20.0), (1, 21.5)]
     assert values(parsed.broken, "run_id") == [2, 4, 5]

@@ -23,7 +23,6 @@ from loamwatch.sources.tables import load
 from loamwatch.streaming import apps, comparisons, ingest, status, windowed
 from loamwatch.streaming.audit import reconcile_by_day
 from loamwatch.streaming.drill import restart_drill
-from loamwatch.streaming.runner import run_together
 from loamwatch.warehouse import load_dimension
 from tests.builders import as_sent, at, message, reading, site, table, values
 from tests.comparison import assert_estimates_quantile, assert_same_rows, assert_same_table, run_sql
@@ -112,9 +111,9 @@ def test_a_crash_between_write_and_commit_loses_and_doubles_nothing(
 
 
 def test_a_day_takes_messages_up_to_an_hour_late_and_is_then_closed(deployment):
-    punctual, in_time, too_late = ([reading(minute)] for minute in (1430, 1439.5, 1439))
-    deliveries = [[*punctual, reading(1499.5)], [*in_time, reading(1600)], [reading(1601)], too_late]
-    stream(deployment, windowed.start_daily_kpis, *deliveries)
+    # The first day ends at minute 1440. Its second reading is just in time, its third too late.
+    minutes = [[1430, 1499.5], [1439.5, 1600], [1601], [1439]]
+    stream(deployment, windowed.start_daily_kpis, *[list(map(reading, part)) for part in minutes])
     stored = deployment.warehouse.table(outputs.DAILY_FARM_KPIS).read()
     assert values(stored, "window_start", "records_day") == [(at(0), 2), (at(1440), 3)]
 
@@ -154,6 +153,13 @@ def test_alerts_follow_event_time_and_not_arrival(deployment):
     ]
 
 
+def test_a_copy_is_recognised_after_a_restart(deployment):
+    first = [reading(0, temp=None), reading(0, temp=None), reading(0, temp=21), reading(60)]
+    stream(deployment, ingest.start_distinct_readings, first, [*first, reading(0, temp=22)])
+    stored = deployment.lake.table(outputs.DISTINCT_READINGS).read()
+    assert values(stored, "message_id") == [1, 3, 4, 9]
+
+
 class BrokenBroker:
     def send(self, topic, records, load):
         raise ConnectionError("the broker is down")
@@ -178,7 +184,8 @@ def test_a_running_query_picks_up_a_replaced_dimension(spark, deployment):
     query = ingest.start_located_events(replace(deployment, runner=live))
     try:
         for crop in ("Tomato", "Pepper", "Melon"):
-            load_dimension(deployment.warehouse, table(spark, "farm_locations", [site("north", crop)]))
+            register = table(spark, "farm_locations", [site("north", crop)])
+            load_dimension(deployment.warehouse, register)
             send(deployment, reading(0))
             query.processAllAvailable()
     finally:
@@ -193,8 +200,7 @@ def test_a_watched_folder_loads_only_new_files_after_a_restart(deployment, tmp_p
     for minute in (0, None):
         line = ",".join(map(str, as_sent(reading(minute)).values()))
         (watched / f"{minute}.csv").write_text(f"{','.join(WIRE_SCHEMA.names)}\n{line}\ncut,off")
-        query = ingest.start_csv_loading(str(watched), deployment.lake, deployment.runner)
-        run_together([lambda started=query: started])
+        ingest.load_csv_folder(str(watched), deployment.lake, deployment.runner)
     loaded = deployment.lake.folder(outputs.LOGGER_READINGS).read()
     assert values(loaded, "event_ts") == [None, at(0)]
 
@@ -261,6 +267,6 @@ def test_the_saved_model_scores_a_stream_as_it_scores_a_batch(spark, awkward_dir
 def test_published_events_carry_all_their_fields(piecemeal):
     records = piecemeal.broker.records(outputs.INSIGHT_MESSAGE.name)
     published = [json.loads(value) for value in values(records, "value")]
-    assert {name for event in published for name in event} == {*outputs.INSIGHT_MESSAGE.schema.names}
+    assert set().union(*published) == set(outputs.INSIGHT_MESSAGE.schema.names)
     assert all(None not in event.values() for event in published)
     assert all(datetime.fromisoformat(event["event_ts"]) for event in published)
