@@ -23,12 +23,15 @@ from loamwatch.streaming.runner import Runner
 class Deployment:
     """Everything that the streaming queries need to know about where they run.
 
-    Messages may lag the newest event by ``lateness`` and still be counted. Without ``cleaning``
-    even impossible values are taken as they were sent.
+    Messages may lag the newest event by ``lateness`` and still be counted. One device whose clock
+    is far ahead would thus make all others late; with a ``clock_lead``, readings that claim to be
+    that much newer than their arrival are kept out of the windows. Without ``cleaning`` even
+    impossible values are taken as they were sent.
 
-    With ``decode_once`` an application decodes the source into Parquet files that all its queries
-    read, instead of each parsing every message. That suits backlogs and scheduled runs; a query
-    that runs for months would list ever more files. Changing it takes new checkpoints.
+    With ``decode_once`` an application first decodes the source into Parquet files among its
+    checkpoints, and gives them to its queries as the ``decoded`` stream. That suits backlogs and
+    scheduled runs; a query that runs for months would list ever more files. Changing it takes new
+    checkpoints.
     """
 
     spark: SparkSession
@@ -38,6 +41,7 @@ class Deployment:
     warehouse: Store
     runner: Runner
     lateness: timedelta = HOUR
+    clock_lead: timedelta | None = None
     rules: Rules = DEFAULT_RULES
     model: AnomalyModel = hot_dry_rule
     cleaning: bool = True
@@ -64,7 +68,10 @@ class Deployment:
 
     def watermarked(self, readings: DataFrame) -> DataFrame:
         """A stream with ``event_ts`` as the instant that its one watermark follows."""
-        timed = readings.withColumn("event_ts", to_instant(F.col("event_ts")))
+        time = F.col("event_ts")
+        if self.clock_lead is not None:
+            readings = readings.where(time <= F.col("received_at") + F.lit(self.clock_lead))
+        timed = readings.withColumn("event_ts", to_instant(time))
         return timed.withWatermark("event_ts", interval_text(self.lateness))
 
     def readings(self, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:

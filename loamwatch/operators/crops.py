@@ -78,20 +78,24 @@ def growing_conditions(readings: DataFrame, register: DataFrame) -> DataFrame:
     return profile.select("crop_type", *groups, *statistics)
 
 
-def usual_ranges(readings: DataFrame, register: DataFrame, accuracy: int = 2000) -> DataFrame:
+def usual_ranges(readings: DataFrame, register: DataFrame, sketch_size: int = 4000) -> DataFrame:
     """The 5th, 50th and 95th percentile of every measure per crop.
 
-    They come from mergeable sketches, and are off by at most ``1 / accuracy`` of the ranks.
+    They come from KLL sketches, which each task fills for itself. At the default size 99 of 100
+    estimates are off by less than 0.1% of the ranks.
     """
     sketches = [
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, [0.05, 0.5, 0.95], accuracy).alias("estimates"),
+            F.kll_sketch_agg_double(measure, sketch_size).alias("sketch"),
         )
         for measure in MEASURES
     ]
-    estimates = [F.col("estimates")[i].alias(name) for i, name in enumerate(("p05", "p50", "p95"))]
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items()
+    ]
     return (
         locate(readings, register)
         .groupBy("crop_type")

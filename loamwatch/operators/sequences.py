@@ -17,7 +17,6 @@ from loamwatch.operators.skew import MAX_GROUP_ROWS, shuffle_partitions, split_c
 from loamwatch.workspace import materialize
 
 SLICE = ("_period", "_part")
-_PARTS_PER_LIMIT = 16
 
 
 @dataclass(frozen=True)
@@ -110,22 +109,30 @@ def cut_into_slices(
     """Slice each key's rows by ``period``, which must not decrease along ``order``.
 
     ``order`` must tell a key's rows apart. Periods with more than ``max_rows`` are sorted across
-    the cluster and cut again, which divides even a flood of rows with one timestamp. Spark picks
-    the ranges of a sort by sampling, so they are written down before anything relies on them.
+    the cluster and cut again, which divides even a flood of rows with one timestamp.
     """
     ordinary, crowded = split_crowded(
         rows.withColumn("_period", period), [*keys, "_period"], max_rows
     )
     sliced = ordinary.withColumn("_part", F.lit(0))
     if crowded is not None:
-        in_ranges = crowded.repartitionByRange(shuffle_partitions(rows), *keys, *order)
-        # Parts well below the limit spread evenly when they are shuffled again.
-        part = F.floor(F.monotonically_increasing_id() / math.ceil(max_rows / _PARTS_PER_LIMIT))
-        parts = in_ranges.sortWithinPartitions(*keys, *order).withColumn("_part", part)
-        sliced = sliced.unionByName(materialize(parts, "slices"))
+        sliced = sliced.unionByName(_in_parts(crowded, [*keys, *order]))
     return Slices(sliced, keys, order)
 
 
+def _in_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number consecutive stretches of the sorted rows as ``_part``.
+
+    Spark picks the ranges of a sort by sampling, so they are written down before anything relies
+    on them. Of n rows a part takes √n, which bounds both what one task sorts within a part and what
+    it later sorts across the cuts: a million rows for a key with a trillion.
+    """
+    in_ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    in_order = in_ranges.sortWithinPartitions(*order)
+    numbered = materialize(in_order.withColumn("_part", F.monotonically_increasing_id()), "slices")
+    return numbered.withColumn("_part", F.floor(F.col("_part") / math.isqrt(numbered.count())))
+
+
 def location_histories(
     readings: DataFrame, measures: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> Slices:

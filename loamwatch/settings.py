@@ -69,14 +69,17 @@ def _stream_options(
     checkpoints: str,
     interval_seconds: float | None = None,
     lateness_minutes: float = 60,
+    clock_lead_minutes: float | None = None,
     model: str | None = None,
     console_rows: int = 0,
     decode_once: bool = False,
 ) -> dict[str, Any]:
     interval = None if interval_seconds is None else timedelta(seconds=interval_seconds)
+    lead = None if clock_lead_minutes is None else timedelta(minutes=clock_lead_minutes)
     return {
         "runner": Runner(checkpoints, interval),
         "lateness": timedelta(minutes=lateness_minutes),
+        "clock_lead": lead,
         "model": as_anomaly_model(AdditiveModel.load(spark, model)) if model else hot_dry_rule,
         "console_rows": console_rows,
         "decode_once": decode_once,

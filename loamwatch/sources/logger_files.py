@@ -153,7 +153,7 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
         F.min("kind") == F.max("kind"), F.get(F.lit(list(_INFERRED_TYPES)), F.min("kind"))
     )
     return (
-        _lines(files.withColumn("names", _raw_values(header)))
+        _lines(files.where(header != "").withColumn("names", _raw_values(header)))
         .where(F.col("line") != "")
         .withColumn("values", _raw_values(F.col("line")))
         .select(*origin, "line_number", "values", F.posexplode("names").alias("index", "name"))
@@ -190,20 +190,26 @@ def parse_json_contents(files: DataFrame) -> Parsed:
     envelope = json_envelope(F.col("content"), ArrayType(VariantType()))
     parsed = files.withColumn("envelope", once(envelope))
     elements = json_content(F.col("envelope"))
-    as_object = F.col("element").try_cast(StructType(fields(VariantType(), *WIRE_SCHEMA.names)))
+    # Measures are taken as text, quoted or not. The other fields keep their JSON type for a check.
+    layout = StructType(
+        [
+            StructField(field.name, TEXT if field.dataType == DOUBLE else VariantType())
+            for field in WIRE_SCHEMA
+        ]
+    )
 
     def value(field: StructField) -> Column:
-        sent = F.col("reading")[field.name]
-        if field.dataType == DOUBLE:
-            return parse_number(sent.cast("string")).alias(field.name)
-        typed = _non_empty(variant_text(sent)) if field.dataType == TEXT else variant_boolean(sent)
+        convert = {TEXT: variant_text, BOOLEAN: variant_boolean, DOUBLE: parse_number}
+        typed = convert[field.dataType](F.col("reading")[field.name])
+        if field.dataType == TEXT:
+            typed = _non_empty(typed)
         return typed.alias(column_name(field.name))
 
     broken = F.when(elements.isNull(), F.col("content"))
     return Parsed(
         parsed.select(*origin, elements.alias("elements"), broken.alias(_BROKEN))
         .select(*origin, _BROKEN, F.explode_outer("elements").alias("element"))
-        .select(*origin, _BROKEN, once(as_object).alias("reading"))
+        .select(*origin, _BROKEN, once(F.col("element").try_cast(layout)).alias("reading"))
         .where(F.col("reading").isNotNull() | F.col(_BROKEN).isNotNull())
         .select(*origin, *map(value, WIRE_SCHEMA), _BROKEN)
     )

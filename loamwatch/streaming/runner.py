@@ -123,6 +123,13 @@ def from_cache(*writers: BatchWriter) -> BatchWriter:
     return write
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed everything that was delivered before this call."""
+    # The first wait can be ended by a look at the source that began before the delivery was whole.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def run_together(
     starters: Sequence[Callable[[], StreamingQuery]],
     finish: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,

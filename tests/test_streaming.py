@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -23,6 +24,8 @@ from loamwatch.sources.tables import load
 from loamwatch.streaming import apps, comparisons, ingest, status, windowed
 from loamwatch.streaming.audit import reconcile_by_day
 from loamwatch.streaming.drill import restart_drill
+from loamwatch.streaming.events import start_scored_events
+from loamwatch.streaming.runner import catch_up
 from loamwatch.warehouse import load_dimension
 from tests.builders import as_sent, at, message, reading, site, table, values
 from tests.comparison import assert_estimates_quantile, assert_same_rows, assert_same_table, run_sql
@@ -118,6 +121,25 @@ def test_a_day_takes_messages_up_to_an_hour_late_and_is_then_closed(deployment):
     assert values(stored, "window_start", "records_day") == [(at(0), 2), (at(1440), 3)]
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_all_windows(deployment):
+    guarded = replace(deployment, clock_lead=timedelta(minutes=15))
+    next_year = reading(525_600, "fast") | {"received_at": at(0)}
+    stream(guarded, windowed.start_daily_kpis, [reading(0), next_year], [reading(1)], [reading(2)])
+    assert values(guarded.warehouse.table(outputs.DAILY_FARM_KPIS).read(), "records_day") == [3]
+
+
+def test_a_batch_that_is_lost_from_the_cache_is_computed_again_from_the_state(deployment):
+    facts = deployment.warehouse.table(outputs.FACT_SENSOR_EVENTS)
+
+    def lose_cache_and_store(events, load):
+        deployment.spark.catalog.clearCache()
+        facts.merge(events, load)
+
+    start = partial(start_scored_events, per_event=[lose_cache_and_store])
+    stream(deployment, start, [reading(0), reading(70)], [reading(200)])
+    assert values(facts.read(), "message_id") == [1, 2]
+
+
 def test_a_late_window_corrects_the_delta_of_the_one_after_it(deployment):
     first, late = [reading(0, temp=10), reading(40, temp=30)], [reading(20, temp=25)]
     stream(deployment, comparisons.start_trends, first, late)
@@ -187,7 +209,7 @@ def test_a_running_query_picks_up_a_replaced_dimension(spark, deployment):
             register = table(spark, "farm_locations", [site("north", crop)])
             load_dimension(deployment.warehouse, register)
             send(deployment, reading(0))
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()
     located = deployment.lake.table(outputs.LOCATED_EVENTS).read()
