@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from loamwatch.concurrency import concurrently
 from loamwatch.functions.linear_algebra import dot
-from loamwatch.operators.skew import join_on_keys
 from loamwatch.schemas import PH, SALINITY, SOIL_HUMIDITY, SOIL_TEMP
 from loamwatch.workspace import materialize
 
@@ -42,7 +41,8 @@ def group_locations(profiles: DataFrame, groups: int = 4, attempts: int = 4) ->
     center = F.array(*[F.avg(F.col("point")[i]) for i in axes]).alias("center")
     offsets = [F.col("point")[i] - F.col("center")[i] for i in axes]
     centers = assigned.groupBy("cluster_id").agg(center)
-    return join_on_keys(assigned, centers, ["cluster_id"]).select(
+    # There is one center per group, however many locations there are.
+    return assigned.join(F.broadcast(centers), "cluster_id").select(
         *profiles.columns, "cluster_id", dot(offsets, offsets).alias("squared_distance")
     )
 

@@ -8,7 +8,7 @@ from loamwatch.functions.rules import flag
 from loamwatch.functions.statistics import covariance, greatest, least, mean, records
 from loamwatch.models.scoring import FEATURES, has_features
 from loamwatch.operators.crops import per_crop
-from loamwatch.operators.skew import join_on_keys
+from loamwatch.operators.skew import look_up
 from loamwatch.workspace import materialize
 
 MIN_READINGS = 20
@@ -50,7 +50,7 @@ def score_novelty(
     offsets = [F.col(measure) - F.col(f"mean_{i}") for i, measure in enumerate(_MEASURES)]
     whitened = solve_lower(triangle("factor", _SIZE), offsets)
     return (
-        join_on_keys(located.where(has_features()), norms, ["crop_type"], "left")
+        look_up(located.where(has_features()), norms, "crop_type", "reading_id")
         .select("reading_id", "crop_type", dot(whitened, whitened).alias("anomaly_distance"))
         .withColumn("is_unusual", flag(F.col("anomaly_distance") > unusual_above))
     )

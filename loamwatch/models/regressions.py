@@ -13,7 +13,7 @@ from loamwatch.functions.linear_algebra import (
     with_cholesky,
 )
 from loamwatch.functions.rules import DEFAULT_RULES, Range, Rules, health_score, health_stresses
-from loamwatch.operators.locations import locate
+from loamwatch.operators.locations import locate_each
 from loamwatch.schemas import AIR_HUMIDITY, AIR_TEMP
 
 MIN_EXAMPLES = 10
@@ -63,7 +63,7 @@ def fit_health_weights(
     stresses = health_stresses(rules)
     size, terms, excess = len(stresses), list(stresses.values()), F.col("excess")
     examples = (
-        locate(inspections.join(readings, "reading_id"), register)
+        locate_each(inspections.join(readings, "reading_id"), register, "inspection_id")
         .withColumn("excess", health_score(rules) - F.col("health_rating"))
         .where(excess.isNotNull())
     )

@@ -13,7 +13,7 @@ from loamwatch.functions import calendar
 from loamwatch.functions.rules import health_grade, settled
 from loamwatch.functions.statistics import Statistic, flagged, in_two_steps, mean, records
 from loamwatch.functions.times import midnight
-from loamwatch.operators.locations import locate
+from loamwatch.operators.locations import locate, locate_each
 from loamwatch.schemas import (
     AIR_HUMIDITY,
     AIR_TEMP,
@@ -97,7 +97,7 @@ def usual_ranges(readings: DataFrame, register: DataFrame, sketch_size: int = 40
         for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items()
     ]
     return (
-        locate(readings, register)
+        locate_each(readings, register)
         .groupBy("crop_type")
         .agg(F.array(*sketches).alias("measures"))
         .select("crop_type", F.inline("measures"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamwatch.operators.skew import join_on_keys
+from loamwatch.operators.skew import join_on_keys, look_up
 
 SITE_COLUMNS = ("location_id", "crop_type", "latitude", "longitude")
 
@@ -18,13 +18,18 @@ def sites_by_name(register: DataFrame) -> DataFrame:
     )
 
 
-def locate(rows: DataFrame, register: DataFrame) -> DataFrame:
+def locate(figures: DataFrame, register: DataFrame) -> DataFrame:
     """Add the id, crop and position of the site whose name equals ``location`` exactly.
 
-    Every row is kept once; one with an unknown or null name gets nulls. The register grows with
-    the fleet, so it is broadcast only while it is small (see :func:`join_on_keys`).
+    Every row is kept once; one with an unknown or null name gets nulls. This is meant for figures
+    per location or window, among which a busy location has no more rows than any other.
     """
-    return join_on_keys(rows, sites_by_name(register), ["location"], "left")
+    return join_on_keys(figures, sites_by_name(register), ["location"], "left")
+
+
+def locate_each(readings: DataFrame, register: DataFrame, row_id: str = "reading_id") -> DataFrame:
+    """:func:`locate` for single readings, of which one location may have a large share."""
+    return look_up(readings, sites_by_name(register), "location", row_id)
 
 
 def unmatched_names(readings: DataFrame, register: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def unmatched_names(readings: DataFrame, register: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_event_ts"),
     )
     all_readings = readings.select(F.count("*")).scalar()
-    return names.join(register, F.col("location") == F.col("location_name"), "left_anti").select(
+    return names.join(sites_by_name(register), "location", "left_anti").select(
         "location",
         "readings",
         (F.col("readings") / all_readings).alias("share_of_readings"),

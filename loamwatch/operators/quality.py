@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loamwatch.functions.rules import DEFAULT_RULES, Rules
 from loamwatch.functions.times import HOUR, MINUTE, Windows, seconds_between
 from loamwatch.operators.enrichment import clean
-from loamwatch.operators.locations import locate
+from loamwatch.operators.locations import locate_each
 from loamwatch.operators.sequences import cut_into_slices
 from loamwatch.operators.skew import MAX_GROUP_ROWS
 from loamwatch.schemas import MEASURES
@@ -34,7 +34,7 @@ def message_quality(
     lacks_measure = F.greatest(*[F.col(measure).isNull() for measure in MEASURES])
     digest = F.when(usable, F.unhex(F.sha2("payload", 256)))
     cleaned = clean(decoded.withColumns({"lacks_measure": lacks_measure, "digest": digest}), rules)
-    checked = locate(cleaned, register).select(
+    checked = locate_each(cleaned, register, "message_id").select(
         F.col("received_at").cast("date").alias("day"),
         "digest",
         *[check.alias(name) for name, check in checks.items()],

@@ -10,6 +10,10 @@ from loamwatch.workspace import cached, materialize
 # The most rows of one group that a single task is given to sort or hold.
 MAX_GROUP_ROWS = 200_000
 
+# The largest table that is sent to every executor, and into how many parts a key is cut otherwise.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_SALTS = 32
+
 
 def join_on_keys(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,6 +29,24 @@ def join_on_keys(
     return rows.join(figures.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add to each of very many ``rows`` what a far smaller ``table`` has for its key, if anything.
+
+    The table is measured at once, and broadcast if it has at most ``max_bytes`` even as JSON text.
+    A larger one is copied for each salt, and the rows of a key are dealt out over the copies by
+    their ``row_id``, so a retried task deals them out in the same way.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_bytes:
+        return join_on_keys(rows, F.broadcast(table), [key], "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), _SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    # Spark's size estimate does not see the copies, so it must not choose a broadcast.
+    return join_on_keys(salted, copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and those ``stored`` rows whose keys they do not have."""
     return join_on_keys(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)

@@ -165,6 +165,7 @@ def _near_parts(
     """
     undecided = cell_pairs.where(~F.col("wholly_near")).drop("low", "high", "wholly_near")
     most_sites = undecided.agg(F.max("other.sites")).first()[0] or 1
+    # On a surface each opening gives about _CUTS² parts. The last one goes down to single places.
     depths = range(1 + int(math.log(most_sites, _CUTS**2) - 0.5))
     cubes = [*[_cube_around_place(reach, depth) for depth in depths], F.col("place")]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loamwatch.models import climate_groups, novelty, plant_stress, regressions, watering
 from loamwatch.models.scoring import with_model_score
-from loamwatch.operators.locations import locate
+from loamwatch.operators.locations import locate_each
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archive, archived_events, register
 from loamwatch.sources.tables import load
@@ -89,7 +89,7 @@ GROUP BY ALL
 def multivariate_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading's combination of the four model features is for its crop."""
     events, sites = archived_events(spark, data_dir), register(spark, data_dir)
-    return novelty.score_novelty(locate(events, sites), novelty.crop_norms(events, sites))
+    return novelty.score_novelty(locate_each(events, sites), novelty.crop_norms(events, sites))
 
 
 def location_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

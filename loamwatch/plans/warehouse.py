@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loamwatch import warehouse
 from loamwatch.functions.times import HOUR
 from loamwatch.operators.kpi_history import arrived_late, compare_days, final_days, poor_streaks
-from loamwatch.operators.locations import locate
+from loamwatch.operators.locations import locate_each
 from loamwatch.operators.summaries import daily_kpis
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archive, archived_events, register
@@ -34,7 +34,7 @@ SELECT location_id, location_name, crop_type, latitude, longitude FROM farm_loca
 def enrich_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site, crop and position of every archived reading; nulls where its name is unknown."""
     names = archive(spark, data_dir).select("reading_id", "location")
-    return locate(names, register(spark, data_dir))
+    return locate_each(names, register(spark, data_dir))
 
 
 ENRICH_LOCATION_SQL = f"""

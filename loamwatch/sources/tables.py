@@ -50,7 +50,7 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a Parquet scan may have row groups for fewer than half of the cores."""
     spark = scan.sparkSession
     files, enough = scan.inputFiles(), spark.sparkContext.defaultParallelism / 2
-    if len(files) >= enough:
+    if not 0 < len(files) < enough:
         return False
     sizes = [file_size(spark, unquote(file)) for file in files]
     return sum(1 + size // _ROW_GROUP_BYTES for size in sizes) < enough

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,6 +44,9 @@ _ADAPTIVE = {
 
 _POLL_SECONDS = 0.02
 
+# Held while a session's settings are changed for the start of one query.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -100,7 +104,7 @@ class Runner:
         # Several deployments may run the same query in one session.
         label = f"{name}_{zlib.crc32(self.checkpoints.encode()):08x}"
         wanted = {**single_machine_settings(spark), **defaults}
-        with temporary_settings(spark, not_yet_set(spark, wanted)):
+        with _STARTING, temporary_settings(spark, not_yet_set(spark, wanted)):
             return writer.start(queryName=label, checkpointLocation=f"{self.checkpoints}/{name}")
 
 

@@ -1,5 +1,6 @@
 """The plans for crowded groups give the same results as the plain ones, and do divide the work."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -11,12 +12,13 @@ from loamwatch.operators import histories
 from loamwatch.operators.clipping import sigma_clip
 from loamwatch.operators.components import connected_components
 from loamwatch.operators.enrichment import to_events
-from loamwatch.operators.locations import locate
+from loamwatch.operators.locations import locate, sites_by_name
 from loamwatch.operators.monitoring import alert_changes
 from loamwatch.operators.outliers import quartile_outliers, with_z_scores
 from loamwatch.operators.quality import delivery_delays
 from loamwatch.operators.quantiles import exact_quantiles
 from loamwatch.operators.sequences import SLICE, location_histories
+from loamwatch.operators.skew import look_up
 from loamwatch.plans import inputs, irrigation, outliers, quality, sensors
 from loamwatch.plans.catalog import all_jobs
 from loamwatch.schemas import SOIL_TEMP
@@ -106,6 +108,16 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, tiny_partitions, capsys, j
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, awkward_dir, tiny_partitions):
+    names = ["busy"] * 3000 + [None, "north", "unknown"]
+    readings = archive(spark, [reading(0, name) for name in names])
+    sites = sites_by_name(inputs.register(spark, awkward_dir))
+    salted = look_up(readings, sites, "location", "reading_id", max_bytes=100)
+    assert_same_rows(salted, look_up(readings, sites, "location", "reading_id"))
+    tasks = Counter(row.task for row in salted.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < len(names) / 3
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark, tiny_partitions):
     random = Random(1)
     groups = {size: [random.randint(0, 40) / 4 for _ in range(size)] for size in (1, 2, 7, 300)}

@@ -1,48 +1,69 @@
 """Every ready-made job against the SQL that restates it, and the shape of its plan."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from loamwatch.plans.catalog import all_jobs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
 STREAMING = [name for name, job in JOBS.items() if job.group.startswith(("stream", "applications"))]
-BATCH = [name for name in JOBS if name not in STREAMING]
+WITH_SQL = [name for name, job in JOBS.items() if job.sql]
 
 
-def with_sql(names: list[str]) -> list[str]:
-    return [name for name in names if JOBS[name].sql]
+def cases(names: list[str], *folders: str) -> list:
+    return [
+        pytest.param(name, data, marks=[pytest.mark.streaming] if name in STREAMING else [])
+        for name in names
+        for data in folders
+    ]
 
 
-def plan_of(result, capsys) -> str:
+@pytest.fixture(scope="module")
+def runs(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The jobs of the selected tests, run ahead side by side: alone, each is mostly planning."""
+
+    def run(name: str, folder: str) -> tuple[DataFrame, pa.Table]:
+        result = JOBS[name].run(spark.newSession(), folder)
+        return result, result.toArrow()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if "runs" in test.fixturenames:
+            name, data = test.callspec.params["name"], test.callspec.params["data"]
+            started[name, data] = pool.submit(run, name, request.getfixturevalue(data))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+def plan_of(result: DataFrame, capsys) -> str:
     capsys.readouterr()
     result.explain("formatted")
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", with_sql(BATCH))
-def test_batch_job_matches_its_sql_without_pairing_all_rows(spark, request, capsys, name, data):
-    folder = request.getfixturevalue(data)
-    result = JOBS[name].run(spark, folder)
-    assert_matches_sql(result, JOBS[name].sql, folder)
+@pytest.mark.parametrize(("name", "data"), cases(WITH_SQL, "awkward_dir", "sample_dir"))
+def test_job_matches_its_sql_without_pairing_all_rows(runs, request, capsys, name, data):
+    result, rows = runs[name, data].result()
+    assert_same_table(rows, run_sql(JOBS[name].sql, request.getfixturevalue(data)))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, capsys))
 
 
-@pytest.mark.streaming
-@pytest.mark.parametrize("name", with_sql(STREAMING))
-def test_streaming_job_matches_its_sql(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name].run(spark, awkward_dir), JOBS[name].sql, awkward_dir)
-
-
-@pytest.mark.parametrize("name", BATCH)
-def test_batch_job_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name].run(spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("name", "data"), cases(list(JOBS), "empty_dir"))
+def test_job_finds_nothing_in_empty_tables(runs, name, data):
+    _, rows = runs[name, data].result()
+    if name == "insights_app":
+        assert set(rows["row_count"].to_pylist()) == {0}
+    else:
+        assert rows.num_rows == 0
 
 
-@pytest.mark.parametrize("name", [name for name in BATCH if JOBS[name].group == "readings"])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.group == "readings"])
 def test_job_with_one_row_per_reading_does_not_shuffle(spark, sample_dir, capsys, name):
     assert "Exchange" not in plan_of(JOBS[name].run(spark, sample_dir), capsys)
 

@@ -16,6 +16,7 @@ from loamwatch.operators.enrichment import clean
 from loamwatch.plans import inputs, stream_events, stream_monitoring, stream_windows
 from loamwatch.plans import shared_sql as sql
 from loamwatch.schemas import WIRE_SCHEMA
+from loamwatch.session import temporary_settings
 from loamwatch.sinks import outputs
 from loamwatch.sinks.topics import latest_messages
 from loamwatch.sources.messages import accepted, decode
@@ -33,6 +34,12 @@ from tests.comparison import assert_estimates_quantile, assert_same_rows, assert
 pytestmark = pytest.mark.streaming
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_states(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def new_deployment(spark, folder) -> Deployment:
     inbox = new_inbox(spark, f"{folder}/inbox")
     return replace(Deployment.in_folder(spark, inbox, str(folder)), console_rows=0)
