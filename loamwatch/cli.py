@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from loamwatch import warehouse
 from loamwatch.deployment import Deployment
 from loamwatch.functions.times import time_literal
+from loamwatch.operators.duplicates import distinct_readings
+from loamwatch.operators.file_statistics import daily_statistics
 from loamwatch.operators.kpi_history import arrived_late
 from loamwatch.plans.catalog import all_jobs
 from loamwatch.plans.learning import train_anomaly_model
@@ -19,6 +21,7 @@ from loamwatch.schemas import LOCATION_SCHEMA
 from loamwatch.session import build_session
 from loamwatch.settings import SettingsError, build_deployment, read_settings
 from loamwatch.sinks.exports import CsvExport, JsonExport
+from loamwatch.sources.logger_files import read_csv_folder, read_json_folder
 from loamwatch.sources.messages import as_messages
 from loamwatch.sources.tables import read_archive
 from loamwatch.streaming import apps, ingest
@@ -40,11 +43,15 @@ def run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder, and show or store its result."""
     spark = build_session()
     with working_files(spark):
-        result = all_jobs()[options.job].run(spark, options.data)
-        if options.to:
-            result.write.parquet(options.to)
-        else:
-            result.show(truncate=False)
+        _show_or_store(all_jobs()[options.job].run(spark, options.data), options)
+
+
+def describe_files(options: argparse.Namespace) -> None:
+    """Compute daily statistics over the CSV and JSON logger files in a folder."""
+    spark = build_session()
+    readers = {"csv": read_csv_folder, "json": read_json_folder}
+    sources = {kind: read(spark, options.folder).readings for kind, read in readers.items()}
+    _show_or_store(daily_statistics(distinct_readings(sources)), options)
 
 
 def run_insights(options: argparse.Namespace, target: Deployment) -> None:
@@ -101,6 +108,13 @@ def train(options: argparse.Namespace) -> None:
         train_anomaly_model(spark, options.data, options.held_out_from, options.to)
 
 
+def _show_or_store(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.to:
+        result.write.parquet(options.to)
+    else:
+        result.show(truncate=False)
+
+
 def _run_on_deployment(options: argparse.Namespace) -> None:
     settings = read_settings(options.settings)
     spark = build_session()
@@ -121,7 +135,7 @@ _PATHS = {
     "register": "the location register, as Parquet",
     "archive": "archived readings as Parquet, such as the lake's raw_readings",
     "data": "the folder that holds the input tables",
-    "folder": "the folder to watch",
+    "folder": "the folder that loggers write to",
     "to": "the folder to write to",
 }
 
@@ -140,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     command("jobs", list_jobs)
     job = command("run", run_job, "data")
     job.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of those in `jobs`")
-    job.add_argument("--to", help="a new folder for the whole result; else 20 rows are shown")
+    for report in (job, command("file-stats", describe_files, "folder")):
+        report.add_argument("--to", help="a new folder for the result; else 20 rows are shown")
 
     queries = {"nargs": "+", "choices": apps.QUERIES, "metavar": "QUERY", "help": "%(choices)s"}
     further = {"dest": "queries", "default": [], **queries}

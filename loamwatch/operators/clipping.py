@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,38 +32,48 @@ def sigma_clip(
     """Each group's baseline of ``column``, and how many passes and values the clipping took.
 
     A pass removes all values more than ``limit`` sample deviations from the mean of those that
-    remain. Groups of up to ``max_rows`` values make all their passes inside one task; crowded
-    groups make one distributed aggregation per pass.
+    remain. Groups of up to ``max_rows`` values make all their passes inside one task. A crowded
+    group is reduced to its distinct values and their counts, which for a measure with few decimals
+    fit a task as well. Only where they do not is each pass a distributed aggregation.
     """
     if limit < 1:
         raise ValueError("a limit below one deviation could remove every value")
     values = rows.select(*keys, F.col(column).alias("value")).where(F.col("value").isNotNull())
     ordinary, crowded = split_crowded(values, keys, max_rows)
-    baselines = _clip_in_tasks(ordinary, keys, limit)
-    if crowded is not None:
-        baselines = baselines.unionByName(_clip_in_passes(crowded, keys, limit))
-    return baselines
-
-
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
-    def clip(group: np.ndarray) -> tuple:
-        kept, passes = np.sort(group), 0
-        while kept[0] < kept[-1]:
-            within = np.abs(kept - kept.mean()) <= limit * kept.std(ddof=1)
-            if within.all():
-                break
-            kept, passes = kept[within], passes + 1
-        spread = kept.std(ddof=1) if len(kept) > 1 else None
-        return passes, len(kept), len(group) - len(kept), kept.mean(), spread
+    counted = ordinary.withColumn("copies", F.lit(1).cast("bigint"))
+    if crowded is None:
+        return _clip_in_tasks(counted, keys, limit)
+
+    histogram = crowded.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    coarse, fine = split_crowded(materialize(histogram, "histogram"), keys, max_rows)
+    baselines = _clip_in_tasks(counted.unionByName(coarse), keys, limit)
+    if fine is None:
+        return baselines
+    remaining = join_on_keys(crowded, fine.select(*keys).distinct(), keys, "left_semi")
+    return baselines.unionByName(_clip_in_passes(remaining, keys, limit))
+
+
+def _clip_in_tasks(counted: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
+    def clip(values: np.ndarray, copies: np.ndarray) -> tuple:
+        size = copies.sum()
+        for passes in count():
+            kept = copies.sum()
+            mean = values @ copies / kept
+            offsets = np.abs(values - mean)
+            spread = np.sqrt(offsets**2 @ copies / (kept - 1)) if kept > 1 else None
+            if values.min() == values.max() or offsets.max() <= limit * spread:
+                return passes, kept, size - kept, mean, spread
+            within = offsets <= limit * spread
+            values, copies = values[within], copies[within]
 
     @F.pandas_udf(", ".join(f"{name} {data_type}" for name, data_type in _BASELINE.items()))
-    def baseline(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(group) for group in groups], columns=list(_BASELINE))
+    def baseline(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, copies), columns=list(_BASELINE))
 
     return (
-        values.groupBy(*keys)
-        .agg(F.collect_list("value").alias("values"))
-        .select(*keys, baseline("values").alias("baseline"))
+        counted.groupBy(*keys)
+        .agg(F.collect_list(F.struct("value", "copies")).alias("group"))
+        .select(*keys, baseline("group.value", "group.copies").alias("baseline"))
         .select(*keys, "baseline.*")
     )
 

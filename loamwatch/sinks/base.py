@@ -15,7 +15,8 @@ class Output:
     """A table or a kind of message.
 
     ``key`` identifies a row; nulls in it match each other. ``dated_by`` names the time whose date
-    partitions the files. Rows of a ``revised`` output can be replaced by later versions.
+    partitions the files. Rows of a ``revised`` output can be replaced by later versions. An
+    output with a ``topic`` can be published.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Output:
     key: tuple[str, ...]
     dated_by: str | None = None
     revised: bool = False
+    topic: str | None = None
 
     @property
     def schema(self) -> StructType:

@@ -222,23 +222,25 @@ ALERT_CHANGES = Output(
     dated_by="event_ts",
 )
 
-# Messages. Each is named after the topic on which it is published.
+# Messages.
 
-INSIGHT_MESSAGE = _per_message("insights", _FULL_EVENT)
+INSIGHT_MESSAGE = Output("event", _FULL_EVENT, ("message_id",), topic="insights")
 BASIC_INSIGHT_MESSAGE = replace(INSIGHT_MESSAGE, columns=_BASIC_EVENT)
 
-TREND_MESSAGE = _per_window(
-    "trends",
-    fields(DOUBLE, "avg_soil_temp_5m", "delta_temp_5m", "avg_soil_humidity_5m", "delta_humidity_5m")
+TREND_MESSAGE = Output(
+    "trend",
+    _WINDOW
+    + _LOCATION
+    + fields(DOUBLE, "avg_soil_temp_5m", "delta_temp_5m")
+    + fields(DOUBLE, "avg_soil_humidity_5m", "delta_humidity_5m")
     + fields(BIGINT, "anomaly_temp_count_5m", "error_count_5m"),
+    key=("window_start", "location"),
+    topic="trends",
 )
-PLAIN_TREND_MESSAGE = _per_window(
-    "trends",
-    fields(DOUBLE, "avg_soil_temp_5m", "avg_soil_humidity_5m")
-    + fields(BIGINT, "anomaly_temp_count_5m", "error_count_5m"),
+PLAIN_TREND_MESSAGE = replace(
+    TREND_MESSAGE,
+    columns=[column for column in TREND_MESSAGE.columns if not column.name.startswith("delta_")],
 )
 
-# Days and weeks share a topic, and a week starts with a day: the end tells them apart.
-_KPI_KEY = ("window_start", "window_end", "location")
-DAILY_KPI_MESSAGE = replace(DAILY_FARM_KPIS, name="kpis", key=_KPI_KEY)
-WEEKLY_KPI_MESSAGE = replace(WEEKLY_FARM_KPIS, name="kpis", key=_KPI_KEY)
+DAILY_KPI_MESSAGE = replace(DAILY_FARM_KPIS, name="day", topic="kpis")
+WEEKLY_KPI_MESSAGE = replace(WEEKLY_FARM_KPIS, name="week", topic="kpis")

@@ -32,17 +32,19 @@ class Broker(Protocol):
 def encode(rows: DataFrame, message: Output) -> DataFrame:
     """One JSON ``value`` per row, without null fields and with times in milliseconds.
 
-    The JSON ``key`` keeps the versions of a row in order, and lets a topic be compacted.
+    The JSON ``key`` keeps the versions of a row in order, and lets a topic be compacted. It names
+    the ``kind`` of message, since several kinds may share a topic.
     """
+    kind = F.lit(message.name).alias("kind")
     return message.conform(rows).select(
-        F.to_json(F.struct(*message.key), _JSON_OPTIONS).alias("key"),
+        F.to_json(F.struct(kind, *message.key), _JSON_OPTIONS).alias("key"),
         F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"),
     )
 
 
 def publish(broker: Broker, message: Output, rows: DataFrame, load: Load) -> None:
     """Send ``rows`` to the topic of their kind of message."""
-    broker.send(message.name, encode(rows, message), load)
+    broker.send(message.topic, encode(rows, message), load)
 
 
 def latest_messages(broker: Broker, message: Output, *columns: str) -> DataFrame:
@@ -52,7 +54,8 @@ def latest_messages(broker: Broker, message: Output, *columns: str) -> DataFrame
     """
     schema = StructType([message.schema[name] for name in columns or message.schema.names])
     return (
-        broker.records(message.name)
+        broker.records(message.topic)
+        .where(F.col("key").startswith(f'{{"kind":"{message.name}"'))
         .withColumn("decoded", once(F.from_json("value", schema)))
         .groupBy("key")
         .agg(F.max_by("decoded", "offset").alias("latest"))

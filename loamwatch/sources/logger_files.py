@@ -84,14 +84,14 @@ def parse_csv_contents(files: DataFrame) -> Parsed:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, watch: bool = False) -> Parsed:
-    """Parse the CSV files in and below a folder, each row with its ``file_path``.
+    """Parse the ``.csv`` files in and below a folder, each row with its ``file_path``.
 
     With ``watch`` the results are streams that go on with every new file.
     """
     reader = spark.readStream if watch else spark.read
     records = (
         reader.schema(_FULL_LAYOUT)
-        .options(header=True, recursiveFileLookup=True, **_CSV_DIALECT)
+        .options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv", **_CSV_DIALECT)
         .csv(folder)
     )
     # The reader can judge a line's length only if it is asked for every column, whatever follows.
@@ -216,6 +216,7 @@ def parse_json_contents(files: DataFrame) -> Parsed:
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> Parsed:
-    """Parse the JSON array files in and below a folder, each row with its ``file_path``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    """Parse the ``.json`` files in and below a folder, each row with its ``file_path``."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = reader.text(folder, wholetext=True)
     return parse_json_contents(files.select("_metadata.file_path", F.col("value").alias("content")))

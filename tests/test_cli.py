@@ -1,5 +1,6 @@
 """The command line and the settings files. Hosts and credentials are made up for the tests."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from loamwatch.settings import SettingsError, build_deployment, read_settings
 from loamwatch.sinks.exports import JsonExport
 from loamwatch.sinks.outputs import DAILY_FARM_KPIS, FACT_SENSOR_EVENTS
 from loamwatch.sources.tables import table_path
-from tests.builders import at, reading, site, values, write_tables
+from tests.builders import as_sent, at, reading, site, values, write_tables
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 FOLDERS = str(EXAMPLES / "folders.toml")
@@ -70,6 +71,15 @@ def test_a_job_and_an_export_write_where_they_are_told(spark, tmp_path):
     assert JsonExport(spark, data).read().count() == 2
 
 
+def test_a_reading_in_both_kinds_of_logger_file_counts_once(spark, tmp_path):
+    shared, implausible = as_sent(reading(0)), as_sent(reading(1, temp=70))
+    (tmp_path / "run.csv").write_text("header\n" + ",".join(map(str, shared.values())))
+    (tmp_path / "run.json").write_text(json.dumps([shared, implausible]))
+    main(["file-stats", "--folder", str(tmp_path), "--to", f"{tmp_path}/days"])
+    days = spark.read.parquet(f"{tmp_path}/days")
+    assert values(days, "readings", "anomalies", "avg_soil_temp") == [(2, 1, 45)]
+
+
 @pytest.mark.streaming
 def test_replaying_streaming_backfilling_and_rebuilding(spark, tmp_path, tmp_path_factory, caplog):
     settings = ["--settings", FOLDERS]

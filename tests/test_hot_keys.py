@@ -118,6 +118,14 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, awkward_dir,
     assert max(tasks.values()) < len(names) / 3
 
 
+def test_a_crowded_day_is_clipped_by_the_counts_of_its_values(spark):
+    temperatures = [20] * 200 + [21] * 100 + [25] * 3 + [59] * 2
+    readings = archive(spark, [reading(0, temp=temp) for temp in temperatures])
+    by_counts = clipped_days(readings, max_rows=FEW)
+    assert values(by_counts, "rounds", "kept", "removed") == [(2, 300, 5)]
+    assert_same_rows(by_counts, clipped_days(readings, max_rows=1000))
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark, tiny_partitions):
     random = Random(1)
     groups = {size: [random.randint(0, 40) / 4 for _ in range(size)] for size in (1, 2, 7, 300)}

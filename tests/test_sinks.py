@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loamwatch import warehouse, workspace
 from loamwatch.operators.enrichment import to_events
 from loamwatch.operators.kpi_history import arrived_late
-from loamwatch.operators.summaries import daily_kpis
+from loamwatch.operators.summaries import daily_kpis, weekly_kpis
 from loamwatch.plans import inputs
 from loamwatch.plans.warehouse import WAREHOUSE_REBUILD_SQL
 from loamwatch.sinks import parquet
@@ -25,6 +25,7 @@ from loamwatch.sinks.outputs import (
     DAILY_KPI_MESSAGE,
     DIM_LOCATION,
     FACT_SENSOR_EVENTS,
+    WEEKLY_KPI_MESSAGE,
 )
 from loamwatch.sinks.topics import FolderBroker, encode, latest_messages, publish
 from tests.builders import archive, at, reading, site, table, values
@@ -135,16 +136,18 @@ def test_messages_leave_out_nulls_and_are_keyed(spark):
     (record,) = encode(days(spark, reading(0, ph=None)), DAILY_KPI_MESSAGE).collect()
     assert "avg_env_health_score_day" not in json.loads(record.value)
     assert json.loads(record.key) == {
+        "kind": "day",
         "window_start": "2025-08-18T00:00:00.000",
-        "window_end": "2025-08-19T00:00:00.000",
         "location": "north",
     }
 
 
-def test_a_consumer_keeps_the_last_message_of_each_key(spark, tmp_path):
+def test_a_consumer_keeps_the_last_message_of_each_key_of_its_kind(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path))
     publish(broker, DAILY_KPI_MESSAGE, days(spark, reading(0, None), reading(0, "")), Load("q", 9))
     publish(broker, DAILY_KPI_MESSAGE, days(spark, *[reading(0, None)] * 2), Load("q", 10))
+    weeks = weekly_kpis(to_events(archive(spark, [reading(0, None)])))
+    publish(broker, WEEKLY_KPI_MESSAGE, weeks, Load("other", 0))
     latest = latest_messages(broker, DAILY_KPI_MESSAGE)
     assert values(latest, "location", "records_day") == [(None, 2), ("", 1)]
 

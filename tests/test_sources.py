@@ -130,7 +130,8 @@ def test_files_in_a_folder_read_like_their_stored_contents(
     spark, awkward_dir, tmp_path, name, parse_contents, read_folder
 ):
     for file in pq.read_table(table_path(awkward_dir, name)).to_pylist():
-        (tmp_path / f"run {file['run_id']}").write_bytes(file["content"].encode())
+        path = tmp_path / f"run {file['run_id']}.{name.removesuffix('_exports')}"
+        path.write_bytes(file["content"].encode())
     from_folder = read_folder(spark, str(tmp_path)).readings
     from_table = parse_contents(load(spark, awkward_dir, name)).readings
     assert_same_rows(from_folder.select(*READING_COLUMNS), from_table)

@@ -294,7 +294,7 @@ def test_the_saved_model_scores_a_stream_as_it_scores_a_batch(spark, awkward_dir
 
 
 def test_published_events_carry_all_their_fields(piecemeal):
-    records = piecemeal.broker.records(outputs.INSIGHT_MESSAGE.name)
+    records = piecemeal.broker.records(outputs.INSIGHT_MESSAGE.topic)
     published = [json.loads(value) for value in values(records, "value")]
     assert set().union(*published) == set(outputs.INSIGHT_MESSAGE.schema.names)
     assert all(None not in event.values() for event in published)
