@@ -1,15 +1,13 @@
 """Exports of the archive as CSV and JSON files, for tools that do not read Parquet."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamwatch.functions.parsing import rounded
+from loamwatch.operators.skew import shuffle_partitions
 from loamwatch.schemas import (
     BIGINT,
     BOOLEAN,
@@ -30,6 +28,9 @@ EXPORT_SCHEMA = StructType(
     + fields(TEXT, "location")
 )
 
+# monotonically_increasing_id counts each task's rows from a multiple of this.
+_IDS_PER_TASK = 2**33
+
 _ISO_TIMES = {"timestampNTZFormat": ISO_TIME_FORMAT}
 _CSV_DIALECT = {
     "header": True,
@@ -82,27 +83,29 @@ class JsonExport:
         return f"{self.folder}/readings_json"
 
     def write(self, readings: DataFrame) -> None:
-        """Replace the export. Each task packs its own rows into arrays: nothing is shuffled."""
-        size = self.readings_per_file
-
-        def to_array(objects: pa.ChunkedArray) -> pa.RecordBatch:
-            as_one_list = pa.ListArray.from_arrays([0, len(objects)], objects.combine_chunks())
-            body = pc.binary_join(as_one_list, ",\n")
-            return pa.record_batch({"value": pc.binary_join_element_wise("[", body, "]", "\n")})
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = pa.chunked_array([], pa.string())
-            for batch in batches:
-                waiting = pa.chunked_array([*waiting.chunks, batch.column(0).cast(pa.string())])
-                while len(waiting) >= size:
-                    yield to_array(waiting[:size])
-                    waiting = waiting[size:]
-            if len(waiting):
-                yield to_array(waiting)
-
-        as_object = F.to_json(F.struct(*EXPORT_SCHEMA.names), _ISO_TIMES).alias("json")
-        files = readings.select(as_object).mapInArrow(pack, "value string")
-        files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(self.path)
+        """Replace the export.
+
+        Readings are written line by line, so no array is ever held in memory. Each task gets one
+        more row, without a reading, which is sorted last and closes the task's last array.
+        """
+        tasks, reading, line = shuffle_partitions(readings), F.col("reading"), F.col("line")
+        dealt_out = readings.select(
+            F.pmod(F.hash("reading_id"), tasks).alias("task"),
+            F.struct(*EXPORT_SCHEMA.names).alias("reading"),
+        )
+        last_rows = self.spark.range(tasks).select(F.col("id").cast("int").alias("task"))
+        row_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        opening = F.when(line == 0, "[").when(reading.isNotNull(), ",")
+        closing = F.when(reading.isNull() | (line == self.readings_per_file - 1), "]")
+        lines = (
+            dealt_out.unionByName(last_rows, allowMissingColumns=True)
+            .repartitionById(tasks, "task")
+            .sortWithinPartitions(reading.isNull())
+            .withColumn("line", row_in_task % self.readings_per_file)
+            .select(F.concat_ws("", opening, F.to_json(reading, _ISO_TIMES), closing))
+        )
+        writer = lines.write.mode("overwrite").option("maxRecordsPerFile", self.readings_per_file)
+        writer.text(self.path)
 
     def read(self) -> DataFrame:
         """The exported readings."""
