@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamwatch.operators.skew import MAX_GROUP_ROWS, join_on_keys, split_crowded
-from loamwatch.workspace import materialize
+from loamwatch.workspace import materialize, supply_library
 
 
 def connected_components(
@@ -35,18 +35,25 @@ def connected_components(
     return stars.withColumnRenamed("other", "component")
 
 
+def least_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges that fit in memory, and for each the least that it is connected with."""
+    nodes, ends = np.unique(np.append(left, right), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return nodes, nodes[roots]
+
+
 def _stars_in_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     def to_stars(graph: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.append(graph["node"], graph["other"]), return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        nodes, roots = least_connected(graph["node"].to_numpy(), graph["other"].to_numpy())
+        leaves = np.flatnonzero(roots != nodes)
         group = {key: pa.repeat(graph[key][0], len(leaves)) for key in keys}
-        return pa.table(group | {"node": nodes[leaves], "other": nodes[roots[leaves]]})
+        return pa.table(group | {"node": nodes[leaves], "other": roots[leaves]})
 
+    supply_library(links.sparkSession)
     return links.groupBy(*keys).applyInArrow(to_stars, links.schema)
 
 

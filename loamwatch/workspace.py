@@ -1,11 +1,16 @@
 """Working files on storage that every machine of the cluster can reach."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folders that `materialize` has made inside the innermost `working_files` block.
 _materialized: ContextVar[list[str] | None] = ContextVar("materialized", default=None)
 
+# The applications whose executors have been sent this package.
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in a single process."""
@@ -85,6 +93,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def supply_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that it need not be installed on them.
+
+    A package that was itself submitted as an archive has been sent by Spark.
+    """
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for source in package.rglob("*.py"):
+            files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+    path = f"{new_folder(spark, 'library')}.zip"
+    write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, path))
+    _supplied.add(spark.sparkContext)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from the joins and unions that it is in."""
     return spark.range(0).select().to(schema.toNullable()).limit(0)
@@ -96,6 +122,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system on which Spark would look for it."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     file_system, target = _locate(spark, path)
@@ -116,10 +148,15 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a model's coefficients, as one file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, target = _locate(spark, path)
     stream = file_system.create(target, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
