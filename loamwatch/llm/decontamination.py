@@ -167,7 +167,7 @@ def _covered(words: list[int], text: list[int], size: int) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> Ragged:
-    hashes = bare_words(texts).hashes()
+    hashes = bare_words(texts)
     return hashes.holding(hashes.values.view(np.int64))
 
 

@@ -13,14 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamwatch.llm.arrays import Ragged, SparseRows, sigmoid
 from loamwatch.llm.frames import labelled_sample
 from loamwatch.llm.tasks import map_batches, map_column, pieces, share
-from loamwatch.llm.words import WITH_SIGNS, Words, ngrams
+from loamwatch.llm.words import ngrams, words_and_signs
 from loamwatch.workspace import cached
 
 # What stands for a word that repeats one of the two before it, whichever word that is.
@@ -47,7 +46,7 @@ class QualitySettings:
 
     def features(self, texts: pa.Array) -> SparseRows:
         """Unit vectors of the roots of n-gram counts. Runs of punctuation are words too."""
-        words = Words.of(pc.ascii_lower(texts), WITH_SIGNS).hashes()
+        words = words_and_signs(texts)
         tokens, owners = words.values.copy(), words.owners
         for back in (1, 2):
             same = words.values[back:] == words.values[:-back]

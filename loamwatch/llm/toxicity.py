@@ -2,8 +2,8 @@
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would follow a text's language and
 subject, and drown the few words that make it toxic. So, as is usual for nearest-neighbour text
-classifiers (Yang and Pedersen, 1997), the vocabulary is chosen first: the words and word beginnings
-that are significantly more common in toxic examples.
+classifiers (Yang and Pedersen, 1997), the vocabulary is chosen first: the words that are far more
+common in toxic examples, and not by chance.
 """
 
 from dataclasses import dataclass, replace
@@ -21,8 +21,6 @@ from loamwatch.llm.tasks import map_column, share, struct_of
 from loamwatch.llm.words import bare_words, distinct_per_row, ngrams, spaced_words
 from loamwatch.workspace import materialize
 
-# Beginnings of this many bytes are terms too, so that unseen forms of a word are recognised.
-_STEM_BYTES = (4, 6)
 _BLOCK_SIZE = 32
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 
@@ -32,13 +30,13 @@ class ToxicitySettings:
     """How the model is built. It has at most ``max_examples`` vectors over ``max_terms`` terms.
 
     A term must be ``min_lift`` times as common in toxic examples as in others, with a likelihood
-    ratio statistic of ``min_significance``; 24 is a chance of about one in a million.
+    ratio statistic of ``min_significance``; 16 is a chance of less than one in ten thousand.
     """
 
     max_examples: int = 30_000
     max_terms: int = 2_000
-    min_lift: float = 2.0
-    min_significance: float = 24.0
+    min_lift: float = 20.0
+    min_significance: float = 16.0
     neighbours: int = 15
     shown: int = 3
 
@@ -90,8 +88,7 @@ def fit_toxicity(
     examples = _without_copies(labelled_sample(documents, labels, "toxic", settings.max_examples))
     keys = _telling_terms(examples, settings)
     vocabulary = KeyIndex(keys)
-    known = map_column("text", lambda texts: _known_terms(vocabulary, texts).to_arrow(), "array<int>")
-    idf = _inverse_frequencies(documents.select(known.alias("terms")), len(keys))
+    idf = _inverse_frequencies(documents, vocabulary, len(keys))
 
     def vectors(texts: pa.Array) -> pa.Array:
         terms, weights = _tf_idf(_known_terms(vocabulary, texts), idf)
@@ -99,9 +96,10 @@ def fit_toxicity(
 
     # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
     heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
+    vector = map_column("text", vectors, "terms array<long>, weights array<double>")
     table = (
-        examples.withColumn("v", map_column("text", vectors, "terms array<long>, weights array<double>"))
-        .select("doc_id", "label", "v.*")
+        examples.withColumn("vector", vector)
+        .select("doc_id", "label", "vector.*")
         .withColumn("heaviest", heaviest)
         .toArrow()
         .sort_by([("heaviest", "ascending"), ("doc_id", "ascending")])
@@ -141,8 +139,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -
 
 def _terms(texts: pa.Array) -> Ragged:
     words = bare_words(texts)
-    forms = [words.hashes().values, *(words.beginnings(size) for size in _STEM_BYTES)]
-    return Ragged(np.column_stack(forms).ravel() >> 1, words.offsets * len(forms))
+    return words.holding(words.values >> 1)
 
 
 def _known_terms(vocabulary: KeyIndex, texts: pa.Array) -> Ragged:
@@ -193,10 +190,19 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     )
 
 
-def _inverse_frequencies(documents: DataFrame, n_terms: int) -> np.ndarray:
+def _inverse_frequencies(documents: DataFrame, vocabulary: KeyIndex, n_terms: int) -> np.ndarray:
     """The smoothed IDF of each term. A further term that every row gets counts the rows."""
-    terms = F.array_append(F.array_distinct("terms"), n_terms)
-    counts = documents.select(F.explode(terms).alias("term")).groupBy("term").count().toArrow()
+
+    def known(texts: pa.Array) -> pa.Array:
+        return SparseRows.counting(_known_terms(vocabulary, texts)).terms.to_arrow()
+
+    counts = (
+        documents.select(map_column("text", known, "array<long>").alias("terms"))
+        .select(F.explode(F.array_append("terms", F.lit(n_terms).cast("long"))).alias("term"))
+        .groupBy("term")
+        .count()
+        .toArrow()
+    )
     frequencies = np.zeros(n_terms + 1)
     frequencies[counts["term"].to_numpy()] = counts["count"].to_numpy()
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))

@@ -1,7 +1,5 @@
 """Words and word n-grams of a batch of texts, as 64-bit hashes of their UTF-8 bytes."""
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,12 +17,13 @@ def _byte_classes(signs_are: int) -> bytes:
 
 
 # Ways to cut a text: at white space only, at ASCII punctuation too, or with runs of it as words.
-AT_SPACES = _byte_classes(signs_are=_LETTER)
-WITHOUT_SIGNS = _byte_classes(signs_are=_SPACE)
-WITH_SIGNS = _byte_classes(signs_are=_SIGN)
+_AT_SPACES = _byte_classes(signs_are=_LETTER)
+_WITHOUT_SIGNS = _byte_classes(signs_are=_SPACE)
+_WITH_SIGNS = _byte_classes(signs_are=_SIGN)
 
-# First bytes of the UTF-8 ranges that hold the spaces, quotes, dashes and symbols beyond ASCII.
-_WIDE_SIGN_LEADS = (b"\xc2", b"\xd8", b"\xe2", b"\xe3", b"\xef", b"\xf0")
+# The blocks of Latin-1, general and CJK punctuation, and the bytes with which they begin in UTF-8.
+_WIDE_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_WIDE_SIGN_LEADS = (b"\xc2", b"\xe2", b"\xe3")
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -51,56 +50,22 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-class Words(NamedTuple):
-    """Where the words of some texts lie in ``data``; ``offsets`` tells whose they are."""
-
-    data: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, cuts: bytes) -> "Words":
-        """The words of ``texts``, cut in one of the three ways above."""
-        data, bounds = bytes_of(texts)
-        classes = np.frombuffer(data.tobytes().translate(cuts), np.uint8)
-        changes = np.ones(len(data) + 1, bool)
-        changes[1:-1] = classes[1:] != classes[:-1]
-        changes[bounds] = True
-        edges = np.flatnonzero(changes)
-        words = np.flatnonzero(classes[edges[:-1]] != _SPACE)
-        starts = edges[words]
-        return cls(data, starts, edges[words + 1] - starts, np.searchsorted(starts, bounds))
-
-    def beginnings(self, size: int) -> np.ndarray:
-        """A key for the first ``size`` bytes, at most seven, of each word."""
-        first = eight_bytes_from(self.data)[self.starts]
-        return (first & _LOW_BYTES[np.minimum(self.lengths, size)]) << 8 | 2 * size
-
-    def hashes(self) -> Ragged:
-        """A hash of each word, in one row per text."""
-        lanes, lengths = eight_bytes_from(self.data), self.lengths
-        hashes = mix(lanes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) >> 3
-        word, at = np.repeat(long, further), 8 * ranges(1, further)
-        rest = lanes[self.starts[word] + at] & _LOW_BYTES[np.minimum(lengths[word] - at, 8)]
-        rest = mix(rest + at.view(np.uint64) * GOLDEN)
-        hashes[long] += Ragged(rest, offsets_of(further)).reduce()
-        return Ragged(hashes + lengths.view(np.uint64) * GOLDEN, self.offsets)
+def spaced_words(texts: pa.Array) -> Ragged:
+    """The runs between ASCII white space, with A to Z in lower case."""
+    return _hashed_words(pc.ascii_lower(texts), _AT_SPACES)
 
 
-def spaced_words(texts: pa.Array) -> Ragged:
-    """Hashes of the runs between ASCII white space, with A to Z in lower case."""
-    return Words.of(pc.ascii_lower(texts), AT_SPACES).hashes()
+def words_and_signs(texts: pa.Array) -> Ragged:
+    """Like :func:`spaced_words`, but each run of ASCII punctuation is a word of its own."""
+    return _hashed_words(pc.ascii_lower(texts), _WITH_SIGNS)
 
 
-def bare_words(texts: pa.Array) -> Words:
+def bare_words(texts: pa.Array) -> Ragged:
     """The runs of letters and digits in lower case, so that layout and punctuation don't count."""
     raw = bytes_of(texts).values.tobytes()
     if any(lead in raw for lead in _WIDE_SIGN_LEADS):
-        texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
-    return Words.of(pc.utf8_lower(texts), WITHOUT_SIGNS)
+        texts = pc.replace_substring_regex(texts, _WIDE_SIGNS, " ")
+    return _hashed_words(pc.utf8_lower(texts), _WITHOUT_SIGNS)
 
 
 def ngrams(words: Ragged, size: int, whole_if_shorter: bool = False) -> Ragged:
@@ -132,3 +97,28 @@ def distinct_per_row(keys: Ragged) -> Ragged:
     first[1:-1] = ordered.values[1:] != ordered.values[:-1]
     first[keys.offsets] = True
     return ordered.where(first[:-1])
+
+
+def _hashed_words(texts: pa.Array, classes_of: bytes) -> Ragged:
+    """A hash of each run of bytes of one class, other than space, in one row per text."""
+    data, bounds = bytes_of(texts)
+    classes = np.frombuffer(data.tobytes().translate(classes_of), np.uint8)
+    changes = np.ones(len(data) + 1, bool)
+    changes[1:-1] = classes[1:] != classes[:-1]
+    changes[bounds] = True
+    edges = np.flatnonzero(changes)
+    words = np.flatnonzero(classes[edges[:-1]] != _SPACE)
+    starts = edges[words]
+    return Ragged(_hashes(data, starts, edges[words + 1] - starts), np.searchsorted(starts, bounds))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words are read eight bytes at a time, all at once however long some of them are."""
+    lanes = eight_bytes_from(data)
+    hashes = mix(lanes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    word, at = np.repeat(long, further), 8 * ranges(1, further)
+    rest = lanes[starts[word] + at] & _LOW_BYTES[np.minimum(lengths[word] - at, 8)]
+    hashes[long] += Ragged(mix(rest + at.view(np.uint64) * GOLDEN), offsets_of(further)).reduce()
+    return hashes + lengths.view(np.uint64) * GOLDEN
