@@ -1,12 +1,13 @@
 """Strict conversions of untrusted text. What does not fit becomes null; nothing raises."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from loamwatch.schemas import BOOLEAN, fields
+from loamwatch.schemas import BIGINT, TEXT, fields
 
 # Spark's casts also accept padding, zones, partial dates, "nan" and "1d"; these patterns do not.
 _DATE = r"\d{4}-\d{2}-\d{2}"
@@ -17,6 +18,10 @@ NUMBER_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 # What a JSON array, object, boolean or number looks like once it has been turned into text.
 _OTHER_JSON_PATTERN = r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)\z)'
 
+# A JSON string and, as a group, what follows its opening quote.
+_JSON_STRING_PATTERN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_END_FIELD = "_end"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -53,43 +58,77 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def json_envelope(text: Column, data_type: DataType) -> Column:
-    """Parse ``text`` as one JSON value; :func:`json_content` takes the value out of the result.
+def json_envelope(text: Column, schema: StructType) -> Column:
+    """Parse ``text`` as one JSON object; :func:`json_content` takes it out of the result.
 
-    ``from_json`` stops after the first value and can keep fields from before a syntax error. Set
-    inside a larger document, only text that is exactly one whole value lets the parser reach the
-    closing mark, so a single pass both validates and decodes.
+    ``from_json`` stops after the first value and can keep fields from before a syntax error. So the
+    text is followed by a closing mark, which the parser reaches only after exactly one whole value.
+    The mark is a hash of the text, which therefore cannot bring its own. A single pass thus both
+    validates and decodes.
     """
-    document = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = StructType(fields(ArrayType(data_type), "values") + fields(BOOLEAN, "closed"))
-    return F.from_json(document, schema, _STANDARD_JSON)
+    document = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":'), _mark(text), F.lit("}]"))
+    marked = StructType(schema.fields + fields(BIGINT, _END_FIELD))
+    return F.from_json(document, ArrayType(marked), _STANDARD_JSON)
+
+
+def json_content(envelope: Column, text: Column) -> Column:
+    """The object in the :func:`json_envelope` of ``text``; null if that was anything else."""
+    is_whole = (F.size(envelope) == 2) & (F.get(envelope, 1)[_END_FIELD] == F.xxhash64(text))
+    return F.when(is_whole, F.get(envelope, 0))
+
 
+def json_elements(text: Column) -> Column:
+    """The elements of ``text``, with marked strings, if it is exactly one JSON array; else null."""
+    document = F.concat(F.lit("["), _marked_strings(text), F.lit(",["), _mark(text), F.lit("]]"))
+    parsed = F.from_json(document, ArrayType(ArrayType(TEXT)), _STANDARD_JSON)
 
-def json_content(envelope: Column) -> Column:
-    """The value in a :func:`json_envelope`; null if the text was broken or of another type."""
-    values = envelope["values"]
-    return F.when(envelope["closed"] & (F.size(values) == 1), F.get(values, 0))
+    def content(envelope: Column) -> Column:
+        is_whole = (F.size(envelope) == 2) & (F.get(envelope, 1) == F.array(_mark(text)))
+        return F.when(is_whole, F.get(envelope, 0))
+
+    return F.transform(F.array(parsed), content)[0]
+
+
+def json_fields(element: Column, names: Sequence[str]) -> Column:
+    """Some fields of one of the :func:`json_elements`, as text; null if it is no object.
+
+    A string keeps its mark, which tells it from other values. See :func:`json_string`.
+    """
+    parsed = F.from_json(element, StructType(fields(TEXT, *(f"s{name}" for name in names))))
+    return F.when(element.startswith("{"), parsed.cast(StructType(fields(TEXT, *names))))
+
+
+def json_string(value: Column) -> Column:
+    """The content of one of the :func:`json_fields` if it is a string; else null."""
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+
+
+def json_boolean(value: Column) -> Column:
+    """One of the :func:`json_fields` if it is ``true`` or ``false``; else null."""
+    return F.when(value == "true", True).when(value == "false", False)
 
 
 def sent_as_string(text: Column, document: Column, field: str) -> Column:
     """The ``text`` that ``from_json`` gave for a field, or null if it was another JSON value.
 
-    ``from_json`` turns any value into text. The document is parsed again, keeping the types, only
-    for the rare text that could have come about that way.
+    ``from_json`` turns any value into text. The document is parsed again, with its strings marked,
+    only for the rare text that could have come about that way.
     """
-    sent = F.try_variant_get(F.try_parse_json(document), f"$.{field}", "variant")
-    is_string = F.schema_of_variant(sent) == "STRING"
+    sent = F.from_json(_marked_strings(document), StructType(fields(TEXT, f"s{field}")))
+    is_string = sent[f"s{field}"].startswith("s")
     return F.when(~text.rlike(_OTHER_JSON_PATTERN), text).when(is_string, text)
 
 
-def variant_text(value: Column) -> Column:
-    """The content of a JSON string; null for any other JSON value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _marked_strings(document: Column) -> Column:
+    """JSON in which every string and name begins with an ``s``, as no other value does.
+
+    Spark's variants would keep the types too, but refuse an object that repeats a name.
+    """
+    return F.regexp_replace(document, _JSON_STRING_PATTERN, '"s$1')
 
 
-def variant_boolean(value: Column) -> Column:
-    """JSON ``true`` or ``false``; null for any other JSON value."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def once(expensive: Column) -> Column:

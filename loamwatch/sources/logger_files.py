@@ -8,18 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
 from loamwatch.functions.parsing import (
-    json_content,
-    json_envelope,
+    json_boolean,
+    json_elements,
+    json_fields,
+    json_string,
     once,
     parse_boolean,
     parse_date,
     parse_number,
     parse_time,
-    variant_boolean,
-    variant_text,
 )
 from loamwatch.schemas import (
     BOOLEAN,
@@ -32,7 +32,7 @@ from loamwatch.schemas import (
 )
 from loamwatch.workspace import materialize
 
-_BROKEN = "broken_text"
+BROKEN = "broken_text"
 
 # Where the CSV parser puts a line that has more or fewer values than the schema has fields.
 _MISFIT = "misfit_line"
@@ -55,12 +55,12 @@ class Parsed:
     @property
     def readings(self) -> DataFrame:
         """The readings, with the columns that say where they come from."""
-        return self.rows.where(F.col(_BROKEN).isNull()).drop(_BROKEN)
+        return self.rows.where(F.col(BROKEN).isNull()).drop(BROKEN)
 
     @property
     def broken(self) -> DataFrame:
         """The broken lines or files as they came, with the columns that say from where."""
-        return self.rows.where(F.col(_BROKEN).isNotNull()).drop(*READING_COLUMNS)
+        return self.rows.where(F.col(BROKEN).isNotNull()).drop(*READING_COLUMNS)
 
     def quarantine(self, path: str) -> DataFrame:
         """Add what is broken to the Parquet folder ``path``, and return the readings.
@@ -83,15 +83,17 @@ def parse_csv_contents(files: DataFrame) -> Parsed:
     return _csv_readings(records, origin)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, watch: bool = False) -> Parsed:
-    """Parse the ``.csv`` files in and below a folder, each row with its ``file_path``.
+def read_csv_folder(
+    spark: SparkSession, folder: str, watch: bool = False, names: str = "*.csv"
+) -> Parsed:
+    """Parse the files with such ``names`` in and below a folder, each row with its ``file_path``.
 
     With ``watch`` the results are streams that go on with every new file.
     """
     reader = spark.readStream if watch else spark.read
     records = (
         reader.schema(_FULL_LAYOUT)
-        .options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv", **_CSV_DIALECT)
+        .options(header=True, recursiveFileLookup=True, pathGlobFilter=names, **_CSV_DIALECT)
         .csv(folder)
     )
     # The reader can judge a line's length only if it is asked for every column, whatever follows.
@@ -119,7 +121,7 @@ def _csv_readings(records: DataFrame, origin: list[str]) -> Parsed:
         convert = {TEXT: _non_empty, BOOLEAN: parse_boolean, DOUBLE: parse_number}[field.dataType]
         return convert(text).alias(column_name(field.name))
 
-    return Parsed(both.select(*origin, *map(value, WIRE_SCHEMA), short[_MISFIT].alias(_BROKEN)))
+    return Parsed(both.select(*origin, *map(value, WIRE_SCHEMA), short[_MISFIT].alias(BROKEN)))
 
 
 def _non_empty(text: Column) -> Column:
@@ -187,36 +189,33 @@ def parse_json_contents(files: DataFrame) -> Parsed:
     messages, measures may be quoted.
     """
     origin = files.drop("content").columns
-    envelope = json_envelope(F.col("content"), ArrayType(VariantType()))
-    parsed = files.withColumn("envelope", once(envelope))
-    elements = json_content(F.col("envelope"))
-    # Measures are taken as text, quoted or not. The other fields keep their JSON type for a check.
-    layout = StructType(
-        [
-            StructField(field.name, TEXT if field.dataType == DOUBLE else VariantType())
-            for field in WIRE_SCHEMA
-        ]
-    )
+    elements, reading = F.col("elements"), json_fields(F.col("element"), WIRE_SCHEMA.names)
 
     def value(field: StructField) -> Column:
-        convert = {TEXT: variant_text, BOOLEAN: variant_boolean, DOUBLE: parse_number}
-        typed = convert[field.dataType](F.col("reading")[field.name])
-        if field.dataType == TEXT:
-            typed = _non_empty(typed)
+        sent = F.col("reading")[field.name]
+        if field.dataType == DOUBLE:
+            typed = parse_number(F.coalesce(json_string(sent), sent))
+        else:
+            typed = _non_empty(json_string(sent)) if field.dataType == TEXT else json_boolean(sent)
         return typed.alias(column_name(field.name))
 
-    broken = F.when(elements.isNull(), F.col("content"))
     return Parsed(
-        parsed.select(*origin, elements.alias("elements"), broken.alias(_BROKEN))
-        .select(*origin, _BROKEN, F.explode_outer("elements").alias("element"))
-        .select(*origin, _BROKEN, once(F.col("element").try_cast(layout)).alias("reading"))
-        .where(F.col("reading").isNotNull() | F.col(_BROKEN).isNotNull())
-        .select(*origin, *map(value, WIRE_SCHEMA), _BROKEN)
+        files.withColumn("elements", once(json_elements(F.col("content"))))
+        .select(*origin, elements, F.when(elements.isNull(), F.col("content")).alias(BROKEN))
+        .select(*origin, BROKEN, F.explode_outer(elements).alias("element"))
+        .select(*origin, BROKEN, once(reading).alias("reading"))
+        .where(F.col("reading").isNotNull() | F.col(BROKEN).isNotNull())
+        .select(*origin, *map(value, WIRE_SCHEMA), BROKEN)
     )
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> Parsed:
     """Parse the ``.json`` files in and below a folder, each row with its ``file_path``."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    return parse_json_contents(read_contents(spark, folder, "json"))
+
+
+def read_contents(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The ``file_path`` and ``content`` of each file with that extension in and below a folder."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
     files = reader.text(folder, wholetext=True)
-    return parse_json_contents(files.select("_metadata.file_path", F.col("value").alias("content")))
+    return files.select("_metadata.file_path", F.col("value").alias("content"))

@@ -96,7 +96,7 @@ def _decoding(columns: tuple[str, ...]) -> _Decoding:
     )
     return _Decoding(
         envelope=once(json_envelope(F.col("payload"), StructType(parsed))),
-        reading=json_content(F.col("_envelope")),
+        reading=json_content(F.col("_envelope"), F.col("payload")),
         # No JSON value but a string can spell a time, so its type needs no check.
         event_time=once(parse_time(reading["timestamp"])),
         results=[*[_typed(reading, field) for field in wanted], reason.alias("reason")],

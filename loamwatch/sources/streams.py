@@ -37,19 +37,19 @@ class KafkaSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic's messages from the oldest on."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.topic,
-            "startingOffsets": "earliest",
-            **self.options,
-        }
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        reader = spark.readStream.format("kafka").options(**self.reader_options())
+        return from_kafka_records(reader.load())
 
     def deliver(self, rows: DataFrame) -> None:
         """Send the payloads to the topic, at least once. Kafka gives them new ids."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         rows.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
 
+    def reader_options(self) -> dict[str, str]:
+        """What Spark's Kafka source is told."""
+        start = {"subscribe": self.topic, "startingOffsets": "earliest"}
+        return {"kafka.bootstrap.servers": self.servers, **start, **self.options}
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's records as messages, with an id that stays the same when they are read again."""

@@ -9,7 +9,7 @@ import pytest
 from loamwatch.schemas import PH, READING_COLUMNS, SOIL_TEMP
 from loamwatch.sources import logger_files
 from loamwatch.sources.messages import accepted, as_messages, decode, rejected
-from loamwatch.sources.streams import from_kafka_records
+from loamwatch.sources.streams import KafkaSource, from_kafka_records
 from loamwatch.sources.tables import load, table_path
 from tests.builders import START, archive, as_sent, reading, table, values
 from tests.comparison import assert_same_rows
@@ -41,6 +41,12 @@ def test_every_message_is_either_accepted_or_rejected_with_a_reason(spark):
         f"{whole} x": "not_an_object",
         f"{whole},{whole}": "not_an_object",
         whole.replace('"', "'"): "not_an_object",
+        f'{whole}],"x":[1': "not_an_object",
+        f'{whole}],"closed":true}}': "not_an_object",
+        f'{whole},{{"_end":1}}]': "not_an_object",
+        f'{whole},{{"x":[1': "not_an_object",
+        f"{whole}]": "not_an_object",
+        "null": "not_an_object",
         "{}": "no_timestamp",
         '{"timestamp": null}': "no_timestamp",
         f'{{"nested": {whole}}}': "no_timestamp",
@@ -69,6 +75,23 @@ def test_text_that_looks_like_another_json_value_stays_text(spark):
     assert values(decoded(spark, payloads), "location", by="message_id") == texts + [None] * 6
 
 
+def test_a_repeated_name_costs_no_field_and_no_file(spark):
+    sent = f'{{"x":1,"x":2,"timestamp":"{STAMP}","location":"12","season":12,"is_error":true}}'
+    from_file = logger_files.parse_json_contents(files(spark, f"[{sent}]")).readings
+    for readings in (decoded(spark, [sent]), from_file):
+        assert values(readings, "location", "season", "is_error") == [("12", None, True)]
+
+
+def test_the_kafka_source_starts_at_the_oldest_message_unless_told_otherwise():
+    assert KafkaSource("broker.invalid", "readings").reader_options() == {
+        "kafka.bootstrap.servers": "broker.invalid",
+        "subscribe": "readings",
+        "startingOffsets": "earliest",
+    }
+    latest = {"startingOffsets": "latest"}
+    assert KafkaSource("broker.invalid", "readings", latest).reader_options().items() >= latest.items()
+
+
 def test_archived_readings_come_back_from_their_messages(spark):
     readings = archive(spark, [reading(0.0123456, 'a,"b" '), reading(1, None, None, temp=None)])
     returned = decode(as_messages(readings)).withColumnRenamed("message_id", "reading_id")
@@ -113,10 +136,12 @@ def test_inferred_types_expose_shifted_columns(spark):
 
 def test_a_json_file_counts_only_as_a_whole(spark):
     quoted = as_sent(reading(0)) | {SOIL_TEMP: "21.5"}
-    whole = json.dumps([quoted, 3, as_sent(reading(1))], indent=2)
-    parsed = logger_files.parse_json_contents(files(spark, whole, whole[:-1], "[]", "{}", ""))
+    whole = json.dumps([quoted, 3, json.dumps(quoted), None, as_sent(reading(1))], indent=2)
+    closers = [f'{whole}],"x":[1', f"{whole},[1]]", f"{whole},{whole}"]
+    contents = files(spark, whole, whole[:-1], "[]", "{}", "", *closers)
+    parsed = logger_files.parse_json_contents(contents)
     assert values(parsed.readings, "run_id", SOIL_TEMP) == [(1, 20.0), (1, 21.5)]
-    assert values(parsed.broken, "run_id") == [2, 4, 5]
+    assert values(parsed.broken, "run_id") == [2, 4, 5, 6, 7, 8]
 
 
 @pytest.mark.parametrize(
