@@ -1,6 +1,6 @@
 """Learning from growers' verdicts which readings mean that plants are under stress."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import flag
@@ -13,6 +13,8 @@ from loamwatch.models.scoring import (
     hot_dry_rule,
 )
 from loamwatch.operators.outliers import with_z_scores
+from loamwatch.operators.sequences import cut_into_slices
+from loamwatch.workspace import materialize
 
 # Where each feature's effect may bend: around the values at which growers see plants suffer.
 KNOTS = {
@@ -23,10 +25,6 @@ KNOTS = {
 }
 ANOMALOUS_FROM = 0.5
 
-# Scores are compared at this many decimals in the area under the ROC curve, which bounds the
-# number of distinct scores that have to be sorted.
-_SCORE_DECIMALS = 4
-
 
 def labelled_examples(inspections: DataFrame, readings: DataFrame) -> DataFrame:
     """One example per verdict on a cleaned reading that has all the features."""
@@ -60,11 +58,11 @@ def with_probability(readings: DataFrame, model: AdditiveModel) -> DataFrame:
 def evaluate(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the trained model and of the stand-in rule, ties half.
 
-    Examples are first counted per rounded score; only those counts are ranked.
+    Examples are first counted per score, and those counts are ranked in slices.
     """
     scores = scored.select(
         "is_anomaly",
-        F.round("probability", _SCORE_DECIMALS).alias("trained_model"),
+        F.col("probability").alias("trained_model"),
         hot_dry_rule(feature_struct()).cast("double").alias("stand_in_rule"),
     ).unpivot("is_anomaly", None, "detector", "score")
     counts = scores.groupBy("detector", "score").agg(
@@ -72,9 +70,10 @@ def evaluate(scored: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_anomaly")).cast("double").alias("healthy"),
     )
     stressed, healthy = F.col("stressed"), F.col("healthy")
-    outranked = F.sum(healthy).over(Window.partitionBy("detector").orderBy("score")) - healthy / 2
+    slices = cut_into_slices(materialize(counts, "scores"), ["detector"], ["score"], F.lit(0))
     return (
-        counts.withColumn("pairs_in_order", stressed * outranked)
+        slices.with_running("healthy_so_far", F.sum, "healthy")
+        .withColumn("pairs_in_order", stressed * (F.col("healthy_so_far") - healthy / 2))
         .groupBy("detector")
         .agg(
             F.sum(stressed + healthy).cast("bigint").alias("examples"),

@@ -63,7 +63,7 @@ def test_the_trained_model_beats_the_rule_on_held_out_verdicts(spark, sample_dir
 
     report = map(json.loads, (tmp_path / "quality.json").read_text().splitlines())
     reported = {line["detector"]: line["auc"] for line in report}
-    assert reported == pytest.approx({"trained_model": model, "stand_in_rule": rule}, abs=1e-3)
+    assert reported == pytest.approx({"trained_model": model, "stand_in_rule": rule}, abs=1e-9)
 
     saved = AdditiveModel.load(spark, str(tmp_path / "model.json"))
     events = inputs.archived_events(spark, sample_dir)
@@ -106,6 +106,19 @@ def test_the_watering_forecast_beats_the_base_rate_on_held_out_hours(spark, samp
     assert error <= 0.8 * ((base_rate - unseen.is_dry) ** 2).mean()
 
 
+def test_held_out_outcomes_do_not_influence_the_watering_forecast(spark, tmp_path_factory):
+    history = [reading(hour * 60, hum=10 + hour * 7 % 50) for hour in range(100)]
+
+    def probabilities(held_out_humidity: float) -> list[float]:
+        newest = [reading(40_000 + hour * 60, hum=held_out_humidity) for hour in range(50)]
+        folder = write_tables(tmp_path_factory.mktemp("hours"), sensor_readings=history + newest)
+        hours = learning.watering_need_forecast(spark, folder)
+        assert hours.where("held_out").count() == 49
+        return values(hours.where("NOT held_out"), "probability", by="window_start")
+
+    assert probabilities(5) == pytest.approx(probabilities(80))
+
+
 def test_novelty_is_the_mahalanobis_distance(spark, data_dir):
     scores = learning.multivariate_anomaly_score(spark, data_dir).toPandas().set_index("reading_id")
     complete = frame(f"FROM {LOCATED}", data_dir).dropna(subset=FEATURES.values())
