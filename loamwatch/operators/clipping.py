@@ -32,24 +32,19 @@ def sigma_clip(
     """Each group's baseline of ``column``, and how many passes and values the clipping took.
 
     A pass removes all values more than ``limit`` sample deviations from the mean of those that
-    remain. Groups of up to ``max_rows`` values make all their passes inside one task. A crowded
-    group is reduced to its distinct values and their counts, which for a measure with few decimals
-    fit a task as well. Only where they do not is each pass a distributed aggregation.
+    remain. Only the distinct values and their counts are shuffled, which for a measure with few
+    decimals are few. Groups with up to ``max_rows`` of them make all their passes inside one task.
+    For the others, each pass is a distributed aggregation.
     """
     if limit < 1:
         raise ValueError("a limit below one deviation could remove every value")
     values = rows.select(*keys, F.col(column).alias("value")).where(F.col("value").isNotNull())
-    ordinary, crowded = split_crowded(values, keys, max_rows)
-    counted = ordinary.withColumn("copies", F.lit(1).cast("bigint"))
-    if crowded is None:
-        return _clip_in_tasks(counted, keys, limit)
-
-    histogram = crowded.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    histogram = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
     coarse, fine = split_crowded(materialize(histogram, "histogram"), keys, max_rows)
-    baselines = _clip_in_tasks(counted.unionByName(coarse), keys, limit)
+    baselines = _clip_in_tasks(coarse, keys, limit)
     if fine is None:
         return baselines
-    remaining = join_on_keys(crowded, fine.select(*keys).distinct(), keys, "left_semi")
+    remaining = join_on_keys(values, fine.select(*keys).distinct(), keys, "left_semi")
     return baselines.unionByName(_clip_in_passes(remaining, keys, limit))
 
 

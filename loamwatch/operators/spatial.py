@@ -8,6 +8,7 @@ cell, that cell is opened into ever smaller parts, so only sites close to the ri
 """
 
 import math
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -170,16 +171,13 @@ def _near_parts(
     cubes = [*[_cube_around_place(reach, depth) for depth in depths], F.col("place")]
 
     partly, wholly = _nearness(("place", "place"), ("other.low", "other.high"), reach)
-    facing = join_on_keys(sites.select(*_PLACE).distinct(), undecided, _CELL)
+    facing, settled = join_on_keys(sites.select(*_PLACE).distinct(), undecided, _CELL), []
     for outer, inner in pairwise(cubes):
-        parts = sites.groupBy("window_start", outer.alias("opened"), inner.alias("inner")).agg(
-            F.struct(*_bounding_box(), *totals).alias("part")
+        parts = sites.groupBy("window_start", outer.alias("other_cube"), inner.alias("inner")).agg(
+            F.struct(*_bounding_box(), *totals).alias("other")
         )
-        facing = (
-            facing.where(partly)
-            .withColumn("opened", F.when(~wholly, F.col("other_cube")))
-            .join(parts, ["window_start", "opened"], "left")
-            .withColumns({"other": F.coalesce("part", "other"), "other_cube": F.col("inner")})
-            .drop("opened", "inner", "part")
-        )
-    return facing.where(wholly)
+        facing = materialize(facing.where(partly), "rims")
+        settled.append(facing.where(wholly).drop("other_cube"))
+        opened = facing.where(~wholly).drop("other").join(parts, ["window_start", "other_cube"])
+        facing = opened.withColumn("other_cube", F.col("inner")).drop("inner")
+    return reduce(DataFrame.unionByName, settled, facing.where(wholly).drop("other_cube"))
