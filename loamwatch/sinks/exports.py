@@ -1,13 +1,16 @@
 """Exports of the archive as CSV and JSON files, for tools that do not read Parquet."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamwatch.functions.parsing import rounded
-from loamwatch.operators.skew import shuffle_partitions
 from loamwatch.schemas import (
     BIGINT,
     BOOLEAN,
@@ -28,9 +31,6 @@ EXPORT_SCHEMA = StructType(
     + fields(TEXT, "location")
 )
 
-# monotonically_increasing_id counts each task's rows from a multiple of this.
-_IDS_PER_TASK = 2**33
-
 _ISO_TIMES = {"timestampNTZFormat": ISO_TIME_FORMAT}
 _CSV_DIALECT = {
     "header": True,
@@ -85,25 +85,28 @@ class JsonExport:
     def write(self, readings: DataFrame) -> None:
         """Replace the export.
 
-        Readings are written line by line, so no array is ever held in memory. Each task gets one
-        more row, without a reading, which is sorted last and closes the task's last array.
+        Each task of the scan writes its readings line by line and closes its last array itself, so
+        nothing is shuffled and no array is ever held in memory.
         """
-        tasks, reading, line = shuffle_partitions(readings), F.col("reading"), F.col("line")
-        dealt_out = readings.select(
-            F.pmod(F.hash("reading_id"), tasks).alias("task"),
-            F.struct(*EXPORT_SCHEMA.names).alias("reading"),
-        )
-        last_rows = self.spark.range(tasks).select(F.col("id").cast("int").alias("task"))
-        row_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
-        opening = F.when(line == 0, "[").when(reading.isNotNull(), ",")
-        closing = F.when(reading.isNull() | (line == self.readings_per_file - 1), "]")
-        lines = (
-            dealt_out.unionByName(last_rows, allowMissingColumns=True)
-            .repartitionById(tasks, "task")
-            .sortWithinPartitions(reading.isNull())
-            .withColumn("line", row_in_task % self.readings_per_file)
-            .select(F.concat_ws("", opening, F.to_json(reading, _ISO_TIMES), closing))
-        )
+        per_file = self.readings_per_file
+
+        def in_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            written = 0
+            for batch in batches:
+                objects = batch["line"].drop_null()
+                line = (written + np.arange(len(objects))) % per_file
+                before = pc.if_else(line == 0, "[", ",")
+                after = pc.if_else(line == per_file - 1, "]", "")
+                joined = pc.binary_join_element_wise(before, objects, after, "")
+                yield pa.record_batch({"line": joined})
+                written += len(objects)
+            if written % per_file or not written:
+                yield pa.record_batch({"line": ["]" if written else "[]"]})
+
+        objects = readings.select(F.to_json(F.struct(*EXPORT_SCHEMA.names), _ISO_TIMES))
+        # Spark writes a file even without any task, and that one must be an array too.
+        some_task = self.spark.sql("SELECT string(NULL)")
+        lines = objects.union(some_task).toDF("line").mapInArrow(in_arrays, "line string")
         writer = lines.write.mode("overwrite").option("maxRecordsPerFile", self.readings_per_file)
         writer.text(self.path)
 

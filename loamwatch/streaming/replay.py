@@ -1,7 +1,6 @@
 """Feeding an archive to a streaming query in the order in which it once arrived."""
 
 from collections.abc import Callable, Iterator
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loamwatch.sources.streams import ParquetSource
 from loamwatch.streaming.runner import run_together
+from loamwatch.workspace import find, new_folder
 
 
 def arrival_weeks(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each calendar week of ``received_at``, from Monday, the oldest week first."""
-    arrival = F.col("received_at")
-    day = arrival.cast("date")
-    mondays = rows.agg(F.collect_set(F.date_sub(day, F.weekday(day)))).first()[0]
-    for monday in sorted(mondays):
-        start, end = (F.lit(date).cast("timestamp_ntz") for date in (monday, monday + timedelta(7)))
-        yield rows.where((arrival >= start) & (arrival < end))
+    """The rows of each calendar week of ``received_at``, from Monday, the oldest week first.
+
+    They are sorted into one folder per week in a single scan.
+    """
+    spark, day = rows.sparkSession, F.col("received_at").cast("date")
+    weeks = rows.withColumn("monday", F.date_sub(day, F.weekday(day)))
+    weeks.write.partitionBy("monday").parquet(folder := new_folder(spark, "weeks"))
+    for week in sorted(find(spark, f"{folder}/monday=*")):
+        yield spark.read.schema(rows.schema).parquet(week)
 
 
 def replay_by_week(
