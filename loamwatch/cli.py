@@ -9,9 +9,10 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamwatch import warehouse
+from loamwatch import recovery, warehouse
 from loamwatch.deployment import Deployment
 from loamwatch.functions.times import time_literal
+from loamwatch.importing import import_files
 from loamwatch.operators.duplicates import distinct_readings
 from loamwatch.operators.file_statistics import daily_statistics
 from loamwatch.operators.kpi_history import arrived_late
@@ -20,8 +21,10 @@ from loamwatch.plans.learning import train_anomaly_model
 from loamwatch.schemas import LOCATION_SCHEMA
 from loamwatch.session import build_session
 from loamwatch.settings import SettingsError, build_deployment, read_settings
+from loamwatch.sinks import compaction, outputs
 from loamwatch.sinks.exports import CsvExport, JsonExport
-from loamwatch.sources.logger_files import read_csv_folder, read_json_folder
+from loamwatch.sinks.loads import Loads
+from loamwatch.sources.logger_files import read_contents, read_csv_folder, read_json_folder
 from loamwatch.sources.messages import as_messages
 from loamwatch.sources.tables import read_archive
 from loamwatch.streaming import apps, ingest
@@ -56,12 +59,18 @@ def describe_files(options: argparse.Namespace) -> None:
 
 def run_insights(options: argparse.Namespace, target: Deployment) -> None:
     """Load the location dimension, then feed all topics, tables and files from the stream."""
-    apps.run_insights(target, _register(target.spark, options), _queries(options))
+    more = apps.with_raw_feed(_queries(options))
+    apps.run_insights(target, _register(target.spark, options), more)
 
 
 def run_basic_insights(options: argparse.Namespace, target: Deployment) -> None:
     """Run the light application, which takes values as sent and needs no register."""
-    apps.run_basic_insights(target, _queries(options))
+    apps.run_basic_insights(target, apps.with_raw_feed(_queries(options)))
+
+
+def feed_warehouse(options: argparse.Namespace, target: Deployment) -> None:
+    """Feed only the star schema from the stream, beside the raw archive and the quarantine."""
+    apps.run_warehouse_feed(target, _register(target.spark, options))
 
 
 def run_queries(options: argparse.Namespace, target: Deployment) -> None:
@@ -74,22 +83,44 @@ def watch_folder(options: argparse.Namespace, target: Deployment) -> None:
     ingest.load_csv_folder(options.folder, target.lake, target.runner)
 
 
+def import_folder(options: argparse.Namespace, target: Deployment) -> None:
+    """Add the readings of a folder's CSV and JSON logger files to the lake's archive, once each."""
+    run_id = F.xxhash64("file_path").alias("run_id")
+    files = [
+        read_contents(target.spark, options.folder, kind).select(run_id, "content")
+        for kind in ("csv", "json")
+    ]
+    archive, quarantine = target.lake.table(outputs.ARCHIVE), f"{target.lake.path}/unreadable"
+    import_files(*files, archive, quarantine).drop("run_id").groupBy("source").sum().show()
+
+
 def rebuild(options: argparse.Namespace, target: Deployment) -> None:
-    """Replace the warehouse's four tables from the archive. Stop the streams first."""
-    archive = read_archive(target.spark, options.archive)
-    register = _register(target.spark, options)
+    """Replace the warehouse's tables from the archive. Stop the streams, and resume them after."""
+    archive, register = _archive(options, target), _register(target.spark, options)
     warehouse.rebuild(target.warehouse, archive, register, target.rules, target.model)
 
 
 def backfill(options: argparse.Namespace, target: Deployment) -> None:
-    """Correct the warehouse's daily figures with the readings that came too late for the stream."""
-    events = target.prepare(read_archive(target.spark, options.archive))
-    late = events.where(arrived_late(target.lateness))
+    """Correct the warehouse's daily figures with the readings that came too late or too early."""
+    events = target.prepare(_archive(options, target))
+    late = events.where(arrived_late(target.lateness) | target.is_early())
     if options.since:
         late = late.where(F.col("received_at") >= time_literal(options.since))
     warehouse.merge_late_events(target.warehouse, events, late)
 
 
+def recover(options: argparse.Namespace, target: Deployment) -> None:
+    """Correct facts, days and dry spells with all that the stopped application has missed."""
+    recovery.recover(target, options.since)
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small files of an appended Parquet table, and list the folders no longer read."""
+    spark = build_session()
+    compaction.compact(spark, options.table, options.megabytes * 2**20)
+    print(*Loads.of(spark, options.table).unused(), sep="\n")
+
+
 def replay(options: argparse.Namespace, target: Deployment) -> None:
     """Send archived readings to the source as device messages, to fill a new deployment."""
     target.source.deliver(as_messages(read_archive(target.spark, options.archive)))
@@ -126,6 +157,15 @@ def _queries(options: argparse.Namespace) -> list[apps.QueryStarter]:
     return [apps.QUERIES[name] for name in options.queries]
 
 
+def _archive(options: argparse.Namespace, target: Deployment) -> DataFrame:
+    if options.archive:
+        return read_archive(target.spark, options.archive)
+    raw = target.lake.table(outputs.RAW_READINGS).read_dated()
+    if raw.isEmpty():
+        raise SettingsError("the lake has no raw archive; name another with --archive")
+    return raw.withColumnRenamed("message_id", "reading_id")
+
+
 def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(LOCATION_SCHEMA).parquet(options.register)
 
@@ -136,6 +176,7 @@ _PATHS = {
     "archive": "archived readings as Parquet, such as the lake's raw_readings",
     "data": "the folder that holds the input tables",
     "folder": "the folder that loggers write to",
+    "table": "the folder of a table, such as the lake's raw_readings or all_events",
     "to": "the folder to write to",
 }
 
@@ -161,14 +202,21 @@ def _parser() -> argparse.ArgumentParser:
     further = {"dest": "queries", "default": [], **queries}
     command("insights", run_insights, "settings", "register").add_argument("--also", **further)
     command("basic-insights", run_basic_insights, "settings").add_argument("--also", **further)
+    command("warehouse-feed", feed_warehouse, "settings", "register")
     command("stream", run_queries, "settings").add_argument("queries", **queries)
     command("watch-csv", watch_folder, "settings", "folder")
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    command("rebuild", rebuild, "settings", "archive", "register")
-    command("backfill", backfill, "settings", "archive").add_argument(
-        "--since", help="the first day of arrival to look at", **day
+    rebuilding = command("rebuild", rebuild, "settings", "register")
+    backfilling = command("backfill", backfill, "settings")
+    for repair in (rebuilding, backfilling):
+        repair.add_argument("--archive", help="archived readings; by default the raw archive")
+    for repair in (backfilling, command("recover", recover, "settings")):
+        repair.add_argument("--since", help="the first day of arrival to look at", **day)
+    command("compact", compact, "table").add_argument(
+        "--megabytes", type=int, default=compaction.TARGET_BYTES // 2**20, help="the size of a file"
     )
+    command("import-files", import_folder, "settings", "folder")
     command("replay", replay, "settings", "archive")
     command("export", export, "archive", "to").add_argument("format", choices=_EXPORTS)
     command("train", train, "data", "to").add_argument(

@@ -3,13 +3,14 @@
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import DEFAULT_RULES, Rules
-from loamwatch.functions.times import HOUR, interval_text, to_instant
+from loamwatch.functions.times import HOUR
 from loamwatch.models.scoring import AnomalyModel, hot_dry_rule
 from loamwatch.operators.enrichment import clean, enrich
+from loamwatch.operators.windows import with_watermark
 from loamwatch.schemas import READING_COLUMNS
 from loamwatch.sinks.base import Store
 from loamwatch.sinks.parquet import ParquetStore
@@ -18,6 +19,8 @@ from loamwatch.sources.messages import OBSERVED_COLUMNS, accepted, decode
 from loamwatch.sources.streams import StreamSource
 from loamwatch.streaming.runner import Runner
 
+CONSOLE_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -25,7 +28,8 @@ class Deployment:
 
     Messages may lag the newest event by ``lateness`` and still be counted. One device whose clock
     is far ahead would thus make all others late; with a ``clock_lead``, readings that claim to be
-    that much newer than their arrival are kept out of the windows. Without ``cleaning`` even
+    that much newer than their arrival are kept out of the windows. Applications store those in
+    ``early_readings``, and ``backfill`` and ``recover`` count them in. Without ``cleaning`` even
     impossible values are taken as they were sent.
 
     With ``decode_once`` an application first decodes the source into Parquet files among its
@@ -45,7 +49,7 @@ class Deployment:
     rules: Rules = DEFAULT_RULES
     model: AnomalyModel = hot_dry_rule
     cleaning: bool = True
-    console_rows: int = 20
+    console_rows: int = CONSOLE_ROWS
     decode_once: bool = False
     decoded: DataFrame | None = field(default=None, repr=False)
 
@@ -66,18 +70,21 @@ class Deployment:
         """The stream of all messages, with ``columns`` decoded as far as they can be."""
         return decode(self.source.read(self.spark), columns)
 
-    def watermarked(self, readings: DataFrame) -> DataFrame:
-        """A stream with ``event_ts`` as the instant that its one watermark follows."""
-        time = F.col("event_ts")
-        if self.clock_lead is not None:
-            readings = readings.where(time <= F.col("received_at") + F.lit(self.clock_lead))
-        timed = readings.withColumn("event_ts", to_instant(time))
-        return timed.withWatermark("event_ts", interval_text(self.lateness))
+    def is_early(self) -> Column:
+        """Whether a reading claims to be more than ``clock_lead`` newer than its arrival."""
+        if self.clock_lead is None:
+            return F.lit(False)
+        return F.col("event_ts") > F.col("received_at") + F.lit(self.clock_lead)
 
-    def readings(self, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
-        """The watermarked stream of raw readings."""
+    def timed(self, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
+        """The stream of the raw readings that count in windows, with stored times."""
         usable = accepted(self.messages(columns)) if self.decoded is None else self.decoded
-        return self.watermarked(usable.select("message_id", "received_at", "event_ts", *columns))
+        trusted = usable.where(~self.is_early())
+        return trusted.select("message_id", "received_at", "event_ts", *columns)
+
+    def readings(self, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
+        """The same stream with a watermark."""
+        return with_watermark(self.timed(columns), self.lateness)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         """Raw readings as events, by this deployment's rules."""

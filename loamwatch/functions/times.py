@@ -5,12 +5,14 @@ here, so streams convert their event time on the way in and back on the way out.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -27,6 +29,16 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds" if rest else f"{whole_seconds} seconds"
 
 
+def earlier_by(time: datetime, duration: timedelta) -> datetime:
+    """A time less a duration, but not before the first time that Python has."""
+    return max(time, datetime.min + duration) - duration
+
+
+def cut_to(time: datetime, step: timedelta) -> datetime:
+    """The last time up to this one that is a whole number of steps from the start of 1970."""
+    return earlier_by(time, (time - datetime(1970, 1, 1)) % step)
+
+
 def time_literal(time: date | None) -> Column:
     """A Python date or datetime as a stored time. ``F.lit`` would read it in the machine's zone."""
     return F.lit(None if time is None else time.isoformat()).cast("timestamp_ntz")

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from loamwatch.schemas import MEASURES, READING_COLUMNS
 
+# Archived readings are copies of each other if they are equal in these.
+READING_CONTENT = ("event_ts", "location", *MEASURES, "is_error")
+
 
 def first_deliveries(readings: DataFrame) -> DataFrame:
     """Of archived readings with equal content, the first to arrive and the number of ``copies``."""
-    content = ["event_ts", "location", *MEASURES, "is_error"]
     return (
-        readings.groupBy(*content)
+        readings.groupBy(*READING_CONTENT)
         .agg(
             F.min(F.struct("received_at", "reading_id")).alias("first"),
             F.count("*").alias("copies"),
         )
-        .select("first.reading_id", "first.received_at", *content, "copies")
+        .select("first.reading_id", "first.received_at", *READING_CONTENT, "copies")
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import LOWEST_GRADE, health_grade
-from loamwatch.functions.times import DAY, HOUR, midnight, time_literal
+from loamwatch.functions.times import HOUR, midnight
 from loamwatch.operators.duplicates import latest_per_key
 from loamwatch.operators.skew import join_on_keys
 from loamwatch.operators.summaries import daily_kpis
+from loamwatch.sources.tables import dates_of, on_dates
 from loamwatch.workspace import materialize
 
 DAY_KEY = ("window_start", "location")
@@ -54,14 +55,12 @@ def arrived_late(allowance: timedelta = HOUR) -> Column:
 def recompute_days(events: DataFrame, late_events: DataFrame) -> DataFrame:
     """The daily figures, over all ``events``, of only those days that ``late_events`` touch.
 
-    The time span of those days is handed to the scan, which skips the files outside it.
+    Their dates are handed to the scan, which skips the folders or row groups of all others.
     """
-    time = F.col("event_ts")
-    days = late_events.select(midnight(time).alias("window_start"), "location").distinct()
-    touched = materialize(days, "touched-days")
-    first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
-    in_span = (time >= time_literal(first)) & (time < time_literal(last) + F.lit(DAY))
-    return join_on_keys(daily_kpis(events.where(in_span)), touched, DAY_KEY, "left_semi")
+    day = midnight(F.col("event_ts")).alias("window_start")
+    touched = materialize(late_events.select(day, "location").distinct(), "touched-days")
+    days = daily_kpis(on_dates(events, dates_of(touched, "window_start")))
+    return join_on_keys(days, touched, DAY_KEY, "left_semi")
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:

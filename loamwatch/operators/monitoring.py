@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamwatch.functions.alerts import ALERTS, Alert
@@ -119,13 +119,19 @@ def newest_messages(messages: DataFrame) -> DataFrame:
 
     On a stream this needs no watermark: the state is one row per location.
     """
+    named = messages.where(F.col("location").isNotNull() & F.col("event_ts").isNotNull())
+    return _newest(named, F.count("*"))
+
+
+def newer_statuses(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Of two results of :func:`newest_messages`, each location's newer message and higher count."""
+    return _newest(stored.select(*changed.columns).union(changed), F.max("messages"))
+
+
+def _newest(rows: DataFrame, messages: Column) -> DataFrame:
     newest = F.max(F.struct("event_ts", "message_id", "is_error", *MEASURES))
-    return (
-        messages.where(F.col("location").isNotNull() & F.col("event_ts").isNotNull())
-        .groupBy("location")
-        .agg(newest.alias("newest"), F.count("*").alias("messages"))
-        .select("location", "newest.*", "messages")
-    )
+    figures = rows.groupBy("location").agg(newest.alias("newest"), messages.alias("messages"))
+    return figures.select("location", "newest.*", "messages")
 
 
 def with_silence(statuses: DataFrame, after: timedelta = HOUR) -> DataFrame:
@@ -148,7 +154,7 @@ def active_locations(
     return (
         messages.groupBy(windows.of())
         .agg(F.count("*").alias("messages"), estimate.alias("active_locations"))
-        .select(*window_bounds(messages.isStreaming), "messages", "active_locations")
+        .select(*window_bounds(messages), "messages", "active_locations")
     )
 
 
@@ -161,7 +167,7 @@ def estimated_fences(
     """
     q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
     lower, upper = quartile_fences(q1, q3)
-    window_start, _ = window_bounds(events.isStreaming)
+    window_start, _ = window_bounds(events)
     return (
         events.groupBy(windows.of(), "location")
         .agg(

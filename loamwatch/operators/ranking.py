@@ -27,8 +27,14 @@ def anomaly_rates(events: DataFrame, windows: Windows, span: str) -> DataFrame:
     """The share of temperature anomalies per window and location. ``span`` ends the names."""
     anomalies, total = f"anomaly_temp_count_{span}", f"records_{span}"
     statistics = {anomalies: flagged("is_anomaly_temp"), total: records()}
-    counts = aggregate_windows(events, windows, statistics)
-    return counts.withColumn(f"anomaly_rate_{span}", F.col(anomalies) / F.col(total))
+    return with_anomaly_rate(aggregate_windows(events, windows, statistics), span)
+
+
+def with_anomaly_rate(windows: DataFrame, span: str) -> DataFrame:
+    """The :func:`anomaly_rates` of windows whose anomalies and records have been counted."""
+    anomalies, total = F.col(f"anomaly_temp_count_{span}"), F.col(f"records_{span}")
+    rate = (anomalies / total).alias(f"anomaly_rate_{span}")
+    return windows.select("window_start", "window_end", "location", anomalies, total, rate)
 
 
 def worst_first(span: str) -> list[Column]:

@@ -23,19 +23,22 @@ def sensor_reliability(
     spread_weight: float = SPREAD_WEIGHT,
 ) -> DataFrame:
     """A score per location and window: not clamped, and null below two soil temperatures."""
+    return with_reliability(hourly_summary(events, windows), error_weight, spread_weight)
+
+
+def with_reliability(
+    hours: DataFrame, error_weight: float = ERROR_WEIGHT, spread_weight: float = SPREAD_WEIGHT
+) -> DataFrame:
+    """Turn the rows of an :func:`hourly_summary` into those of :func:`sensor_reliability`."""
     error_share = F.col("error_count_1h") / F.col("records_1h")
     spread = F.try_divide("std_soil_temp_1h", F.col("avg_soil_temp_1h") + MEAN_OFFSET)
     score = FULL_RELIABILITY - error_share * error_weight - spread * spread_weight
-    return (
-        hourly_summary(events, windows)
-        .drop("avg_env_health_score_1h", "anomaly_temp_count_1h")
-        .withColumns(
-            {
-                "error_ratio_1h": error_share,
-                "variance_ratio_temp": spread,
-                "sensor_reliability_score": score,
-            }
-        )
+    return hours.drop("avg_env_health_score_1h", "anomaly_temp_count_1h").withColumns(
+        {
+            "error_ratio_1h": error_share,
+            "variance_ratio_temp": spread,
+            "sensor_reliability_score": score,
+        }
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamwatch.functions.rules import flag, health_grade, settled
-from loamwatch.functions.statistics import deviation, flagged, mean, records
+from loamwatch.functions.statistics import Statistic, deviation, flagged, mean, records
 from loamwatch.functions.times import DAYS, SLIDING_5_MINUTES, SLIDING_HOURS, WEEKS, Windows
 from loamwatch.operators.windows import aggregate_windows
 from loamwatch.schemas import SALINITY, SOIL_HUMIDITY, SOIL_TEMP
@@ -28,8 +28,13 @@ def short_term_summary(events: DataFrame, windows: Windows = SLIDING_5_MINUTES)
 
 
 def hourly_summary(events: DataFrame, windows: Windows = SLIDING_HOURS) -> DataFrame:
+    """The :func:`hourly_statistics` of each window."""
+    return aggregate_windows(events, windows, hourly_statistics())
+
+
+def hourly_statistics() -> dict[str, Statistic]:
     """Soil averages, temperature spread, errors and anomalies over an hour."""
-    statistics = {
+    return {
         "avg_soil_temp_1h": mean(SOIL_TEMP),
         "avg_soil_humidity_1h": mean(SOIL_HUMIDITY),
         "avg_salinity_1h": mean(SALINITY),
@@ -39,7 +44,6 @@ def hourly_summary(events: DataFrame, windows: Windows = SLIDING_HOURS) -> DataF
         "records_1h": records(),
         "anomaly_temp_count_1h": flagged("is_anomaly_temp"),
     }
-    return aggregate_windows(events, windows, statistics)
 
 
 def daily_summary(events: DataFrame, windows: Windows = DAYS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Aggregation over tumbling and sliding event-time windows."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from loamwatch.functions.times import (
     Windows,
     epoch_seconds,
     from_epoch_micros,
-    from_instant,
+    interval_text,
     micros,
+    to_instant,
 )
 from loamwatch.operators.skew import spread_by
 
@@ -19,11 +21,32 @@ from loamwatch.operators.skew import spread_by
 # length are also needed by the block before it.
 _LENGTHS_PER_BLOCK = 24
 
+# Spark's watermark starts in 1970 and would drop the readings of clocks that were reset. Streams
+# therefore run this much later, which is more than the years 1 to 1970. The number of days is a
+# multiple of 1 to 16, so windows keep their alignment.
+_SHIFT_MICROS = micros(timedelta(days=720_720))
+_SHIFTED = {"shift_micros": _SHIFT_MICROS}
 
-def window_bounds(streaming: bool, window: str = "window") -> list[Column]:
-    """A window struct as the stored times ``window_start`` and ``window_end``."""
-    edges = {f"window_{edge}": F.col(window)[edge] for edge in ("start", "end")}
-    return [(from_instant(time) if streaming else time).alias(name) for name, time in edges.items()]
+
+def with_watermark(readings: DataFrame, lateness: timedelta) -> DataFrame:
+    """A stream whose ``event_ts`` is an instant that a watermark follows; see :func:`stored_time`."""
+    instant = F.timestamp_micros(F.unix_micros(to_instant(F.col("event_ts"))) + _SHIFT_MICROS)
+    timed = readings.withColumn("event_ts", instant).withMetadata("event_ts", _SHIFTED)
+    return timed.withWatermark("event_ts", interval_text(lateness))
+
+
+def stored_time(events: DataFrame, time: Column) -> Column:
+    """A time that derives from the ``event_ts`` of a batch or a stream, as it is stored."""
+    if not events.isStreaming:
+        return time
+    shift = events.schema["event_ts"].metadata.get("shift_micros", 0)
+    return from_epoch_micros(F.unix_micros(time) - shift)
+
+
+def window_bounds(events: DataFrame) -> list[Column]:
+    """The ``window`` by which events are grouped, as ``window_start`` and ``window_end``."""
+    edges = {f"window_{edge}": F.col("window")[edge] for edge in ("start", "end")}
+    return [stored_time(events, time).alias(name) for name, time in edges.items()]
 
 
 def aggregate_windows(
@@ -41,11 +64,13 @@ def aggregate_windows(
         partials, merged = in_two_steps(statistics)
         panes = events.groupBy(windows.panes.start_of().alias("window_start"), *keys).agg(*partials)
         return merge_panes(panes, windows, merged, keys)
+    if events.isStreaming and _SHIFT_MICROS % micros(windows.slide):
+        raise ValueError(f"a stream's windows cannot slide by {windows.slide}")
     figures = [statistic.direct.alias(name) for name, statistic in statistics.items()]
     return (
         events.groupBy(windows.of(), *keys)
         .agg(*figures)
-        .select(*window_bounds(events.isStreaming), *keys, *statistics)
+        .select(*window_bounds(events), *keys, *statistics)
     )
 
 

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loamwatch.importing import import_files
 from loamwatch.operators.duplicates import distinct_readings
 from loamwatch.operators.file_statistics import daily_statistics
 from loamwatch.plans import shared_sql as sql
 from loamwatch.plans.inputs import archive
 from loamwatch.sinks.exports import CsvExport, JsonExport
+from loamwatch.sinks.outputs import ARCHIVE
+from loamwatch.sinks.parquet import ParquetStore
 from loamwatch.sources.logger_files import infer_csv_types, parse_csv_contents, parse_json_contents
 from loamwatch.sources.tables import load_for_text_work
 from loamwatch.workspace import new_folder
@@ -144,6 +147,35 @@ FROM ({UNION_FILE_SOURCES_SQL}) GROUP BY ALL
 """
 
 
+def import_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the readings that only logger files have to the archive, and account for each file."""
+    lake = ParquetStore(spark, new_folder(spark, "lake"))
+    stored = lake.table(ARCHIVE)
+    stored.replace(archive(spark, data_dir))
+    files = (_files(spark, data_dir, table) for table in ("csv_exports", "json_exports"))
+    return import_files(*files, stored, quarantine=f"{lake.path}/unreadable")
+
+
+IMPORT_LOGGER_FILES_SQL = f"""
+WITH readings AS (
+    SELECT *, {sql.valid_time("timestamp_text")} AS event_ts FROM (
+        SELECT 'csv' AS source, * FROM ({READ_CSV_READINGS_SQL})
+        UNION ALL SELECT 'json', * FROM ({READ_JSON_READINGS_SQL}))),
+judged AS (
+    SELECT source, run_id, event_ts, row_number() OVER (
+        PARTITION BY event_ts, location, {sql.MEASURES}, is_error
+        ORDER BY source NULLS FIRST, run_id) = 1 AS is_first
+    FROM (FROM readings UNION ALL BY NAME FROM sensor_readings))
+SELECT source, run_id, count(is_first) AS readings, readings - count(event_ts) AS rejected,
+    count(event_ts) FILTER (NOT is_first) AS already_held,
+    count(event_ts) FILTER (is_first) AS added
+FROM (
+    SELECT 'csv' AS source, run_id FROM csv_exports
+    UNION ALL SELECT 'json', run_id FROM json_exports)
+LEFT JOIN judged USING (source, run_id) GROUP BY source, run_id
+"""
+
+
 def export_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as CSV with two decimals, and return what the files then hold."""
     export = CsvExport(spark, new_folder(spark, "export"))

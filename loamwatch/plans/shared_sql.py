@@ -92,7 +92,8 @@ DECODED_MESSAGES = f"""(
 USABLE_MESSAGES = f"""(
     SELECT * EXCLUDE (payload, doc) FROM {DECODED_MESSAGES} WHERE event_ts IS NOT NULL)"""
 
-WATERMARK = f"(SELECT max(event_ts) - INTERVAL 1 HOUR FROM {USABLE_MESSAGES})"
+WATERMARK = f"""(
+    SELECT date_trunc('millisecond', max(event_ts)) - INTERVAL 1 HOUR FROM {USABLE_MESSAGES})"""
 
 
 def events(readings: str) -> str:

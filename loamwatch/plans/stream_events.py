@@ -21,7 +21,7 @@ from loamwatch.workspace import materialize, new_folder
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every message, decoded but untouched, in an archive organised by event date."""
     lake = work_off(backlog(spark, data_dir), ingest.start_raw_archive).lake
-    stored = lake.folder(outputs.RAW_READINGS).read_dated()
+    stored = lake.table(outputs.RAW_READINGS).read_dated()
     return stored.select("message_id", "received_at", "event_ts", "event_date", *READING_COLUMNS)
 
 

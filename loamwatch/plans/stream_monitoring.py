@@ -37,7 +37,7 @@ STREAM_ALERT_CHANGES_SQL = f"""
 SELECT message_id, test.code AS alert_code, location, event_ts,
     if(test.is_on, 'raised', 'cleared') AS transition, test.value AS measured_value
 FROM (SELECT *, unnest({sql.ALERT_CHECKS}) AS test FROM {sql.USABLE_MESSAGES})
-WHERE location IS NOT NULL AND test.value IS NOT NULL AND event_ts <= {sql.WATERMARK}
+WHERE location IS NOT NULL AND test.value IS NOT NULL AND event_ts < {sql.WATERMARK}
 QUALIFY test.is_on <> lag(test.is_on, 1, false)
     OVER (PARTITION BY location, test.code ORDER BY event_ts, message_id)
 """

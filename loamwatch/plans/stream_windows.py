@@ -9,7 +9,7 @@ from loamwatch.plans.inputs import backlog, work_off
 from loamwatch.sinks import outputs
 from loamwatch.sinks.topics import latest_messages
 from loamwatch.sources.tables import load
-from loamwatch.streaming import comparisons, windowed
+from loamwatch.streaming import comparisons, hourly, windowed
 
 _SLIDING_HOURS = sql.windowed(sql.STREAMED_EVENTS, 60, 5)
 
@@ -64,7 +64,7 @@ STREAM_WEEKLY_KPIS_SQL = sql.weekly_kpis(sql.STREAMED_EVENTS)
 
 def stream_reliability_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each location's sensor reliability for every closed sliding hour to files."""
-    lake = work_off(backlog(spark, data_dir), windowed.start_reliability).lake
+    lake = work_off(backlog(spark, data_dir), hourly.start_reliability).lake
     return lake.table(outputs.RELIABILITY).read()
 
 
@@ -75,7 +75,7 @@ SELECT * FROM ({sql.reliability(sql.STREAMED_EVENTS)}) WHERE window_end <= {sql.
 
 def stream_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, for every sliding hour, the five locations that were too hot most often."""
-    lake = work_off(backlog(spark, data_dir), comparisons.start_top_anomalies).lake
+    lake = work_off(backlog(spark, data_dir), hourly.start_top_anomalies).lake
     return lake.table(outputs.TOP_ANOMALIES).read()
 
 
@@ -84,7 +84,7 @@ STREAM_TOP_ANOMALIES_SQL = sql.top_anomalies(_SLIDING_HOURS, "1h")
 
 def stream_provisional_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, after every batch, the five highest anomaly rates among the hours that it changed."""
-    lake = work_off(backlog(spark, data_dir), comparisons.start_provisional_top_anomalies).lake
+    lake = work_off(backlog(spark, data_dir), hourly.start_provisional_top_anomalies).lake
     return lake.table(outputs.PROVISIONAL_TOP_ANOMALIES).read()
 
 

@@ -22,6 +22,9 @@ TEXT = StringType()
 # Stored times carry no zone and mean UTC.
 TIME = TimestampNTZType()
 
+# The column by whose values the files of a table are put into folders.
+DATE_FOLDER = "event_date"
+
 
 def fields(data_type: DataType, *names: str, nullable: bool = True) -> list[StructField]:
     """Fields of one type. Lists of them are added up to make a schema."""

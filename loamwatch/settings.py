@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from loamwatch.deployment import Deployment
+from loamwatch.deployment import CONSOLE_ROWS, Deployment
 from loamwatch.functions.rules import Range, Rules
 from loamwatch.models.additive import AdditiveModel
 from loamwatch.models.plant_stress import as_anomaly_model
@@ -71,7 +71,7 @@ def _stream_options(
     lateness_minutes: float = 60,
     clock_lead_minutes: float | None = None,
     model: str | None = None,
-    console_rows: int = 0,
+    console_rows: int = CONSOLE_ROWS,
     decode_once: bool = False,
 ) -> dict[str, Any]:
     interval = None if interval_seconds is None else timedelta(seconds=interval_seconds)

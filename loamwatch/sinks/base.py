@@ -1,6 +1,8 @@
 """What all kinds of storage have in common: declared outputs, loads and the table interface."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -10,13 +12,18 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from loamwatch.functions.times import from_instant
 
 
+class IntegrityError(Exception):
+    """A table would be, or is, inconsistent."""
+
+
 @dataclass(frozen=True)
 class Output:
     """A table or a kind of message.
 
     ``key`` identifies a row; nulls in it match each other. ``dated_by`` names the time whose date
-    partitions the files. Rows of a ``revised`` output can be replaced by later versions. An
-    output with a ``topic`` can be published.
+    partitions the files. Rows of a ``revised`` output can be replaced by later versions. A
+    ``rebuilt`` output may get rows from a rebuild before its stream delivers their final versions.
+    An output with a ``topic`` can be published.
     """
 
     name: str
@@ -24,6 +31,7 @@ class Output:
     key: tuple[str, ...]
     dated_by: str | None = None
     revised: bool = False
+    rebuilt: bool = False
     topic: str | None = None
 
     @property
@@ -51,18 +59,21 @@ class Load(NamedTuple):
 class Table(Protocol):
     """The stored rows of an :class:`Output`."""
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table was never written."""
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or those of some dates; none if the table was never written."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
 
     def merge(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows``; in a revised output they replace the rows with their keys.
+        """Add ``rows``; in a revised or rebuilt output they replace the rows with their keys.
 
         Merging the same rows as the same ``load`` again changes nothing.
         """
 
+    def correct(self, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
+        """In a rebuilt output, remove the keys of ``obsolete`` and then upsert ``rows``."""
+
 
 class Store(Protocol):
     """A lake or a warehouse."""

@@ -1,10 +1,18 @@
 """Lake and warehouse tables in the Delta format. Needs the Delta Lake connector in the session."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from loamwatch.schemas import DATE_FOLDER
 from loamwatch.sinks.base import Load, Output
-from loamwatch.sinks.parquet import DATE_FOLDER, DatedFolder, ParquetStore
-from loamwatch.workspace import exists, no_rows
+from loamwatch.sinks.parquet import DatedFolder, ParquetStore
+from loamwatch.sources.tables import dates_of
+from loamwatch.workspace import cached, exists, no_rows
+
+_UPSERT = "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+_REMOVE = "WHEN MATCHED THEN DELETE"
 
 
 class DeltaStore(ParquetStore):
@@ -18,29 +26,45 @@ class DeltaStore(ParquetStore):
 class DeltaTable(DatedFolder):
     """An output whose every write is one Delta transaction."""
 
-    def read(self) -> DataFrame:
+    def read_dated(self) -> DataFrame:
         """The newest version."""
         if not self._exists():
-            return no_rows(self.spark, self.output.schema)
-        return self.spark.read.format("delta").load(self.path).drop(DATE_FOLDER)
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.format("delta").load(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._writer(rows).mode("overwrite").save(self.path)
 
     def merge(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Upsert ``rows`` into a revised output. Append them to any other, once per ``load``."""
-        if self.output.revised and self._exists():
-            same_key = " AND ".join(f"stored.{key} <=> changed.{key}" for key in self.output.key)
-            rows.sparkSession.sql(
-                f"""MERGE INTO delta.`{self.path}` stored USING {{rows}} changed ON {same_key}
-                WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *""",
-                rows=self._as_stored(rows),
-            )
+        """Upsert into a revised or rebuilt output. Append to any other, once per ``load``."""
+        if (self.output.revised or self.output.rebuilt) and self._exists():
+            self._merge(rows, _UPSERT)
             return
         once = {} if load is None else {"txnAppId": load.query_id, "txnVersion": load.number}
         self._writer(rows).options(**once).mode("append").save(self.path)
 
+    def correct(self, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
+        """Remove the keys of ``obsolete`` and then upsert ``rows``."""
+        if obsolete is not None and self._exists():
+            self._merge(obsolete, _REMOVE)
+        self.merge(rows)
+
+    def merge_statement(self, dates: Collection[date], actions: str = _UPSERT) -> str:
+        """The MERGE of ``{rows}``. It names their dates, so that Delta reads no other partition."""
+        tests = [f"stored.{key} <=> changed.{key}" for key in self.output.key]
+        if self.output.dated_by:
+            listed = ", ".join(f"DATE '{day}'" for day in dates) or "NULL"
+            tests.insert(0, f"stored.{DATE_FOLDER} IN ({listed})")
+        sides = f"delta.`{self.path}` stored USING {{rows}} changed"
+        return f"MERGE INTO {sides} ON {' AND '.join(tests)} {actions}"
+
+    def _merge(self, rows: DataFrame, actions: str) -> None:
+        with cached(rows):
+            changes = self._as_stored(rows)
+            dates = dates_of(changes, DATE_FOLDER) if self.output.dated_by else ()
+            rows.sparkSession.sql(self.merge_statement(dates, actions), rows=changes)
+
     def _exists(self) -> bool:
         return exists(self.spark, f"{self.path}/_delta_log")
 

@@ -4,10 +4,12 @@ Executors load a staging table in parallel; one transaction then moves the rows
 Readers thus never see half a batch, and neither a retried task nor a replayed batch doubles rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from loamwatch.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, TIME
@@ -96,40 +98,54 @@ class JdbcTable:
     store: JdbcStore
     output: Output
 
-    def read(self) -> DataFrame:
-        """The stored rows, fetched in parallel by ranges of the first key column."""
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows, or those of some dates, fetched in parallel by ranges of the first key."""
         spark, name, first_key = self.store.spark, self.output.name, self.output.key[0]
-        if not self.store.has_table(name):
+        if not self.store.has_table(name) or (dates is not None and not dates):
             return no_rows(spark, self.output.schema)
         options = self.store.options(name)
         extremes = f'(SELECT MIN("{first_key}") AS low, MAX("{first_key}") AS high FROM {name}) t'
         low, high = spark.read.load(format="jdbc", **self.store.options(extremes)).first()
         ranges = _ranges(f'"{first_key}"', low, high, self.store.connections)
+        if dates:
+            time = f'"{self.output.dated_by}"'
+            span = f"{time} BETWEEN '{min(dates)} 00:00:00' AND '{max(dates)} 23:59:59.999999'"
+            ranges = [f"{condition} AND {span}" for condition in ranges]
         properties = {key: str(value) for key, value in options.items()}
         rows = spark.read.jdbc(self.store.url, name, predicates=ranges, properties=properties)
-        return self.output.conform(rows)
+        rows = self.output.conform(rows)
+        # The database has applied the span; Spark's dialects cannot all spell such times.
+        return rows.where(F.col(self.output.dated_by).cast("date").isin(*dates)) if dates else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._load(rows, f"DELETE FROM {self.output.name}")
+        self._load(rows, f"DELETE FROM {self.output.name}", self._insertion())
 
     def merge(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert or replace ``rows`` by key, which also makes a replayed load harmless."""
-        name, schema = self.output.name, self.output.schema
-        same_key = " AND ".join(self._matches(schema[column]) for column in self.output.key)
-        superseded = f"EXISTS (SELECT 1 FROM {self._staging} WHERE {same_key})"
-        self._load(rows, f"DELETE FROM {name} WHERE {superseded}")
+        self._load(rows, self._removal(), self._insertion())
+
+    def correct(self, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
+        """Remove the keys of ``obsolete`` and then upsert ``rows``."""
+        if obsolete is not None:
+            self._load(obsolete, self._removal())
+        self.merge(rows)
 
     @property
     def _staging(self) -> str:
         return f"{self.output.name}_staging"
 
-    def _load(self, rows: DataFrame, make_room: str) -> None:
+    def _load(self, rows: DataFrame, *statements: str) -> None:
         writer = self.output.conform(rows).write.format("jdbc").mode("overwrite")
         writer.options(**self.store.options(self._staging)).save()
         if not self.store.has_table(self.output.name):
             self.store.transact(*self._definition())
-        self.store.transact(make_room, self._insertion())
+        self.store.transact(*statements)
+
+    def _removal(self) -> str:
+        name, schema = self.output.name, self.output.schema
+        same_key = " AND ".join(self._matches(schema[column]) for column in self.output.key)
+        return f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {self._staging} WHERE {same_key})"
 
     def _insertion(self) -> str:
         """Copy each staged row once: a task that is retried after its commit stages it twice."""

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql.types import StructField
 
 from loamwatch.schemas import (
+    ARCHIVE_SCHEMA,
     BIGINT,
     BOOLEAN,
     DOUBLE,
@@ -51,8 +52,8 @@ _ANOMALY_RATE = (
 )
 
 
-def _per_message(name: str, columns: list[StructField]) -> Output:
-    return Output(name, columns, key=("message_id",), dated_by="event_ts")
+def _per_message(name: str, columns: list[StructField], rebuilt: bool = False) -> Output:
+    return Output(name, columns, key=("message_id",), dated_by="event_ts", rebuilt=rebuilt)
 
 
 def _per_window(name: str, figures: list[StructField], revised: bool = True) -> Output:
@@ -73,6 +74,7 @@ FACT_SENSOR_EVENTS = _per_message(
     + fields(DOUBLE, *MEASURES, "env_health_score")
     + _OUTLIER_FLAGS
     + fields(INT, "ml_anomaly_score", "is_sensor_error"),
+    rebuilt=True,
 )
 
 DAILY_FARM_KPIS = _per_window(
@@ -97,6 +99,7 @@ FARM_DRY_SESSIONS = Output(
     + fields(DOUBLE, "session_duration_minutes"),
     key=("session_start", "location"),
     dated_by="session_start",
+    rebuilt=True,
 )
 
 # Events in the lake.
@@ -104,6 +107,15 @@ FARM_DRY_SESSIONS = Output(
 RAW_READINGS = _per_message("raw_readings", _MESSAGE)
 ACCEPTED_READINGS = _per_message("accepted_readings", _MESSAGE)
 DISTINCT_READINGS = _per_message("distinct_readings", _MESSAGE)
+EARLY_READINGS = _per_message("early_readings", _MESSAGE)
+
+# The archive, in which a reading from a logger's file names that file.
+ARCHIVE = Output(
+    "archive",
+    ARCHIVE_SCHEMA.fields + fields(TEXT, "source") + fields(BIGINT, "run_id"),
+    key=("reading_id",),
+    dated_by="event_ts",
+)
 
 QUARANTINE = Output(
     "quarantine",
@@ -136,6 +148,9 @@ BASIC_ALL_EVENTS = replace(ALL_EVENTS, columns=_BASIC_EVENT)
 
 # Monitoring tables in the lake.
 
+# The dry spells that were still open at the last recovery, as far as the archive had them then.
+OPEN_DRY_SESSIONS = Output("open_dry_sessions", FARM_DRY_SESSIONS.columns, FARM_DRY_SESSIONS.key)
+
 RELIABILITY = _per_window(
     "reliability_1h",
     fields(DOUBLE, "avg_soil_temp_1h", "avg_soil_humidity_1h", "avg_salinity_1h")

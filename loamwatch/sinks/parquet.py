@@ -2,18 +2,23 @@
 
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loamwatch.operators.skew import overlay
-from loamwatch.schemas import DATE, fields
+from loamwatch.operators.skew import join_on_keys, overlay
+from loamwatch.schemas import DATE, DATE_FOLDER, fields
 from loamwatch.sinks.base import Load, Output, Table
-from loamwatch.workspace import cached, exists, find, no_rows, read_text, write_text
+from loamwatch.sinks.loads import Loads, date_folder, dates_with, is_rewritten
+from loamwatch.sources.tables import dates_of, on_dates
+from loamwatch.workspace import cached, exists, find, materialize, no_rows, read_text, write_text
 
-DATE_FOLDER = "event_date"
+# The load that holds the rows with which a table's content was replaced.
+_INITIAL = "initial"
 
 
 @dataclass(frozen=True)
@@ -44,24 +49,26 @@ class DatedFolder:
     path: str
     output: Output
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.read_dated().drop(DATE_FOLDER)
+    @property
+    def schema(self) -> StructType:
+        """The output's columns and the date."""
+        return StructType(self.output.columns + fields(DATE, DATE_FOLDER))
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, or those of some dates."""
+        rows = self.read_dated()
+        return (rows if dates is None else on_dates(rows, dates)).drop(DATE_FOLDER)
 
     def read_dated(self) -> DataFrame:
         """The stored rows with their date; a filter on it skips whole folders."""
-        schema = StructType(self.output.columns + fields(DATE, DATE_FOLDER))
         if not exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready for writing: small dates gathered in one task, large ones split."""
-        dated = self.output.conform(rows).withColumn(DATE_FOLDER, self._date())
-        return dated.hint("rebalance", DATE_FOLDER)
-
-    def _date(self) -> Column:
-        return F.col(self.output.dated_by).cast("date")
+        day = F.col(self.output.dated_by).cast("date")
+        return self.output.conform(rows).withColumn(DATE_FOLDER, day).hint("rebalance", DATE_FOLDER)
 
 
 def _write(rows: DataFrame, path: str, folders: list[str], keep_others: bool) -> None:
@@ -71,15 +78,59 @@ def _write(rows: DataFrame, path: str, folders: list[str], keep_others: bool) ->
 
 
 class AppendedTable(DatedFolder):
-    """Rows that never change. Each load has its own folder per date, which a replay overwrites."""
+    """Rows that seldom change. Each load has its own folder per date, which a replay overwrites.
+
+    Compactions and corrections rewrite whole dates beside the loads; see :class:`Loads`.
+    """
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, or those of some dates, in which case no other folder is listed."""
+        if dates is None:
+            return super().read()
+        return self._rows_of(Loads.of(self.spark, self.path, dates)).drop(DATE_FOLDER)
+
+    def read_dated(self) -> DataFrame:
+        """The stored rows with their date; a filter on it skips whole folders."""
+        if is_rewritten(self.spark, self.path):
+            return self._rows_of(Loads.of(self.spark, self.path))
+        return super().read_dated()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._write_load(rows, "initial", keep_others=False)
+        self._write_load(rows, _INITIAL, keep_others=False)
 
     def merge(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` as ``load``, or as a new load if none is named."""
-        self._write_load(rows, str(load or uuid.uuid4()), keep_others=True)
+        """Add ``rows`` as ``load``, or as a new load if none is named.
+
+        Only on dates that a rebuild has written are keys looked up, to replace what it wrote.
+        """
+        name, key = str(load or uuid.uuid4()), self.output.key
+        if not (rebuilt := self.output.rebuilt and dates_with(self.spark, self.path, _INITIAL)):
+            self._write_load(rows, name, keep_others=True)
+            return
+        with cached(rows):
+            changes = self.output.conform(rows)
+            dates = dates_of(changes, self.output.dated_by)
+            stored = self.read([day for day in dates if date_folder(day) in rebuilt])
+            known = materialize(join_on_keys(changes, stored, key, "left_semi"), "known")
+            self.correct(known)
+            self._write_load(join_on_keys(changes, known, key, "left_anti"), name, keep_others=True)
+
+    def correct(self, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
+        """Remove the keys of ``obsolete`` and upsert ``rows``, in one step."""
+        changes = self.output.conform(rows)
+        gone = changes if obsolete is None else changes.union(self.output.conform(obsolete))
+        if dates := dates_of(gone, self.output.dated_by):
+            loads = Loads.of(self.spark, self.path, dates)
+            kept = join_on_keys(self._rows_of(loads), gone, self.output.key, "left_anti")
+            corrected = self.arrange(kept.drop(DATE_FOLDER).union(changes))
+            corrected.write.partitionBy(DATE_FOLDER).parquet(folder := loads.new_folder())
+            loads.publish(folder, dates)
+
+    def _rows_of(self, loads: Loads) -> DataFrame:
+        if not loads.appended:
+            return no_rows(self.spark, self.schema)
+        return loads.read(self.schema).select(*self.schema.names)
 
     def _write_load(self, rows: DataFrame, load: str, keep_others: bool) -> None:
         labelled = self.arrange(rows).withColumn("load", F.lit(load))
@@ -107,8 +158,7 @@ class RevisedTable(DatedFolder):
             return
         with cached(rows):
             changes = self.output.conform(rows)
-            dates = changes.agg(F.collect_set(self._date())).first()[0]
-            stored = self.read_dated().where(F.col(DATE_FOLDER).isin(dates)).drop(DATE_FOLDER)
+            stored = self.read(dates_of(changes, self.output.dated_by))
             merged = self.arrange(overlay(stored, changes, self.output.key))
             _write(merged, self._stage.path, [DATE_FOLDER], keep_others=False)
         write_text(self.spark, self._note, "staged")

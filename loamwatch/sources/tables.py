@@ -1,10 +1,15 @@
 """The input tables of a data folder, each stored as Parquet under ``<name>.parquet``."""
 
+from collections.abc import Collection
+from datetime import date
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamwatch import schemas
+from loamwatch.sinks.loads import Loads, is_rewritten
 from loamwatch.workspace import file_size
 
 SCHEMAS = {
@@ -32,9 +37,35 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived readings from any path. In a stream's raw archive, the message id is their id."""
-    stored = spark.read.parquet(path).withColumnRenamed("message_id", "reading_id")
-    return stored.select(*schemas.ARCHIVE_SCHEMA.names)
+    """Archived readings from any path, with their date if they lie in a folder for each.
+
+    In a stream's raw archive, the message id is their id.
+    """
+    stored = Loads.of(spark, path).read() if is_rewritten(spark, path) else spark.read.parquet(path)
+    dated = [name for name in stored.columns if name == schemas.DATE_FOLDER]
+    named = stored.withColumnRenamed("message_id", "reading_id")
+    return named.select(*schemas.ARCHIVE_SCHEMA.names, *dated)
+
+
+def dates_of(rows: DataFrame, time: str = "event_ts") -> list[date]:
+    """The distinct dates of a column, in order."""
+    return sorted(rows.agg(F.collect_set(F.col(time).cast("date"))).first()[0])
+
+
+def on_dates(rows: DataFrame, dates: Collection[date | None], time: str = "event_ts") -> DataFrame:
+    """The rows of some dates, by a filter with which the scan skips folders or row groups."""
+    days = sorted(filter(None, dates))
+    if schemas.DATE_FOLDER in rows.columns:
+        time, listed = schemas.DATE_FOLDER, ", ".join(f"DATE '{day}'" for day in days)
+        tests = [f"{time} IN ({listed})"] if days else []
+    else:
+        runs = groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0])
+        tests = [
+            f"{time} BETWEEN TIMESTAMP_NTZ '{run[0][1]}'"
+            f" AND TIMESTAMP_NTZ '{run[-1][1]} 23:59:59.999999'"
+            for run in (list(run) for _, run in runs)
+        ]
+    return rows.where(" OR ".join([*tests, f"{time} IS NULL" if None in dates else "false"]))
 
 
 def load_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

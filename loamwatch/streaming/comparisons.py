@@ -1,8 +1,8 @@
-"""Queries that compare a window with other windows: trends and rankings.
+"""The trends: queries that compare each 5-minute window with the one before it.
 
-A batch holds only the windows that changed, while a delta or a rank also depends on unchanged
-ones. Each batch therefore hands those that can still matter on to the next. That is about an hour
-of windows, however long the query has been running.
+A batch holds only the windows that changed, while a delta also depends on unchanged ones. Each
+batch therefore hands those that can still matter on to the next. That is about an hour of windows,
+however long the query has been running.
 """
 
 from datetime import timedelta
@@ -14,21 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loamwatch.concurrency import concurrently
 from loamwatch.deployment import Deployment
-from loamwatch.functions.times import SLIDING_HOURS
-from loamwatch.operators.ranking import (
-    RANKING_SIZE,
-    anomaly_rates,
-    rank_anomaly_rates,
-    top_per_group,
-    worst_first,
-)
 from loamwatch.operators.skew import overlay
 from loamwatch.operators.trends import trend_windows, with_deltas
 from loamwatch.sinks import outputs
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.topics import publish
 from loamwatch.streaming.runner import from_cache
-from loamwatch.workspace import cached
 
 _WINDOW_KEY = ("window_start", "location")
 
@@ -81,49 +72,3 @@ def start_trends(deployment: Deployment) -> StreamingQuery:
         )
 
     return deployment.runner.for_each_batch("trends", windows, "update", from_cache(write))
-
-
-def start_top_anomalies(deployment: Deployment, size: int = RANKING_SIZE) -> StreamingQuery:
-    """Keep each sliding hour's ranking of locations by anomaly rate.
-
-    A leader's rate can fall, so an hour is ranked anew over all its locations when one changes.
-    """
-    output = outputs.TOP_ANOMALIES
-    rates = anomaly_rates(deployment.events(), SLIDING_HOURS, "1h")
-    carried = deployment.runner.carried_rows(deployment.spark, output.name, rates.schema)
-
-    def write(changed: DataFrame, load: Load) -> None:
-        earlier = carried.read(before=load.number)
-        known = overlay(earlier, changed, _WINDOW_KEY)
-        hours = changed.select("window_start").distinct()
-        rankings = rank_anomaly_rates(known, "1h", size).join(hours, "window_start", "left_semi")
-        still_open = known.where(_may_change(earlier, deployment.lateness))
-        concurrently(
-            deployment.spark,
-            lambda: deployment.lake.table(output).merge(rankings, load),
-            lambda: carried.write(still_open, load.number),
-        )
-
-    return deployment.runner.for_each_batch(output.name, rates, "update", from_cache(write))
-
-
-def start_provisional_top_anomalies(
-    deployment: Deployment, size: int = RANKING_SIZE
-) -> StreamingQuery:
-    """Show and record each batch's highest anomaly rates among the hours that it changed.
-
-    Of equal rates, the one with more readings behind it comes first, and then the newer one.
-    """
-    output = outputs.PROVISIONAL_TOP_ANOMALIES
-    by_rate, by_name = worst_first("1h")
-    order = [by_rate, F.desc("records_1h"), F.desc("window_start"), by_name]
-
-    def write(changed: DataFrame, load: Load) -> None:
-        leaders = changed.orderBy(*order).limit(size).withColumn("batch_id", F.lit(load.number))
-        with cached(output.conform(top_per_group(leaders, ["batch_id"], order, size))) as ranked:
-            deployment.lake.table(output).merge(ranked, load)
-            if deployment.console_rows:
-                ranked.show(size, truncate=False)
-
-    rates = anomaly_rates(deployment.events(), SLIDING_HOURS, "1h")
-    return deployment.runner.for_each_batch(output.name, rates, "update", write)

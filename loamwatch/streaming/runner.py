@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from loamwatch.concurrency import concurrently
 from loamwatch.functions.times import interval_text
+from loamwatch.schemas import DATE_FOLDER
 from loamwatch.session import not_yet_set, single_machine_settings, temporary_settings
 from loamwatch.sinks.base import Load
-from loamwatch.sinks.parquet import DATE_FOLDER, DatedFolder, Snapshots
+from loamwatch.sinks.parquet import DatedFolder, Snapshots
 from loamwatch.workspace import cached, working_files
 
 BatchWriter = Callable[[DataFrame, Load], None]

@@ -6,13 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loamwatch.deployment import Deployment
 from loamwatch.functions.alerts import ALERTS
-from loamwatch.functions.times import from_instant
 from loamwatch.operators.duplicates import latest_per_key
-from loamwatch.operators.monitoring import ALERT_KEY, alert_changes, newest_messages, with_silence
-from loamwatch.operators.skew import overlay
+from loamwatch.operators.monitoring import (
+    ALERT_KEY,
+    alert_changes,
+    newer_statuses,
+    newest_messages,
+    with_silence,
+)
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.outputs import ALERT_CHANGES, LIVE_STATUS
 from loamwatch.sources.messages import OBSERVED_COLUMNS
+from loamwatch.streaming.holding import Due, start_when_due
 from loamwatch.streaming.runner import from_cache
 
 
@@ -20,12 +25,12 @@ def start_live_status(deployment: Deployment) -> StreamingQuery:
     """Keep each location's newest raw reading, and whether the location has fallen silent.
 
     Any batch can make other locations silent, so all rows are judged again when some are upserted.
+    A query on a new checkpoint starts from old messages, which leave the stored ones in place.
     """
     table = deployment.lake.table(LIVE_STATUS)
 
     def write(changed: DataFrame, load: Load) -> None:
-        statuses = overlay(table.read().drop("is_silent"), changed, LIVE_STATUS.key)
-        table.replace(with_silence(statuses))
+        table.replace(with_silence(newer_statuses(table.read(), changed)))
 
     newest = newest_messages(deployment.messages(OBSERVED_COLUMNS))
     return deployment.runner.for_each_batch(LIVE_STATUS.name, newest, "update", from_cache(write))
@@ -34,20 +39,14 @@ def start_live_status(deployment: Deployment) -> StreamingQuery:
 def start_alert_changes(deployment: Deployment) -> StreamingQuery:
     """Append each start and end of an alert, once no late message can come before it.
 
-    Messages wait in Spark's state under their own id until the watermark passes them, so that
-    every batch is newer than the one before. Batches hand on only the alerts that are still on.
+    Messages are held until then, so that every batch is newer than the one before. Batches hand on
+    only the alerts that are still on.
     """
-    measures = sorted({alert.measure for alert in ALERTS})
-    settled = (
-        deployment.readings(("location", *measures))
-        .groupBy("event_ts", "message_id", "location", *measures)
-        .count()
-        .withColumn("event_ts", from_instant(F.col("event_ts")))
-    )
+    columns = ("location", *sorted({alert.measure for alert in ALERTS}))
     name = ALERT_CHANGES.name
     carried = deployment.runner.carried_rows(deployment.spark, name, ALERT_CHANGES.schema)
 
-    def write(messages: DataFrame, load: Load) -> None:
+    def write(due: Due, load: Load) -> None:
         raised = carried.read(before=load.number)
 
         def hand_on(changes: DataFrame, load: Load) -> None:
@@ -56,6 +55,6 @@ def start_alert_changes(deployment: Deployment) -> StreamingQuery:
             carried.write(newest.where(F.col("transition") == "raised"), load.number)
 
         store = deployment.lake.table(ALERT_CHANGES).merge
-        from_cache(store, hand_on)(alert_changes(messages, raised), load)
+        from_cache(store, hand_on)(alert_changes(due.readings, raised), load)
 
-    return deployment.runner.for_each_batch(name, settled, "append", from_cache(write))
+    return start_when_due(deployment, name, columns, write)

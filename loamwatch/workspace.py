@@ -151,6 +151,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a new short text so that readers find all of it or nothing."""
+    write_text(spark, draft := f"{path}.{uuid.uuid4().hex}", text)
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(f"{path} has been written by someone else")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file."""
     file_system, target = _locate(spark, path)

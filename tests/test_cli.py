@@ -1,6 +1,7 @@
 """The command line and the settings files. Hosts and credentials are made up for the tests."""
 
 import json
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from loamwatch.plans.catalog import all_jobs
 from loamwatch.settings import SettingsError, build_deployment, read_settings
 from loamwatch.sinks.exports import JsonExport
 from loamwatch.sinks.outputs import DAILY_FARM_KPIS, FACT_SENSOR_EVENTS
-from loamwatch.sources.tables import table_path
+from loamwatch.sources.tables import read_archive, table_path
+from loamwatch.workspace import no_rows
 from tests.builders import as_sent, at, reading, site, values, write_tables
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -80,6 +82,36 @@ def test_a_reading_in_both_kinds_of_logger_file_counts_once(spark, tmp_path):
     assert values(days, "readings", "anomalies", "avg_soil_temp") == [(2, 1, 45)]
 
 
+@pytest.mark.streaming
+def test_the_application_shows_events_and_keeps_an_archive_for_repairs(spark, tmp_path, capfd):
+    settings = tmp_path / "defaults.toml"
+    settings.write_text(Path(FOLDERS).read_text().replace("console_rows = 5", ""))
+    farm = build_deployment(spark, read_settings(settings))
+    readings = [reading(0, air=45), reading(1) | {"received_at": at(500)}, reading(200)]
+    data = write_tables(tmp_path, sensor_readings=readings, farm_locations=[site("north")])
+    main(["replay", "--settings", str(settings), "--archive", table_path(data, "sensor_readings")])
+    main(["insights", "--settings", str(settings), "--register", table_path(data, "farm_locations")])
+    shown = capfd.readouterr().out
+    assert re.search(r"ml_anomaly_score.*\n.*\n\|2025-08-18 00:0[01]:00\|north", shown)
+    assert re.search(r"\|rank\|.*anomaly_rate_1h.*\n.*\n.*\|north *\|1 +\|2 +\|0.5", shown)
+
+    days = farm.warehouse.table(DAILY_FARM_KPIS)
+    for repair in ("backfill", "recover"):
+        days.replace(no_rows(spark, DAILY_FARM_KPIS.schema))
+        main([repair, "--settings", str(settings)])
+        assert values(days.read(), "records_day") == [3]
+
+
+def test_imported_files_are_compacted(spark, tmp_path, capsys):
+    (folder := tmp_path / "loggers").mkdir()
+    for minute in range(2):
+        (folder / f"{minute}.json").write_text(json.dumps([as_sent(reading(minute))]))
+        main(["import-files", "--settings", FOLDERS, "--folder", str(folder)])
+    main(["compact", "--table", f"{tmp_path}/farm/lake/archive"])
+    assert capsys.readouterr().out.count("event_date=2025-08-18/load=") == 2
+    assert values(read_archive(spark, f"{tmp_path}/farm/lake/archive"), "event_ts") == [at(0), at(1)]
+
+
 @pytest.mark.streaming
 def test_replaying_streaming_backfilling_and_rebuilding(spark, tmp_path, tmp_path_factory, caplog):
     settings = ["--settings", FOLDERS]

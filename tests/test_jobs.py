@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from loamwatch.plans import inputs
 from loamwatch.plans.catalog import all_jobs
+from loamwatch.streaming.replay import arrival_weeks
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
@@ -80,6 +82,13 @@ def test_dry_sessions_hand_their_threshold_to_the_scan(spark, sample_dir, capsys
     assert "LessThan(soil_humidity_percent,30.0)" in plan
 
 
+def test_a_replay_reads_the_archive_once(spark, sample_dir):
+    readings = inputs.archive(spark, sample_dir)
+    weeks = list(arrival_weeks(readings))
+    assert len(weeks) > 3 and sum(week.count() for week in weeks) == readings.count()
+    assert not any(set(week.inputFiles()) & set(readings.inputFiles()) for week in weeks)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, capsys):
     plan = plan_of(JOBS["top_anomalies_1d"].run(spark, sample_dir), capsys)
     assert "row_number(), 5, Partial" in plan

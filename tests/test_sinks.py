@@ -1,8 +1,7 @@
 """Tables, topics and exports: what goes in comes out, and a repeated write changes nothing."""
 
 import json
-import uuid
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -19,7 +18,6 @@ from loamwatch.sinks import parquet
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.delta import DeltaStore
 from loamwatch.sinks.exports import CsvExport, JsonExport
-from loamwatch.sinks.jdbc import JdbcStore
 from loamwatch.sinks.outputs import (
     DAILY_FARM_KPIS,
     DAILY_KPI_MESSAGE,
@@ -30,6 +28,7 @@ from loamwatch.sinks.outputs import (
 from loamwatch.sinks.topics import FolderBroker, encode, latest_messages, publish
 from tests.builders import archive, at, reading, site, table, values
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.streams import embedded_database
 
 
 @pytest.fixture(params=["parquet", "jdbc", "delta"])
@@ -37,9 +36,7 @@ def store(request, spark, tmp_path):
     if request.param == "parquet":
         return parquet.ParquetStore(spark, str(tmp_path / "with space"))
     if request.param == "jdbc":
-        # Derby comes with Spark and runs inside its process.
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return JdbcStore(spark, url, text_type="VARCHAR(1000)", connections=2)
+        return embedded_database(spark)
     if "delta" not in spark.conf.get("spark.sql.extensions", "").lower():
         pytest.skip("the session has no Delta Lake connector")
     return DeltaStore(spark, str(tmp_path))
@@ -132,6 +129,13 @@ def test_a_parquet_upsert_that_was_cut_short_is_finished_by_the_next(spark, tmp_
     assert values(stored.read(), "location") == ["new", "unchanged"]
 
 
+def test_a_delta_merge_names_its_dates_and_matches_null_keys(spark):
+    statement = DeltaStore(spark, "/lake").table(DAILY_FARM_KPIS).merge_statement([date(2025, 8, 18)])
+    assert "ON stored.event_date IN (DATE '2025-08-18') AND " in statement
+    assert "stored.location <=> changed.location" in statement
+    spark._jsparkSession.sessionState().sqlParser().parsePlan(statement.format(rows="changes"))
+
+
 def test_messages_leave_out_nulls_and_are_keyed(spark):
     (record,) = encode(days(spark, reading(0, ph=None)), DAILY_KPI_MESSAGE).collect()
     assert "avg_env_health_score_day" not in json.loads(record.value)
@@ -179,6 +183,15 @@ def test_every_json_export_file_is_one_array_of_bounded_size(spark, tmp_path):
     assert sorted(times) == [at(minute) for minute in range(20)]
 
 
+def test_the_json_export_takes_a_single_stage(spark, tmp_path):
+    context, readings = spark.sparkContext, archive(spark, [reading(0)] * 20)
+    context.setJobGroup("json-export", "")
+    JsonExport(spark, str(tmp_path)).write(readings)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = context.statusTracker().getJobIdsForGroup("json-export")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+
+
 def test_working_files_of_a_block_are_removed_and_no_others(spark):
     kept = workspace.materialize(spark.range(3), "kept")
     with workspace.working_files(spark):

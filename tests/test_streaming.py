@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from loamwatch.deployment import Deployment
 from loamwatch.models import plant_stress
+from loamwatch.models.additive import AdditiveModel
+from loamwatch.models.scoring import feature_struct
 from loamwatch.operators.enrichment import clean
 from loamwatch.plans import inputs, stream_events, stream_monitoring, stream_windows
 from loamwatch.plans import shared_sql as sql
@@ -20,16 +22,15 @@ from loamwatch.session import temporary_settings
 from loamwatch.sinks import outputs
 from loamwatch.sinks.topics import latest_messages
 from loamwatch.sources.messages import accepted, decode
-from loamwatch.sources.streams import new_inbox
 from loamwatch.sources.tables import load
-from loamwatch.streaming import apps, comparisons, ingest, status, windowed
+from loamwatch.streaming import apps, comparisons, hourly, ingest, status, windowed
 from loamwatch.streaming.audit import reconcile_by_day
-from loamwatch.streaming.drill import restart_drill
 from loamwatch.streaming.events import start_scored_events
 from loamwatch.streaming.runner import catch_up
 from loamwatch.warehouse import load_dimension
-from tests.builders import as_sent, at, message, reading, site, table, values
+from tests.builders import archive, as_sent, at, reading, site, table, values
 from tests.comparison import assert_estimates_quantile, assert_same_rows, assert_same_table, run_sql
+from tests.streams import crash_before_commit, new_deployment, send, stream
 
 pytestmark = pytest.mark.streaming
 
@@ -40,30 +41,11 @@ def few_states(spark):
         yield
 
 
-def new_deployment(spark, folder) -> Deployment:
-    inbox = new_inbox(spark, f"{folder}/inbox")
-    return replace(Deployment.in_folder(spark, inbox, str(folder)), console_rows=0)
-
-
 @pytest.fixture
 def deployment(spark, tmp_path) -> Deployment:
     return replace(new_deployment(spark, tmp_path), decode_once=False)
 
 
-def send(deployment: Deployment, *readings: dict) -> None:
-    """Deliver readings as one file of messages with new ids."""
-    spark, inbox = deployment.spark, deployment.source
-    sent = spark.read.schema(inbox.schema).parquet(inbox.path).count()
-    inbox.deliver(table(spark, "sensor_messages", map(message, readings), sent + 1).coalesce(1))
-
-
-def stream(deployment: Deployment, start, *deliveries: list[dict]) -> None:
-    """Run a query once for each delivery, every time from its checkpoint."""
-    for delivery in deliveries:
-        send(deployment, *delivery)
-        apps.run_queries(deployment, [start])
-
-
 def out_of_order(spark, data_dir: str, *cuts: str) -> list:
     """The messages in deliveries cut at these times, each message up to an hour behind."""
     delay = F.make_dt_interval(mins=F.pmod(F.hash("message_id"), 60))
@@ -116,8 +98,124 @@ def test_a_crash_between_write_and_commit_loses_and_doubles_nothing(
     spark, piecemeal, awkward_dir, tmp_path
 ):
     first, second = out_of_order(spark, awkward_dir, "2025-08-19 14:50")
-    stored = restart_drill(first, second, inputs.register(spark, awkward_dir), str(tmp_path))
-    assert_same_rows(stored, reconcile_by_day(piecemeal))
+    farm = new_deployment(spark, tmp_path)
+    queries = [apps.start_event_outputs, windowed.start_daily_kpis, windowed.start_dry_sessions]
+    load_dimension(farm.warehouse, inputs.register(spark, awkward_dir))
+    for delivery in (first, second):
+        farm.source.deliver(delivery)
+        assert crash_before_commit(farm, queries) == len(queries)
+        apps.run_queries(farm, queries)
+    assert_same_rows(reconcile_by_day(farm), reconcile_by_day(piecemeal))
+
+
+def test_a_backlog_puts_nothing_into_the_state_and_holds_only_its_last_hour(spark, deployment):
+    send(deployment, *map(reading, range(600)))
+    query = apps.start_event_outputs(deployment)
+    query.awaitTermination()
+    assert not any(batch.stateOperators for batch in query.recentProgress)
+    held = spark.read.parquet(f"{deployment.runner.checkpoints}/scored_events/held/slot_*")
+    assert values(held, "event_ts") == list(map(at, range(535, 600)))
+
+
+def test_the_sliding_hours_keep_one_state_row_per_pane(deployment):
+    send(deployment, *map(reading, range(100)))
+    query = hourly.start_hourly_outputs(deployment)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 20
+
+
+def test_a_reading_exactly_an_hour_late_is_accepted_and_its_copy_dropped(deployment):
+    late = reading(0, water=10)
+    for delivery in ([reading(60)], [reading(60)], [late], [late], [reading(121)]):
+        send(deployment, *delivery)
+        apps.run_queries(deployment, [ingest.start_distinct_readings, status.start_alert_changes])
+    assert values(deployment.lake.table(outputs.DISTINCT_READINGS).read(), "message_id") == [1, 3, 5]
+    changes = deployment.lake.table(outputs.ALERT_CHANGES).read()
+    assert values(changes, "message_id", "transition") == [(1, "cleared"), (3, "raised")]
+
+
+def test_readings_of_clocks_that_were_reset_count_in_a_backlog(deployment):
+    times = [datetime(1900, 1, 1), datetime(1969, 12, 31, 19), datetime(1970, 1, 1)]
+    reset = [reading(0, str(time), water=10) | {"event_ts": time} for time in times]
+    send(deployment, *reset, reading(0))
+    names = ("events", "daily-kpis", "weekly-kpis", "alert-changes", "distinct-readings")
+    apps.run_queries(deployment, [apps.QUERIES[name] for name in names])
+
+    def stored(store, output, column="event_ts") -> list[datetime]:
+        return values(store.table(output).read(), column)[:3]
+
+    lake, warehouse = deployment.lake, deployment.warehouse
+    assert stored(lake, outputs.DISTINCT_READINGS) == stored(lake, outputs.ALERT_CHANGES) == times
+    assert stored(warehouse, outputs.FACT_SENSOR_EVENTS) == times
+    midnights = [time.replace(hour=0) for time in times]
+    assert stored(warehouse, outputs.DAILY_FARM_KPIS, "window_start") == midnights
+    thursdays = [datetime(1899, 12, 28), datetime(1969, 12, 25), datetime(1970, 1, 1)]
+    assert stored(lake, outputs.WEEKLY_FARM_KPIS, "window_start") == thursdays
+
+
+def test_an_older_reading_on_a_new_checkpoint_leaves_the_status_alone(spark, deployment, tmp_path):
+    stream(deployment, status.start_live_status, [reading(500), reading(400)])
+    anew = replace(new_deployment(spark, tmp_path / "anew"), lake=deployment.lake)
+    stream(anew, status.start_live_status, [reading(0), reading(0, "south")])
+    statuses = deployment.lake.table(outputs.LIVE_STATUS).read()
+    assert values(statuses, "location", "event_ts", "messages", "is_silent") == [
+        ("north", at(500), 2, False),
+        ("south", at(0), 1, True),
+    ]
+
+
+def test_the_remaining_queries_resume_from_their_checkpoints(spark, deployment, tmp_path):
+    AdditiveModel.fit(
+        archive(spark, [reading(0, temp=temp, hum=70 - temp) for temp in range(10, 55)]),
+        feature_struct(),
+        F.col("soil_temperature_c") > 35,
+        plant_stress.KNOTS,
+    ).save(spark, model_path := f"{tmp_path}/model.json")
+    names = ("weekly-kpis", "soil-temp-fences", "active-locations", "reject-routing")
+    queries = [*map(apps.QUERIES.get, names), partial(ingest.start_model_scoring, model_path=model_path)]
+    first = [reading(0, temp=10), reading(None)]
+    for delivery in (first, [reading(1, temp=50, hum=20), reading(2, "south"), reading(None)]):
+        send(deployment, *delivery)
+        apps.run_queries(deployment, queries)
+
+    def stored(output, *columns) -> list:
+        return values(deployment.lake.table(output).read(), *columns)
+
+    weeks = [("north", 2, 0.5), ("south", 1, 0)]
+    published = latest_messages(deployment.broker, outputs.WEEKLY_KPI_MESSAGE)
+    assert values(published, "location", "records_week", "pct_time_dry_week") == weeks
+    assert stored(outputs.WEEKLY_FARM_KPIS, "location", "records_week", "pct_time_dry_week") == weeks
+    assert stored(outputs.SOIL_TEMP_FENCES, "value_count", "q1", "q3") == [(1, 20, 20), (2, 10, 50)]
+    assert stored(outputs.ACTIVE_LOCATIONS, "messages", "active_locations") == [(3, 2)] * 12
+    assert stored(outputs.ACCEPTED_READINGS, "message_id") == [1, 3, 4]
+    assert stored(outputs.QUARANTINE, "message_id") == [2, 5]
+    scores = deployment.lake.folder(outputs.MODEL_SCORES).read()
+    assert values(scores, "message_id", "ml_anomaly_score") == [(1, 0), (3, 1), (4, 0)]
+
+
+def test_each_batch_has_its_own_provisional_leaders(deployment):
+    second = [reading(1, "b", air=45), reading(2, "b")]
+    stream(deployment, hourly.start_provisional_top_anomalies, [reading(0, "a", air=45)], second)
+    leaders = deployment.lake.table(outputs.PROVISIONAL_TOP_ANOMALIES).read()
+    assert values(leaders, "batch_id", "rank", "location", "anomaly_rate_1h", "window_start") == [
+        (batch, rank + 1, name, rate, at(-5 * rank))
+        for batch, (name, rate) in enumerate([("a", 1), ("b", 0.5)])
+        for rank in range(5)
+    ]
+
+
+def test_the_light_application_feeds_all_its_outputs_with_values_as_sent(deployment):
+    send(deployment, reading(0, temp=99), reading(1, temp=21), reading(200))
+    apps.run_basic_insights(deployment)
+    lake, broker = deployment.lake, deployment.broker
+    events = latest_messages(broker, outputs.BASIC_INSIGHT_MESSAGE)
+    assert values(events, "soil_temperature_c", "avg_soil_temp_5m") == [(21, 60), (99, 60)]
+    assert values(lake.table(outputs.BASIC_ALL_EVENTS).read(), "message_id") == [1] * 5 + [2] * 5
+    days = deployment.warehouse.table(outputs.DAILY_FARM_KPIS).read()
+    for rows in (days, latest_messages(broker, outputs.DAILY_KPI_MESSAGE)):
+        assert values(rows, "records_day", "anomaly_count_day", "farm_health_grade") == [(3, 1, "A")]
+    assert values(lake.table(outputs.RELIABILITY).read(), "avg_soil_temp_1h") == [60] * 12
+    assert values(lake.table(outputs.TOP_ANOMALIES).read(), "anomaly_rate_1h") == [0] * 12 + [0.5] * 12
 
 
 def test_a_day_takes_messages_up_to_an_hour_late_and_is_then_closed(deployment):
@@ -156,7 +254,7 @@ def test_a_late_window_corrects_the_delta_of_the_one_after_it(deployment):
 
 def test_a_leader_whose_rate_falls_leaves_the_ranking(deployment):
     hot = [reading(0, name, air=45) for name in "abcdef"]
-    stream(deployment, comparisons.start_top_anomalies, hot, [reading(1, "a")])
+    stream(deployment, hourly.start_top_anomalies, hot, [reading(1, "a")])
     ranking = deployment.lake.table(outputs.TOP_ANOMALIES).read().where("minute(window_start) = 0")
     assert values(ranking, "location", by="rank") == list("bcdef")
 
@@ -174,6 +272,9 @@ def test_alerts_follow_event_time_and_not_arrival(deployment):
     first = [reading(0, water=10), reading(20, water=10)]
     second = [reading(10, water=50), reading(15, water=None), reading(80, None)]
     stream(deployment, status.start_alert_changes, first, second)
+    # Another message of minute 20 would still be in time, so that change is not final yet.
+    assert deployment.lake.table(outputs.ALERT_CHANGES).read().count() == 2
+    stream(deployment, status.start_alert_changes, [reading(80.001, None)])
     changes = deployment.lake.table(outputs.ALERT_CHANGES).read()
     assert values(changes, "event_ts", "transition") == [
         (at(0), "raised"),
@@ -197,7 +298,7 @@ class BrokenBroker:
 def test_a_failed_output_ends_the_application_and_its_batch_is_not_skipped(deployment):
     deployment = replace(deployment, decode_once=True)
     send(deployment, reading(0))
-    queries = [windowed.start_daily_kpis, windowed.start_reliability]
+    queries = [windowed.start_daily_kpis, hourly.start_reliability]
     live = replace(deployment.runner, interval=timedelta(seconds=1))
     with pytest.raises(StreamingQueryException, match="the broker is down"):
         apps.run_queries(replace(deployment, broker=BrokenBroker(), runner=live), queries)
@@ -293,6 +394,14 @@ def test_the_saved_model_scores_a_stream_as_it_scores_a_batch(spark, awkward_dir
     assert_same_rows(stream_events.stream_model_scoring(spark, awkward_dir), in_batch)
 
 
+def test_hot_and_dry_messages_get_higher_probabilities(spark, sample_dir):
+    scores = stream_events.stream_model_scoring(spark, sample_dir).select("message_id", "probability")
+    readings = clean(accepted(decode(load(spark, sample_dir, "sensor_messages"))))
+    hot_and_dry = F.expr("soil_temperature_c > 35 AND soil_humidity_percent < 40")
+    means = dict(readings.join(scores, "message_id").groupBy(hot_and_dry).avg("probability").collect())
+    assert means[True] > 2 * means[False]
+
+
 def test_published_events_carry_all_their_fields(piecemeal):
     records = piecemeal.broker.records(outputs.INSIGHT_MESSAGE.topic)
     published = [json.loads(value) for value in values(records, "value")]
