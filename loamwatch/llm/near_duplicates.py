@@ -147,18 +147,20 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share a bucket, each with its ``places`` in buckets and its ``block``.
 
-    A bucket's hub is its most copied node, which is likely to be the original. Blocks are sides of
-    cells: nodes with the same first hub, cut into parts of bounded size.
+    A bucket's hub is its most copied node, which is likely to be the original. Ties are broken in
+    the same way everywhere, so a group has few hubs. Blocks are the sides of cells: nodes whose
+    largest buckets have the same hub, cut into parts of bounded size.
     """
     count, width = similarity.bands
     size = width * SIGNATURE_TYPE.itemsize
     band_values = F.substring("signature", F.col("band").cast("int") * size + 1, size)
+    standing = F.col("copies") + F.xxhash64("fingerprint") / 2.0**64
     banded = nodes.withColumn("band", each_below(F.lit(count))).select(
-        "node", "copies", "band", F.xxhash64("band", band_values).alias("bucket")
+        "node", standing.alias("standing"), "band", F.xxhash64("band", band_values).alias("bucket")
     )
     buckets = materialize(
         banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max_by("node", "copies").alias("hub"))
+        .agg(F.count("*").alias("size"), F.max_by("node", "standing").alias("hub"))
         .where(F.col("size") > 1),
         "buckets",
     )
@@ -167,7 +169,7 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("node")
         .agg(
             F.collect_list(F.struct("bucket", "band", "hub", "size")).alias("places"),
-            F.min("hub").alias("family"),
+            F.max(F.struct("size", "hub"))["hub"].alias("family"),
         )
         .join(nodes.select("node", "key", "n_shingles", "signature"), "node"),
         "places",
