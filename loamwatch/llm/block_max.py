@@ -55,6 +55,7 @@ class BlockMaxIndex:
         starts = run_starts(terms, self._entries // block_size)
         self._runs = Ragged(self._entries, np.append(starts, len(order)))
         self._run_blocks = self._entries[starts] // block_size
+        self._run_lasts = self._runs.reduce(np.maximum)
         self._run_maxima = np.maximum.reduceat(self._weights, starts)
         self._first_runs = np.searchsorted(terms[starts], np.arange(n_terms + 1))
         self._postings = np.bincount(terms, minlength=n_terms)
@@ -135,9 +136,9 @@ class BlockMaxIndex:
             hit = aligned & (scores >= threshold)
             yield Hits(visits[starts[hit]] // self._blocks, pivots[hit], scores[hit])
 
-            # Skip to the pivot, or past it once it has been scored.
+            # Skip to the pivot, or past it once it has been scored. Spent cursors end.
             targets = (pivots + aligned)[visit]
-            behind = np.flatnonzero(entries < targets)
+            going = np.flatnonzero(self._run_lasts[runs] >= targets)
+            behind = going[entries[going] < targets[going]]
             at[behind] = np.searchsorted(self._places, runs[behind] * self._size + targets[behind])
-            going = at < self._runs.offsets[runs + 1]
             visits, runs, weights, at = visits[going], runs[going], weights[going], at[going]

@@ -22,7 +22,8 @@ from loamwatch.llm.tasks import map_column, share
 from loamwatch.llm.words import bare_words
 from loamwatch.workspace import materialize
 
-_BLOCK_SIZE = 8
+# Unrelated spans share few terms, so the bounds of larger blocks would rule out little.
+_BLOCK_SIZE = 4
 _PARTS = ["question", "answer"]
 _SPAN = ["item", "part", "span"]
 _LEAK = pa.struct(
@@ -147,23 +148,23 @@ class ItemIndex:
         nearby = words[max(first - len(whole), 0) : first + 2 * settings.span_words + len(whole)]
         nearby = nearby.tolist()
         found = _covered(whole, nearby, size)
-        if found.sum() < min(settings.min_words, len(whole)):
+        if len(found) < min(settings.min_words, len(whole)):
             return None
-        if 0 < len(answer) < size:
-            found[len(question) :] |= _covered(answer, nearby, len(answer))
-        overlaps = [part.sum() / max(len(part), 1) for part in np.split(found, [len(question)])]
-        leaked = [bool(overlap >= settings.min_overlap) for overlap in overlaps]
+        in_answer = sum(at >= len(question) for at in found)
+        in_question = len(found) - in_answer
+        if 0 < len(answer) < size and _covered(answer, nearby, len(answer)):
+            in_answer = len(answer)
+        overlaps = in_question / max(len(question), 1), in_answer / max(len(answer), 1)
+        leaked = [overlap >= settings.min_overlap for overlap in overlaps]
         return (*leaked, *overlaps) if any(leaked) else None
 
 
-def _covered(words: list[int], text: list[int], size: int) -> np.ndarray:
-    """Which words are part of an n-gram that the text has too."""
-    present = set(zip(*(text[shift:] for shift in range(size))))
-    covered = np.zeros(len(words), bool)
-    for at, gram in enumerate(zip(*(words[shift:] for shift in range(size)))):
-        if gram in present:
-            covered[at : at + size] = True
-    return covered
+def _covered(words: list[int], text: list[int], size: int) -> set[int]:
+    """The places of the words that are part of an n-gram that the text has too."""
+    grams = list(zip(*(words[shift:] for shift in range(size))))
+    shared = set(grams).intersection(zip(*(text[shift:] for shift in range(size))))
+    starts = [at for at, gram in enumerate(grams) if gram in shared] if shared else []
+    return {at + shift for at in starts for shift in range(size)}
 
 
 def _words(texts: pa.Array) -> Ragged:
