@@ -97,8 +97,8 @@ class Tokenizer:
         order = np.argsort(np.asarray(unusual), kind="stable")
 
         # One list of the words of all chunks, in which a line break closes each chunk.
-        plain = "\n".join([*chunks.filter(pc.invert(unusual)).to_pylist(), ""])
-        words = regex.findall(_WORD_PATTERN + r"|\n", plain.lower())
+        plain = bytes_of(pc.binary_join_element_wise(chunks.filter(pc.invert(unusual)), "", "\n"))
+        words = regex.findall(_WORD_PATTERN + r"|\n", str(plain.values, "utf-8").lower())
         for chunk in chunks.filter(unusual).to_pylist():
             words += [*self._words_of(chunk), "\n"]
         words = pa.array(words, pa.string())
