@@ -5,7 +5,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamwatch.operators.skew import spread_by
 from loamwatch.workspace import materialize
 
 # The most rows of a few fixed-width columns that are sent to every executor: some 30 MB.
@@ -63,6 +62,6 @@ def labelled_sample(
         .agg((F.avg("label") >= 0.5).alias("label"))
     )
     chosen = bounded_sample(materialize(verdicts, "labels"), "doc_id", max_rows)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
-    sample = spread_by(texts, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return materialize(sample, "examples")

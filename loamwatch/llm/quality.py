@@ -135,10 +135,10 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: QualitySettings) ->
             for _, slots, values, label in shard:
                 settings.update(own, slots, values, label)
             changed = np.flatnonzero((own != start.value).any(axis=0))
-            pull, squares = (own - start.value)[:, changed]
+            pull, squares = (own - start.value)[:, changed].astype(np.float32)
             yield pa.record_batch({"slot": changed, "pull": pull, "squares": squares})
 
-    changes = map_batches(examples, train, "slot long, pull double, squares double")
+    changes = map_batches(examples, train, "slot long, pull float, squares float")
     slots, *sums = changes.groupBy("slot").sum("pull", "squares").toArrow().columns
     start.unpersist()
     total = np.zeros_like(state)
