@@ -57,9 +57,9 @@ def read_pages(spark: SparkSession, path: str, **of_payload: Column) -> DataFram
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, path, ["record_type", "target_uri", "headers", *columns])
+        read = ["record_type", "target_uri", "headers", *columns]
         page_id = F.try_element_at("headers", F.lit(_PAGE_ID.lower())).try_cast("long")
-        return found.where(F.col("record_type") == kind).select(
+        return read_warc(spark, path, read, where=F.col("record_type") == kind).select(
             page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type", *columns
         )
 

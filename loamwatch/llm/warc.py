@@ -17,8 +17,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,7 @@ SCHEMA = pa.schema(
 _HTTP = "application/http"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**22
+_FILE_BYTES = 2**27
 
 _COMPARISONS: dict[type, Callable] = {
     source.EqualTo: operator.eq,
@@ -65,7 +67,8 @@ def read_warc(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] = SCHEMA.names,
-    partition_bytes: int = 2**27,
+    where: Column | str | None = None,
+    partition_bytes: int = _FILE_BYTES,
 ) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -73,16 +76,22 @@ def read_warc(
     an HTTP message, or else the whole block. Spark does not tell Python sources which columns a
     query uses, so name them: without one of ``BLOCK_COLUMNS`` no block is read at all.
 
-    Spark 4.1 also keeps the filters that it last pushed into a Python source. Call this function
-    once for each query, rather than filtering one result in several ways.
+    The parts of ``where`` that test ``HEADER_COLUMNS`` are pushed down. Later filters are not:
+    Spark 4.1 keeps the filters that it last pushed into a Python source, and would apply them to
+    every other use of the same DataFrame.
     """
-    _register(spark)
-    schema = from_arrow_schema(pa.schema([SCHEMA.field(name) for name in columns]))
-    return spark.read.load(qualified(spark, path), "warc", schema, partitionBytes=partition_bytes)
+    register_warc(spark)
+    loaded = dict.fromkeys([*columns, *(() if where is None else HEADER_COLUMNS)])
+    schema = from_arrow_schema(pa.schema([SCHEMA.field(name) for name in loaded]))
+    rows = spark.read.load(qualified(spark, path), "warc", schema, partitionBytes=partition_bytes)
+    if where is not None:
+        rows = rows.where(where)
+    # This holds for every row. It is not deterministic, so Spark moves no filter past it.
+    return rows.where(F.spark_partition_id() >= 0).select(*columns)
 
 
 def write_warc(
-    records: DataFrame, path: str, gzip_level: int | None = 4, file_bytes: int = 2**27
+    records: DataFrame, path: str, gzip_level: int | None = 4, file_bytes: int = _FILE_BYTES
 ) -> None:
     """Add rows to a folder as WARC files of about ``file_bytes``; existing files stay.
 
@@ -91,13 +100,14 @@ def write_warc(
     block. Files appear only when the whole write has succeeded, those of failed attempts never.
     """
     spark = records.sparkSession
-    _register(spark)
+    register_warc(spark)
     options = {"fileBytes": file_bytes} | ({} if gzip_level is None else {"gzipLevel": gzip_level})
     known = records.select(*(name for name in SCHEMA.names if name in records.columns))
     known.write.save(qualified(spark, path), "warc", "append", **options)
 
 
-def _register(spark: SparkSession) -> None:
+def register_warc(spark: SparkSession) -> None:
+    """Make the format known to a session, and let Spark push filters into it."""
     supply_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
@@ -114,13 +124,14 @@ class WarcSource(source.DataSource):
         return from_arrow_schema(SCHEMA)
 
     def reader(self, schema: StructType) -> "WarcReader":
-        limit = int(self.options.get("partitionBytes", 2**27))
+        limit = int(self.options.get("partitionBytes", _FILE_BYTES))
         return WarcReader(self.options["path"], schema.names, limit)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are only ever appended to")
-        level, limit = self.options.get("gzipLevel"), int(self.options.get("fileBytes", 2**27))
+        level = self.options.get("gzipLevel")
+        limit = int(self.options.get("fileBytes", _FILE_BYTES))
         return WarcWriter(self.options["path"], level and int(level), limit)
 
 

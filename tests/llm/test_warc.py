@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -94,12 +95,20 @@ def crawl(spark, tmp_path_factory) -> str:
 )
 def test_header_predicates_are_pushed_down_with_the_meaning_of_sql(spark, crawl, condition):
     columns = ["record_id", "record_type", "target_uri", "content_length", "payload"]
-    pushed = read_warc(spark, crawl, columns).where(condition)
+    pushed = read_warc(spark, crawl, columns, where=condition)
     everything = spark.createDataFrame(read_warc(spark, crawl, columns).toArrow())
-    assert "Filter (" not in plan_of(pushed) and everything.count() == 60
+    assert re.findall("Filter (.*)", plan_of(pushed)) == ["(SPARK_PARTITION_ID() >= 0)"]
+    assert everything.count() == 60
     assert sorted(pushed.collect()) == sorted(everything.where(condition).collect()) != []
 
 
+def test_one_frame_can_be_filtered_in_several_ways(spark, crawl):
+    rows = read_warc(spark, crawl, ["record_type"], where="record_type != 'metadata'")
+    responses = rows.where("record_type = 'response'")
+    assert responses.union(rows.where("record_type = 'other'")).count() == 20
+    assert rows.count() == 40
+
+
 def test_files_are_packed_into_partitions_by_size(crawl):
     few, many = (WarcReader(crawl, ["file"], size).partitions() for size in (2**27, 2000))
     assert len(few) < len(many)
