@@ -3,4 +3,5 @@
 Documents are rows with a ``doc_id`` (long) and a ``text``. Unless an operator says otherwise, a
 null text is an empty one, a null id is an id like any other, a repeated row gets its result again,
 an empty table gives an empty result, and further columns are ignored whatever they are called.
+Bytes that are not UTF-8 are read as U+FFFD.
 """

@@ -101,7 +101,8 @@ class BlockMaxIndex:
             counts = self._first_runs[terms.values + 1] - firsts
             runs, weights = ranges(firsts, counts), np.repeat(weights, counts)
             visits = np.repeat(terms.owners * self._blocks, counts) + self._run_blocks[runs]
-            bounds = np.bincount(visits, weights * self._run_maxima[runs], terms.rows * self._blocks)
+            most = weights * self._run_maxima[runs]
+            bounds = np.bincount(visits, most, terms.rows * self._blocks)
             yield part.start, _Cursors(visits, runs, weights), bounds.reshape(terms.rows, -1)
 
     def _scored(self, cursors: _Cursors) -> Hits:

@@ -41,29 +41,20 @@ class Detector(NamedTuple):
 _SEPARATOR = "[:=]"
 _LONG_RUN = "[A-Za-z0-9+/_-]{20}"
 _ALONE = "(?<![A-Za-z0-9+_-])"
+_NAMES = "(?i:(password|passwd|secret|token|api_?key))"
+_ASSIGNMENT = _NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_MIXED = r"(?=[a-z0-9+]*+[A-Z])(?=[A-Z0-9+]*+[a-z])(?=[A-Za-z+]*+\d)"
 # The prefixes that some well-known services give their tokens.
 _SERVICE_PREFIXES = "gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|AIza|hf_|npm_"
 
 DETECTORS = (
-    Detector(
-        "assign",
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        _SEPARATOR,
-        certain=True,
-        group=2,
-        least=6,
-    ),
+    Detector("assign", _ASSIGNMENT, _SEPARATOR, certain=True, group=2, least=6),
     Detector("access", "AKIA[A-Z0-9]{16,}", _LONG_RUN, certain=True),
     Detector("hex", "[0-9a-f]{24,}", _LONG_RUN, certain=True),
     Detector("url", r"(?<=://)[^\s/:@]++:([^\s/@]{6,}+)(?=@)", _SEPARATOR, certain=False, group=1),
     Detector("service", rf"{_ALONE}(?:{_SERVICE_PREFIXES})[\w-]{{20,}}", _LONG_RUN, certain=False),
     Detector("jwt", rf"{_ALONE}eyJ[\w-]{{17,}}+\.[\w-]++\.[\w-]++", _LONG_RUN, certain=False),
-    Detector(
-        "random",
-        rf"{_ALONE}(?=[a-z0-9+]*+[A-Z])(?=[A-Z0-9+]*+[a-z])(?=[A-Za-z+]*+\d)[A-Za-z0-9+]{{32,}}+=*+",
-        _LONG_RUN,
-        certain=False,
-    ),
+    Detector("random", rf"{_ALONE}{_MIXED}[A-Za-z0-9+]{{32,}}+=*+", _LONG_RUN, certain=False),
 )
 
 # What people write where a key should go.
@@ -178,9 +169,10 @@ def _looks_live(value: Column, settings: ScanSettings) -> Column:
 
     def add_bits(bits: Column, char: Column) -> Column:
         share = 1 - F.length(F.replace(value, char)) / F.length(value)
-        return bits - share * F.log2(share)
+        return bits - F.zeroifnull(share * F.log2(share))
 
-    entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_bits)
+    printable = F.transform(F.sequence(F.lit(0x21), F.lit(0x7E)), lambda code: F.char(code))
+    entropy = F.aggregate(printable, F.lit(0.0), add_bits)
     mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]")
     return mixed & ~value.rlike(_PLACEHOLDER) & (entropy >= settings.min_bits_per_char)
 
@@ -211,7 +203,8 @@ def _findings(suspects: DataFrame, settings: ScanSettings) -> DataFrame:
         ),
         "owners",
     )
-    copied = F.expr(f"owners >= {settings.min_owners} AND repositories >= {settings.min_repositories}")
+    many_owners = F.col("owners") >= settings.min_owners
+    copied = many_owners & (F.col("repositories") >= settings.min_repositories)
     verdict = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
     judged = _located(matches).join(ownership, "value_sha256").withColumn("verdict", verdict)
 

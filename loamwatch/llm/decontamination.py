@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from loamwatch.llm.arrays import KeyIndex, Ragged, SparseRows, offsets_of, ranges, run_starts
 from loamwatch.llm.block_max import BlockMaxIndex
 from loamwatch.llm.frames import each_below, parts_for, spare_name
-from loamwatch.llm.tasks import map_column, share
+from loamwatch.llm.tasks import map_column, map_texts, share, valid_text
 from loamwatch.llm.words import bare_words
 from loamwatch.workspace import materialize
 
@@ -49,7 +49,7 @@ class LeakSettings:
     ``min_words`` of the item are found in all, or the whole of a shorter one. An item with fewer
     than ``ngram`` words cannot be told from ordinary text, and is never reported.
 
-    One index has about ``index_words`` words. A larger benchmark gets several, with the same result.
+    An index has about ``index_words`` words. Larger benchmarks get several, with the same result.
     """
 
     min_bm25_share: float = 0.35
@@ -136,8 +136,8 @@ class ItemIndex:
         begins = words.offsets[text_of] + first_of
         ends = np.minimum(begins + 2 * self._settings.span_words, words.offsets[text_of + 1])
         begins, ends = np.searchsorted(known, begins), np.searchsorted(known, ends)
-        occurrences = Ragged(numbers[known][ranges(begins, ends - begins)], offsets_of(ends - begins))
-        terms = SparseRows.counting(occurrences).terms
+        occurrences = numbers[known][ranges(begins, ends - begins)]
+        terms = SparseRows.counting(Ragged(occurrences, offsets_of(ends - begins))).terms
         return SparseRows(terms, np.ones(len(terms.values)))
 
     def _verify(self, item: int, words: np.ndarray, first: int) -> tuple | None:
@@ -181,9 +181,10 @@ def _leak_columns(items: DataFrame, settings: LeakSettings) -> list[Column]:
 
     def leaks(number: int) -> Column:
         own = F.pmod(F.xxhash64("item"), F.lit(indexes)) == number
-        index = share(ItemIndex(items.where(own).toArrow(), postings.where(own).toArrow(), settings))
+        tables = (rows.where(own).toArrow() for rows in (items, postings))
+        index = share(ItemIndex(*tables, settings))
         result_type = from_arrow_type(pa.list_(_LEAK)).simpleString()
-        return map_column("text", lambda texts: index.value.leaks(texts), result_type)
+        return map_texts(lambda texts: index.value.leaks(texts), result_type)
 
     return [leaks(number) for number in range(indexes)]
 
@@ -192,7 +193,8 @@ def _split_items(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """The distinct items, numbered, with the word hashes of their questions and answers."""
 
     def hashed(column: str) -> Column:
-        return map_column(column, lambda texts: _words(texts).to_arrow(), "array<long>").alias(column)
+        words = map_column(valid_text(column), lambda part: _words(part).to_arrow(), "array<long>")
+        return words.alias(column)
 
     if set(_PARTS) <= set(items.columns) and "text" not in items.columns:
         split = items.select("item_id", *map(hashed, _PARTS))

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loamwatch.llm.tasks import valid_text
 from loamwatch.workspace import materialize
 
 # The most rows of a few fixed-width columns that are sent to every executor: some 30 MB.
@@ -36,12 +37,12 @@ def each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
-def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, those whose ``key`` hashes lowest, whatever the partitioning.
+def bounded_sample(rows: DataFrame, key: str, max_rows: int, total: int) -> DataFrame:
+    """Of ``total`` rows the ``max_rows`` whose ``key`` hashes lowest, whatever the partitioning.
 
     Tasks first drop the rows that have no chance, so that only few meet for the final choice.
     """
-    share = (1.2 * max_rows + 200) / max(rows.count(), 1)
+    share = (1.2 * max_rows + 200) / max(total, 1)
     draw = F.xxhash64(F.lit("sample"), key)
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
 
@@ -61,7 +62,8 @@ def labelled_sample(
         .groupBy("doc_id")
         .agg((F.avg("label") >= 0.5).alias("label"))
     )
-    chosen = bounded_sample(materialize(verdicts, "labels"), "doc_id", max_rows)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    verdicts = materialize(verdicts, "labels")
+    chosen = bounded_sample(verdicts, "doc_id", max_rows, verdicts.count())
+    texts = documents.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id")
     sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return materialize(sample, "examples")

@@ -2,7 +2,7 @@
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
 toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark``
-(item_id, text). Where plain SQL can state a result, or a part of it, that SQL stands beside the job.
+(item_id, text). Where plain SQL can state a result, that SQL stands beside the job.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from loamwatch.llm.quality import fit_quality, with_quality
 from loamwatch.llm.sharding import shuffle_into_shards, write_shards
 from loamwatch.llm.tokenizer import Tokenizer, with_decoded, with_token_ids
 from loamwatch.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
-from loamwatch.sources.tables import deal_out, leaves_cores_idle, table_path
+from loamwatch.sources.tables import leaves_cores_idle, table_path
 from loamwatch.workspace import new_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -31,8 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that has too few row groups to occupy the cluster; leave any other alone."""
-    return deal_out(scan) if leaves_cores_idle(scan) else scan
+    """Spread documents that have too few row groups to occupy the cluster; leave others alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "doc_id") if leaves_cores_idle(scan) else scan
 
 
 def fold() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loamwatch.llm.arrays import KeyIndex, Ragged, run_starts, tally
 from loamwatch.llm.frames import spare_name
-from loamwatch.llm.tasks import map_batches, map_column, pieces, share, struct_of
+from loamwatch.llm.tasks import map_batches, map_texts, pieces, share, struct_of, valid_text
 from loamwatch.workspace import materialize
 
 KeysOf = Callable[[pa.Array], Ragged]
@@ -63,7 +63,7 @@ def count_keys(texts: DataFrame, mark: str, keys_of: KeysOf) -> DataFrame:
         yield from _count_rows(keys, counts)
 
     return (
-        map_batches(texts.select("text", mark), count, "key long, uses long, marked long")
+        map_batches(texts.select(valid_text(), mark), count, "key long, uses long, marked long")
         .groupBy("key")
         .agg(F.sum("uses").alias("uses"), F.sum("marked").alias("marked"))
     )
@@ -106,7 +106,7 @@ def sum_over_keys(texts: DataFrame, *tables: KeyTable) -> DataFrame:
     )
     row, sums = spare_name(), spare_name()
     partial = materialize(
-        texts.withColumn(sums, map_column("text", look_up, schema))
+        texts.withColumn(sums, map_texts(look_up, schema))
         .withColumn(row, F.monotonically_increasing_id())
         .drop("text"),
         "sums",

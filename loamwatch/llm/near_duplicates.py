@@ -31,7 +31,7 @@ from loamwatch.llm.arrays import (
 )
 from loamwatch.llm.frames import broadcast_if_few, each_below, parts_for, row_key, spare_name
 from loamwatch.llm.minhash import SIGNATURE_TYPE, Similarity
-from loamwatch.llm.tasks import map_batches, map_column, map_groups, struct_of
+from loamwatch.llm.tasks import map_batches, map_groups, map_texts, struct_of
 from loamwatch.llm.words import binaries_of, bytes_of
 from loamwatch.operators.components import connected_components, least_connected
 from loamwatch.workspace import materialize
@@ -127,7 +127,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     fields = "n_shingles long, fingerprint binary, signature binary"
-    return texts.withColumn("sketch", map_column("text", sketch, fields)).select("key", "sketch.*")
+    return texts.withColumn("sketch", map_texts(sketch, fields)).select("key", "sketch.*")
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _shingle_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The full set of each candidate. Other documents are not shingled again."""
     wanted = texts.join(broadcast_if_few(candidates.select("key", "node")), "key")
-    packed = map_column("text", lambda piece: binaries_of(similarity.shingle_sets(piece)), "binary")
+    packed = map_texts(lambda piece: binaries_of(similarity.shingle_sets(piece)), "binary")
     sets = wanted.select("node", "text").distinct().select("node", packed.alias("shingles"))
     return materialize(sets, "sets")
 
@@ -314,4 +314,5 @@ def _merged(stars: DataFrame) -> DataFrame:
     )
     roots = connected_components(bridges, ["graph"]).withColumnRenamed("node", "least")
     merged = least.join(materialize(roots, "roots"), "least", "left")
-    return materialize(merged.select("node", F.coalesce("component", "least").alias("root")), "stars")
+    root = F.coalesce("component", "least").alias("root")
+    return materialize(merged.select("node", root), "stars")

@@ -26,6 +26,7 @@ from loamwatch.workspace import materialize
 
 _PAIRS = "query_id long, vec_id long, partition long, score double"
 _SCORES_AT_ONCE = 2**21
+_ROUTED_VALUES = 2**16
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,19 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimension)
 
-    sample = bounded_sample(usable, "vec_id", settings.sample_rows).toArrow()
+    sample = bounded_sample(usable, "vec_id", settings.sample_rows, total).toArrow()
     trial = sample[: min(settings.trial_rows, len(sample) // 3)]
     fitted = np.unique(_units(sample["embedding"][len(trial) :], dimension), axis=0)
     partitions = max(1, min(math.isqrt(total) // 2, len(fitted) // settings.partition_sample_rows))
     router = fit_router(fitted, partitions, settings.graph_degree)
 
     shared = share(router)
-    home = map_column("embedding", lambda v: pa.array(shared.value.home(_units(v, dimension))), "long")
-    rows = materialize(usable.withColumn("partition", home), "vectors")
+
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(shared.value.home(_units(vectors, dimension)))
+
+    placed = usable.withColumn("partition", map_column("embedding", home, "long", _ROUTED_VALUES))
+    rows = materialize(placed, "vectors")
     index = VectorIndex(settings, rows, router, _sizes(rows, partitions))
     return replace(index, probes=_probes_needed(index, trial))
 
@@ -118,9 +123,9 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
         return met.withColumns({"cell": cell, "asks": F.lit(asks)}).drop("other")
 
     asked = _usable(queries).where(F.size("embedding") == dimension).distinct()
-    routed = materialize(
-        asked.withColumn("probed", map_column("embedding", route, "array<long>", 2**16)), "queries"
-    ).select("vec_id", "embedding", F.explode("probed").alias("partition"))
+    probed = map_column("embedding", route, "array<long>", _ROUTED_VALUES)
+    routes = materialize(asked.withColumn("probed", probed), "queries")
+    routed = routes.select("vec_id", "embedding", F.explode("probed").alias("partition"))
     row_blocks, query_blocks = blocks(index.sizes), blocks(_sizes(routed, len(index.sizes)))
     cells = in_cells(routed, True, query_blocks, row_blocks).unionByName(
         in_cells(index.rows, False, row_blocks, query_blocks)

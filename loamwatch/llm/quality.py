@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loamwatch.llm.arrays import Ragged, SparseRows, sigmoid
 from loamwatch.llm.frames import labelled_sample
-from loamwatch.llm.tasks import map_batches, map_column, pieces, share
+from loamwatch.llm.tasks import map_batches, map_texts, pieces, share
 from loamwatch.llm.words import ngrams, words_and_signs
 from loamwatch.workspace import cached
 
@@ -111,7 +111,7 @@ def with_quality(documents: DataFrame, model: QualityModel, name: str = "quality
     """
     shared = share(model)
     return documents.withColumn(
-        name, map_column("text", lambda texts: shared.value.scores(texts), "double")
+        name, map_texts(lambda texts: shared.value.scores(texts), "double")
     )
 
 

@@ -90,7 +90,10 @@ def matrix_line(sources: np.ndarray, targets: np.ndarray, source: int, seed: int
         middle = (low + high) // 2
         random = np.random.default_rng([seed, 1, low, high])
         drawn = hypergeometric(random, places, int(sources[low:middle].sum()))
-        low, high, places = (low, middle, drawn) if source < middle else (middle, high, places - drawn)
+        if source < middle:
+            high, places = middle, drawn
+        else:
+            low, places = middle, places - drawn
     return places
 
 

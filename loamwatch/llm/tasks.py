@@ -45,6 +45,18 @@ def map_column(
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = PIECE_BYTES
+) -> Column:
+    """:func:`map_column` for the column ``text``."""
+    return map_column(valid_text(), function, result_type, limit)
+
+
+def valid_text(column: str = "text") -> Column:
+    """A text in which bytes that are not UTF-8, as crawls have them, are replaced by U+FFFD."""
+    return F.make_valid_utf8(column).alias(column)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],

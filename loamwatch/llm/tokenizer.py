@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loamwatch.llm.arrays import Ragged, offsets_of
 from loamwatch.llm.merges import Merges
-from loamwatch.llm.tasks import map_column, share
+from loamwatch.llm.tasks import map_column, map_texts, share
 from loamwatch.llm.words import binaries_of, bytes_of
 
 # What a tokenizer file must say. No word reaches across white space then.
@@ -156,7 +156,7 @@ def with_token_ids(documents: DataFrame, tokenizer: Tokenizer, packed: bool = Fa
         ids = shared.value.encode(texts)
         return binaries_of(ids) if packed else ids.holding(ids.values.view(np.int32)).to_arrow()
 
-    ids = map_column("text", encode, "binary" if packed else "array<int>", _ENCODED_BYTES)
+    ids = map_texts(encode, "binary" if packed else "array<int>", _ENCODED_BYTES)
     count = F.length("token_ids") / _ID_TYPE.itemsize if packed else F.size("token_ids")
     return documents.withColumn("token_ids", ids).withColumn("n_tokens", count.cast("long"))
 

@@ -17,7 +17,7 @@ from loamwatch.llm.arrays import KeyIndex, Ragged, SparseRows, ranges, sigmoid
 from loamwatch.llm.block_max import BlockMaxIndex, Hits
 from loamwatch.llm.frames import labelled_sample, spare_name
 from loamwatch.llm.key_tables import count_keys
-from loamwatch.llm.tasks import map_column, share, struct_of
+from loamwatch.llm.tasks import map_texts, share, struct_of
 from loamwatch.llm.words import bare_words, distinct_per_row, ngrams, spaced_words
 from loamwatch.workspace import materialize
 
@@ -96,7 +96,7 @@ def fit_toxicity(
 
     # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
     heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
-    vector = map_column("text", vectors, "terms array<long>, weights array<double>")
+    vector = map_texts(vectors, "terms array<long>, weights array<double>")
     table = (
         examples.withColumn("vector", vector)
         .select("doc_id", "label", "vector.*")
@@ -127,7 +127,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxic
     """
     shared = share(model)
     return documents.withColumn(
-        name, map_column("text", lambda texts: shared.value.judge(texts), _VERDICT)
+        name, map_texts(lambda texts: shared.value.judge(texts), _VERDICT)
     )
 
 
@@ -161,7 +161,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         return pa.array(shingles.reduce(np.minimum).view(np.int64))
 
     firsts = (
-        examples.withColumn("shingle", map_column("text", least_shingle, "long"))
+        examples.withColumn("shingle", map_texts(least_shingle, "long"))
         .groupBy("shingle", "label")
         .agg(F.min("doc_id").alias("doc_id"))
     )
@@ -197,7 +197,7 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: KeyIndex, n_terms: in
         return SparseRows.counting(_known_terms(vocabulary, texts)).terms.to_arrow()
 
     counts = (
-        documents.select(map_column("text", known, "array<long>").alias("terms"))
+        documents.select(map_texts(known, "array<long>").alias("terms"))
         .select(F.explode(F.array_append("terms", F.lit(n_terms).cast("long"))).alias("term"))
         .groupBy("term")
         .count()

@@ -174,10 +174,13 @@ class WarcReader(source.DataSourceReader):
         def passes(headers: dict[str, str]) -> bool:
             return all(_holds(predicate, headers) for predicate in self._filters)
 
+        def wants_block(headers: dict[str, str]) -> bool:
+            return self._needs_blocks and passes(headers)
+
         columns = [name for name in self._schema.names if name in HEADER_COLUMNS]
         with io.BufferedReader(_storage(self._path)[0].open_input_file(path), 2**18) as file:
             try:
-                for headers, block in read_records(file, lambda h: self._needs_blocks and passes(h)):
+                for headers, block in read_records(file, wants_block):
                     if block is not None or passes(headers):
                         row = {name: _header(headers, name) for name in columns}
                         yield row | _decoded(headers, block) | {"headers": headers, "file": path}

@@ -30,7 +30,8 @@ _CLASHING = "key node root count score kept label shard_id part text_key start e
 def prose(seed: int, words: int) -> str:
     """Random words, of which two texts share hardly any three in a row."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    spelled = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, seed: int, changes: int) -> str:

@@ -92,10 +92,13 @@ def test_the_examples_are_bounded(spark, toxicity):
     assert len(model.doc_ids) == 100
 
 
-@pytest.mark.parametrize(("texts", "verdicts"), [([], []), (ODD_TEXTS, [None]), (ODD_TEXTS, [0] * 9)])
+@pytest.mark.parametrize(
+    ("texts", "verdicts"), [([], []), (ODD_TEXTS, [None]), (ODD_TEXTS, [0] * 9)]
+)
 def test_without_toxic_examples_nothing_is_toxic(spark, texts, verdicts):
     rows = documents(spark, texts)
-    assert drop_toxic(rows, fit_toxicity(rows, labels(spark, "toxic", verdicts))).count() == len(texts)
+    model = fit_toxicity(rows, labels(spark, "toxic", verdicts))
+    assert drop_toxic(rows, model).count() == len(texts)
 
 
 def junk(seed: int) -> str:
@@ -126,10 +129,8 @@ def test_updates_follow_the_published_algorithm():
     for _ in range(200):
         x = {slot: chance.random() for slot in chance.sample(range(6), 3)}
         settings.update(state, np.array(list(x)), np.array(list(x.values())), 0 in x)
-        w = {
-            i: (math.copysign(0.3, z[i]) - z[i]) / ((1 + n[i] ** 0.5) / 0.5 + 0.2) * (abs(z[i]) > 0.3)
-            for i in x
-        }
+        shrunk = {i: math.copysign(0.3, z[i]) - z[i] if abs(z[i]) > 0.3 else 0 for i in x}
+        w = {i: shrunk[i] / ((1 + n[i] ** 0.5) / 0.5 + 0.2) for i in x}
         p = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x)))
         for i in x:
             g = (p - (0 in x)) * x[i]

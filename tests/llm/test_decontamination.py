@@ -25,7 +25,8 @@ def test_items_are_found_at_every_offset_in_one_index_or_several(spark, index_wo
     items = [prose(1000 + number, 6 + 3 * number) for number in range(50)]
     texts = [f"{prose(n, n)} {items[n % 50]} {prose(-n, n % 7 * 20)}" for n in range(150)]
     texts += [prose(2000 + number, 500) for number in range(100)]
-    table, settings = spark.createDataFrame(enumerate(items), TEXT_ITEMS), LeakSettings(index_words=index_words)
+    table = spark.createDataFrame(enumerate(items), TEXT_ITEMS)
+    settings = LeakSettings(index_words=index_words)
     found = find_leaks(documents(spark, texts), table, settings).collect()
     assert sorted(row[:6] for row in found) == [(n, n % 50, True, True, 1, 1) for n in range(150)]
     assert [row.bm25_share for row in found] == pytest.approx([1] * 150)
@@ -66,4 +67,5 @@ def test_dropping_reads_whole_texts_and_keeps_odd_rows_without_a_shuffle(spark):
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, prose(1, 30))]), (ODD_TEXTS, [])])
 def test_with_an_empty_table_nothing_leaks(spark, texts, items):
-    assert find_leaks(documents(spark, texts), spark.createDataFrame(items, TEXT_ITEMS)).count() == 0
+    table = spark.createDataFrame(items, TEXT_ITEMS)
+    assert find_leaks(documents(spark, texts), table).count() == 0

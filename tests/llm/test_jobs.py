@@ -47,7 +47,8 @@ def test_a_classifier_is_accurate_on_the_fold_whose_labels_it_never_sees(
 ):
     labels = read(sample_dir, "labels").to_pandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
-    labels.assign(**{label: labels[label] ^ held_out}).to_parquet(table_path(str(tmp_path), "labels"))
+    misleading = labels.assign(**{label: labels[label] ^ held_out})
+    misleading.to_parquet(table_path(str(tmp_path), "labels"))
     pq.write_table(read(sample_dir, "documents"), table_path(str(tmp_path), "documents"))
 
     scores = job(spark, str(tmp_path)).toPandas()
@@ -65,7 +66,7 @@ def test_the_vector_search_reaches_its_recall_on_the_sample(spark, sample_dir):
         for query in np.flatnonzero(ids % 50 == 0)
         for row in np.argsort(-vectors @ vectors[query])[1:6]
     }
-    found = {(row.query_id, row.vec_id) for row in jobs.similar_vectors(spark, sample_dir).collect()}
+    found = set(jobs.similar_vectors(spark, sample_dir).select("query_id", "vec_id").collect())
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
 

@@ -89,7 +89,7 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     given = with_clashing_columns(rows_of(spark, rows))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert sorted((row.doc_id, row.key) for row in kept.collect()) == [(n, "key") for n in (5, 8, 9)]
+    assert sorted(kept.select("doc_id", "key").collect()) == [(n, "key") for n in (5, 8, 9)]
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -59,7 +59,8 @@ def test_odd_rows_are_written_once_each_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(given.repartition(7), 2), str(tmp_path / "shards"))
     files = [pq.ParquetFile(file).read().to_pydict() for file in tmp_path.glob("*/*/*.parquet")]
     assert all((np.diff(file["slot"]) == 1).all() for file in files)
-    assert Counter(row for file in files for row in zip(file["doc_id"], file["text"])) == Counter(rows)
+    stored = Counter(row for file in files for row in zip(file["doc_id"], file["text"]))
+    assert stored == Counter(rows)
 
 
 def test_an_empty_table_has_empty_shards(spark):

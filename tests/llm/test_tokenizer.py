@@ -1,6 +1,7 @@
 """Speculative BPE gives the ids and the text that the tokenizers library gives."""
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ def own() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def library() -> tokenizers.Tokenizer:
-    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return tokenizers.Tokenizer.from_file(path)
 
 
 def assert_same(own, library, texts: list) -> None:
@@ -70,7 +72,7 @@ def test_a_proposal_passes_exactly_if_merging_gives_it(seed):
     words = [random.integers(2, size=size).tolist() for size in [*range(1, 12)] * 20 + [70, 300]]
 
     def merged(word: list[int]) -> list[int]:
-        while found := [(parts.index(p), at) for at, p in enumerate(zip(word, word[1:])) if p in parts]:
+        while found := [(parts.index(p), at) for at, p in enumerate(pairwise(word)) if p in parts]:
             rank, at = min(found)
             word = [*word[:at], 2 + rank, *word[at + 2 :]]
         return word
@@ -102,6 +104,12 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, own):
     assert [row.decoded for row in with_decoded(rows, own).collect()] == ["", "a</w> a</w>"]
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark, own, library):
+    # The broken text is made up for the test.
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    assert with_token_ids(broken, own).first().token_ids == library.encode("a\ufffdb").ids
+
+
 def test_an_empty_table_has_no_tokens(spark, own):
     assert with_token_ids(documents(spark, []), own).collect() == []
 

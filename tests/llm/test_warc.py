@@ -125,7 +125,7 @@ def test_only_committed_attempts_become_visible(tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, -1])
-def test_pages_come_back_and_large_copies_are_revisits(spark, tmp_path, monkeypatch, broadcast_rows):
+def test_pages_come_back_and_copies_are_revisits(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     large, small = "é" * 500, "x" * 999
     pages = [(100 + n, "http://a.test/\r\nWARC-Type: x", html) for n, html in enumerate(ODD_TEXTS)]

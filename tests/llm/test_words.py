@@ -74,8 +74,8 @@ def test_groups_arrive_whole_however_batches_cut_them(spark):
 
 
 def test_a_bounded_sample_is_the_same_in_any_partitioning(spark):
-    samples = [bounded_sample(spark.range(0, 5000, 1, parts), "id", 50) for parts in (1, 7)]
-    first, second = (sample.collect() for sample in samples)
+    tables = [spark.range(0, 5000, 1, parts) for parts in (1, 7)]
+    first, second = (bounded_sample(rows, "id", 50, total=5000).collect() for rows in tables)
     assert first == second and len(first) == 50
 
 
