@@ -60,7 +60,8 @@ def import_files(
         readings.select(*_FILE, untimed.alias("is_rejected")),
         archive.read(dates).where(F.col("reading_id") < lowest).select(*_FILE, "reading_id"),
     ]
-    found, rejected, added = F.count("is_rejected"), F.count_if("is_rejected"), F.count("reading_id")
+    found, rejected = F.count("is_rejected"), F.count_if("is_rejected")
+    added = F.count("reading_id")
     return (
         reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tallies)
         .groupBy(*_FILE)

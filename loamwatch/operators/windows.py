@@ -29,7 +29,7 @@ _SHIFTED = {"shift_micros": _SHIFT_MICROS}
 
 
 def with_watermark(readings: DataFrame, lateness: timedelta) -> DataFrame:
-    """A stream whose ``event_ts`` is an instant that a watermark follows; see :func:`stored_time`."""
+    """A stream whose ``event_ts`` is an instant with a watermark; see :func:`stored_time`."""
     instant = F.timestamp_micros(F.unix_micros(to_instant(F.col("event_ts"))) + _SHIFT_MICROS)
     timed = readings.withColumn("event_ts", instant).withMetadata("event_ts", _SHIFTED)
     return timed.withWatermark("event_ts", interval_text(lateness))

@@ -90,7 +90,8 @@ def test_the_application_shows_events_and_keeps_an_archive_for_repairs(spark, tm
     readings = [reading(0, air=45), reading(1) | {"received_at": at(500)}, reading(200)]
     data = write_tables(tmp_path, sensor_readings=readings, farm_locations=[site("north")])
     main(["replay", "--settings", str(settings), "--archive", table_path(data, "sensor_readings")])
-    main(["insights", "--settings", str(settings), "--register", table_path(data, "farm_locations")])
+    register = ["--register", table_path(data, "farm_locations")]
+    main(["insights", "--settings", str(settings), *register])
     shown = capfd.readouterr().out
     assert re.search(r"ml_anomaly_score.*\n.*\n\|2025-08-18 00:0[01]:00\|north", shown)
     assert re.search(r"\|rank\|.*anomaly_rate_1h.*\n.*\n.*\|north *\|1 +\|2 +\|0.5", shown)
@@ -107,9 +108,9 @@ def test_imported_files_are_compacted(spark, tmp_path, capsys):
     for minute in range(2):
         (folder / f"{minute}.json").write_text(json.dumps([as_sent(reading(minute))]))
         main(["import-files", "--settings", FOLDERS, "--folder", str(folder)])
-    main(["compact", "--table", f"{tmp_path}/farm/lake/archive"])
+    main(["compact", "--table", archive := f"{tmp_path}/farm/lake/archive"])
     assert capsys.readouterr().out.count("event_date=2025-08-18/load=") == 2
-    assert values(read_archive(spark, f"{tmp_path}/farm/lake/archive"), "event_ts") == [at(0), at(1)]
+    assert values(read_archive(spark, archive), "event_ts") == [at(0), at(1)]
 
 
 @pytest.mark.streaming

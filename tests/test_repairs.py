@@ -108,7 +108,8 @@ def test_resuming_after_a_rebuild_leaves_each_fact_and_spell_once_and_final(farm
     raw = read_archive(farm.spark, farm.lake.table(outputs.RAW_READINGS).path)
     warehouse.rebuild(farm.warehouse, raw, register(farm.spark))
     feed(farm, *[reading(101)] * 10, *dry(106, 120), reading(400))
-    assert facts(farm, "message_id", "is_outlier_temp_z") == [(n, int(n == 2)) for n in range(1, 19)]
+    flags = [(number, int(number == 2)) for number in range(1, 19)]
+    assert facts(farm, "message_id", "is_outlier_temp_z") == flags
     assert spells(farm) == [("north", at(106), at(135), 4), ("south", at(110), at(130), 2)]
 
 
@@ -169,7 +170,8 @@ def test_each_reading_of_the_files_is_imported_once(spark, tmp_path):
     ]
     set_aside = values(spark.read.parquet(f"{tmp_path}/bad"), "source", "run_id")
     assert set_aside == [("csv", 1), ("csv", 1), ("json", 2)]
-    assert set(values(import_files(csv_files, json_files, stored, f"{tmp_path}/bad"), "added")) == {0}
+    again = import_files(csv_files, json_files, stored, f"{tmp_path}/bad")
+    assert values(again, "added") == [0] * 5
     assert values(stored.read(), "source", by="event_ts") == [None, "csv", "json"]
     assert len(set(values(stored.read(), "reading_id"))) == 3
 

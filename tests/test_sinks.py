@@ -130,7 +130,8 @@ def test_a_parquet_upsert_that_was_cut_short_is_finished_by_the_next(spark, tmp_
 
 
 def test_a_delta_merge_names_its_dates_and_matches_null_keys(spark):
-    statement = DeltaStore(spark, "/lake").table(DAILY_FARM_KPIS).merge_statement([date(2025, 8, 18)])
+    stored = DeltaStore(spark, "/lake").table(DAILY_FARM_KPIS)
+    statement = stored.merge_statement([date(2025, 8, 18)])
     assert "ON stored.event_date IN (DATE '2025-08-18') AND " in statement
     assert "stored.location <=> changed.location" in statement
     spark._jsparkSession.sessionState().sqlParser().parsePlan(statement.format(rows="changes"))

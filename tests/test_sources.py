@@ -88,8 +88,8 @@ def test_the_kafka_source_starts_at_the_oldest_message_unless_told_otherwise():
         "subscribe": "readings",
         "startingOffsets": "earliest",
     }
-    latest = {"startingOffsets": "latest"}
-    assert KafkaSource("broker.invalid", "readings", latest).reader_options().items() >= latest.items()
+    latest = KafkaSource("broker.invalid", "readings", {"startingOffsets": "latest"})
+    assert latest.reader_options()["startingOffsets"] == "latest"
 
 
 def test_archived_readings_come_back_from_their_messages(spark):
