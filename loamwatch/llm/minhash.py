@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from loamwatch.llm.arrays import GOLDEN, Ragged, mix
-from loamwatch.llm.words import bytes_of, distinct_per_row, ngrams, spaced_words
+from loamwatch.llm.words import distinct_per_row, ngrams, numbers_of, spaced_words
 
 SIGNATURE_TYPE = np.dtype("<u2")
 
@@ -86,7 +86,7 @@ class Similarity:
 
     def unpack(self, signatures: pa.Array) -> np.ndarray:
         """The signatures in a binary column."""
-        return bytes_of(signatures).values.view(SIGNATURE_TYPE).reshape(-1, self.hashes)
+        return numbers_of(signatures, SIGNATURE_TYPE).values.reshape(-1, self.hashes)
 
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of rows pass the test. A batch is read only for pairs that are still in."""

@@ -4,7 +4,8 @@
 2. Nodes that share a band form a *bucket*. Each is compared with the bucket's *hub* only, which
    connects most of a group of any size with a linear number of comparisons.
 3. Where a bucket still holds several groups, every pair across them is compared, in *tiles* of
-   bounded size. No candidate is given up, and pairs within a group are never formed.
+   bounded size. No candidate is given up, and pairs within a group are never formed. A bucket of
+   very many groups, as a common passage makes, is first rid of the nodes that provably match none.
 
 To compare is to test signatures batch by batch, and then to verify the survivors on their full
 sets. That happens in *cells* of bounded size, to which a set travels once, however many partners
@@ -19,27 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamwatch.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    mix,
-    offsets_of,
-    portions,
-    ranges,
-    run_lengths,
-    run_starts,
-)
+from loamwatch.llm.arrays import GOLDEN, Ragged, mix, portions, ranges, run_lengths, run_starts
 from loamwatch.llm.frames import broadcast_if_few, each_below, parts_for, row_key, spare_name
 from loamwatch.llm.minhash import SIGNATURE_TYPE, Similarity
-from loamwatch.llm.tasks import map_batches, map_groups, map_texts, struct_of
-from loamwatch.llm.words import binaries_of, bytes_of
+from loamwatch.llm.tasks import map_batches, map_column, map_groups, map_texts, struct_of
+from loamwatch.llm.words import binaries_of, numbers_of
 from loamwatch.operators.components import connected_components, least_connected
 from loamwatch.workspace import materialize
 
-# The shingles on one side of a cell (8 MB), and the signatures on one side of a tile.
+# The shingles on one side of a cell (8 MB), and the nodes on one side of a tile or a cell.
 CELL_SHINGLES = 2**20
 TILE_NODES = 1024
 
+# With more slices of strays than this, counting shingles is cheaper than comparing signatures.
+_CROWDED_SLICES = 2
 _PAIRS_AT_ONCE = 2**16
 _REQUESTS = "cell long, node long, partners array<long>"
 
@@ -91,7 +85,9 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _shingle_sets(texts, candidates, similarity)
 
     groups = _merged(_verified(_hub_requests(candidates, similarity), sets, similarity))
-    rest = _verified(_tile_requests(candidates, groups, similarity), sets, similarity)
+    tiles = _tiles(candidates, groups, sets, similarity)
+    requests = map_groups(tiles, "tile", partial(_test_tiles, similarity), _REQUESTS)
+    rest = _verified(requests, sets, similarity)
     groups = _merged(groups.union(rest))
 
     members = materialize(
@@ -174,7 +170,8 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .join(nodes.select("node", "key", "n_shingles", "signature"), "node"),
         "places",
     )
-    blocks = parts_for(F.sum(F.col("n_shingles") + 64), CELL_SHINGLES).alias("blocks")
+    by_size = parts_for(F.sum("n_shingles"), CELL_SHINGLES)
+    blocks = F.greatest(by_size, parts_for(F.count("*"), TILE_NODES)).alias("blocks")
     large = materialize(places.groupBy("family").agg(blocks).where("blocks > 1"), "families")
     part = F.pmod(F.xxhash64("node"), F.col("blocks"))
     return places.join(broadcast_if_few(large), "family", "left").withColumn(
@@ -209,8 +206,10 @@ def _hub_requests(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(pairs.select("block", "node", "hub", "signature", "other"), test, _REQUESTS)
 
 
-def _tile_requests(candidates: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Test the pairs that share a bucket but are in different groups so far.
+def _tiles(
+    candidates: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The nodes that share a bucket with another group, once for each ``tile`` that they are in.
 
     The nodes outside a bucket's largest group are its strays. Strays and the rest are each cut into
     slices, and a tile pairs a slice of strays with any slice.
@@ -218,27 +217,23 @@ def _tile_requests(candidates: DataFrame, groups: DataFrame, similarity: Similar
     members = materialize(
         candidates.where(F.array_max("places.size") > 2)
         .join(groups, "node", "left")
-        .select("node", "block", "signature", "places", F.coalesce("root", "node").alias("root")),
+        .withColumn("root", F.coalesce("root", "node"))
+        .select("node", "root", "block", "n_shingles", "signature", "places"),
         "members",
     )
     placed = members.select("*", F.inline("places")).where("size > 2 AND hub != node")
-    mixed = materialize(
-        placed.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("root", "count").alias("largest"),
-            parts_for(F.sum("count") - F.max("count"), TILE_NODES).alias("stray_slices"),
-            parts_for(F.max("count"), TILE_NODES).alias("other_slices"),
-        )
-        .where(F.col("stray_slices") > 0),
-        "buckets",
-    )
+    mixed = _mixed_buckets(placed)
+    crowded = mixed.where(F.col("stray_slices") > _CROWDED_SLICES)
+    if not crowded.isEmpty():
+        hopeless = _hopeless(placed.join(crowded, "bucket", "left_semi"), sets, similarity)
+        placed = placed.join(hopeless, ["bucket", "node"], "left_anti")
+        mixed = _mixed_buckets(placed)
+
     strays, others, draw = F.col("stray_slices"), F.col("other_slices"), F.xxhash64("node")
     is_stray = F.col("root") != F.col("largest")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, others))
     met = F.col("met")
-    tiles = (
+    return (
         placed.join(broadcast_if_few(mixed), "bucket")
         .withColumn("met", each_below(F.when(is_stray, strays + others).otherwise(strays)))
         .select(
@@ -248,7 +243,45 @@ def _tile_requests(candidates: DataFrame, groups: DataFrame, similarity: Similar
             *("band", "node", "root", "block", "signature"),
         )
     )
-    return map_groups(tiles, "tile", partial(_test_tiles, similarity), _REQUESTS)
+
+
+def _mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets with several groups: the ``largest``, and the numbers of slices."""
+    return materialize(
+        placed.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("root", "count").alias("largest"),
+            parts_for(F.sum("count") - F.max("count"), TILE_NODES).alias("stray_slices"),
+            parts_for(F.max("count"), TILE_NODES).alias("other_slices"),
+        )
+        .where(F.col("stray_slices") > 0),
+        "buckets",
+    )
+
+
+def _hopeless(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``bucket`` with every ``node`` that cannot be near one of another group in it.
+
+    Two groups can have in common only those shingles that occur in more than one. A node with too
+    few of them, for its own size or together with the bucket's smallest node, has no partner.
+    """
+    listed = map_column("shingles", lambda s: numbers_of(s, np.int64).to_arrow(), "array<long>")
+    owned = placed.select("node", "root").distinct().join(sets, "node")
+    shingles = owned.withColumn("shingles", listed).withColumn("shingle", F.explode("shingles"))
+    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_common"))
+    common = materialize(spread.where("is_common"), "shingles")
+    counts = shingles.join(common, "shingle").groupBy("node").agg(F.count("*").alias("common"))
+    sized = placed.select("bucket", "node", "n_shingles").join(counts, "node", "left")
+    sized = materialize(sized, "members")
+
+    shared, size, percent = F.zeroifnull("common"), F.col("n_shingles"), similarity.percent
+    able = 100 * shared >= percent * size
+    smallest = sized.groupBy("bucket").agg(F.min(F.when(able, size)).alias("least"))
+    reaches = 100 * shared >= percent * (size + F.col("least") - shared)
+    judged = sized.join(materialize(smallest, "buckets"), "bucket")
+    return materialize(judged.where(~(able & reaches)).select("bucket", "node"), "members")
 
 
 def _test_tiles(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -288,8 +321,7 @@ def _verified(requests: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     """Stars of near copies: each linked ``node`` with the least ``root`` that its task found."""
 
     def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        node, packed = batch["node"].to_numpy(), bytes_of(batch["shingles"])
-        shingles = Ragged(packed.values.view(np.uint64), offsets_of(packed.lengths // 8))
+        node, shingles = batch["node"].to_numpy(), numbers_of(batch["shingles"], np.uint64)
         partners, order = Ragged.from_arrow(batch["partners"]), np.argsort(node)
         rows = partners.holding(order[np.searchsorted(node[order], partners.values)])
         near = partners.holding(np.zeros(len(partners.values), bool))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loamwatch.llm.arrays import Ragged, offsets_of
 from loamwatch.llm.merges import Merges
 from loamwatch.llm.tasks import map_column, map_texts, share
-from loamwatch.llm.words import binaries_of, bytes_of
+from loamwatch.llm.words import binaries_of, bytes_of, numbers_of
 
 # What a tokenizer file must say. No word reaches across white space then.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -169,8 +169,7 @@ def with_decoded(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         if pa.types.is_list(ids.type):
             numbers = Ragged.from_arrow(ids).holding(ids.flatten().fill_null(-1).to_numpy())
             return shared.value.decode(numbers)
-        data, offsets = bytes_of(ids)
-        return shared.value.decode(Ragged(data.view(_ID_TYPE), offsets // _ID_TYPE.itemsize))
+        return shared.value.decode(numbers_of(ids, _ID_TYPE))
 
     return rows.withColumn("decoded", map_column("token_ids", decode, "string"))
 

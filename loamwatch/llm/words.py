@@ -44,6 +44,12 @@ def binaries_of(rows: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), rows.rows, buffers)
 
 
+def numbers_of(binaries: pa.Array, kind: type | np.dtype) -> Ragged:
+    """The reverse of :func:`binaries_of`."""
+    data, offsets = bytes_of(binaries)
+    return Ragged(data.view(kind), offsets // np.dtype(kind).itemsize)
+
+
 def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     """For each place, the eight bytes that begin there as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

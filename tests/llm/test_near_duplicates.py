@@ -64,6 +64,20 @@ def test_small_tiles_and_cells_and_no_broadcast_change_nothing(spark, monkeypatc
     assert sorted(found.collect()) == brute_force(texts, Similarity())
 
 
+def test_documents_that_share_only_a_passage_are_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 4)
+    tiles, make_tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(
+        near_duplicates, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[0]
+    )
+    texts = [f"{prose(seed, 25)} {prose(-1000, 100)}" for seed in range(500)]
+    texts += [f"{text} more" for text in texts[:100]]
+    found = near_duplicate_groups(documents(spark, texts), STRICT)
+    assert sorted(found.collect()) == brute_force(texts, STRICT)
+    # Only a few small buckets are left. Unfiltered, each text would be in hundreds of tiles.
+    assert tiles[0].count() < len(texts)
+
+
 def test_the_limit_is_exact_and_odd_ids_are_linked_by_their_texts(spark):
     words, long = [f"w{number}" for number in range(102)], prose(5, 200_000)
     rows = [
