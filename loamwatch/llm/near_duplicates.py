@@ -318,18 +318,24 @@ def _requests(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Reco
 
 
 def _verified(requests: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Stars of near copies: each linked ``node`` with the least ``root`` that its task found."""
+    """Stars of near copies: each linked ``node`` with the least ``root`` it reaches in a cell.
+
+    They don't depend on how rows are ordered or batched, so a repeated task finds the same ones.
+    """
 
     def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = batch.sort_by([("cell", "ascending"), ("node", "ascending")])
         node, shingles = batch["node"].to_numpy(), numbers_of(batch["shingles"], np.uint64)
-        partners, order = Ragged.from_arrow(batch["partners"]), np.argsort(node)
-        rows = partners.holding(order[np.searchsorted(node[order], partners.values)])
-        near = partners.holding(np.zeros(len(partners.values), bool))
+        partners = Ragged.from_arrow(batch["partners"])
+        starts = run_starts(batch["cell"].to_numpy())
+        lengths, links = run_lengths(starts, len(node)), [np.empty((2, 0), np.int64)]
+        firsts, ends = np.repeat([starts, starts + lengths], lengths, axis=1)
         for row in np.flatnonzero(partners.lengths):
-            near.row(row)[:] = similarity.are_near(shingles.row(row), shingles.take(rows.row(row)))
-        links = partners.where(near.values)
-        linked, roots = least_connected(node[links.owners], links.values)
-        yield pa.record_batch({"node": linked, "root": roots})
+            others = firsts[row] + np.searchsorted(node[firsts[row] : ends[row]], partners.row(row))
+            near = others[similarity.are_near(shingles.row(row), shingles.take(others))]
+            links.append(np.stack([np.full(len(near), row), near]))
+        linked, roots = least_connected(*np.hstack(links))
+        yield pa.record_batch({"node": node[linked], "root": node[roots]})
 
     cells = requests.groupBy("cell", "node").agg(
         F.flatten(F.collect_list("partners")).alias("partners")
