@@ -83,7 +83,9 @@ def read_warc(
     register_warc(spark)
     loaded = dict.fromkeys([*columns, *(() if where is None else HEADER_COLUMNS)])
     schema = from_arrow_schema(pa.schema([SCHEMA.field(name) for name in loaded]))
-    rows = spark.read.load(qualified(spark, path), "warc", schema, partitionBytes=partition_bytes)
+    cores = spark.sparkContext.defaultParallelism
+    reader = spark.read.options(partitionBytes=partition_bytes, minPartitions=cores)
+    rows = reader.load(qualified(spark, path), "warc", schema)
     if where is not None:
         rows = rows.where(where)
     # This holds for every row. It is not deterministic, so Spark moves no filter past it.
@@ -125,7 +127,8 @@ class WarcSource(source.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         limit = int(self.options.get("partitionBytes", _FILE_BYTES))
-        return WarcReader(self.options["path"], schema.names, limit)
+        least = int(self.options.get("minPartitions", 1))
+        return WarcReader(self.options["path"], schema.names, limit, least)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -138,8 +141,11 @@ class WarcSource(source.DataSource):
 class WarcReader(source.DataSourceReader):
     """Reads some columns of the records that pass the pushed filters."""
 
-    def __init__(self, path: str, columns: Sequence[str], partition_bytes: int):
+    def __init__(
+        self, path: str, columns: Sequence[str], partition_bytes: int, min_partitions: int = 1
+    ):
         self._path, self._partition_bytes = path, partition_bytes
+        self._min_partitions = min_partitions
         self._schema = pa.schema([SCHEMA.field(name) for name in columns])
         self._needs_blocks = any(name in BLOCK_COLUMNS for name in columns)
         self._filters: list[source.Filter] = []
@@ -156,8 +162,9 @@ class WarcReader(source.DataSourceReader):
             found = [f for f in listed if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
         found.sort(key=lambda file: file.path)
         # Like Spark's own sources, charge for opening a file, so that small ones are spread out.
-        costs = np.array([file.size + self._partition_bytes // 8 for file in found], np.int64)
-        parts = portions(costs, self._partition_bytes) or [slice(0)]
+        costs = np.array([file.size + self._partition_bytes // 32 for file in found], np.int64)
+        limit = min(self._partition_bytes, costs.sum() // self._min_partitions + 1)
+        parts = portions(costs, limit) or [slice(0)]
         return [source.InputPartition([file.path for file in found[part]]) for part in parts]
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
