@@ -45,9 +45,9 @@ class LeakSettings:
 
     A span is retrieved if a passage gets ``min_bm25_share`` of the score that the span itself would
     get. A word of an item is found if it is part of ``ngram`` words in a row that the text has too.
-    A question or an answer has leaked if ``min_overlap`` of its words are found, provided that
-    ``min_words`` of the item are found in all, or the whole of a shorter one. An item with fewer
-    than ``ngram`` words cannot be told from ordinary text, and is never reported.
+    A question or an answer has leaked if ``min_overlap`` of its words are found, or ``sure_words``
+    of a long one. In any case ``min_words`` of the item must be found, or all of a shorter one. An
+    item with fewer than ``ngram`` words cannot be told from ordinary text, and is never reported.
 
     An index has about ``index_words`` words. Larger benchmarks get several, with the same result.
     """
@@ -56,6 +56,7 @@ class LeakSettings:
     ngram: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
+    sure_words: int = 13
     span_words: int = 32
     k1: float = 1.2
     b: float = 0.75
@@ -155,7 +156,10 @@ class ItemIndex:
         if 0 < len(answer) < size and _covered(answer, nearby, len(answer)):
             in_answer = len(answer)
         overlaps = in_question / max(len(question), 1), in_answer / max(len(answer), 1)
-        leaked = [overlap >= settings.min_overlap for overlap in overlaps]
+        leaked = [
+            overlap >= settings.min_overlap or count >= settings.sure_words
+            for overlap, count in zip(overlaps, (in_question, in_answer))
+        ]
         return (*leaked, *overlaps) if any(leaked) else None
 
 

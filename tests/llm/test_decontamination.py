@@ -43,6 +43,7 @@ def test_questions_and_answers_are_verified_apart(spark):
         f"{edited(question, 1, 3)} The answer is: {edited(answer, 2, 1)}": (1, True, True),
         f"{riddle}? I think forty two.": (2, True, True),
         f"{riddle}? I think seven.": (2, True, False),
+        " ".join(question.split()[:15]): (1, True, False),
         shuffled: None,
         " ".join(question.split()[:12]): None,
         "Why? No. Forty-two": None,
