@@ -49,13 +49,15 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` with their ``partition``, the partitions' sizes, and how many to probe."""
+    """Stored ``rows`` with their ``partition``, the partitions' sizes, how many of them to probe,
+    and the recall that so many gave the held-out vectors against brute force."""
 
     settings: IndexSettings
     rows: DataFrame
     router: Router
     sizes: np.ndarray
-    probes: int = 1
+    probes: int
+    trial_recall: float | None = None
 
     @property
     def dimension(self) -> int:
@@ -82,8 +84,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
 
     placed = usable.withColumn("partition", map_column("embedding", home, "long", _ROUTED_VALUES))
     rows = materialize(placed, "vectors")
-    index = VectorIndex(settings, rows, router, _sizes(rows, partitions))
-    return replace(index, probes=_probes_needed(index, trial))
+    index = VectorIndex(settings, rows, router, _sizes(rows, partitions), probes=partitions)
+    return _with_fewest_probes(index, trial)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -193,8 +195,8 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {count}")
 
 
-def _probes_needed(index: VectorIndex, trial: pa.Table) -> int:
-    """How far down their rankings the held-out vectors find enough of their true neighbours."""
+def _with_fewest_probes(index: VectorIndex, trial: pa.Table) -> VectorIndex:
+    """Go down the held-out vectors' rankings until they find enough of their true neighbours."""
     count, dimension, shared = index.settings.neighbours, index.dimension, share(trial)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +205,9 @@ def _probes_needed(index: VectorIndex, trial: pa.Table) -> int:
 
     truth = _ranked(map_batches(index.rows, compare, _PAIRS), count).toArrow()
     if not len(truth):
-        return len(index.sizes)
+        return index
     trial = trial.sort_by("vec_id")
     turns = np.argsort(index.router.ranking(_units(trial["embedding"], dimension)), axis=1)
     needed = turns[np.searchsorted(trial["vec_id"], truth["query_id"]), truth["partition"]]
-    return int(np.quantile(needed, index.settings.recall, method="higher")) + 1
+    probes = int(np.quantile(needed, index.settings.recall, method="higher")) + 1
+    return replace(index, probes=probes, trial_recall=float(np.mean(needed < probes)))

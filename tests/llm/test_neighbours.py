@@ -54,7 +54,7 @@ def test_recall_is_reached_with_few_probes_where_the_data_allow(spark, spread, p
     index = build_index(table, IndexSettings(sample_rows=2000))
     found, expected = search(index, table), brute_force(vectors)
     assert index.sizes.sum() == len(vectors) and index.probes <= probed_share * len(index.sizes)
-    assert len(found) == len(expected)
+    assert len(found) == len(expected) and index.trial_recall >= 0.98
     assert len(both := found.keys() & expected.keys()) >= 0.95 * len(expected)
     assert all(found[pair][1] == pytest.approx(expected[pair][1], abs=1e-14) for pair in both)
 
