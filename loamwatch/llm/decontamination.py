@@ -11,6 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -19,7 +20,7 @@ from loamwatch.llm.arrays import KeyIndex, Ragged, SparseRows, offsets_of, range
 from loamwatch.llm.block_max import BlockMaxIndex
 from loamwatch.llm.frames import each_below, parts_for, spare_name
 from loamwatch.llm.tasks import map_column, map_texts, share, valid_text
-from loamwatch.llm.words import bare_words
+from loamwatch.llm.words import bare_words, ngrams
 from loamwatch.workspace import materialize
 
 # Unrelated spans share few terms, so the bounds of larger blocks would rule out little.
@@ -46,7 +47,7 @@ class LeakSettings:
     A span is retrieved if a passage gets ``min_bm25_share`` of the score that the span itself would
     get. A word of an item is found if it is part of ``ngram`` words in a row that the text has too.
     A question or an answer has leaked if ``min_overlap`` of its words are found, or ``sure_words``
-    of a long one. In any case ``min_words`` of the item must be found, or all of a shorter one. An
+    in a row. In any case ``min_words`` of the item must be found, or all of a shorter one. An
     item with fewer than ``ngram`` words cannot be told from ordinary text, and is never reported.
 
     An index has about ``index_words`` words. Larger benchmarks get several, with the same result.
@@ -99,7 +100,8 @@ class ItemIndex:
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings):
         items = items.sort_by("item")
         self._settings, self._item_ids = settings, items["item_id"].to_pylist()
-        self._questions, self._answers = map(Ragged.from_arrow, items.select(_PARTS).columns)
+        self._answers = Ragged.from_arrow(items["answer"])
+        self._grams = _grams(Ragged.from_arrow(items["whole"]), settings.ngram)
 
         postings = postings.sort_by([(name, "ascending") for name in _SPAN])
         item, part, span, term, weight = (column.to_numpy() for column in postings.columns)
@@ -119,15 +121,22 @@ class ItemIndex:
         hits = self._spans.above(
             self._passages(words, text_of, first_of), self._settings.min_bm25_share
         )
+        grams, verified = _grams(words, self._settings.ngram), set()
+        reaches = self._grams.lengths + self._settings.ngram
         best: list[dict] = [{} for _ in range(words.rows)]
         for hit in np.lexsort((hits.queries, -hits.scores.round(9))):
-            text, first = text_of[hits.queries[hit]], int(first_of[hits.queries[hit]])
+            text, first = text_of[hits.queries[hit]], first_of[hits.queries[hit]]
             item = self._item_of_span[hits.entries[hit]]
-            known = best[text].get(item, (0.0, None))[0]
-            if known < 2 and (verdict := self._verify(item, words.row(text), first)):
-                if (overlap := sum(verdict[2:])) > known:
-                    leak = (self._item_ids[item], *verdict, hits.scores[hit], first)
-                    best[text][item] = overlap, leak
+            # Passages within one item's length share their surroundings, which are verified once.
+            reach = reaches[item]
+            if (place := (text, item, start := first - first % reach)) in verified:
+                continue
+            verified.add(place)
+            around = slice(max(start - reach, 0), start + 2 * (reach + step))
+            verdict = self._verify(item, words.row(text)[around], grams.row(text)[around])
+            if verdict and (overlap := sum(verdict[2:])) > best[text].get(item, (0,))[0]:
+                leak = (self._item_ids[item], *verdict, min(hits.scores[hit], 1.0), first)
+                best[text][item] = overlap, leak
         return pa.array([[leak for _, leak in found.values()] for found in best], pa.list_(_LEAK))
 
     def _passages(self, words: Ragged, text_of: np.ndarray, first_of: np.ndarray) -> SparseRows:
@@ -141,34 +150,32 @@ class ItemIndex:
         terms = SparseRows.counting(Ragged(occurrences, offsets_of(ends - begins))).terms
         return SparseRows(terms, np.ones(len(terms.values)))
 
-    def _verify(self, item: int, words: np.ndarray, first: int) -> tuple | None:
-        """What has leaked and the two overlaps, as far around a passage as the item can reach."""
-        settings = self._settings
-        question, answer = self._questions.row(item).tolist(), self._answers.row(item).tolist()
-        whole, size = question + answer, settings.ngram
-        nearby = words[max(first - len(whole), 0) : first + 2 * settings.span_words + len(whole)]
-        nearby = nearby.tolist()
-        found = _covered(whole, nearby, size)
-        if len(found) < min(settings.min_words, len(whole)):
+    def _verify(self, item: int, words: np.ndarray, grams: np.ndarray) -> tuple | None:
+        """Whether question and answer have leaked into a stretch of text, and their overlaps."""
+        settings, answer = self._settings, self._answers.row(item)
+        own, present = self._grams.row(item), np.sort(grams)
+        if not len(present):
             return None
-        in_answer = sum(at >= len(question) for at in found)
-        in_question = len(found) - in_answer
-        if 0 < len(answer) < size and _covered(answer, nearby, len(answer)):
-            in_answer = len(answer)
-        overlaps = in_question / max(len(question), 1), in_answer / max(len(answer), 1)
+        shared = present.take(present.searchsorted(own), mode="clip") == own
+        found = np.convolve(shared, np.ones(settings.ngram, bool))
+        if np.count_nonzero(found) < min(settings.min_words, len(found)):
+            return None
+        question_words = len(found) - len(answer)
+        parts = np.split(found, [question_words])
+        in_question, in_answer = (int(part.sum()) for part in parts)
+        if 0 < len(answer) < settings.ngram:
+            if (sliding_window_view(words, len(answer)) == answer).all(axis=1).any():
+                in_answer = len(answer)
+        overlaps = in_question / max(question_words, 1), in_answer / max(len(answer), 1)
         leaked = [
-            overlap >= settings.min_overlap or count >= settings.sure_words
-            for overlap, count in zip(overlaps, (in_question, in_answer))
+            overlap >= settings.min_overlap or b"\1" * settings.sure_words in part.tobytes()
+            for overlap, part in zip(overlaps, parts)
         ]
         return (*leaked, *overlaps) if any(leaked) else None
 
 
-def _covered(words: list[int], text: list[int], size: int) -> set[int]:
-    """The places of the words that are part of an n-gram that the text has too."""
-    grams = list(zip(*(words[shift:] for shift in range(size))))
-    shared = set(grams).intersection(zip(*(text[shift:] for shift in range(size))))
-    starts = [at for at, gram in enumerate(grams) if gram in shared] if shared else []
-    return {at + shift for at in starts for shift in range(size)}
+def _grams(words: Ragged, size: int) -> Ragged:
+    return ngrams(words.holding(words.values.view(np.uint64)), size)
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -180,7 +187,7 @@ def _leak_columns(items: DataFrame, settings: LeakSettings) -> list[Column]:
     """For each index of bounded size, the column of a text's leaks of that index's items."""
     items = materialize(_split_items(items, settings), "items")
     postings = materialize(_bm25_postings(items, settings), "postings")
-    words = items.agg(F.sum(F.size("question") + F.size("answer"))).first()[0] or 1
+    words = items.agg(F.sum(F.size("whole"))).first()[0] or 1
     indexes = -(-words // settings.index_words)
 
     def leaks(number: int) -> Column:
@@ -210,7 +217,7 @@ def _split_items(items: DataFrame, settings: LeakSettings) -> DataFrame:
             F.slice("text", 1, cut).alias("question"),
             F.slice("text", cut + 1, length).alias("answer"),
         )
-    telling = split.where(F.size("question") + F.size("answer") >= settings.ngram)
+    telling = split.withColumn("whole", F.concat(*_PARTS)).where(F.size("whole") >= settings.ngram)
     return telling.distinct().withColumn("item", F.monotonically_increasing_id())
 
 
@@ -220,7 +227,7 @@ def _bm25_postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
     A question or answer that is too short to be a leak by itself is indexed with the other part.
     """
     apart = F.least(F.size("question"), F.size("answer")) >= settings.min_words
-    parts = F.when(apart, F.array(*_PARTS)).otherwise(F.array(F.concat(*_PARTS)))
+    parts = F.when(apart, F.array(*_PARTS)).otherwise(F.array("whole"))
     count = parts_for(F.size("words"), settings.span_words)
     start, end = (((F.col("span") + at) * F.size("words") / count).cast("int") for at in (0, 1))
     spans = (

@@ -54,6 +54,13 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert sorted(row[:4] for row in found.collect()) == expected
 
 
+def test_a_very_long_item_is_verified_in_linear_time(spark):
+    book = prose(1, 60_000)
+    texts = [book, prose(2, 60_000), " ".join(book.split()[1000:1030])]
+    found = find_leaks(documents(spark, texts), spark.createDataFrame([(1, book)], TEXT_ITEMS))
+    assert sorted(row[:4] for row in found.collect()) == [(0, 1, True, True), (2, 1, True, False)]
+
+
 def test_dropping_reads_whole_texts_and_keeps_odd_rows_without_a_shuffle(spark):
     item = prose(1, 30)
     clean = [*enumerate(ODD_TEXTS), (None, "calm"), (3, "x")]
