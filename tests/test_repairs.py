@@ -92,14 +92,15 @@ def test_a_recovery_corrects_flags_days_and_spells_and_then_nothing(farm, tmp_pa
 
 @pytest.mark.streaming
 def test_a_spell_that_a_recovery_reopens_is_finished_whole_by_the_stream(farm):
-    feed(farm, *dry(0, 5, 30, 45, 60, 75), reading(120))
-    feed(farm, *dry(18))
-    assert spells(farm) == [("north", at(0), at(20), 2)]
+    # Of the spell in the south, the stream's state is left with a single reading.
+    feed(farm, *dry(0, 5, 30, 45, 60, 75), *dry(25, 30, 55, location="south"), reading(120))
+    feed(farm, *dry(18), *dry(42, location="south"))
+    assert spells(farm) == [("north", at(0), at(20), 2), ("south", at(25), at(45), 2)]
     recover(farm)
     assert spells(farm) == []
     feed(farm, *dry(85), reading(300))
-    assert spells(farm) == [("north", at(0), at(100), 8)]
-    assert facts(farm, "message_id") == list(range(1, 10))
+    assert spells(farm) == [("north", at(0), at(100), 8), ("south", at(25), at(70), 4)]
+    assert facts(farm, "message_id") == list(range(1, 14))
 
 
 @pytest.mark.streaming
