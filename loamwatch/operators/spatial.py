@@ -171,13 +171,14 @@ def _near_parts(
     cubes = [*[_cube_around_place(reach, depth) for depth in depths], F.col("place")]
 
     partly, wholly = _nearness(("place", "place"), ("other.low", "other.high"), reach)
-    facing, settled = join_on_keys(sites.select(*_PLACE).distinct(), undecided, _CELL), []
+    facing = join_on_keys(sites.select(*_PLACE).distinct(), undecided, _CELL)
+    levels = [materialize(facing.where(partly), "rims")]
     for outer, inner in pairwise(cubes):
         parts = sites.groupBy("window_start", outer.alias("other_cube"), inner.alias("inner")).agg(
             F.struct(*_bounding_box(), *totals).alias("other")
         )
-        facing = materialize(facing.where(partly), "rims")
-        settled.append(facing.where(wholly).drop("other_cube"))
-        opened = facing.where(~wholly).drop("other").join(parts, ["window_start", "other_cube"])
+        # Rows that are settled take no part in the join.
+        opened = levels[-1].where(~wholly).drop("other").join(parts, ["window_start", "other_cube"])
         facing = opened.withColumn("other_cube", F.col("inner")).drop("inner")
-    return reduce(DataFrame.unionByName, settled, facing.where(wholly).drop("other_cube"))
+        levels.append(materialize(facing.where(partly), "rims"))
+    return reduce(DataFrame.unionByName, [rows.where(wholly).drop("other_cube") for rows in levels])
