@@ -90,6 +90,16 @@ class Ragged(NamedTuple):
         values = np.concatenate([none, *(part.values for part in parts)])
         return cls(values, offsets_of(np.concatenate([none, *(part.lengths for part in parts)])))
 
+    @classmethod
+    def side_by_side(cls, parts: list["Ragged"]) -> "Ragged":
+        """For parts with equally many rows, each row's values from one part after the other."""
+        offsets = sum(part.offsets for part in parts)
+        values, free = np.empty(offsets[-1], parts[0].values.dtype), offsets[:-1]
+        for part in parts:
+            values[ranges(free, part.lengths)] = part.values
+            free = free + part.lengths
+        return cls(values, offsets)
+
     @property
     def rows(self) -> int:
         return len(self.offsets) - 1

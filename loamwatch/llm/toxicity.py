@@ -2,8 +2,9 @@
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would follow a text's language and
 subject, and drown the few words that make it toxic. So, as is usual for nearest-neighbour text
-classifiers (Yang and Pedersen, 1997), the vocabulary is chosen first: the words that are far more
-common in toxic examples, and not by chance.
+classifiers (Yang and Pedersen, 1997), the vocabulary is chosen first: the words and word stems that
+are far more common in toxic examples, and not by chance. One further term counts all of a text's
+words, so that a stray match in a long text is not near a short text that is full of them.
 """
 
 from dataclasses import dataclass, replace
@@ -18,7 +19,7 @@ from loamwatch.llm.block_max import BlockMaxIndex, Hits
 from loamwatch.llm.frames import labelled_sample, spare_name
 from loamwatch.llm.key_tables import count_keys
 from loamwatch.llm.tasks import map_texts, share, struct_of
-from loamwatch.llm.words import bare_words, distinct_per_row, ngrams, spaced_words
+from loamwatch.llm.words import distinct_per_row, ngrams, spaced_words, words_and_stems
 from loamwatch.workspace import materialize
 
 _BLOCK_SIZE = 32
@@ -29,24 +30,53 @@ _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double
 class ToxicitySettings:
     """How the model is built. It has at most ``max_examples`` vectors over ``max_terms`` terms.
 
-    A term must be ``min_lift`` times as common in toxic examples as in others, with a likelihood
-    ratio statistic of ``min_significance``; 16 is a chance of less than one in ten thousand.
+    A term is a word, or its first bytes in one of the sizes ``stem_bytes`` (at most 8). It must be
+    ``min_lift`` times as common in toxic examples as in others, with a likelihood ratio statistic
+    of ``min_significance``; 16 is a chance of less than one in ten thousand. The stems of a word
+    share that chance (Bonferroni's correction), since each of them is another try.
     """
 
     max_examples: int = 30_000
     max_terms: int = 2_000
+    stem_bytes: tuple[int, ...] = (4, 5, 6, 7, 8)
     min_lift: float = 20.0
     min_significance: float = 16.0
     neighbours: int = 15
     shown: int = 3
 
+    def terms(self, texts: pa.Array) -> list[Ragged]:
+        """The 63-bit keys of each text's words (even), and of their stems of each size (odd)."""
+        words, *stems = words_and_stems(texts, self.stem_bytes)
+        odd = [sized.holding(sized.values >> 1 | 1) for sized in stems]
+        return [words.holding(words.values >> 2 << 1), *odd]
+
+
+class Vocabulary:
+    """The numbered telling terms, and as the last of ``size`` the term that every word has."""
+
+    def __init__(self, keys: np.ndarray, settings: ToxicitySettings):
+        self._keys, self._settings, self.size = KeyIndex(keys), settings, len(keys) + 1
+
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """How often each text has each term. One without a telling term has no terms at all."""
+        kinds = self._settings.terms(texts)
+        terms, counts = SparseRows.counting(*map(self._numbered, kinds))
+        telling = np.flatnonzero(terms.lengths)
+        any_word = Ragged.from_owners(np.full(len(telling), self.size - 1), telling, terms.rows)
+        both = [terms.holding(counts), any_word.holding(kinds[0].lengths[telling])]
+        return SparseRows(Ragged.side_by_side([terms, any_word]), Ragged.side_by_side(both).values)
+
+    def _numbered(self, keys: Ragged) -> Ragged:
+        numbers = self._keys.find(keys.values)
+        return keys.holding(numbers).where(numbers >= 0)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Indexed examples, and the logistic curve that turns their votes into probabilities."""
 
     settings: ToxicitySettings
-    vocabulary: KeyIndex
+    vocabulary: Vocabulary
     idf: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
@@ -54,7 +84,7 @@ class ToxicityModel:
     curve: tuple[float, float] = (0.0, 0.0)
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        return _tf_idf(_known_terms(self.vocabulary, texts), self.idf)
+        return _tf_idf(self.vocabulary.counts(texts), self.idf)
 
     def votes(self, hits: Hits, rows: int) -> np.ndarray:
         """The toxic share of each row's neighbours by similarity, after one harmless vote."""
@@ -86,16 +116,16 @@ def fit_toxicity(
     example, every text scores below one half.
     """
     examples = _without_copies(labelled_sample(documents, labels, "toxic", settings.max_examples))
-    keys = _telling_terms(examples, settings)
-    vocabulary = KeyIndex(keys)
-    idf = _inverse_frequencies(documents, vocabulary, len(keys))
+    vocabulary = Vocabulary(_telling_terms(examples, settings), settings)
+    idf = _inverse_frequencies(documents, vocabulary)
 
     def vectors(texts: pa.Array) -> pa.Array:
-        terms, weights = _tf_idf(_known_terms(vocabulary, texts), idf)
+        terms, weights = _tf_idf(vocabulary.counts(texts), idf)
         return struct_of(terms=terms.to_arrow(), weights=terms.holding(weights).to_arrow())
 
-    # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
+    # Examples with the same heaviest telling term share blocks, which keeps their bounds tight.
+    telling = F.filter(F.arrays_zip("weights", "terms"), lambda t: t.terms < vocabulary.size - 1)
+    heaviest = F.array_max(telling)["terms"]
     vector = map_texts(vectors, "terms array<long>, weights array<double>")
     table = (
         examples.withColumn("vector", vector)
@@ -111,7 +141,7 @@ def fit_toxicity(
         settings,
         vocabulary,
         idf,
-        BlockMaxIndex(indexed, len(keys), _BLOCK_SIZE),
+        BlockMaxIndex(indexed, vocabulary.size, _BLOCK_SIZE),
         table["doc_id"].to_numpy().astype(np.int64),
         table["label"].to_numpy().astype(bool),
     )
@@ -121,9 +151,9 @@ def fit_toxicity(
 def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add or replace a struct of ``score`` (0 to 1) and ``evidence``, the nearest examples.
 
-    The score depends on the whole text and on nothing else. A text that shares no term with an
-    example, like a null or empty one, has no evidence and the score of a vote of zero. Of equally
-    near examples, the same ones are always chosen. Nothing is shuffled.
+    The score depends on the whole text and on nothing else. A text without a telling term, like a
+    null or empty one, has no evidence and the score of a vote of zero. Of equally near examples,
+    the same ones are always chosen. Nothing is shuffled.
     """
     shared = share(model)
     return documents.withColumn(
@@ -137,19 +167,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -
     return with_toxicity(documents, model, name).where(F.col(name).score < limit).drop(name)
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    words = bare_words(texts)
-    return words.holding(words.values >> 1)
-
-
-def _known_terms(vocabulary: KeyIndex, texts: pa.Array) -> Ragged:
-    terms = _terms(texts)
-    numbers = vocabulary.find(terms.values)
-    return terms.holding(numbers).where(numbers >= 0)
-
-
-def _tf_idf(occurrences: Ragged, idf: np.ndarray) -> SparseRows:
-    terms, counts = SparseRows.counting(occurrences)
+def _tf_idf(counted: SparseRows, idf: np.ndarray) -> SparseRows:
+    terms, counts = counted
     return SparseRows(terms, (1 + np.log(counts)) * idf[terms.values]).unit_length()
 
 
@@ -176,13 +195,17 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
         """The log likelihood of so many toxic rows among so many, at their own rate."""
         return sum(F.zeroifnull(n * F.log(F.try_divide(n, whole))) for n in (part, whole - part))
 
+    def distinct_terms(texts: pa.Array) -> Ragged:
+        return distinct_per_row(Ragged.side_by_side(settings.terms(texts)))
+
     total, toxic = map(F.lit, map(float, examples.agg(F.count("*"), F.count_if("label")).first()))
     uses, marked = F.col("uses"), F.col("marked")
     ratio = 2 * (spread(marked, uses) + spread(toxic - marked, total - uses) - spread(toxic, total))
+    tries = F.when(F.col("key") % 2 == 1, len(settings.stem_bytes)).otherwise(1)
     return (
-        count_keys(examples, "label", lambda texts: distinct_per_row(_terms(texts)))
+        count_keys(examples, "label", distinct_terms)
         .where(marked * (total - toxic) >= settings.min_lift * (uses - marked) * toxic)
-        .where(ratio >= settings.min_significance)
+        .where(ratio >= settings.min_significance + 2 * F.log(tries))
         .orderBy(ratio.desc(), "key")
         .limit(settings.max_terms)
         .toArrow()["key"]
@@ -190,22 +213,23 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     )
 
 
-def _inverse_frequencies(documents: DataFrame, vocabulary: KeyIndex, n_terms: int) -> np.ndarray:
-    """The smoothed IDF of each term. A further term that every row gets counts the rows."""
+def _inverse_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The smoothed IDF of each term. Every row gets the last one, which so counts the rows."""
 
     def known(texts: pa.Array) -> pa.Array:
-        return SparseRows.counting(_known_terms(vocabulary, texts)).terms.to_arrow()
+        return vocabulary.counts(texts).terms.to_arrow()
 
+    last = F.array(F.lit(vocabulary.size - 1).cast("long"))
     counts = (
         documents.select(map_texts(known, "array<long>").alias("terms"))
-        .select(F.explode(F.array_append("terms", F.lit(n_terms).cast("long"))).alias("term"))
+        .select(F.explode(F.array_union("terms", last)).alias("term"))
         .groupBy("term")
         .count()
         .toArrow()
     )
-    frequencies = np.zeros(n_terms + 1)
+    frequencies = np.zeros(vocabulary.size)
     frequencies[counts["term"].to_numpy()] = counts["count"].to_numpy()
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
 def _first_of_each(hits: Hits, count: int) -> Hits:

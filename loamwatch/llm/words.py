@@ -1,5 +1,7 @@
 """Words and word n-grams of a batch of texts, as 64-bit hashes of their UTF-8 bytes."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -68,10 +70,23 @@ def words_and_signs(texts: pa.Array) -> Ragged:
 
 def bare_words(texts: pa.Array) -> Ragged:
     """The runs of letters and digits in lower case, so that layout and punctuation don't count."""
-    raw = bytes_of(texts).values.tobytes()
-    if any(lead in raw for lead in _WIDE_SIGN_LEADS):
-        texts = pc.replace_substring_regex(texts, _WIDE_SIGNS, " ")
-    return _hashed_words(pc.utf8_lower(texts), _WITHOUT_SIGNS)
+    return _hashed_words(_plain_lower(texts), _WITHOUT_SIGNS)
+
+
+def words_and_stems(texts: pa.Array, stem_bytes: Iterable[int]) -> list[Ragged]:
+    """:func:`bare_words`, and for each size up to eight the first so many bytes of those words.
+
+    Cutting words short unites their inflected forms without knowing the language. A shorter word
+    has no stem of that size, and a stem never has the hash of a word.
+    """
+    data, starts, lengths = _word_spans(_plain_lower(texts), _WITHOUT_SIGNS)
+    heads = starts.holding(eight_bytes_from(data)[starts.values])
+
+    def stems(size: int) -> Ragged:
+        long_enough = heads.where(lengths >= size)
+        return long_enough.holding(mix(long_enough.values & _LOW_BYTES[size]))
+
+    return [starts.holding(_hashes(data, starts.values, lengths)), *map(stems, stem_bytes)]
 
 
 def ngrams(words: Ragged, size: int, whole_if_shorter: bool = False) -> Ragged:
@@ -105,8 +120,21 @@ def distinct_per_row(keys: Ragged) -> Ragged:
     return ordered.where(first[:-1])
 
 
+def _plain_lower(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces for punctuation beyond ASCII."""
+    raw = bytes_of(texts).values.tobytes()
+    if any(lead in raw for lead in _WIDE_SIGN_LEADS):
+        texts = pc.replace_substring_regex(texts, _WIDE_SIGNS, " ")
+    return pc.utf8_lower(texts)
+
+
 def _hashed_words(texts: pa.Array, classes_of: bytes) -> Ragged:
-    """A hash of each run of bytes of one class, other than space, in one row per text."""
+    data, starts, lengths = _word_spans(texts, classes_of)
+    return starts.holding(_hashes(data, starts.values, lengths))
+
+
+def _word_spans(texts: pa.Array, classes_of: bytes) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """All bytes, and the starts (by text) and lengths of the runs of one class other than space."""
     data, bounds = bytes_of(texts)
     classes = np.frombuffer(data.tobytes().translate(classes_of), np.uint8)
     changes = np.ones(len(data) + 1, bool)
@@ -115,7 +143,7 @@ def _hashed_words(texts: pa.Array, classes_of: bytes) -> Ragged:
     edges = np.flatnonzero(changes)
     words = np.flatnonzero(classes[edges[:-1]] != _SPACE)
     starts = edges[words]
-    return Ragged(_hashes(data, starts, edges[words + 1] - starts), np.searchsorted(starts, bounds))
+    return data, Ragged(starts, np.searchsorted(starts, bounds)), edges[words + 1] - starts
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -46,8 +46,11 @@ def toxicity(spark):
 def test_held_out_toxic_texts_are_told_apart_by_their_exact_nearest_examples(spark, toxicity):
     texts, truth, model = toxicity
     found = by_id(with_toxicity(documents(spark, texts), model).select("doc_id", "toxicity.*"))
-    counts = np.array([[text.split().count(word) for word in INSULTS] for text in texts])
+    terms = [word[:size] for word in INSULTS for size in range(4, min(len(word), 8) + 1)]
+    terms += [*INSULTS, ""]
+    counts = np.array([[f" {text}".count(f" {term}") for term in terms] for text in texts])
     idf = 1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
+    counts[~counts[:, :-1].any(axis=1)] = 0
     vectors = np.where(counts, 1 + np.log(np.maximum(counts, 1)), 0) * idf
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for number in range(TRAINING, len(texts)):
@@ -77,6 +80,29 @@ def test_copies_of_one_toxic_text_do_not_make_its_plain_words_toxic(spark):
     assert model.judge(pa.array([plain]))[0]["score"].as_py() < 0.1
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    texts = [prose(seed, 60) + ("" if seed % 5 else f" mudwit{seed}") for seed in range(200)]
+    truth = [int(seed % 5 == 0) for seed in range(200)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, "toxic", truth))
+    unseen = [f"{prose(300, 60)} {word}" for word in ("Mudwittery", "mud")]
+    assert np.round(model.judge(pa.array(unseen)).field("score")).tolist() == [1, 0]
+
+
+def test_a_stray_mention_in_a_long_text_is_told_from_abuse(spark):
+    def abuse(seed: int) -> str:
+        return prose(seed, 30) + " mudwit" * (2 + seed % 3)
+
+    def mention(seed: int) -> str:
+        return f"{prose(seed, 2000 + seed)} mudwit"
+
+    kinds = [abuse] * 60 + [mention] * 20 + [lambda seed: prose(seed, 30)] * 600
+    texts = [make(seed) for seed, make in enumerate(kinds)]
+    truth = [int(make is abuse) for make in kinds]
+    model = fit_toxicity(documents(spark, texts), labels(spark, "toxic", truth))
+    scores = model.judge(pa.array([abuse(900), mention(901)])).field("score")
+    assert np.round(scores).tolist() == [1, 0]
+
+
 def test_dropping_reads_whole_texts_and_keeps_odd_rows_without_a_shuffle(spark, toxicity):
     rows = [*enumerate(ODD_TEXTS), (None, "calm"), (3, "x"), (50, f"{prose(0, 200_000)} MUDWIT!")]
     given = with_clashing_columns(rows_of(spark, rows))

@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loamwatch.llm.arrays import KeyIndex
+from loamwatch.llm.arrays import KeyIndex, Ragged
 from loamwatch.llm.frames import bounded_sample, labelled_sample
 from loamwatch.llm.tasks import map_groups
-from loamwatch.llm.words import bare_words, distinct_per_row, ngrams, spaced_words
+from loamwatch.llm.words import bare_words, distinct_per_row, ngrams, spaced_words, words_and_stems
 from loamwatch.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, rows_of, spaced
 
@@ -49,6 +49,17 @@ def test_bare_words_ignore_case_layout_and_punctuation():
     assert words.row(0).tolist() == words.row(1).tolist()
 
 
+@given(st.lists(st.none() | st.text("abé ", max_size=40), max_size=8))
+@settings(deadline=None, database=None)
+def test_stems_are_the_first_bytes_of_the_words_that_have_so_many(texts):
+    expected = [
+        [*words, *(w.encode()[:size] for size in (2, 8) for w in words if len(w.encode()) >= size)]
+        for words in map(spaced, texts)
+    ]
+    kinds = words_and_stems(pa.array(texts, pa.string()), (2, 8))
+    assert_one_hash_each(Ragged.side_by_side(kinds), expected)
+
+
 @given(st.sets(st.integers(-(2**63), 2**63 - 1)), st.lists(st.integers(-3, 3)))
 @settings(deadline=None, database=None)
 def test_the_key_index_finds_its_keys_and_no_others(keys, others):
