@@ -109,7 +109,11 @@ def write_warc(
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make the format known to a session, and let Spark push filters into it."""
+    """Make the format known to a session, and let Spark push filters into it.
+
+    Spark looks for Python sources in the calling thread's active session, so this one becomes it.
+    """
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     supply_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)

@@ -6,6 +6,7 @@ import io
 import random
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -109,6 +110,17 @@ def test_one_frame_can_be_filtered_in_several_ways(spark, crawl):
     assert rows.count() == 40
 
 
+def test_archives_are_written_and_read_from_threads_of_their_own(spark, tmp_path):
+    def in_new_thread(work):
+        with ThreadPoolExecutor(1) as thread:
+            return thread.submit(work).result()
+
+    rows = spark.range(0, 3, 1, 1).select(F.lit(b"page").alias("payload"))
+    in_new_thread(lambda: write_warc(rows, str(tmp_path)))
+    stored = in_new_thread(lambda: read_warc(spark, str(tmp_path), ["payload"]))
+    assert in_new_thread(stored.collect) == rows.collect()
+
+
 def test_files_are_packed_into_partitions_by_size(crawl):
     few, many = (WarcReader(crawl, ["file"], size).partitions() for size in (2**27, 2000))
     assert len(few) < len(many)
