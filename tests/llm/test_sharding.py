@@ -53,6 +53,21 @@ def test_the_order_is_uniform_and_follows_the_seed(spark):
     assert abs(chi_square - freedom) < 4 * math.sqrt(2 * freedom)
 
 
+def test_repeated_tasks_deal_their_rows_as_the_lost_ones_did(spark):
+    sharded = shuffle_into_shards(spark.range(0, 5000, 1, 10), 4, is_file_scan=True)
+    context = spark._jsc.sc()
+    shuffle = context.newShuffleId() + 1
+    undisturbed = sharded.collect()
+
+    # Spark forgets half of the shuffle's files, as it does when their executor is lost.
+    outputs = context.env().mapOutputTracker()
+    for task in range(0, 10, 2):
+        outputs.unregisterMapOutput(shuffle, task, context.env().blockManager().shuffleServerId())
+    assert outputs.getNumAvailableOutputs(shuffle) == 5
+    assert sharded.collect() == undisturbed
+    assert outputs.getNumAvailableOutputs(shuffle) == 10
+
+
 def test_odd_rows_are_written_once_each_in_slot_order(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), *[(None, "same")] * 30]
     given = with_clashing_columns(rows_of(spark, rows)).withColumn("slot", F.lit("old"))
