@@ -4,8 +4,12 @@ Questions and answers are cut into *spans*, which are the entries of a BM25 inde
 into overlapping *passages* of twice a span's length, so that a copied span lies wholly in one of
 them. Every passage is a query, for which block-max WAND retrieves all spans above a threshold. The
 text around the passage is then compared, n-gram by n-gram, with the item's question and answer.
+
+An excerpt that crosses a border of spans, or has only common words, can stay below any threshold.
+So the items' n-grams are looked up too, and the passages that share them are verified in any case.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loamwatch.llm.arrays import KeyIndex, Ragged, SparseRows, offsets_of, ranges, run_starts
+from loamwatch.llm.arrays import (
+    KeyIndex,
+    Ragged,
+    SparseRows,
+    offsets_of,
+    portions,
+    ranges,
+    run_starts,
+    tally,
+)
 from loamwatch.llm.block_max import BlockMaxIndex
 from loamwatch.llm.frames import each_below, parts_for, spare_name
 from loamwatch.llm.tasks import map_column, map_texts, share, valid_text
@@ -25,6 +38,7 @@ from loamwatch.workspace import materialize
 
 # Unrelated spans share few terms, so the bounds of larger blocks would rule out little.
 _BLOCK_SIZE = 4
+_PLACES_AT_ONCE = 2**20
 _PARTS = ["question", "answer"]
 _SPAN = ["item", "part", "span"]
 _LEAK = pa.struct(
@@ -49,6 +63,7 @@ class LeakSettings:
     A question or an answer has leaked if ``min_overlap`` of its words are found, or ``sure_words``
     in a row. In any case ``min_words`` of the item must be found, or all of a shorter one. An
     item with fewer than ``ngram`` words cannot be told from ordinary text, and is never reported.
+    A leak that lies within one item's length of text is reported whatever its BM25 share.
 
     An index has about ``index_words`` words. Larger benchmarks get several, with the same result.
     """
@@ -94,14 +109,55 @@ def drop_contaminated(
     return documents
 
 
+class GramIndex:
+    """The places of each n-gram in the items, counted through all of them."""
+
+    def __init__(self, grams: Ragged, settings: LeakSettings):
+        keys, self._numbers = np.unique(grams.values, return_inverse=True)
+        self._keys, self._uses = KeyIndex(keys), np.bincount(self._numbers)
+        self._places = Ragged(np.argsort(self._numbers), offsets_of(self._uses))
+        self._items, self._size = grams.owners, settings.ngram
+        self._needed = np.minimum(grams.lengths + settings.ngram - 1, settings.min_words)
+
+    def shared(self, grams: Ragged) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and item that share enough words for a leak, and where the text has them."""
+        numbers = self._keys.find(grams.values)
+        known = grams.holding(numbers).where(numbers >= 0)
+        keys = known.owners << 32 | known.values
+        order = np.argsort(keys)
+        keys, at = keys[order], (np.flatnonzero(numbers >= 0) - grams.offsets[known.owners])[order]
+        for text, item, places in self._covered(SparseRows.counting(known).terms):
+            wanted = text << 32 | np.unique(self._numbers[places])
+            begins, ends = keys.searchsorted(wanted), keys.searchsorted(wanted, "right")
+            yield text, item, at[ranges(begins, ends - begins)]
+
+    def _covered(self, distinct: Ragged) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The same pairs from each text's distinct n-grams, with their places in the item."""
+        costs = distinct.holding(self._uses[distinct.values]).reduce()
+        for part in portions(costs, _PLACES_AT_ONCE):
+            numbers = distinct.take(np.arange(part.start, part.stop))
+            uses = self._places.take(numbers.values)
+            owners = np.repeat(numbers.owners + part.start, uses.lengths)
+            texts, places = np.divmod(np.sort(owners << 32 | uses.values), 2**32)
+            items = self._items[places]
+            starts = run_starts(texts, items)
+            pairs = Ragged(places, np.append(starts, len(places)))
+            new_words = np.minimum(np.diff(places, prepend=0), self._size)
+            new_words[starts] = self._size
+            enough = pairs.holding(new_words).reduce() >= self._needed[items[starts]]
+            for pair in np.flatnonzero(enough):
+                yield texts[starts[pair]], items[starts[pair]], pairs.row(pair)
+
+
 class ItemIndex:
-    """Some items and the inverted index of their spans."""
+    """Some items and the inverted indexes of their spans and their n-grams."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings):
         items = items.sort_by("item")
         self._settings, self._item_ids = settings, items["item_id"].to_pylist()
         self._answers = Ragged.from_arrow(items["answer"])
         self._grams = _grams(Ragged.from_arrow(items["whole"]), settings.ngram)
+        self._gram_index = GramIndex(self._grams, settings)
 
         postings = postings.sort_by([(name, "ascending") for name in _SPAN])
         item, part, span, term, weight = (column.to_numpy() for column in postings.columns)
@@ -110,23 +166,20 @@ class ItemIndex:
         keys, numbers = np.unique(term, return_inverse=True)
         spans = Ragged(numbers, np.append(starts, len(numbers)))
         shares = weight / np.repeat(spans.holding(weight).reduce(), spans.lengths)
-        self._vocabulary = KeyIndex(keys)
-        self._spans = BlockMaxIndex(SparseRows(spans, shares), len(keys), _BLOCK_SIZE)
+        self._vocabulary, self._shares = KeyIndex(keys), SparseRows(spans, shares)
+        self._spans = BlockMaxIndex(self._shares, len(keys), _BLOCK_SIZE)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the best verified passage of each item."""
         words, step = _words(texts), self._settings.span_words
         counts = np.maximum(-(-words.lengths // step) - 1, 1)
         text_of, first_of = np.repeat(np.arange(words.rows), counts), step * ranges(0, counts)
-        hits = self._spans.above(
-            self._passages(words, text_of, first_of), self._settings.min_bm25_share
-        )
+        passages = self._passages(words, text_of, first_of)
         grams, verified = _grams(words, self._settings.ngram), set()
         reaches = self._grams.lengths + self._settings.ngram
         best: list[dict] = [{} for _ in range(words.rows)]
-        for hit in np.lexsort((hits.queries, -hits.scores.round(9))):
-            text, first = text_of[hits.queries[hit]], first_of[hits.queries[hit]]
-            item = self._item_of_span[hits.entries[hit]]
+        for passage, item, score in self._candidates(passages, offsets_of(counts), grams):
+            text, first = text_of[passage], first_of[passage]
             # Passages within one item's length share their surroundings, which are verified once.
             reach = reaches[item]
             if (place := (text, item, start := first - first % reach)) in verified:
@@ -135,10 +188,30 @@ class ItemIndex:
             around = slice(max(start - reach, 0), start + 2 * (reach + step))
             verdict = self._verify(item, words.row(text)[around], grams.row(text)[around])
             if verdict and (overlap := sum(verdict[2:])) > best[text].get(item, (0,))[0]:
-                leak = (self._item_ids[item], *verdict, min(hits.scores[hit], 1.0), first)
-                best[text][item] = overlap, leak
+                score = score or self._best_share(item, passages.terms.row(passage))
+                best[text][item] = overlap, (self._item_ids[item], *verdict, min(score, 1.0), first)
         return pa.array([[leak for _, leak in found.values()] for found in best], pa.list_(_LEAK))
 
+    def _candidates(
+        self, passages: SparseRows, offsets: np.ndarray, grams: Ragged
+    ) -> Iterator[tuple[int, int, float | None]]:
+        """Passages and items to verify, best first: by BM25 share, then by shared n-grams."""
+        hits = self._spans.above(passages, self._settings.min_bm25_share)
+        for hit in np.lexsort((hits.queries, -hits.scores.round(9))):
+            yield hits.queries[hit], self._item_of_span[hits.entries[hit]], hits.scores[hit]
+        for text, item, at in self._gram_index.shared(grams):
+            later = offsets[text] + at // self._settings.span_words
+            holders, held = tally(np.concatenate([later - 1, later]))
+            for passage in holders[np.argsort(-held, kind="stable")]:
+                if offsets[text] <= passage < offsets[text + 1]:
+                    yield passage, item, None
+
+    def _best_share(self, item: int, terms: np.ndarray) -> float:
+        """The highest BM25 share that a passage's terms get from a span of the item."""
+        spans = np.arange(*self._item_of_span.searchsorted([item, item + 1]))
+        own, shares = self._shares.take(spans)
+        return own.holding(shares * np.isin(own.values, terms)).reduce().max()
+
     def _passages(self, words: Ragged, text_of: np.ndarray, first_of: np.ndarray) -> SparseRows:
         """The distinct indexed terms of each passage."""
         numbers = self._vocabulary.find(words.values)

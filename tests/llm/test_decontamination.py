@@ -54,6 +54,35 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert sorted(row[:4] for row in found.collect()) == expected
 
 
+def leaked_by_brute_force(text: str, question: str) -> bool:
+    words, found = question.split(), set()
+    for at in range(len(words) - 3):
+        if f" {' '.join(words[at : at + 4])} " in f" {text} ":
+            found.update(range(at, at + 4))
+    sure = any(found.issuperset(range(at, at + 13)) for at in found)
+    return sure or len(found) >= max(8, len(words) / 2)
+
+
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(min_bm25_share=1.0)])
+def test_retrieval_loses_no_excerpt_that_brute_force_finds(spark, settings):
+    questions, excerpts = [prose(1, 96), prose(2, 64), prose(3, 18)], []
+    for words in map(str.split, questions):
+        for at in range(len(words)):
+            excerpts += [words[at : at + size] for size in (9, 12, 13, 16)]
+            excerpts.append([*words[at : at + 6], "um", *words[at + 6 : at + 13]])
+        excerpts.append([word if at % 8 < 4 else "um" for at, word in enumerate(words)])
+    texts = ["so " * (n % 70) + " ".join(e) + " on" * (n % 3 * 40) for n, e in enumerate(excerpts)]
+    items = spark.createDataFrame([(n, text, None) for n, text in enumerate(questions)], QUESTIONS)
+    found = find_leaks(documents(spark, texts), items, settings).collect()
+    assert sorted(row[:2] for row in found) == [
+        (number, item)
+        for number, text in enumerate(texts)
+        for item, question in enumerate(questions)
+        if leaked_by_brute_force(text, question)
+    ]
+    assert all(0 < row.bm25_share <= 1 for row in found)
+
+
 def test_a_very_long_item_is_verified_in_linear_time(spark):
     book = prose(1, 60_000)
     texts = [book, prose(2, 60_000), " ".join(book.split()[1000:1030])]
