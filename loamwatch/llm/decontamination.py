@@ -61,8 +61,9 @@ class LeakSettings:
     A span is retrieved if a passage gets ``min_bm25_share`` of the score that the span itself would
     get. A word of an item is found if it is part of ``ngram`` words in a row that the text has too.
     A question or an answer has leaked if ``min_overlap`` of its words are found, or ``sure_words``
-    in a row. In any case ``min_words`` of the item must be found, or all of a shorter one. An
-    item with fewer than ``ngram`` words cannot be told from ordinary text, and is never reported.
+    in a row; such a run may cross from the question into the answer, and then both have leaked.
+    In any case ``min_words`` of the item must be found, or all of a shorter one. An item with
+    fewer than ``ngram`` words cannot be told from ordinary text, and is never reported.
     A leak that lies within one item's length of text is reported whatever its BM25 share.
 
     An index has about ``index_words`` words. Larger benchmarks get several, with the same result.
@@ -240,10 +241,10 @@ class ItemIndex:
             if (sliding_window_view(words, len(answer)) == answer).all(axis=1).any():
                 in_answer = len(answer)
         overlaps = in_question / max(question_words, 1), in_answer / max(len(answer), 1)
-        leaked = [
-            overlap >= settings.min_overlap or b"\1" * settings.sure_words in part.tobytes()
-            for overlap, part in zip(overlaps, parts)
-        ]
+        run, marks = b"\1" * settings.sure_words, found.tobytes()
+        first, last = marks.find(run), marks.rfind(run)
+        touched = 0 <= first < question_words, last >= 0 and last + len(run) > question_words
+        leaked = [sure or part >= settings.min_overlap for sure, part in zip(touched, overlaps)]
         return (*leaked, *overlaps) if any(leaked) else None
 
 

@@ -83,6 +83,18 @@ def test_retrieval_loses_no_excerpt_that_brute_force_finds(spark, settings):
     assert all(0 < row.bm25_share <= 1 for row in found)
 
 
+@pytest.mark.parametrize("schema", [TEXT_ITEMS, QUESTIONS])
+def test_a_sure_run_counts_for_each_part_that_it_touches(spark, schema):
+    words = [f"word{number}" for number in range(90)]
+    parts = [words] if schema == TEXT_ITEMS else [words[:60], words[60:]]
+    runs = [(at, at + size) for size in (12, 13, 24) for at in range(91 - size)]
+    texts = [" ".join([prose(at, at), *words[at:end], prose(end, 50)]) for at, end in runs]
+    items = spark.createDataFrame([(1, *map(" ".join, parts))], schema)
+    found = find_leaks(documents(spark, texts), items).collect()
+    expected = [(n, 1, at < 60, end > 60) for n, (at, end) in enumerate(runs) if end - at >= 13]
+    assert sorted(row[:4] for row in found) == expected
+
+
 def test_a_very_long_item_is_verified_in_linear_time(spark):
     book = prose(1, 60_000)
     texts = [book, prose(2, 60_000), " ".join(book.split()[1000:1030])]
