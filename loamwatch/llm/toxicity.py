@@ -28,7 +28,7 @@ _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the model is built. It has at most ``max_examples`` vectors over ``max_terms`` terms.
+    """How the model is built. It has at most ``max_examples`` vectors over all telling terms.
 
     A term is a word, or its first bytes in one of the sizes ``stem_bytes`` (at most 8). It must be
     ``min_lift`` times as common in toxic examples as in others, with a likelihood ratio statistic
@@ -37,7 +37,6 @@ class ToxicitySettings:
     """
 
     max_examples: int = 30_000
-    max_terms: int = 2_000
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7, 8)
     min_lift: float = 20.0
     min_significance: float = 16.0
@@ -207,7 +206,6 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
         .where(marked * (total - toxic) >= settings.min_lift * (uses - marked) * toxic)
         .where(ratio >= settings.min_significance + 2 * F.log(tries))
         .orderBy(ratio.desc(), "key")
-        .limit(settings.max_terms)
         .toArrow()["key"]
         .to_numpy()
     )

@@ -88,6 +88,19 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert np.round(model.judge(pa.array(unseen)).field("score")).tolist() == [1, 0]
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
+    # These insults are made up for the test. With their stems they are 3,000 terms.
+    insults = [f"{number:04}mudwit" for number in range(500)]
+    tens = [insults[at : at + 10] for at in range(0, 500, 10)]
+    groups = tens[:40] * 8 + tens[40:] * 6
+    texts = [f" x{number} ".join(group) for number, group in enumerate(groups)]
+    truth = [1] * len(texts) + [0] * 2000
+    texts += [prose(seed, 20) for seed in range(2000)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, "toxic", truth))
+    unseen = pa.array([f"{prose(3000, 10)} {insult}" for insult in insults])
+    assert np.round(model.judge(unseen).field("score")).sum() == len(insults)
+
+
 def test_a_stray_mention_in_a_long_text_is_told_from_abuse(spark):
     def abuse(seed: int) -> str:
         return prose(seed, 30) + " mudwit" * (2 + seed % 3)
