@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loamwatch.functions.times import DAYS
+from loamwatch.functions.times import CLOCK_5_MINUTES, DAYS, SLIDING_5_MINUTES
 from loamwatch.operators import histories
 from loamwatch.operators.clipping import sigma_clip
 from loamwatch.operators.components import connected_components
 from loamwatch.operators.enrichment import to_events
 from loamwatch.operators.locations import locate, sites_by_name
 from loamwatch.operators.monitoring import alert_changes
-from loamwatch.operators.outliers import quartile_outliers, with_z_scores
+from loamwatch.operators.outliers import quartile_outliers, with_window_figures, with_z_scores
 from loamwatch.operators.quality import delivery_delays
 from loamwatch.operators.quantiles import exact_quantiles
 from loamwatch.operators.sequences import SLICE, location_histories
@@ -108,6 +108,35 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, tiny_partitions, capsys, j
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("windows", [CLOCK_5_MINUTES, SLIDING_5_MINUTES], ids=["clock", "sliding"])
+def test_carried_statistics_score_like_joined_ones(spark, windows):
+    before_1970 = -40_000_001
+    minutes = [None, before_1970, before_1970 + 2, -3, -0.5, 0, 0, 1, 4.99, 5, 9, 1440]
+    rows = [
+        reading(minute, name, temp=number * number, hum=None if number % 3 else 50)
+        for name in ("north", "unknown", "", None)
+        for number, minute in enumerate(minutes)
+    ]
+    crowd = [reading(2, name, temp=number % 2) for name in ("north", None) for number in range(30)]
+    readings = archive(spark, rows + crowd)
+    register = table(spark, "farm_locations", [site("north"), site("north", "Melon"), site(None)])
+    carrying = with_window_figures(readings, register=register, max_rows=50)
+    joined = with_z_scores(readings, windows, register=register)
+    assert_same_rows(with_z_scores(carrying, windows).select(*joined.columns), joined)
+
+
+def test_tasks_are_sized_for_the_copies_and_get_few_dates(spark):
+    days = [reading(1440 * day + minute) for day in range(10) for minute in range(80)]
+    readings = archive(spark, days + [reading(0, "busy")] * 800)
+    scored = with_z_scores(with_window_figures(readings, max_rows=500), SLIDING_5_MINUTES)
+    tasks = scored.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.count_distinct(F.col("event_ts").cast("date")).alias("dates")
+    )
+    rows, dates = zip(*values(tasks, "rows", "dates"))
+    assert sum(rows) == 5 * 1600
+    assert max(rows) < 1000 and max(dates) <= 3
+
+
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, awkward_dir, tiny_partitions):
     names = ["busy"] * 3000 + [None, "north", "unknown"]
     readings = archive(spark, [reading(0, name) for name in names])

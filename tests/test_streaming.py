@@ -19,7 +19,7 @@ from loamwatch.plans import inputs, stream_events, stream_monitoring, stream_win
 from loamwatch.plans import shared_sql as sql
 from loamwatch.schemas import WIRE_SCHEMA
 from loamwatch.session import temporary_settings
-from loamwatch.sinks import outputs
+from loamwatch.sinks import outputs, parquet
 from loamwatch.sinks.topics import latest_messages
 from loamwatch.sources.messages import accepted, decode
 from loamwatch.sources.tables import load
@@ -117,6 +117,33 @@ def test_a_backlog_puts_nothing_into_the_state_and_holds_only_its_last_hour(spar
     assert values(held, "event_ts") == list(map(at, range(535, 600)))
 
 
+@pytest.mark.parametrize("start", [apps.start_event_outputs, apps.start_basic_event_outputs])
+def test_scored_events_are_stored_without_another_shuffle(deployment, monkeypatch, start):
+    plans, write = {}, parquet._write
+
+    def note_plan(rows, path, *arguments):
+        plans[path] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, *arguments)
+
+    monkeypatch.setattr(parquet, "_write", note_plan)
+    stream(deployment, start, [reading(0), reading(1), reading(200)])
+    events = deployment.lake.table(outputs.BASIC_ALL_EVENTS)
+    assert values(events.read(), "message_id") == [1] * 5 + [2] * 5
+    assert events.path in plans
+    for plan in plans.values():
+        own_steps, shared, _ = plan.partition("InMemoryRelation")
+        assert shared and "Exchange" not in own_steps
+
+
+def test_a_batch_that_closes_only_sliding_windows_shows_no_events(deployment, capsys):
+    talking = replace(deployment, console_rows=5)
+    stream(talking, apps.start_event_outputs, [reading(0), reading(62)])
+    assert values(talking.lake.table(outputs.ALL_EVENTS).read(), "window_end") == [at(1), at(2)]
+    assert not capsys.readouterr().out
+    stream(talking, apps.start_event_outputs, [reading(65)])
+    assert "north" in capsys.readouterr().out
+
+
 def test_the_sliding_hours_keep_one_state_row_per_pane(deployment):
     send(deployment, *map(reading, range(100)))
     query = hourly.start_hourly_outputs(deployment)
