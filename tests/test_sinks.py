@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 from loamwatch import warehouse, workspace
 from loamwatch.operators.enrichment import to_events
 from loamwatch.operators.kpi_history import arrived_late
+from loamwatch.operators.outliers import with_z_scores
 from loamwatch.operators.summaries import daily_kpis, weekly_kpis
 from loamwatch.plans import inputs
 from loamwatch.plans.warehouse import WAREHOUSE_REBUILD_SQL
+from loamwatch.session import temporary_settings
 from loamwatch.sinks import parquet
 from loamwatch.sinks.base import Load
 from loamwatch.sinks.delta import DeltaStore
 from loamwatch.sinks.exports import CsvExport, JsonExport
 from loamwatch.sinks.outputs import (
+    BASIC_ALL_EVENTS,
+    BASIC_INSIGHT_MESSAGE,
     DAILY_FARM_KPIS,
     DAILY_KPI_MESSAGE,
     DIM_LOCATION,
@@ -26,7 +31,8 @@ from loamwatch.sinks.outputs import (
     WEEKLY_KPI_MESSAGE,
 )
 from loamwatch.sinks.topics import FolderBroker, encode, latest_messages, publish
-from tests.builders import archive, at, reading, site, table, values
+from loamwatch.sources.messages import accepted, decode
+from tests.builders import archive, at, message, reading, site, table, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.streams import embedded_database
 
@@ -157,6 +163,28 @@ def test_a_consumer_keeps_the_last_message_of_each_key_of_its_kind(spark, tmp_pa
     assert values(latest, "location", "records_day") == [(None, 2), ("", 1)]
 
 
+def test_events_are_stored_compactly_unless_the_session_names_a_codec(spark, tmp_path):
+    draw = Random(1).uniform
+    sent = [reading(n / 9, temp=draw(9, 40), hum=draw(9, 90), ph=draw(5, 8)) for n in range(2000)]
+    readings = accepted(decode(table(spark, "sensor_messages", map(message, sent))))
+    events = workspace.materialize(with_z_scores(to_events(readings)).coalesce(1), "events")
+
+    def stored_bytes(folder: Path) -> list[int]:
+        broker = FolderBroker(spark, str(folder))
+        publish(broker, BASIC_INSIGHT_MESSAGE, events, Load("query", 0))
+        assert latest_messages(broker, BASIC_INSIGHT_MESSAGE, "message_id").count() == len(sent)
+        lake = parquet.ParquetStore(spark, str(folder)).table(BASIC_ALL_EVENTS)
+        lake.merge(events)
+        assert_same_rows(lake.read(), BASIC_ALL_EVENTS.conform(events))
+        places = [folder / BASIC_INSIGHT_MESSAGE.topic, folder / BASIC_ALL_EVENTS.name]
+        return [sum(file.stat().st_size for file in place.rglob("*.parquet")) for place in places]
+
+    topic, lake = stored_bytes(tmp_path / "default")
+    with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        snappy_topic, snappy_lake = stored_bytes(tmp_path / "snappy")
+    assert topic < 0.7 * snappy_topic and lake < 0.95 * snappy_lake
+
+
 @pytest.mark.parametrize("kind", [CsvExport, JsonExport])
 def test_a_second_export_replaces_the_first(spark, tmp_path, kind):
     (tmp_path / "unrelated").touch()
